@@ -75,7 +75,7 @@ def with_factors(rows: DataFrame, release: Release, top: int | str, among: Colle
     places = [place for place, feature in enumerate(features) if among is None or feature.name in among]
     places.sort(key=lambda place: features[place].name)
     keyed = f"""transform({sql.array(map(str, places), "int")},
-        (place, name_no) -> struct(-abs(contributions[place]) AS strength, name_no, contributions[place] AS contribution))"""
+        (place, name_no) -> struct(-abs(contributions[place]), name_no, contributions[place] AS contribution))"""
     factors = f"""transform(slice(sort_array({keyed}), 1, {top}), (strong, place) -> struct(
         place + 1 AS factor_rank,
         {sql.text_array(features[place].name for place in places)}[strong.name_no] AS feature,
@@ -122,7 +122,9 @@ def with_donors(rows: DataFrame, repeats: int, seed: int = sampling.SEED) -> Dat
     return pairs.join(donors, "donor_id").drop("donor_id").join(rows, CLIENT)
 
 
-def permutation_importance(labelled_inputs: DataFrame, release: Release, repeats: int = 5, seed: int = sampling.SEED) -> DataFrame:
+def permutation_importance(
+    labelled_inputs: DataFrame, release: Release, repeats: int = 5, seed: int = sampling.SEED
+) -> DataFrame:
     """Per feature, how far the exact AUC falls when its input is permuted among all clients.
 
     All features and repeats are scored in one pass and evaluated as groups of one aggregate. The
@@ -130,9 +132,11 @@ def permutation_importance(labelled_inputs: DataFrame, release: Release, repeats
     """
     names = release.preprocessing.names
     scored = release.model.with_substitutions(with_donors(labelled_inputs, repeats, seed), "donor")
-    variants = scored.selectExpr(TARGET, "repeat", "posexplode(array_append(substituted, probability)) AS (feature_no, score)")
+    each_variant = "posexplode(array_append(substituted, probability)) AS (feature_no, score)"
+    variants = scored.selectExpr(TARGET, "repeat", each_variant)
     aucs = metrics.separation(variants, "score", ["feature_no", "repeat"])
-    aucs = assign(aucs, baseline=f"max(IF(feature_no = {len(names)}, auc, NULL)) OVER ()").where(f"feature_no < {len(names)}")
+    unchanged = f"feature_no = {len(names)}"
+    aucs = assign(aucs, baseline=f"max(IF({unchanged}, auc, NULL)) OVER ()").where(f"NOT {unchanged}")
     blanks = labelled_inputs.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS feature_no")
     drops = summarize(
         frames.union([aucs, blanks]),

@@ -29,7 +29,7 @@ _MODEL_KINDS = {kind.__name__: kind for kind in (StoredTrees, FittedPipeline)}
 
 def decision(probability: str = "probability", threshold: str = sql.double(THRESHOLD)) -> str:
     """SQL for the decision on a probability; one exactly at the threshold goes to review."""
-    return f"CASE WHEN {probability} >= {threshold} THEN '{REVIEW}' WHEN {probability} < {threshold} THEN '{APPROVE}' END"
+    return f"CASE {probability} >= {threshold} WHEN true THEN '{REVIEW}' WHEN false THEN '{APPROVE}' END"
 
 
 @dataclass(frozen=True)

@@ -148,7 +148,8 @@ class FittedPipeline:
         Each row, which must be distinct, is scored once per feature and once as it is. Its copies
         stay in one task and are combined there before the shuffle.
         """
-        copies = assign(rows, substitutes=substitutes).selectExpr("*", "explode(sequence(-1, size(inputs) - 1)) AS replaced")
+        each_feature = "explode(sequence(-1, size(inputs) - 1)) AS replaced"
+        copies = rows.selectExpr("*", f"{substitutes} AS substitutes", each_feature)
         altered = "transform(inputs, (value, place) -> IF(place = replaced, substitutes[place], value))"
         scores = "sort_array(collect_list(struct(replaced, probability))).probability"
         gathered = summarize(self.with_probability(copies, altered), rows.columns, scores=scores)

@@ -23,6 +23,14 @@ class Tree:
         """The inputs that the tree tests."""
         return {feature for feature, _ in self.tests.values()}
 
+    def topped(self, depth: int) -> "Tree":
+        """The tree cut off at a depth. A new leaf is the mean, by cover, of the leaves below it."""
+        leaves: dict[int, float] = {}
+        for node, value in self.leaves.items():
+            top = node >> max(node.bit_length() - 1 - depth, 0)
+            leaves[top] = leaves.get(top, 0.0) + value * (self.covers[node] / self.covers[top])
+        return Tree({node: test for node, test in self.tests.items() if node < 2**depth}, leaves, self.covers)
+
     def values(self, inputs: Sequence) -> np.ndarray:
         """The value of the leaf that each application reaches."""
         narrow = np.min_scalar_type(-len(self.leaves)).type
@@ -72,9 +80,13 @@ class Ensemble:
 
     trees: Sequence[Tree]
 
+    def cut_to(self, n_trees: int, depth: int) -> "Ensemble":
+        """The first trees, each cut off at a depth."""
+        return Ensemble([tree.topped(depth) for tree in self.trees[:n_trees]])
+
     def base_value(self) -> float:
         """The margin when nothing is known about an application."""
-        return sum(value * tree.covers[node] / tree.covers[1] for tree in self.trees for node, value in tree.leaves.items())
+        return sum(tree.topped(0).leaves[1] for tree in self.trees)
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """The margin of each application."""

@@ -52,7 +52,8 @@ def default_rate_by_category(labelled: DataFrame, columns: Sequence[str]) -> Dat
         rate=numbers.exact_share("n_defaults", "n_repaid + n_defaults"),
         named="IF(category IS NULL, 0L, 1L)",
     )
-    ranked = ordering.running_totals(counts, ["feature"], [F.desc("rate"), "category"], ["named", "n_repaid", "n_defaults"])
+    riskiest_first = [F.desc("rate"), "category"]
+    ranked = ordering.running_totals(counts, ["feature"], riskiest_first, ["named", "n_repaid", "n_defaults"])
     return ranked.where("category IS NOT NULL").selectExpr(
         "feature",
         "category",
@@ -96,10 +97,15 @@ def densities(labelled: DataFrame, columns: Sequence[str], points: int = 200) ->
     key = ["feature_no", TARGET]
     spread = summarize(values, key, n_values="count(*)", std="stddev_samp(value)", low="min(value)", high="max(value)")
     curves = assign(spread.where("low < high"), bandwidth="std * pow(n_values, -0.2D)").selectExpr(
-        *key, "n_values", "bandwidth", "low - 3 * bandwidth AS start", f"(high - low + 6 * bandwidth) / {points - 1} AS step"
+        *key,
+        "n_values",
+        "bandwidth",
+        "low - 3 * bandwidth AS start",
+        f"(high - low + 6 * bandwidth) / {points - 1} AS step",
     )
     curves = materialize(curves)
-    binned = assign(values.join(F.broadcast(curves), key), bin=f"floor((value - start) / bandwidth * {_BINS_PER_BANDWIDTH})")
+    placed = values.join(F.broadcast(curves), key)
+    binned = assign(placed, bin=f"floor((value - start) / bandwidth * {_BINS_PER_BANDWIDTH})")
     bins = summarize(binned, [*curves.columns, "bin"], n="count(*)", centre="avg(value)")
     first = f"greatest(floor((centre - {_KERNEL_REACH} * bandwidth - start) / step), 0)"
     last = f"least(ceil((centre + {_KERNEL_REACH} * bandwidth - start) / step), {points - 1})"
@@ -147,7 +153,8 @@ def record_count_histogram(counts: DataFrame, by: str, tail: int = 20, bins: int
 
     Bins are found in whole numbers, so a count that lies exactly on an edge goes to the upper bin.
     """
-    gathered = summarize(assign(counts.where("value IS NOT NULL"), value=f"least(value, {tail})"), [by, "value"], n="sum(n)")
+    drawn = assign(counts.where("value IS NOT NULL"), value=f"least(value, {tail})")
+    gathered = summarize(drawn, [by, "value"], n="sum(n)")
     spans = summarize(gathered, [by], low="min(value)", high="max(value)", levels="collect_list(struct(value, n))")
     bin_of = f"IF(low = high, {bins // 2}, least((level.value - low) * {bins} DIV (high - low), {bins - 1}))"
     width = f"greatest(high - low, 1) / {sql.double(bins)}"

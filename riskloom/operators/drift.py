@@ -47,7 +47,9 @@ def null_share_alerts(baseline: DataFrame, incoming: DataFrame, margin: Fraction
         return rows.selectExpr(*keep, f"posexplode({flags}) AS (feature_no, missing)")
 
     usual = summarize(missing(baseline), ["feature_no"], n_usual="count(*)", n_usually_missing="count_if(missing)")
-    months = summarize(missing(incoming, _MONTH), ["month", "feature_no"], n_submissions="count(*)", n_missing="count_if(missing)")
+    months = summarize(
+        missing(incoming, _MONTH), ["month", "feature_no"], n_submissions="count(*)", n_missing="count_if(missing)"
+    )
     gap = f"abs({exact_product('n_missing', 'n_usual')} - {exact_product('n_usually_missing', 'n_submissions')})"
     allowed = f"{exact_product('n_usual', 'n_submissions')} * {margin.numerator}"
     return frames.name_features(months.join(F.broadcast(usual), "feature_no", "left"), columns).selectExpr(
@@ -68,7 +70,9 @@ def unseen_categories(incoming: DataFrame, fitted: Preprocessing) -> DataFrame:
     known = sql.array((sql.text_array(feature.categories or ()) for feature in texts), "array<string>")
     cells = frames.melt(incoming, names, "string", [f"{RECEIVED_DAY} AS day"]).withColumnRenamed("value", "category")
     strange = cells.where(f"array_position({known}[feature_no], category) - 1 = {UNSEEN}")
-    found = summarize(strange, ["feature_no", "category"], n_submissions="count(*)", first_day="min(day)", last_day="max(day)")
+    found = summarize(
+        strange, ["feature_no", "category"], n_submissions="count(*)", first_day="min(day)", last_day="max(day)"
+    )
     found = frames.name_features(found, names)
     if fitted.code_table is not None:
         found = found.join(fitted.code_table, ["feature", "category"], "left_anti")
@@ -81,7 +85,9 @@ def daily_intake(incoming: DataFrame) -> DataFrame:
 
     The windows run over one row per day.
     """
-    bad_income, bad_credit = (f"NOT ({name} > 0 AND {name} < double('Infinity'))" for name in ("amt_income_total", "amt_credit"))
+    bad_income, bad_credit = (
+        f"NOT ({amount} > 0 AND {amount} < double('Infinity'))" for amount in ("amt_income_total", "amt_credit")
+    )
     counts = {
         "n_submissions": "count(*)",
         "bad_income": f"count_if({bad_income})",
@@ -112,7 +118,9 @@ def _deciles(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summarize(counts, ["feature"], n_baseline="sum(n)", edges=edges)
 
 
-def stability_index(baseline: DataFrame, incoming: DataFrame, columns: Sequence[str], limit: float = PSI_ALERT) -> DataFrame:
+def stability_index(
+    baseline: DataFrame, incoming: DataFrame, columns: Sequence[str], limit: float = PSI_ALERT
+) -> DataFrame:
     """The population stability index of each month and feature, over the baseline's exact deciles."""
     baseline, incoming = _comparable(baseline, incoming)
     deciles = F.broadcast(_deciles(baseline, columns))
@@ -122,13 +130,15 @@ def stability_index(baseline: DataFrame, incoming: DataFrame, columns: Sequence[
 
     def bin_shares(cumulative: str, total: str) -> str:
         share = f"greatest(try_divide(upper - lower, {total}), {sql.double(_LEAST_BIN_SHARE)})"
-        return f"zip_with(concat(array(0L), {cumulative}), concat({cumulative}, array({total})), (lower, upper) -> {share})"
+        lowers, uppers = f"concat(array(0L), {cumulative})", f"concat({cumulative}, array({total}))"
+        return f"zip_with({lowers}, {uppers}, (lower, upper) -> {share})"
 
     usual = bin_shares("edges.n_so_far", "n_baseline")
     recent = bin_shares("slice(at_or_below, 1, size(edges))", "n_month")
     psi = f"aggregate(zip_with({usual}, {recent}, (p, q) -> (q - p) * ln(q / p)), 0D, (total, term) -> total + term)"
     measured = assign(months.join(deciles, "feature"), psi=f"IF(n_baseline > 0 AND n_month > 0, {psi}, NULL)")
-    return measured.selectExpr(_MONTH_NAME, "feature", "n_baseline", "n_month", "psi", f"psi > {sql.double(limit)} AS alert")
+    alert = f"psi > {sql.double(limit)} AS alert"
+    return measured.selectExpr(_MONTH_NAME, "feature", "n_baseline", "n_month", "psi", alert)
 
 
 def ks_distance(baseline: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -33,11 +33,14 @@ def by_cohort(scored: DataFrame, threshold: float = metrics.THRESHOLD) -> DataFr
 def retrain_verdicts(cohorts: DataFrame, margin: float = RETRAIN_MARGIN) -> DataFrame:
     """Whether a cohort's AUC or KS lies more than ``margin`` below the mean of the earlier cohorts."""
     earlier = "OVER (ORDER BY cohort_dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    compared = cohorts.selectExpr("cohort_dt", "auc", "ks", f"avg(auc) {earlier} AS baseline_auc", f"avg(ks) {earlier} AS baseline_ks")
-    return assign(compared, retrain=f"coalesce(greatest(baseline_auc - auc, baseline_ks - ks) > {sql.double(margin)}, false)")
+    compared = assign(cohorts, baseline_auc=f"avg(auc) {earlier}", baseline_ks=f"avg(ks) {earlier}")
+    retrain = f"coalesce(greatest(baseline_auc - auc, baseline_ks - ks) > {sql.double(margin)}, false) AS retrain"
+    return compared.selectExpr("cohort_dt", "auc", "ks", "baseline_auc", "baseline_ks", retrain)
 
 
-def cutoff_experiment(scored: DataFrame, control: float, variants: Sequence[float], seed: int = sampling.SEED) -> DataFrame:
+def cutoff_experiment(
+    scored: DataFrame, control: float, variants: Sequence[float], seed: int = sampling.SEED
+) -> DataFrame:
     """Deal clients at random into one arm per threshold, and compare each arm with the control.
 
     A change comes with the z-score of a pooled two-proportion test; it is significant at the 5%

@@ -160,7 +160,9 @@ def _fit_numbers(training: DataFrame, columns: Sequence[str]) -> list[Feature]:
     return [Feature(row.feature, row.median) for row in summary.where("NOT sparse").collect()]
 
 
-def _fit_texts(training: DataFrame, columns: Sequence[str], inline_limit: int) -> tuple[list[Feature], DataFrame | None]:
+def _fit_texts(
+    training: DataFrame, columns: Sequence[str], inline_limit: int
+) -> tuple[list[Feature], DataFrame | None]:
     counts = materialize(frames.value_counts(training, columns, "string"))
     summary = summarize(
         counts,

@@ -50,7 +50,7 @@ def _basics(sql_type: str) -> dict[str, str]:
 def exact_profile(rows: DataFrame) -> DataFrame:
     """Type, rows, nulls, range and the exact number of distinct values of every column."""
     counts = {kind: frames.value_counts(rows, names, kind) for kind, names in columns_by_type(rows).items()}
-    profile = union(summarize(part, ["feature"], **_basics(kind), n_distinct="count(value)") for kind, part in counts.items())
+    profile = union(summarize(counts[kind], ["feature"], **_basics(kind), n_distinct="count(value)") for kind in counts)
     return assign(profile, null_pct="try_divide(100D * n_nulls, n_rows)")
 
 
@@ -71,5 +71,6 @@ def sketched_profile(rows: DataFrame) -> DataFrame:
 def sketched_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_values`` and a median whose rank is off by about one in ten thousand, from sketches."""
     median = f"percentile_approx(value, 0.5, {_MEDIAN_ACCURACY})"
-    summary = summarize(frames.cells(rows, columns, "double"), ["feature_no"], n_values="count(value)", approx_median=median)
+    cells = frames.cells(rows, columns, "double")
+    summary = summarize(cells, ["feature_no"], n_values="count(value)", approx_median=median)
     return frames.name_features(summary, columns)

@@ -72,14 +72,14 @@ def _faults() -> dict[str, str]:
         return f"exists(items, item -> {' OR '.join(conditions)})"
 
     decimals = [f"item.{name}" for name in FORM_COLUMNS if name not in CHOICES]
+    whole_id = numbers.spells_whole("item.applicant_id")
+    bad_top_n = f"endpoint = 'explain' AND top_n NOT BETWEEN 1 AND {MAX_TOP_N}"
     scores = [f"item.{name}" for name in EXTERNAL_SCORES]
     return {
         "bad_body": "items IS NULL",
         "bad_choice": any_item(f"item.{name} NOT IN ({sql.texts(values)})" for name, values in CHOICES.items()),
-        "bad_number": any_item(
-            f"NOT {test}" for test in (numbers.spells_whole("item.applicant_id"), *map(numbers.spells_decimal, decimals))
-        ),
-        "bad_parameter": f"threshold NOT BETWEEN 0 AND 1 OR endpoint = 'explain' AND top_n NOT BETWEEN 1 AND {MAX_TOP_N}",
+        "bad_number": any_item(f"NOT {test}" for test in (whole_id, *map(numbers.spells_decimal, decimals))),
+        "bad_parameter": f"threshold NOT BETWEEN 0 AND 1 OR ({bad_top_n})",
         "out_of_range": any_item(
             f"{numbers.spells_decimal(score)} AND try_cast({score} AS DOUBLE) NOT BETWEEN 0 AND 1" for score in scores
         ),
@@ -109,7 +109,8 @@ def to_applications(checked: DataFrame, whole_days: str = "rint") -> DataFrame:
         return f"try_cast(-{rounding}({number} * 365) AS BIGINT)" if name in _YEAR_FIELDS else number
 
     valid = assign(checked.where("is_valid"), has_ids="exists(items, item -> item.applicant_id IS NOT NULL)")
-    return valid.selectExpr("request_id", "threshold", "top_n", "has_ids", "posexplode(items) AS (item_no, item)").selectExpr(
+    items = valid.selectExpr("request_id", "threshold", "top_n", "has_ids", "posexplode(items) AS (item_no, item)")
+    return items.selectExpr(
         "request_id",
         "item_no",
         "threshold",

@@ -25,9 +25,9 @@ def check_requests(lake: Lake, request_log: DataFrame) -> DataFrame:
     return lake.table(REQUESTS).put_by("verdict", judged, replacing=VERDICTS)
 
 
-def answer_scoring_calls(lake: Lake, request_log: DataFrame, release: Release) -> DataFrame:
+def answer_scoring_calls(lake: Lake, checked: DataFrame, release: Release) -> DataFrame:
     """Score every item of the valid requests, decide at the request's threshold, and publish the answers."""
-    items = assign(requests.to_applications(check_requests(lake, request_log)), threshold=_REQUEST_THRESHOLD)
+    items = assign(requests.to_applications(checked), threshold=_REQUEST_THRESHOLD)
     answers = release.score(items, ["request_id", "item_no", CLIENT, "threshold"]).selectExpr(
         "request_id",
         "item_no",
@@ -40,9 +40,9 @@ def answer_scoring_calls(lake: Lake, request_log: DataFrame, release: Release) -
     return lake.table("serving/responses").publish(answers)
 
 
-def answer_explanation_calls(lake: Lake, request_log: DataFrame, release: Release) -> DataFrame:
+def answer_explanation_calls(lake: Lake, checked: DataFrame, release: Release) -> DataFrame:
     """Publish one response per valid 'explain' request: its score, decision and ordered ``factors``."""
-    items = requests.to_applications(check_requests(lake, request_log.where("endpoint = 'explain'")))
+    items = requests.to_applications(checked.where("endpoint = 'explain'"))
     explained = explain.with_contributions(release.inputs(items, ["request_id", "threshold", "top_n"]), release)
     responses = explain.with_factors(explained, release, f"int(coalesce(top_n, {explain.TOP_FACTORS}))").selectExpr(
         "request_id",

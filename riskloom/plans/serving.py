@@ -17,8 +17,8 @@ SUBMISSION = ("submission_id", CLIENT)
 ROUTES = ("manual_review", "auto_approve")
 
 
-def read_submissions(spark: SparkSession, location: str) -> DataFrame:
-    """Raw applications from Parquet, or from CSV if the location ends in ``.csv``.
+def read_submissions(spark: SparkSession, location: str, limit: int | None = None) -> DataFrame:
+    """Raw applications, or the first ``limit``, from Parquet or from a location that ends in ``.csv``.
 
     Rows without a ``submission_id`` get one that is unique within the batch; a missing client is null.
     """
@@ -27,16 +27,15 @@ def read_submissions(spark: SparkSession, location: str) -> DataFrame:
     else:
         rows = tables.read_parquet(spark, location)
     defaults = {"submission_id": "monotonically_increasing_id()", CLIENT: "bigint(NULL)"}
-    return assign(rows, **{name: value for name, value in defaults.items() if name not in rows.columns})
+    rows = assign(rows, **{name: value for name, value in defaults.items() if name not in rows.columns})
+    return rows if limit is None else rows.orderBy("submission_id").limit(limit)
 
 
 def score_location(
     lake: Lake, release: Release, location: str, threshold: float = THRESHOLD, limit: int | None = None
 ) -> DataFrame:
     """Score the applications at a location, or the first ``limit`` of them, and publish the decisions."""
-    submissions = read_submissions(lake.spark, location)
-    if limit is not None:
-        submissions = submissions.orderBy("submission_id").limit(limit)
+    submissions = read_submissions(lake.spark, location, limit)
     return publish_scores(lake, release.decide(submissions, SUBMISSION, threshold))
 
 

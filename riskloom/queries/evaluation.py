@@ -2,17 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.models import explain
 from riskloom.operators import frames, metrics, performance
-from riskloom.operators.ordering import leaderboard
-from riskloom.plans import reports
+from riskloom.plans import evaluation, reports
 from riskloom.queries import inputs
 from riskloom.schemas import CLIENT, EXTERNAL_SCORES, TARGET
 from riskloom.sources.lake import Lake
 
-SWEEP_THRESHOLDS = tuple(step / 10 for step in range(1, 10))
 TRIAL_THRESHOLDS = (0.3, 0.4, 0.6, 0.7)
-SUMMARY_FEATURES = 15
 
 
 def _scored(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,7 +48,7 @@ def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Defaults caught against loans approved at nine thresholds."""
-    return metrics.threshold_sweep(_scored(spark, sf_dir), SWEEP_THRESHOLDS)
+    return metrics.threshold_sweep(_scored(spark, sf_dir), evaluation.SWEEP_THRESHOLDS)
 
 
 def cutoff_ab_test(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,13 +68,16 @@ def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The served release's features, ranked by how far its AUC falls when each is shuffled."""
     served = inputs.served_release(spark, sf_dir)
     rows = served.inputs(inputs.labelled_applications(spark, sf_dir), [CLIENT, TARGET])
-    return leaderboard(explain.permutation_importance(rows, served), "mean_drop DESC, feature", "importance_rank")
+    return evaluation.permutation_ranking(rows, served)
 
 
 def shap_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fifteen features that move the served release most across all labelled applicants, and which way."""
     served = inputs.served_release(spark, sf_dir)
-    rows = explain.with_shapley_values(served.inputs(inputs.labelled_applications(spark, sf_dir), [CLIENT]), served)
-    summary = explain.contribution_summary(rows, served)
-    top = leaderboard(summary, "mean_abs_contribution DESC, feature", "importance_rank", SUMMARY_FEATURES)
-    return top.selectExpr("feature", "importance_rank", "* EXCEPT (feature, importance_rank)")
+    return evaluation.contribution_ranking(served.inputs(inputs.labelled_applications(spark, sf_dir), [CLIENT]), served)
+
+
+def holdout_evaluation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the served release's whole evaluation report on the holdout with history; return its AUC and KS."""
+    sources, served = inputs.cleaned_sources(spark, sf_dir), inputs.served_release(spark, sf_dir)
+    return evaluation.evaluate_on_holdout(Lake.scratch(spark), sources, served)["separation"]

@@ -40,12 +40,13 @@ SILVER_DATA_DICTIONARY = rf"""
             CASE WHEN file_name LIKE 'application%' THEN 'applications'
                 WHEN file_name = 'bureau.csv' THEN 'bureau_credits'
                 WHEN file_name = 'previous_application.csv' THEN 'previous_applications' END AS described,
-            array_to_string([chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(description), '..')], '') AS note
+            array_to_string([chr(('0x' || two)::INT) FOR two IN regexp_extract_all(hex(description), '..')], '') AS raw,
+            regexp_replace(replace(raw, chr(10), ' '), '^[\s\x85\xA0]+|[\s\x85\xA0]+$', '', 'g') AS note
         FROM column_notes
         QUALIFY row_number() OVER (PARTITION BY described, upper_name ORDER BY line_no DESC) = 1)
     SELECT source_table, column_name, data_type, n_rows, 100 * n_nulls / n_rows AS null_pct, n_distinct,
         min_value, max_value,
-        coalesce(regexp_replace(replace(note, chr(10), ' '), '^[\s\x85\xA0]+|[\s\x85\xA0]+$', '', 'g'), '-') AS description
+        coalesce(note, '-') AS description
     FROM ({column_profiles(CLEAN)}) LEFT JOIN notes ON described = source_table AND upper_name = upper(column_name)"""
 
 _CLIENTS = union_all(

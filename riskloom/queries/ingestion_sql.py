@@ -42,7 +42,7 @@ _JUDGED = f"""(
 
 def landed_records(feed: str) -> str:
     """The typed records of the last run in each month of a feed."""
-    values = (f"{_typed(f'fields[list_position(names, {name!r})]', kind)} AS {name}" for name, kind in FEEDS[feed].items())
+    values = (_typed(f"fields[list_position(names, '{n}')]", kind) + f" AS {n}" for n, kind in FEEDS[feed].items())
     return f"""(SELECT file_id, line_no, dt, {", ".join(values)}
         FROM {_JUDGED} JOIN {_LAST_RUNS} USING (feed, run_date) WHERE feed = '{feed}' AND reason IS NULL)"""
 
@@ -59,7 +59,8 @@ INGEST_LANDING_DROPS = f"""
 
 READ_APPLICATION_DROPS = compact(landed_records("applications"), ["file_id", "line_no", "dt", *NAMED_COLUMNS])
 
-QUARANTINE_DROP_LINES = f"SELECT file_id, line_no, feed, run_date, reason, line_text FROM {_JUDGED} WHERE reason NOTNULL"
+QUARANTINE_DROP_LINES = f"""
+    SELECT file_id, line_no, feed, run_date, reason, line_text FROM {_JUDGED} WHERE reason NOTNULL"""
 
 DROP_HEADER_CHANGES = f"""
     SELECT file_id, feed, run_date, len(names)::INT AS n_fields,
@@ -74,6 +75,7 @@ DROP_HEADER_CHANGES = f"""
 _MERGED_CREDITS = f"""(
     SELECT * EXCLUDE (file_id, line_no)
     FROM (FROM {CLEAN["bureau_credits"]} UNION ALL BY NAME FROM {landed_records("bureau_credits")})
-    QUALIFY row_number() OVER (PARTITION BY sk_id_bureau ORDER BY dt DESC, file_id DESC NULLS LAST, line_no DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY sk_id_bureau ORDER BY dt DESC, file_id DESC NULLS LAST, line_no DESC) = 1
+)"""
 
 UPSERT_BUREAU_DROPS = f"SELECT * FROM {without_negative_debt(_MERGED_CREDITS)}"

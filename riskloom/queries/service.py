@@ -23,14 +23,16 @@ def translate_api_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_api_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The score and decision for every item of the valid requests."""
-    request_log = read_table(spark, sf_dir, "api_requests")
-    return calls.answer_scoring_calls(Lake.scratch(spark), request_log, inputs.served_release(spark, sf_dir))
+    lake = Lake.scratch(spark)
+    checked = calls.check_requests(lake, read_table(spark, sf_dir, "api_requests"))
+    return calls.answer_scoring_calls(lake, checked, inputs.served_release(spark, sf_dir))
 
 
 def explain_api_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The factors that answer each valid explanation request, under their display names."""
-    request_log = read_table(spark, sf_dir, "api_requests")
-    responses = calls.answer_explanation_calls(Lake.scratch(spark), request_log, inputs.served_release(spark, sf_dir))
+    lake = Lake.scratch(spark)
+    checked = calls.check_requests(lake, read_table(spark, sf_dir, "api_requests").where("endpoint = 'explain'"))
+    responses = calls.answer_explanation_calls(lake, checked, inputs.served_release(spark, sf_dir))
     return responses.selectExpr("request_id", "inline(factors)", "default_probability", "decision")
 
 

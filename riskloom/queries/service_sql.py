@@ -15,7 +15,7 @@ from riskloom.schemas import APPLICATION
 REQUESTS = "(SELECT DISTINCT * FROM api_requests)"
 
 _BODIES = f"""(
-    SELECT *, CASE WHEN len([item FOR item IN listed IF json_type(item) = 'OBJECT']) = len(listed) THEN listed END AS items
+    SELECT *, CASE WHEN [item FOR item IN listed IF json_type(item) = 'OBJECT'] = listed THEN listed END AS items
     FROM (
         SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS document,
             CASE WHEN endpoint != 'batch' THEN [document]

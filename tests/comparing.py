@@ -1,11 +1,13 @@
-"""Running SQL in DuckDB over a folder of tables, and comparing tables regardless of row order."""
+"""Ways to read results and to compare them with what DuckDB or plain Python computes."""
 
 import math
 import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from riskloom.schemas import TABLES
 
@@ -43,3 +45,20 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(sorted(actual.to_pylist(), key=_sort_key), sorted(expected.to_pylist(), key=_sort_key)):
         differences = {name: (got[name], wanted[name]) for name in got if not _alike(got[name], wanted[name])}
         assert not differences, f"{differences} in {list(wanted.values())[:3]}"
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples with nulls first."""
+    collected = map(tuple, (rows.select(*columns) if columns else rows).collect())
+    return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def pairwise_auc(scores, targets) -> float:
+    """The AUC by comparing every default with every good payer."""
+    scores, targets = np.asarray(scores), np.asarray(targets)
+    return float((np.sign(scores[targets == 1, None] - scores[None, targets == 0]).mean() + 1) / 2)
