@@ -1,6 +1,7 @@
 """Arithmetic that never raises, and strict reading of numbers from text. All take and give SQL."""
 
 _DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_SHORT_DECIMAL = r"^-?\d{1,18}+\.?\d{0,18}+\z"
 _SHORT_INTEGER = r"^-?\d{1,18}\z"
 
 
@@ -53,7 +54,11 @@ def spells_whole(cell: str) -> str:
 
 def to_double(cell: str) -> str:
     """The finite decimal number that text spells, else null."""
-    return f"IF({spells_decimal(cell)}, {finite(f'try_cast({cell} AS DOUBLE)')}, NULL)"
+    number = f"try_cast({cell} AS DOUBLE)"
+    return f"""CASE
+        WHEN {cell} RLIKE r'{_SHORT_DECIMAL}' THEN {number}
+        WHEN {spells_decimal(cell)} THEN {finite(number)}
+    END"""
 
 
 def to_bigint(cell: str) -> str:

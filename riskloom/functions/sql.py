@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterable
 
 _PLAIN_TEXT = re.compile(r"[\w ./,()\[\]#<>:+-]*")
+_FUSED_ELEMENTS = 16
 
 
 def quoted(name: str) -> str:
@@ -49,6 +50,19 @@ def array(expressions: Iterable[str], sql_type: str) -> str:
     return f"array({listed})" if listed else f"CAST(array() AS ARRAY<{sql_type}>)"
 
 
+def wide_array(expressions: Iterable[str], sql_type: str) -> str:
+    """An array of any number of column values.
+
+    Whole-stage code generation would put all of them into one method, which the JVM refuses to
+    compile beyond 8,000 bytes and then runs several times slower. Passing one element through a
+    lambda makes Spark give the projection code of its own, which it splits into small methods.
+    """
+    values = list(expressions)
+    if len(values) > _FUSED_ELEMENTS:
+        values[0] = f"transform(array({values[0]}), same -> same)[0]"
+    return array(values, sql_type)
+
+
 def text_array(values: Iterable[str]) -> str:
     """An array of string constants."""
     return array(map(text, values), "string")

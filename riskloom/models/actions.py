@@ -62,7 +62,8 @@ def justifications(
 
     A factor that the applicant did not state is marked, since the model saw a typical value for it.
     """
-    explained = explain.with_contributions(model_inputs(applications, release.preprocessing, keep), release)
+    rows = model_inputs(applications, release.preprocessing, keep, mark_fills=True)
+    explained = explain.with_contributions(rows, release)
     decided = assign(explain.with_factors(explained, release, top), decision=decision(threshold=sql.double(threshold)))
     assumed = f"element_at(was_filled, int(array_position({sql.text_array(release.preprocessing.names)}, one.feature)))"
 

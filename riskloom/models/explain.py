@@ -1,5 +1,6 @@
 """Why a model gave a score: per application, and across many."""
 
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import UnusableInput
 from riskloom.functions import numbers, sql
+from riskloom.models.batches import on_batches, strongest
 from riskloom.models.release import Release
-from riskloom.models.scorers import on_batches
-from riskloom.models.trees import Ensemble
+from riskloom.models.trees import ROUNDING_NOISE, Ensemble
 from riskloom.operators import frames, metrics, ordering, sampling
 from riskloom.operators.association import pearson
 from riskloom.operators.frames import assign, summarize
@@ -24,9 +25,6 @@ RAISES = "aumenta"
 LOWERS = "reduz"
 HISTORY_CAPTION = "Histórico de crédito"
 
-# Contributions that differ by less than this differ by rounding alone.
-_ROUNDING_NOISE = 1e-12
-
 
 def caption(feature: Feature) -> str:
     """The feature's display name; one is made from its column name if the release has none."""
@@ -66,23 +64,21 @@ def with_contributions(rows: DataFrame, release: Release) -> DataFrame:
     return assign(_shapley(release.model.with_probability(rows), ensemble), method="'shapley'").drop("base_value")
 
 
-def with_factors(rows: DataFrame, release: Release, top: int | str, among: Collection[str] | None = None) -> DataFrame:
+def with_factors(rows: DataFrame, release: Release, top: int, among: Collection[str] | None = None) -> DataFrame:
     """Replace ``contributions`` by ``factors``, the ``top`` strongest in order, ties by feature name.
 
-    ``top`` may be SQL over the row. The sorting happens within each row, so nothing is shuffled.
+    The sorting happens within each row, so nothing is shuffled.
     """
-    features = release.preprocessing.features
-    places = [place for place, feature in enumerate(features) if among is None or feature.name in among]
-    places.sort(key=lambda place: features[place].name)
-    keyed = f"""transform({sql.array(map(str, places), "int")},
-        (place, name_no) -> struct(-abs(contributions[place]), name_no, contributions[place] AS contribution))"""
-    factors = f"""transform(slice(sort_array({keyed}), 1, {top}), (strong, place) -> struct(
-        place + 1 AS factor_rank,
-        {sql.text_array(features[place].name for place in places)}[strong.name_no] AS feature,
-        {sql.text_array(caption(features[place]) for place in places)}[strong.name_no] AS factor,
-        strong.contribution AS contribution,
-        IF(strong.contribution > 0, '{RAISES}', '{LOWERS}') AS effect))"""
-    return frames.assign_once(rows, factors=factors).drop("contributions")
+    fitted = release.preprocessing
+    places = [fitted.names.index(name) for name in sorted(fitted.names) if among is None or name in among]
+    factors = f"""transform(contributions, (strong, rank) -> struct(
+        rank + 1 AS factor_rank,
+        {sql.text_array(fitted.names)}[strong.place] AS feature,
+        {sql.text_array(map(caption, fitted.features))}[strong.place] AS factor,
+        strong.value AS contribution,
+        IF(strong.value > 0, '{RAISES}', '{LOWERS}') AS effect))"""
+    chosen = rows.withColumn("contributions", strongest("contributions", places, top))
+    return frames.assign_once(chosen, factors=factors).drop("contributions")
 
 
 def factor_bars(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -93,7 +89,7 @@ def factor_bars(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def contribution_summary(explained: DataFrame, release: Release) -> DataFrame:
     """Per feature: the size and range of its contributions, and how they correlate with its input."""
-    long = explained.selectExpr("inputs", "posexplode(contributions) AS (feature_no, contribution)")
+    long = explained.selectExpr("inputs", "posexplode_outer(contributions) AS (feature_no, contribution)")
     correlation = pearson("inputs[feature_no]", "contribution")
     summary = summarize(
         long,
@@ -101,7 +97,7 @@ def contribution_summary(explained: DataFrame, release: Release) -> DataFrame:
         mean_abs_contribution="avg(abs(contribution))",
         min_contribution="min(contribution)",
         max_contribution="max(contribution)",
-        value_correlation=f"IF(max(contribution) - min(contribution) > {_ROUNDING_NOISE}, {correlation}, NULL)",
+        value_correlation=f"IF(max(contribution) - min(contribution) > {ROUNDING_NOISE}, {correlation}, NULL)",
     )
     return frames.name_features(summary, release.preprocessing.names)
 
@@ -112,7 +108,6 @@ def with_donors(rows: DataFrame, repeats: int, seed: int = sampling.SEED) -> Dat
     Every repeat orders the rows by a hash of its own, and so does a repeat 0 for the donors. A row
     meets the donor at its position. Positions are found on ids alone, without the wide inputs.
     """
-    rows = materialize(rows)
     lots = rows.selectExpr(CLIENT, f"explode(sequence(0, {repeats})) AS repeat", "1L AS place")
     lots = assign(lots, lot=f"xxhash64({seed}, repeat, {CLIENT})")
     placed = ordering.running_totals(lots, ["repeat"], ["lot", CLIENT], ["place"])
@@ -125,24 +120,32 @@ def with_donors(rows: DataFrame, repeats: int, seed: int = sampling.SEED) -> Dat
 def permutation_importance(
     labelled_inputs: DataFrame, release: Release, repeats: int = 5, seed: int = sampling.SEED
 ) -> DataFrame:
-    """Per feature, how far the exact AUC falls when its input is permuted among all clients.
+    """Per feature, how far the AUC falls when its input is permuted among all clients.
 
-    All features and repeats are scored in one pass and evaluated as groups of one aggregate. The
-    unchanged probability rides along as one more feature and gives the baseline.
+    All features and repeats are scored in one pass. Sorting hundreds of scores per client would
+    dwarf that pass, so the drops come from bin counts, with an error proven to be below a fifth of
+    an AUC's sampling error. The unchanged probability rides along as one more feature, which makes
+    the drop of a feature that changes nothing exactly 0. ``baseline_auc`` is exact.
     """
     names = release.preprocessing.names
-    scored = release.model.with_substitutions(with_donors(labelled_inputs, repeats, seed), "donor")
-    each_variant = "posexplode(array_append(substituted, probability)) AS (feature_no, score)"
-    variants = scored.selectExpr(TARGET, "repeat", each_variant)
-    aucs = metrics.separation(variants, "score", ["feature_no", "repeat"])
+    rows = materialize(release.model.with_probability(labelled_inputs))
+    baseline = metrics.separation(rows).first()
+    if baseline.auc is None:
+        schema = "feature string, baseline_auc double, mean_drop double, std_drop double"
+        return frames.constant_rows(rows.sparkSession, ((name, None, None, None) for name in names), schema)
+
+    scored = release.model.with_substitutions(with_donors(rows.drop("probability"), repeats, seed), "donor")
+    each_variant = "posexplode_outer(array_append(substituted, probability)) AS (feature_no, probability)"
+    variants = assign(scored.selectExpr(TARGET, "repeat", each_variant), variant=f"feature_no * {repeats} + repeat - 1")
+    error = 0.1 / math.sqrt(min(baseline.n_defaults, baseline.n_rows - baseline.n_defaults))
+    aucs = metrics.binned_separation(variants, "variant", error, ks_error=1, n_bins=max(math.ceil(2 / error), 1024))
+    aucs = assign(aucs, feature_no=f"int(variant DIV {repeats})")
     unchanged = f"feature_no = {len(names)}"
-    aucs = assign(aucs, baseline=f"max(IF({unchanged}, auc, NULL)) OVER ()").where(f"NOT {unchanged}")
-    blanks = labelled_inputs.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS feature_no")
     drops = summarize(
-        frames.union([aucs, blanks]),
+        assign(aucs, fall=f"max(IF({unchanged}, auc, NULL)) OVER () - auc").where(f"NOT {unchanged}"),
         ["feature_no"],
-        baseline_auc="max(baseline)",
-        mean_drop="avg(baseline - auc)",
-        std_drop="stddev_pop(baseline - auc)",
+        baseline_auc=sql.double(baseline.auc),
+        mean_drop="avg(fall)",
+        std_drop="stddev_pop(fall)",
     )
     return frames.name_features(drops, names)

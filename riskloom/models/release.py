@@ -43,7 +43,7 @@ class Release:
 
     def inputs(self, applications: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` of raw applications, with the ``inputs`` that the model receives."""
-        return model_inputs(applications, self.preprocessing, keep).drop("was_filled")
+        return model_inputs(applications, self.preprocessing, keep)
 
     def score(self, applications: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` of raw applications, with their ``probability`` of default."""
@@ -78,9 +78,9 @@ class Release:
         return cls(document["model_name"], model, fitted, document["release_dt"])
 
 
-def model_inputs(applications: DataFrame, fitted: Preprocessing, keep: Sequence[str]) -> DataFrame:
+def model_inputs(raw: DataFrame, fitted: Preprocessing, keep: Sequence[str], mark_fills: bool = False) -> DataFrame:
     """Take raw applications through the same repairs, ratios, fills and codes as the training rows."""
-    return fitted.as_arrays(history.with_ratios(cleaning.repair(applications)), keep)
+    return fitted.as_arrays(history.with_ratios(cleaning.repair(raw)), keep, mark_fills)
 
 
 def _fetch(table: DataFrame) -> list[dict]:

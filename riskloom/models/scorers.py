@@ -4,48 +4,27 @@ Both work on rows with an array column ``inputs`` and offer the same operations.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
-from riskloom.models import trees
+from riskloom.models.batches import on_batches
 from riskloom.models.trees import Ensemble, Tree
 from riskloom.operators.frames import assign, summarize
 from riskloom.sources import storage
 from riskloom.sources.scratch import scratch_folder
 
-# The tree code travels with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(trees)
-
 
 def logistic(margin: str) -> str:
     """SQL for the probability that belongs to a margin in log-odds."""
     return f"(1 / (1 + exp(-({margin}))))"
 
 
-def on_batches(compute: Callable[..., np.ndarray], *arrays: str, per_feature: bool) -> Column:
-    """Apply a method of ``Ensemble`` to array columns, for one number per row or per row and feature."""
-
-    def run(*batches: pa.Array) -> pa.Array:
-        matrices = (batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1) for batch in batches)
-        result = compute(*(np.ascontiguousarray(matrix.T) for matrix in matrices))
-        if not per_feature:
-            return pa.array(result)
-        offsets = np.arange(result.shape[1] + 1, dtype=np.int32) * len(result)
-        return pa.ListArray.from_arrays(offsets, result.T.ravel())
-
-    return F.arrow_udf(run, ArrayType(DoubleType()) if per_feature else DoubleType())(*map(F.expr, arrays))
-
-
 @dataclass(frozen=True)
 class StoredTrees:
     """Boosted trees given node by node, whose margin is in log-odds."""

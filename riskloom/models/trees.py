@@ -10,6 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# What is left of contributions that cancel exactly; its sign would pass for an effect.
+ROUNDING_NOISE = 1e-12
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -125,4 +128,4 @@ class Ensemble:
             pattern = np.bitwise_or.reduce(follows << bits).astype(np.intp)
             for feature, by_pattern in zip(steps, table):
                 total[feature] += by_pattern.take(pattern)
-        return total
+        return np.where(np.abs(total) < ROUNDING_NOISE, 0.0, total)

@@ -25,17 +25,17 @@ def pearson(x: str, y: str) -> str:
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The correlation of every ordered pair of columns, over the rows that have both values."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    both = ", ".join(f"struct({no} AS pair_no, double({a}) AS x, double({b}) AS y)" for no, (a, b) in enumerate(pairs))
-    complete = rows.selectExpr(f"inline(array({both}))").where("x IS NOT NULL AND y IS NOT NULL")
-    blanks = rows.sparkSession.range(0, len(pairs), 1, 1).selectExpr("int(id) AS pair_no")
-    half = summarize(frames.union([complete, blanks]), ["pair_no"], n_pairs="count(x)", correlation=pearson("x", "y"))
-    names = f"{sql.array(map(sql.text_array, pairs), 'array<string>')}[pair_no]"
-    return half.selectExpr(f"explode(array_distinct(array({names}, reverse({names})))) AS pair", "*").selectExpr(
-        "pair[0] AS feature_a",
-        "pair[1] AS feature_b",
+    places = combinations_with_replacement(range(len(columns)), 2)
+    pairs = f"inline(array({', '.join(f'struct({a} AS a, {b} AS b)' for a, b in places)}))"
+    values = rows.selectExpr(f"{sql.wide_array((f'double({name})' for name in columns), 'double')} AS numbers")
+    paired = values.selectExpr("numbers", pairs).selectExpr("a", "b", "numbers[a] AS x", "numbers[b] AS y")
+    complete = frames.union([paired.where("x IS NOT NULL AND y IS NOT NULL"), rows.sparkSession.sql(f"SELECT {pairs}")])
+    half = summarize(complete, ["a", "b"], n_pairs="count(x)", correlation=pearson("x", "y"))
+    return half.selectExpr("*", "explode(array_distinct(array(a, b))) AS first").selectExpr(
+        f"{sql.text_array(columns)}[first] AS feature_a",
+        f"{sql.text_array(columns)}[a + b - first] AS feature_b",
         "n_pairs",
-        "IF(pair[0] = pair[1], sign(correlation), correlation) AS correlation",
+        "IF(a = b, sign(correlation), correlation) AS correlation",
     )
 
 

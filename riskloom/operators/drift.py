@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import numbers, sql
 from riskloom.functions.numbers import exact_product
-from riskloom.operators import cleaning, frames, history, ordering
+from riskloom.operators import cleaning, frames, history, ordering, profile
 from riskloom.operators.frames import assign, summarize
 from riskloom.operators.preprocessing import UNSEEN, Preprocessing
 from riskloom.schemas import CLIENT
@@ -41,18 +41,12 @@ def null_share_alerts(baseline: DataFrame, incoming: DataFrame, margin: Fraction
     """Per month and shared column: the share of missing values, and whether it is off by over ``margin``."""
     baseline, incoming = _comparable(baseline, incoming)
     columns = [name for name in baseline.columns if name not in history.RATIOS]
-
-    def missing(rows: DataFrame, *keep: str) -> DataFrame:
-        flags = sql.array((f"{sql.quoted(name)} IS NULL" for name in columns), "boolean")
-        return rows.selectExpr(*keep, f"posexplode({flags}) AS (feature_no, missing)")
-
-    usual = summarize(missing(baseline), ["feature_no"], n_usual="count(*)", n_usually_missing="count_if(missing)")
-    months = summarize(
-        missing(incoming, _MONTH), ["month", "feature_no"], n_submissions="count(*)", n_missing="count_if(missing)"
-    )
+    usual = profile.null_counts(baseline.select(columns)).toDF("feature", "n_usual", "n_usually_missing")
+    months = profile.null_counts(incoming.selectExpr(_MONTH, *map(sql.quoted, columns)), ["month"])
+    months = months.toDF("feature", "month", "n_submissions", "n_missing")
     gap = f"abs({exact_product('n_missing', 'n_usual')} - {exact_product('n_usually_missing', 'n_submissions')})"
     allowed = f"{exact_product('n_usual', 'n_submissions')} * {margin.numerator}"
-    return frames.name_features(months.join(F.broadcast(usual), "feature_no", "left"), columns).selectExpr(
+    return months.join(F.broadcast(usual), "feature", "left").selectExpr(
         _MONTH_NAME,
         "feature AS column_name",
         "n_submissions",
@@ -112,10 +106,11 @@ def daily_intake(incoming: DataFrame) -> DataFrame:
 
 def _deciles(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per feature: ``n_baseline`` and up to nine ``edges``, each with the count at or below it."""
-    counts = ordering.cumulative_counts(frames.value_counts(baseline, columns, "double"), ["feature"])
+    tenths = [tenth / 10 for tenth in range(1, 10)]
+    counts = ordering.cumulative_counts(frames.value_counts(baseline, columns, "double"), ["feature"], near=tenths)
     passes_a_tenth = "n > 0 AND least(n_so_far * 10 DIV n_total, 9) > (n_so_far - n) * 10 DIV n_total"
     edges = f"sort_array(collect_list(IF({passes_a_tenth}, struct(value, n_so_far), NULL)))"
-    return summarize(counts, ["feature"], n_baseline="sum(n)", edges=edges)
+    return summarize(counts, ["feature"], n_baseline="max(n_total)", edges=edges)
 
 
 def stability_index(

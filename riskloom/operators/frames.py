@@ -11,6 +11,9 @@ from riskloom.errors import UnusableInput
 from riskloom.functions import sql
 from riskloom.schemas import declare
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_WORTH_A_TASK_BYTES = 2**17
+
 
 def require_columns(rows: DataFrame, *names: str) -> None:
     """Raise an error that names the columns that the rows lack."""
@@ -24,6 +27,18 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal a small table out to all cores, evenly or by some columns, ahead of work that is costly per row.
+
+    Its few row groups would keep only as many tasks busy. A table with a row group for every core
+    is left as it is, so no large input is shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks, *by) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
+
 def assign(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns given as SQL."""
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()}) if expressions else rows
@@ -61,8 +76,10 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def melt(rows: DataFrame, columns: Sequence[str], sql_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` columns, ``feature_no`` (place in ``columns``) and ``value``."""
-    values = sql.array((f"CAST({sql.quoted(name)} AS {sql_type})" for name in columns), sql_type)
-    return rows.selectExpr(*keep, f"posexplode({values}) AS (feature_no, value)")
+    values = sql.wide_array((f"CAST({sql.quoted(name)} AS {sql_type})" for name in columns), sql_type)
+    packed = assign(rows if columns else rows.limit(0), melted=values)
+    # The outer form spares the emptiness test, for which Spark would build every array twice.
+    return packed.selectExpr(*keep, "posexplode_outer(melted) AS (feature_no, value)")
 
 
 def name_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -37,6 +37,17 @@ BUREAU_FEATURES = {
     "bureau_debt_credit_ratio": numbers.ratio(_total("amt_credit_sum_debt"), _total("amt_credit_sum")),
 }
 
+# The columns of a credit that its client's features are made from.
+BUREAU_INPUTS = (
+    "credit_active",
+    "amt_credit_sum",
+    "amt_credit_sum_debt",
+    "credit_day_overdue",
+    "amt_credit_sum_overdue",
+    "days_credit",
+    "cnt_credit_prolong",
+)
+
 PREVIOUS_FEATURES = {
     "prev_app_count": "count(*)",
     "prev_approved_count": _APPROVED,

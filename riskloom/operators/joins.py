@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
-BROADCAST_KEYS = 2_000_000
 
 
 def look_up(
@@ -21,13 +20,3 @@ def look_up(
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).alias("salt")
     wanted = (rows if asking is None else asking).select(key, salt).distinct()
     return rows.select("*", salt).join(wanted.join(table, key), [key, "salt"], "left").drop("salt")
-
-
-def narrow_to(rows: DataFrame, keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
-    """Shed rows whose numeric key is not in the one-column frame ``keys``, if that needs no shuffle.
-
-    Beyond ``limit`` keys all rows are returned, so the result is a superset of the matching rows.
-    """
-    if keys.count() > limit:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")

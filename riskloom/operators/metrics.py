@@ -13,7 +13,6 @@ from riskloom.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
-_PROBABILITY_BINS = 2**14
 _PAIRS = "(double(max(bad_total)) * max(good_total))"
 _GAP = f"({exact_product('bad_so_far', 'good_total')} - {exact_product('good_so_far', 'bad_total')})"
 
@@ -44,14 +43,16 @@ def separation(scored: DataFrame, score: str = "probability", by: Sequence[str]
     return summarize(levels, by, **_SEPARATION, ks_threshold=best_cut, **more)
 
 
-def binned_separation(scored: DataFrame, by: str, auc_error: float = 0.002, ks_error: float = 0.005) -> DataFrame:
-    """``auc`` and ``ks`` within the given errors, from one pass that shuffles only bin counts.
+def binned_separation(
+    scored: DataFrame, by: str, auc_error: float = 0.002, ks_error: float = 0.005, n_bins: int = 4096
+) -> DataFrame:
+    """``auc`` and ``ks`` of a few groups within the given errors, from a pass that shuffles only bin counts.
 
     Binning hides the order within a bin, and the bin's counts bound what that order could change.
     A group whose probabilities crowd together so that a bound is too wide is computed exactly.
     """
     bins = summarize(
-        assign(scored, bin=f"floor(probability * {_PROBABILITY_BINS})"),
+        assign(scored, bin=f"floor(probability * {n_bins})"),
         [by, "bin"],
         bad="count_if(target = 1)",
         good="count_if(target = 0)",
@@ -66,8 +67,8 @@ def binned_separation(scored: DataFrame, by: str, auc_error: float = 0.002, ks_e
     auc_bound = f"try_divide(sum(IF(mixed, double(bad) * good, 0)), 2 * {_PAIRS})"
     hidden_gap = f"{_GAP} + IF(mixed, {exact_product('good', 'bad_total')}, 0)"
     ks_bound = f"try_divide(double(max({hidden_gap}) - max({_GAP})), {_PAIRS})"
-    unsure = f"coalesce({auc_bound} > {auc_error} OR {ks_bound} > {ks_error}, false)"
-    mean = "sum(mass) / sum(bad + good)"
+    unsure = f"coalesce({auc_bound} > {sql.double(auc_error)} OR {ks_bound} > {sql.double(ks_error)}, false)"
+    mean = "try_divide(sum(mass), sum(bad + good))"
     estimates = materialize(summarize(bins, [by], **_SEPARATION, probability_mean=mean, unsure=unsure))
     sure = estimates.where("NOT unsure").drop("unsure")
     crowded = [row[by] for row in estimates.where("unsure").collect()]

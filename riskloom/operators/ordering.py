@@ -11,7 +11,7 @@ from riskloom.sources.scratch import materialize
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str], ranges: str = "true"
 ) -> DataFrame:
     """Add ``<amount>_so_far`` (this row included) and ``<amount>_total`` within each group.
 
@@ -20,19 +20,22 @@ def running_totals(
     because Spark samples their bounds and must not draw them anew for the second reading.
 
     ``by`` must name a few non-null groups, such as columns, classes or months. The broadcast table
-    of offsets then has fewer rows than shuffle partitions and groups together.
+    of offsets then has fewer rows than shuffle partitions and groups together. The condition
+    ``ranges`` spares the sorting of ranges that are not needed; it sees a range's sum as ``<amount>``,
+    and ``<amount>_so_far`` as of its start.
     """
     ranged = materialize(rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS range_no"))
     keys = [*by, "range_no"]
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     offsets = summarize(ranged, keys, **{name: f"sum({name})" for name in amounts}).selectExpr(
-        *keys,
+        "*",
         *(f"sum({name}) OVER ({group} ORDER BY range_no) - {name} AS {name}_so_far" for name in amounts),
         *(f"sum({name}) OVER ({group}) AS {name}_total" for name in amounts),
     )
     in_range = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_range) for name in amounts}
-    return ranged.join(F.broadcast(offsets), keys).withColumns(so_far).drop("range_no")
+    needed = ranged.join(F.broadcast(offsets.where(ranges).drop(*amounts)), keys)
+    return needed.withColumns(so_far).drop("range_no")
 
 
 def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -47,10 +50,14 @@ def leaderboard(summary: DataFrame, order: str, name: str, top: int | None = Non
     return numbered if top is None else numbered.where(f"{name} <= {top}")
 
 
-def cumulative_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Running totals of ``n`` by ascending ``value``. Null values stay, with their count in ``n_nulls``."""
+def cumulative_counts(counts: DataFrame, by: Sequence[str], near: Sequence[float] = ()) -> DataFrame:
+    """Running totals of ``n`` by ascending ``value``. The count of null values moves to ``n_nulls``.
+
+    With ``near``, only the stretches of values around those quantiles are returned.
+    """
     present = assign(counts, n="IF(value IS NULL, 0L, n)", n_nulls="IF(value IS NULL, n, 0L)")
-    return running_totals(present, by, ["value"], ["n"])
+    around = (f"{sql.double(share)} * n_total BETWEEN n_so_far - 2 AND n_so_far + n + 2" for share in near)
+    return running_totals(present, by, ["value"], ["n", "n_nulls"], " OR ".join(around) or "true")
 
 
 def quantile(share: float) -> str:
@@ -64,4 +71,5 @@ def quantile(share: float) -> str:
 
 def quantiles(cumulative: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Per group of ``cumulative_counts``: ``n_values`` and one exact quantile per entry of ``shares``."""
-    return summarize(cumulative, by, n_values="sum(n)", **{name: quantile(share) for name, share in shares.items()})
+    wanted = {name: quantile(share) for name, share in shares.items()}
+    return summarize(cumulative, by, n_values="max(n_total)", **wanted)

@@ -96,12 +96,14 @@ class Preprocessing:
         values = (f"{feature.model_input(present)} AS {sql.quoted(feature.name)}" for feature in self.features)
         return self._with_codes(rows, keep).selectExpr(*keep, *values)
 
-    def as_arrays(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The identifying columns ``keep``, then the arrays ``inputs`` and ``was_filled`` in model order."""
+    def as_arrays(self, rows: DataFrame, keep: Sequence[str], mark_fills: bool = False) -> DataFrame:
+        """The identifying columns ``keep``, the array ``inputs`` and, if asked for, ``was_filled``."""
         present = set(rows.columns)
-        inputs = input_array(feature.model_input(present) for feature in self.features)
-        filled = sql.array((f"{feature.given(present)} IS NULL" for feature in self.features), "boolean")
-        return self._with_codes(rows, keep).selectExpr(*keep, f"{inputs} AS inputs", f"{filled} AS was_filled")
+        arrays = [f"{input_array(feature.model_input(present) for feature in self.features)} AS inputs"]
+        if mark_fills:
+            filled = sql.wide_array((f"{feature.given(present)} IS NULL" for feature in self.features), "boolean")
+            arrays.append(f"{filled} AS was_filled")
+        return self._with_codes(rows, keep).selectExpr(*keep, *arrays)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write a JSON document, and the code table if there is one, into a new folder."""
@@ -123,7 +125,7 @@ class Preprocessing:
 
 def input_array(values) -> str:
     """SQL for an array of model inputs. A feature that had no training value, and so no fill, is 0."""
-    return sql.array((f"coalesce(double({value}), 0D)" for value in values), "double")
+    return sql.wide_array((f"coalesce(double({value}), 0D)" for value in values), "double")
 
 
 def feature_columns(rows: DataFrame) -> list[str]:
@@ -154,8 +156,8 @@ def sparsity(null_counts: DataFrame) -> DataFrame:
 
 
 def _fit_numbers(training: DataFrame, columns: Sequence[str]) -> list[Feature]:
-    counts = ordering.cumulative_counts(frames.value_counts(training, columns, "double"), ["feature"])
-    sparse = _too_sparse("sum(n_nulls)", "sum(n + n_nulls)")
+    counts = ordering.cumulative_counts(frames.value_counts(training, columns, "double"), ["feature"], near=[0.5])
+    sparse = _too_sparse("max(n_nulls_total)", "max(n_total + n_nulls_total)")
     summary = summarize(counts, ["feature"], median=ordering.quantile(0.5), sparse=sparse)
     return [Feature(row.feature, row.median) for row in summary.where("NOT sparse").collect()]
 

@@ -1,8 +1,4 @@
-"""Column-by-column statistics of a table, one result row per ``feature``.
-
-Cells are turned into rows and aggregated by column. That keeps generated code small for any number
-of columns, and each type of column is read by a scan of its own.
-"""
+"""Column-by-column statistics of a table, one result row per ``feature``."""
 
 from collections.abc import Sequence
 
@@ -28,12 +24,13 @@ def columns_by_type(rows: DataFrame) -> dict[str, list[str]]:
     return groups
 
 
-def null_counts(rows: DataFrame) -> DataFrame:
-    """``n_rows`` and ``n_nulls`` of every column."""
-    columns = rows.columns
-    flags = rows.selectExpr(*(f"{sql.quoted(name)} IS NULL AS {sql.quoted(name)}" for name in columns))
-    cells = frames.cells(flags, columns, "boolean")
-    return frames.name_features(summarize(cells, ["feature_no"], n_rows="sum(n)", n_nulls="count_if(value)"), columns)
+def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` and ``n_nulls`` of every column other than ``by``."""
+    columns = [name for name in rows.columns if name not in by]
+    present = sql.array((f"count({sql.quoted(name)})" for name in columns), "bigint")
+    counts = summarize(rows, by, n_rows="count(*)", present=present)
+    long = counts.selectExpr(*by, "n_rows", "posexplode_outer(present) AS (feature_no, n_present)")
+    return frames.name_features(assign(long, n_nulls="n_rows - n_present").drop("n_present"), columns)
 
 
 def _basics(sql_type: str) -> dict[str, str]:
@@ -48,10 +45,15 @@ def _basics(sql_type: str) -> dict[str, str]:
 
 
 def exact_profile(rows: DataFrame) -> DataFrame:
-    """Type, rows, nulls, range and the exact number of distinct values of every column."""
-    counts = {kind: frames.value_counts(rows, names, kind) for kind, names in columns_by_type(rows).items()}
-    profile = union(summarize(counts[kind], ["feature"], **_basics(kind), n_distinct="count(value)") for kind in counts)
-    return assign(profile, null_pct="try_divide(100D * n_nulls, n_rows)")
+    """Type, rows, nulls, range and the exact number of distinct values of every column.
+
+    Each type of column is read by a scan of its own, and only its distinct values are shuffled.
+    """
+    parts = (
+        summarize(frames.value_counts(rows, names, kind), ["feature"], **_basics(kind), n_distinct="count(value)")
+        for kind, names in columns_by_type(rows).items()
+    )
+    return assign(union(parts), null_pct="try_divide(100D * n_nulls, n_rows)")
 
 
 def sketched_profile(rows: DataFrame) -> DataFrame:
@@ -59,11 +61,11 @@ def sketched_profile(rows: DataFrame) -> DataFrame:
 
     Values are hashed first, because the sketch takes no doubles and would skip empty text.
     """
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(IF(value IS NULL, NULL, xxhash64(value)), {_SKETCH_BITS}))"
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(hashed, {_SKETCH_BITS}))"
 
     def sketch(kind: str, names: list[str]) -> DataFrame:
-        summary = summarize(frames.cells(rows, names, kind), ["feature_no"], **_basics(kind), approx_distinct=estimate)
-        return frames.name_features(summary, names)
+        cells = assign(frames.cells(rows, names, kind), hashed="IF(value IS NULL, NULL, xxhash64(value))")
+        return frames.name_features(summarize(cells, ["feature_no"], **_basics(kind), approx_distinct=estimate), names)
 
     return union(sketch(kind, names) for kind, names in columns_by_type(rows).items())
 

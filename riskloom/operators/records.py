@@ -52,6 +52,6 @@ def as_of_months(rows: DataFrame, key: str, months: Sequence[str]) -> DataFrame:
     current_in = f"filter({sql.text_array(months)}, month -> month >= dt AND (next_dt IS NULL OR month < next_dt))"
     return (
         newest(rows, key, "dt")
-        .join(spans, [key, "dt"])
+        .join(spans.hint("merge"), [key, "dt"])
         .selectExpr(*map(sql.quoted, rows.columns), f"explode({current_in}) AS snapshot_dt")
     )

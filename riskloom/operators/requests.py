@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from riskloom.functions import numbers, sql
-from riskloom.operators.frames import assign, assign_once, summarize
+from riskloom.operators.frames import assign, assign_once, spread, summarize
 from riskloom.schemas import CLIENT, EXTERNAL_SCORES
 
 MAX_TOP_N = 20
@@ -41,7 +41,7 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 
 def distinct_requests(log: DataFrame) -> DataFrame:
     """Each request once, however often it was logged. Works on streams too."""
-    return log.dropDuplicates(["request_id"])
+    return (log if log.isStreaming else spread(log, "request_id")).dropDuplicates(["request_id"])
 
 
 def _with_items(requests: DataFrame) -> DataFrame:

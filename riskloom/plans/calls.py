@@ -44,12 +44,12 @@ def answer_explanation_calls(lake: Lake, checked: DataFrame, release: Release) -
     """Publish one response per valid 'explain' request: its score, decision and ordered ``factors``."""
     items = requests.to_applications(checked.where("endpoint = 'explain'"))
     explained = explain.with_contributions(release.inputs(items, ["request_id", "threshold", "top_n"]), release)
-    responses = explain.with_factors(explained, release, f"int(coalesce(top_n, {explain.TOP_FACTORS}))").selectExpr(
+    responses = explain.with_factors(explained, release, requests.MAX_TOP_N).selectExpr(
         "request_id",
         "probability AS default_probability",
         f"{decision(threshold=_REQUEST_THRESHOLD)} AS decision",
         "method",
-        "factors",
+        f"slice(factors, 1, int(coalesce(top_n, {explain.TOP_FACTORS}))) AS factors",
     )
     return lake.table("serving/explanations").publish(responses)
 

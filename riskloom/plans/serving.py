@@ -12,6 +12,7 @@ from riskloom.operators.metrics import THRESHOLD
 from riskloom.schemas import CLIENT
 from riskloom.sources import tables
 from riskloom.sources.lake import Lake
+from riskloom.sources.scratch import materialize
 
 SUBMISSION = ("submission_id", CLIENT)
 ROUTES = ("manual_review", "auto_approve")
@@ -26,8 +27,10 @@ def read_submissions(spark: SparkSession, location: str, limit: int | None = Non
         rows = tables.read_csv(spark, location, {**schemas.APPLICATION, **schemas.TABLES["new_applications"]})
     else:
         rows = tables.read_parquet(spark, location)
-    defaults = {"submission_id": "monotonically_increasing_id()", CLIENT: "bigint(NULL)"}
-    rows = assign(rows, **{name: value for name, value in defaults.items() if name not in rows.columns})
+    if CLIENT not in rows.columns:
+        rows = assign(rows, **{CLIENT: "bigint(NULL)"})
+    if "submission_id" not in rows.columns:
+        rows = materialize(assign(rows, submission_id="monotonically_increasing_id()"))
     return rows if limit is None else rows.orderBy("submission_id").limit(limit)
 
 
@@ -52,7 +55,7 @@ def compare_with_history(submissions: DataFrame, features: DataFrame, release: R
         for place, feature in enumerate(release.preprocessing.features)
     )
     scored = release.model.with_probability(rows)
-    return release.model.with_probability(scored, sql.array(blanked, "double"), "probability_without").selectExpr(
+    return release.model.with_probability(scored, sql.wide_array(blanked, "double"), "probability_without").selectExpr(
         *SUBMISSION,
         "has_history",
         "probability",

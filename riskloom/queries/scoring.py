@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions import sql
 from riskloom.models import actions, explain, release
-from riskloom.operators import history
+from riskloom.operators import frames, history
 from riskloom.operators.preprocessing import Preprocessing
 from riskloom.plans import releases, serving
 from riskloom.plans.serving import SUBMISSION
@@ -14,12 +14,17 @@ from riskloom.sources.lake import Lake
 from riskloom.sources.tables import table_location
 
 
+def _spread_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return frames.spread(inputs.submissions(spark, sf_dir))
+
+
 def model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number that the served model receives for every submission and feature."""
     numbered = inputs.served_features(spark, sf_dir)
     fitted = Preprocessing(list(numbered.values()))
-    rows = release.model_inputs(inputs.submissions(spark, sf_dir), fitted, ["submission_id"])
-    return rows.selectExpr("submission_id", "was_filled", "posexplode(inputs) AS (place, input_value)").selectExpr(
+    rows = release.model_inputs(inputs.submissions(spark, sf_dir), fitted, ["submission_id"], mark_fills=True)
+    long = rows.selectExpr("submission_id", "was_filled", "posexplode_outer(inputs) AS (place, input_value)")
+    return long.selectExpr(
         "submission_id",
         f"{sql.text_array(fitted.names)}[place] AS feature",
         f"{sql.array(map(str, numbered), 'int')}[place] AS feature_no",
@@ -60,8 +65,8 @@ def route_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shap_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every feature's exact additive share of every new application's log-odds."""
     served = inputs.served_release(spark, sf_dir)
-    rows = explain.with_shapley_values(served.inputs(inputs.submissions(spark, sf_dir), ["submission_id"]), served)
-    long = rows.selectExpr("submission_id", "base_value", "posexplode(contributions) AS (place, contribution)")
+    rows = explain.with_shapley_values(served.inputs(_spread_submissions(spark, sf_dir), ["submission_id"]), served)
+    long = rows.selectExpr("submission_id", "base_value", "posexplode_outer(contributions) AS (place, contribution)")
     feature = f"{sql.text_array(served.preprocessing.names)}[place] AS feature"
     return long.selectExpr("submission_id", feature, "contribution", "base_value")
 
@@ -69,16 +74,16 @@ def shap_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def occlusion_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every new application, the eight features whose neutral value would move its score most."""
     served = inputs.served_release(spark, sf_dir)
-    rows = explain.with_occlusion(served.inputs(inputs.submissions(spark, sf_dir), ["submission_id"]), served)
+    rows = explain.with_occlusion(served.inputs(_spread_submissions(spark, sf_dir), ["submission_id"]), served)
     explained = explain.with_factors(rows, served, explain.TOP_FACTORS)
     return explained.selectExpr("submission_id", "inline(factors)").drop("factor")
 
 
 def preapproved_limit_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A pre-approved credit limit for every new application that the served model approves."""
-    return actions.limit_offers(inputs.submissions(spark, sf_dir), inputs.served_release(spark, sf_dir), SUBMISSION)
+    return actions.limit_offers(_spread_submissions(spark, sf_dir), inputs.served_release(spark, sf_dir), SUBMISSION)
 
 
 def decision_justifications(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every decision on a new application, with its main factors put into words."""
-    return actions.justifications(inputs.submissions(spark, sf_dir), inputs.served_release(spark, sf_dir), SUBMISSION)
+    return actions.justifications(_spread_submissions(spark, sf_dir), inputs.served_release(spark, sf_dir), SUBMISSION)

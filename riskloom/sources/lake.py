@@ -6,6 +6,7 @@ and a job that stops halfway leaves readers with the previous whole state. Nothi
 A table takes writes from one application at a time.
 """
 
+import bisect
 import re
 import threading
 import uuid
@@ -32,12 +33,20 @@ class LakeTable:
         self.spark = spark
         self.root = root
 
+    def _document(self, number: int) -> str:
+        return f"{self.root}/_names/{number:010d}.json"
+
     def _newest_names(self) -> tuple[int, dict[str, str]]:
-        documents = storage.children(self.spark, f"{self.root}/_names", r"\d+\.json")
-        if not documents:
-            return 0, {}
-        newest = documents[-1]
-        return int(newest.removesuffix(".json")), storage.read_json(self.spark, f"{self.root}/_names/{newest}")
+        """Documents are numbered from 1 without gaps, so a few probes find the last among any number."""
+
+        def is_free(number: int) -> bool:
+            return not storage.exists(self.spark, self._document(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        newest = bisect.bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        return newest, storage.read_json(self.spark, self._document(newest)) if newest else {}
 
     def folders(self) -> dict[str, str]:
         """The folder behind every current name."""
@@ -67,7 +76,7 @@ class LakeTable:
                     names.pop(name, None)
                 else:
                     names[name] = "." + folder.removeprefix(self.root) if folder.startswith(self.root + "/") else folder
-            storage.write_json(self.spark, f"{self.root}/_names/{number + 1:010d}.json", dict(sorted(names.items())))
+            storage.write_json(self.spark, self._document(number + 1), dict(sorted(names.items())))
 
     def new_folder(self, dt: str | None = None) -> str:
         """An unused folder of this table, filed under the snapshot month if there is one."""

@@ -56,7 +56,7 @@ class UpsertTable:
         changes = self._table.read_parts(pending, self._schema)
         if LATEST not in self._table.folders():
             return self._merge(changes, *self._key)
-        settled, keys = self._table.read_parts([LATEST], self._schema), changes.select(self._key)
+        settled, keys = self._table.read_parts([LATEST], self._schema), changes.select(self._key).distinct()
         merged = self._merge(changes.unionByName(settled.join(keys, self._key, "left_semi")), *self._key)
         return merged.unionByName(settled.join(keys, self._key, "left_anti"))
 

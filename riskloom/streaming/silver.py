@@ -5,10 +5,10 @@ the lake table itself, and a batch adds only its own changes to it.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning, history, records
 from riskloom.operators.frames import assign, summarize
-from riskloom.operators.joins import narrow_to
 from riskloom.plans import silver
 from riskloom.schemas import CLIENT, RECORD_ID
 from riskloom.sources.lake import Lake
@@ -17,8 +17,10 @@ from riskloom.sources.upserts import MAX_PENDING_CHANGES, UpsertTable
 from riskloom.streaming import runs
 
 BUREAU_FEATURES = "features/bureau"
+BROADCAST_CLIENTS = 2_000_000
 
 _CREDIT = RECORD_ID["bureau_credits"]
+_FEW_CLIENTS_PER_CREDIT = 0.02
 
 
 def _newest_and_counted(rows: DataFrame, *key: str) -> DataFrame:
@@ -47,13 +49,15 @@ def _changed_features(versions: DataFrame, changed_credits: DataFrame) -> DataFr
     """The features of every client that any stored version of a changed credit names.
 
     That includes a credit's former owner, whose features are null if no credit is left. Minima and
-    maxima cannot be corrected by subtraction, so these clients are aggregated afresh.
+    maxima cannot be corrected by subtraction, so these clients are aggregated afresh. If they are
+    few, their credits are picked out first; otherwise one plain aggregation of all is cheaper.
     """
     owners = versions.select(_CREDIT, CLIENT).where(f"{CLIENT} IS NOT NULL")
     clients = materialize(owners.join(changed_credits, _CREDIT, "left_semi").select(CLIENT).distinct())
-    their_credits = narrow_to(owners, clients).select(_CREDIT)
-    current = records.newest(versions.join(their_credits, _CREDIT, "left_semi"), _CREDIT)
-    return clients.join(history.bureau_features(current), CLIENT, "left")
+    if clients.count() <= min(BROADCAST_CLIENTS, _FEW_CLIENTS_PER_CREDIT * versions.count()):
+        their_credits = owners.join(F.broadcast(clients), CLIENT, "left_semi").select(_CREDIT)
+        versions = versions.join(their_credits, _CREDIT, "left_semi")
+    return clients.join(history.bureau_features(records.newest(versions, _CREDIT)), CLIENT, "left")
 
 
 def _clients_with_credits(rows: DataFrame, *key: str) -> DataFrame:
@@ -62,7 +66,7 @@ def _clients_with_credits(rows: DataFrame, *key: str) -> DataFrame:
 
 def bureau_features(lake: Lake, deliveries: DataFrame, every: str | None = None) -> DataFrame:
     """Keep each client's outside-credit features current from a stream of credits; return their table."""
-    repaired = cleaning.repair(deliveries)
+    repaired = cleaning.repair(deliveries.select("row_no", "dt", _CREDIT, CLIENT, *history.BUREAU_INPUTS))
     credits = UpsertTable(lake.table("features/bureau_credits"), repaired.schema, [_CREDIT], records.newest)
     schema = assign(history.bureau_features(repaired), batch_id="0L").schema
     features = UpsertTable(lake.table(BUREAU_FEATURES), schema, [CLIENT], _clients_with_credits)

@@ -1,6 +1,6 @@
 """One small Spark session for all tests, and helpers to build and read little tables."""
 
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 
 import pytest
 
@@ -17,7 +17,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.log.level": "ERROR",
     }
-    session = local_session(8, "6g", settings)
+    # Started elsewhere, Python workers cannot import the package, just like executors on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = local_session(8, "6g", settings)
     yield session
     session.stop()
 

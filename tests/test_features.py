@@ -110,7 +110,7 @@ def test_preprocessing_learns_from_training_rows_only_and_reloads(spark, split_r
 def test_absent_and_non_finite_values_take_the_fills(spark, split_rows):
     fitted = preprocessing.fit(sampling.training_rows(split_rows))
     odd = spark.sql("SELECT posexplode(array(double('NaN'), double('-Infinity'), 7D)) AS (id, half)")
-    assert tuples(fitted.as_arrays(odd, ["id"])) == [
+    assert tuples(fitted.as_arrays(odd, ["id"], mark_fills=True)) == [
         (0, [2.5, 0, 0], [True, True, True]),
         (1, [2.5, 0, 0], [True, True, True]),
         (2, [7, 0, 0], [False, True, True]),

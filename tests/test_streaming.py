@@ -58,16 +58,18 @@ def test_late_and_replayed_applications_are_counted_once(lake, arrive, crashing,
     assert tuples(table, "sk_id_curr", "dt", "days_employed", "deliveries") == wanted
 
 
-def test_a_credit_that_moves_leaves_its_former_client(lake, arrive, crashing):
+@pytest.mark.parametrize("n_untouched", [1, 300])
+def test_a_credit_that_moves_leaves_its_former_client(lake, arrive, crashing, n_untouched):
     schema = "row_no bigint, dt string, sk_id_bureau bigint, sk_id_curr bigint, credit_day_overdue bigint"
-    first = [[0, "2025-02", 1, 10, 90], [1, "2025-02", 2, 10, 5], [2, "2025-02", 3, 20, 0], [3, "2025-02", 4, 40, 4]]
+    first = [[0, "2025-02", 1, 10, 90], [1, "2025-02", 2, 10, 5], [2, "2025-02", 3, 20, 0]]
+    first += [[number, "2025-02", number, 40, 4] for number in range(100, 100 + n_untouched)]
     silver.bureau_features(lake, arrive("bureau_credits", schema, *first))
     moved, orphaned, late = [4, "2025-03", 1, 30, 7], [5, "2025-03", 3, None, 0], [6, "2025-01", 2, 50, 99]
     stream = arrive("bureau_credits", schema, moved, orphaned, late)
     with crashing(1):
         silver.bureau_features(lake, stream)
     table = silver.bureau_features(lake, stream)
-    wanted = [(10, 1, 5), (30, 1, 7), (40, 1, 4)]
+    wanted = [(10, 1, 5), (30, 1, 7), (40, n_untouched, 4)]
     assert tuples(table, "sk_id_curr", "bureau_credit_count", "bureau_day_overdue_max") == wanted
 
 
