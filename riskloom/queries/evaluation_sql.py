@@ -1,11 +1,14 @@
 """What the evaluation queries return, in DuckDB's SQL."""
 
+from riskloom.operators.history import HISTORY_FEATURES as HISTORY_COLUMNS
+from riskloom.queries.features_sql import HISTORY_FEATURES, HOLDOUT_SPLIT
 from riskloom.queries.inputs_sql import (
     LABELLED,
     LABELLED_BY_ID,
     cells,
     labelled_scores,
     model_inputs,
+    scores,
     separation,
     shapley_values,
 )
@@ -13,6 +16,14 @@ from riskloom.schemas import APPLICATION, EXTERNAL_SCORES
 
 EVALUATE_SERVED_MODEL = f"SELECT * FROM {separation(labelled_scores(), 'release_dt')}"
 
+_HOLDOUT_INPUTS = model_inputs("holdout", {**APPLICATION, **dict.fromkeys(HISTORY_COLUMNS, "double")})
+
+HOLDOUT_EVALUATION_REPORT = f"""
+    WITH holdout AS MATERIALIZED (
+        FROM {LABELLED_BY_ID} JOIN ({HOLDOUT_SPLIT}) USING (sk_id_curr, target)
+        LEFT JOIN ({HISTORY_FEATURES}) USING (sk_id_curr) WHERE split = 'holdout')
+    SELECT * EXCLUDE (split) FROM {separation(f"holdout JOIN {scores(_HOLDOUT_INPUTS)} USING (id)", "split")}"""
+
 ROC_CURVE = f"""
     SELECT *, true_positives / nullif(max(true_positives) OVER (), 0) AS tpr,
         false_positives / nullif(max(false_positives) OVER (), 0) AS fpr

@@ -62,3 +62,17 @@ def pairwise_auc(scores, targets) -> float:
     """The AUC by comparing every default with every good payer."""
     scores, targets = np.asarray(scores), np.asarray(targets)
     return float((np.sign(scores[targets == 1, None] - scores[None, targets == 0]).mean() + 1) / 2)
+
+
+def balanced_logistic_fit(values: np.ndarray, target: np.ndarray):
+    """By Newton's method: the best standardised coefficients, intercept last, and the objective itself."""
+    spread = np.where(np.ptp(values, axis=0) > 0, values.std(axis=0), np.inf)
+    design = np.column_stack([(values - values.mean(axis=0)) / spread, np.ones(len(values))])
+    weight = len(target) / (2 * np.bincount(target)[target])
+    penalty = np.diag([1.0] * values.shape[1] + [0.0])
+    best = np.zeros(design.shape[1])
+    for _ in range(25):
+        chances = 1 / (1 + np.exp(-design @ best))
+        curvature = design.T @ (design * (weight * chances * (1 - chances))[:, None]) + penalty
+        best -= np.linalg.solve(curvature, design.T @ (weight * (chances - target)) + penalty @ best)
+    return best, lambda beta: beta @ penalty @ beta / 2 + weight @ np.logaddexp(0, (1 - 2 * target) * (design @ beta))

@@ -9,6 +9,15 @@ from riskloom.session import local_session
 from riskloom.sources.lake import Lake
 
 
+def pytest_addoption(parser):
+    parser.addoption("--real-settings", action="store_true", help="also fit the models at their full size")
+
+
+def pytest_runtest_setup(item):
+    if item.get_closest_marker("real_settings") and not item.config.getoption("--real-settings"):
+        pytest.skip("needs --real-settings")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
