@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions import numbers, sql
 from riskloom.models import explain
-from riskloom.models.release import APPROVE, Release, decision, model_inputs
+from riskloom.models.release import Release, decision, model_inputs
 from riskloom.operators.frames import assign, summarize
 from riskloom.operators.metrics import THRESHOLD
+from riskloom.wording import APPROVE
 
-RAISES = (1.25, 1.5, 2.0)
+CREDIT_RAISES = (1.25, 1.5, 2.0)
 MAX_ANNUITY_SHARE = 0.35
 ENTRY_LIMIT = 50_000.0
 
@@ -24,7 +25,7 @@ def limit_offers(
     release: Release,
     keep: Sequence[str],
     threshold: float = THRESHOLD,
-    raises: Sequence[float] = RAISES,
+    raises: Sequence[float] = CREDIT_RAISES,
     max_annuity_share: float = MAX_ANNUITY_SHARE,
     entry_limit: float = ENTRY_LIMIT,
 ) -> DataFrame:

@@ -17,14 +17,10 @@ from riskloom.operators.frames import assign, summarize
 from riskloom.operators.preprocessing import Feature, input_array
 from riskloom.schemas import CLIENT, TARGET
 from riskloom.sources.scratch import materialize
+from riskloom.wording import HISTORY_CAPTION, LOWERS, RAISES
 
 TOP_FACTORS = 8
 
-# Words of an explanation as applicants read them: raises, lowers, and credit history.
-RAISES = "aumenta"
-LOWERS = "reduz"
-HISTORY_CAPTION = "Histórico de crédito"
-
 
 def caption(feature: Feature) -> str:
     """The feature's display name; one is made from its column name if the release has none."""

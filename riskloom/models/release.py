@@ -14,12 +14,9 @@ from riskloom.operators import cleaning, history
 from riskloom.operators.frames import assign
 from riskloom.operators.metrics import THRESHOLD
 from riskloom.operators.preprocessing import Feature, Preprocessing, text_feature
-from riskloom.session import concurrently
+from riskloom.session import together
 from riskloom.sources import storage
-
-# The decisions as downstream systems know them: approve, and refuse or review.
-APPROVE = "APROVAR"
-REVIEW = "NEGAR/REVISAR"
+from riskloom.wording import APPROVE, REVIEW
 
 # Models travel to every task, so the tables that hold them are read only up to this size.
 MAX_MODEL_ROWS = 1_000_000
@@ -78,9 +75,25 @@ class Release:
         return cls(document["model_name"], model, fitted, document["release_dt"])
 
 
+def _derived(raw: DataFrame) -> DataFrame:
+    return history.with_ratios(cleaning.repair(raw))
+
+
 def model_inputs(raw: DataFrame, fitted: Preprocessing, keep: Sequence[str], mark_fills: bool = False) -> DataFrame:
     """Take raw applications through the same repairs, ratios, fills and codes as the training rows."""
-    return fitted.as_arrays(history.with_ratios(cleaning.repair(raw)), keep, mark_fills)
+    return fitted.as_arrays(_derived(raw), keep, mark_fills)
+
+
+def score_with_each(raw: DataFrame, releases: Sequence[Release], keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of raw applications, with their ``probabilities`` under the releases, in one pass."""
+    columns = [f"release_{number}" for number in range(len(releases))]
+    rows = _derived(raw)
+    for release, column in zip(releases, columns):
+        rows = release.preprocessing.with_inputs(rows, keep, column)
+    rows = rows.select(*keep, *columns)
+    for release, column in zip(releases, columns):
+        rows = release.model.with_probability(rows, column, f"{column}_probability")
+    return rows.selectExpr(*keep, f"array({', '.join(f'{column}_probability' for column in columns)}) AS probabilities")
 
 
 def _fetch(table: DataFrame) -> list[dict]:
@@ -108,8 +121,8 @@ def stored_features(feature_table: DataFrame) -> dict[str, dict[int, Feature]]:
 
 def stored_releases(feature_table: DataFrame, node_table: DataFrame) -> list[Release]:
     """The boosted-tree releases that a feature table and a node table describe, oldest first."""
-    fetches = [partial(stored_features, feature_table), partial(_fetch, node_table)]
-    features, nodes = concurrently(feature_table.sparkSession, operator.call, fetches)
+    spark = feature_table.sparkSession
+    features, nodes = together(spark, partial(stored_features, feature_table), partial(_fetch, node_table))
 
     def assemble(release_dt: str) -> Release:
         fitted = Preprocessing(list(features[release_dt].values()))

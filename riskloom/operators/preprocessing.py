@@ -1,9 +1,8 @@
 """What turns applications into model inputs: learned from training rows, replayed on any rows."""
 
-import operator
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,10 @@ from riskloom.operators.frames import assign, summarize
 from riskloom.operators.history import HISTORY_FEATURES
 from riskloom.operators.joins import look_up
 from riskloom.schemas import CLIENT, EXTERNAL_SCORES, TARGET
-from riskloom.session import concurrently
+from riskloom.session import together
 from riskloom.sources import storage
 from riskloom.sources.scratch import materialize
+from riskloom.wording import CAPTIONS
 
 MAX_NULL_SHARE = 0.5
 UNSEEN = -1
@@ -47,6 +47,11 @@ class Feature:
         """Whether the feature has too many categories to carry them along."""
         return self.is_text and self.categories is None
 
+    @property
+    def code_column(self) -> str:
+        """The column in which a looked-up code arrives."""
+        return f"{self.name}:code"
+
     def given(self, columns: Collection[str]) -> str:
         """SQL for the value in rows with these columns; null if it is absent or not finite."""
         if self.name not in columns:
@@ -61,7 +66,7 @@ class Feature:
         if self.name not in columns:
             return neutral
         if self.is_looked_up:
-            return f"IF({given} IS NULL, {neutral}, coalesce({sql.quoted(self.name + ':code')}, {UNSEEN}))"
+            return f"IF({given} IS NULL, {neutral}, coalesce({sql.quoted(self.code_column)}, {UNSEEN}))"
         if self.is_text:
             return f"coalesce(array_position({sql.text_array(self.categories)}, {given}) - 1, {neutral})"
         return f"coalesce({given}, {neutral})"
@@ -86,7 +91,7 @@ class Preprocessing:
         for feature in self.features:
             if feature.is_looked_up and feature.name in rows.columns:
                 codes = self.code_table.where(f"feature = {sql.text(feature.name)}").select("category", "code")
-                codes = codes.toDF(feature.name, f"{feature.name}:code")
+                codes = codes.toDF(feature.name, feature.code_column)
                 coded = look_up(coded, codes, feature.name, spread_by, asking=rows)
         return coded
 
@@ -96,10 +101,19 @@ class Preprocessing:
         values = (f"{feature.model_input(present)} AS {sql.quoted(feature.name)}" for feature in self.features)
         return self._with_codes(rows, keep).selectExpr(*keep, *values)
 
+    def _inputs(self, columns: Collection[str]) -> str:
+        return input_array(feature.model_input(columns) for feature in self.features)
+
+    def with_inputs(self, rows: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
+        """Add the model's inputs as the array ``name`` to rows that the columns ``keep`` identify."""
+        inputs = f"{self._inputs(set(rows.columns))} AS {name}"
+        codes = [feature.code_column for feature in self.features if feature.is_looked_up]
+        return self._with_codes(rows, keep).selectExpr("*", inputs).drop(*codes)
+
     def as_arrays(self, rows: DataFrame, keep: Sequence[str], mark_fills: bool = False) -> DataFrame:
         """The identifying columns ``keep``, the array ``inputs`` and, if asked for, ``was_filled``."""
         present = set(rows.columns)
-        arrays = [f"{input_array(feature.model_input(present) for feature in self.features)} AS inputs"]
+        arrays = [f"{self._inputs(present)} AS inputs"]
         if mark_fills:
             filled = sql.wide_array((f"{feature.given(present)} IS NULL" for feature in self.features), "boolean")
             arrays.append(f"{filled} AS was_filled")
@@ -123,7 +137,7 @@ class Preprocessing:
         return cls(features, document["dropped"], code_table, document["fit_id"])
 
 
-def input_array(values) -> str:
+def input_array(values: Iterable[str]) -> str:
     """SQL for an array of model inputs. A feature that had no training value, and so no fill, is 0."""
     return sql.wide_array((f"coalesce(double({value}), 0D)" for value in values), "double")
 
@@ -208,11 +222,11 @@ def fit(training: DataFrame, inline_limit: int = INLINE_CATEGORIES) -> Preproces
     texts = text_features(training)
     measured = [name for name in columns if name not in texts and name not in HISTORY_FEATURES]
     fits = [partial(_fit_numbers, training, measured), partial(_fit_texts, training, texts, inline_limit)]
-    fitted_numbers, (fitted_texts, code_table) = concurrently(training.sparkSession, operator.call, fits)
+    fitted_numbers, (fitted_texts, code_table) = together(training.sparkSession, *fits)
     history = [Feature(name, 0.0) for name in HISTORY_FEATURES]
     kept = {feature.name: feature for feature in (*fitted_numbers, *fitted_texts, *history)}
     return Preprocessing(
-        features=[kept[name] for name in columns if name in kept],
+        features=[replace(kept[name], caption=CAPTIONS.get(name, "")) for name in columns if name in kept],
         dropped=[name for name in columns if name not in kept],
         code_table=code_table,
     )

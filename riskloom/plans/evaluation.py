@@ -1,11 +1,13 @@
-"""The evaluation report of a release: curves, decisions and importances on the holdout."""
+"""Judging releases: against each other, and one in depth on the holdout."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions import sql
 from riskloom.models import candidates, explain
-from riskloom.models.release import Release
+from riskloom.models.release import Release, score_with_each
 from riskloom.models.scorers import FittedPipeline
 from riskloom.operators import frames, metrics, sampling
 from riskloom.operators.ordering import leaderboard
@@ -18,6 +20,22 @@ from riskloom.sources.scratch import materialize
 SWEEP_THRESHOLDS = tuple(step / 10 for step in range(1, 10))
 
 
+def compare_releases(labelled: DataFrame, releases: Sequence[Release]) -> DataFrame:
+    """Per dated release: its mean probability on raw applications, and AUC and KS within a small error."""
+    months = [release.release_dt for release in releases]
+    scored = score_with_each(labelled, releases, [CLIENT, TARGET])
+    long = scored.selectExpr(TARGET, "posexplode_outer(probabilities) AS (release_no, probability)")
+    blanks = labelled.sparkSession.range(0, len(releases), 1, 1).selectExpr("int(id) AS release_no")
+    return metrics.binned_separation(frames.union([long, blanks]), "release_no").selectExpr(
+        f"{sql.text_array(months)}[release_no] AS release_dt",
+        "n_rows",
+        "n_defaults",
+        "probability_mean",
+        "auc AS approx_auc",
+        "ks AS approx_ks",
+    )
+
+
 def native_importance(spark: SparkSession, model: FittedPipeline | None, names: list[str], top: int = 20) -> DataFrame:
     """The features that a fitted model relies on most, by its own measure; no rows without a model."""
     weights = zip(names, candidates.importances(model)) if model else ()
@@ -42,8 +60,9 @@ def contribution_ranking(inputs: DataFrame, release: Release, top: int = 15) ->
 def evaluate_on_holdout(lake: Lake, sources: Silver, release: Release) -> dict[str, DataFrame]:
     """Fill the evaluation report from the holdout applications and their history; return its tables.
 
-    The rows go through the release's own preprocessing, so any release can be judged, also one that
-    was trained on another base table. They are scored once for all tables.
+    The rows go through the release's own preprocessing, and are scored once for all tables.
+    The holdout follows client ids, so for a release from an earlier month it stays unseen too, but
+    for the few clients at the edge of the split.
     """
     holdout = sampling.holdout_rows(sampling.with_split(sources["applications"]))
     rows = release.inputs(gold.enriched({**sources, "applications": holdout}), [CLIENT, TARGET])

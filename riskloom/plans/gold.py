@@ -1,6 +1,5 @@
 """Silver to Gold: the analytical base table, one numeric row per labelled application."""
 
-import operator
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +11,7 @@ from riskloom.operators.preprocessing import Preprocessing
 from riskloom.plans import silver
 from riskloom.plans.silver import Silver
 from riskloom.schemas import CLIENT, FEEDS, TARGET
-from riskloom.session import concurrently
+from riskloom.session import together
 from riskloom.sources.lake import Lake
 from riskloom.sources.scratch import materialize
 
@@ -50,7 +49,7 @@ def split_rows(sources: Silver, with_history: bool = True) -> DataFrame:
     require_columns(applications, CLIENT, TARGET)
     labelled = records.labelled(enriched(sources, with_history))
     steps = [partial(materialize, labelled), partial(sampling.split_rule, applications)]
-    rows, rule = concurrently(applications.sparkSession, operator.call, steps)
+    rows, rule = together(applications.sparkSession, *steps)
     return assign(rows, split=rule)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schemas
 from riskloom.functions import numbers, sql
-from riskloom.models.release import Release, decision
+from riskloom.models.release import Release, decision, score_with_each
 from riskloom.operators import history
 from riskloom.operators.drift import RECEIVED_DAY
 from riskloom.operators.frames import assign, summarize
@@ -65,20 +65,17 @@ def compare_with_history(submissions: DataFrame, features: DataFrame, release: R
     )
 
 
-def compare_releases(submissions: DataFrame, before: Release, after: Release) -> DataFrame:
+def decision_changes(submissions: DataFrame, before: Release, after: Release) -> DataFrame:
     """How many submissions get each pair of decisions from two releases, and their mean probabilities."""
-    old, new = (
-        release.decide(submissions, ["submission_id"]).toDF("submission_id", f"probability_{side}", f"decision_{side}")
-        for side, release in (("before", before), ("after", after))
-    )
+    scored = score_with_each(submissions, [before, after], ["submission_id"])
     return summarize(
-        old.join(new, "submission_id"),
+        assign(scored, decision_before=decision("probabilities[0]"), decision_after=decision("probabilities[1]")),
         ["decision_before", "decision_after"],
         release_before=sql.text(before.release_dt),
         release_after=sql.text(after.release_dt),
         n_submissions="count(*)",
-        probability_mean_before="avg(probability_before)",
-        probability_mean_after="avg(probability_after)",
+        probability_mean_before="avg(probabilities[0])",
+        probability_mean_after="avg(probabilities[1])",
     )
 
 

@@ -27,13 +27,7 @@ def evaluate_served_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_auc_ks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """AUC and KS of every stored release within a small error, without sorting any scores."""
-    applications = inputs.labelled_applications(spark, sf_dir)
-    scores = {one.release_dt: one.score(applications, [CLIENT, TARGET]) for one in inputs.all_releases(spark, sf_dir)}
-    blanks = frames.constant_rows(spark, ([release_dt] for release_dt in scores), "release_dt string")
-    scored = frames.union([frames.union_labelled(scores, "release_dt"), blanks])
-    return metrics.binned_separation(scored, "release_dt").selectExpr(
-        "release_dt", "n_rows", "n_defaults", "probability_mean", "auc AS approx_auc", "ks AS approx_ks"
-    )
+    return evaluation.compare_releases(inputs.labelled_applications(spark, sf_dir), inputs.all_releases(spark, sf_dir))
 
 
 def roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Queries on the landed CSV files, whose lines are the table ``landing_lines``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import lines
+from riskloom.operators import frames, lines
 from riskloom.plans import bronze, silver
 from riskloom.queries import shapes
+from riskloom.session import together
 from riskloom.sources.lake import Lake
 from riskloom.sources.tables import read_table
 
@@ -27,7 +30,7 @@ def read_application_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quarantine_drop_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of all runs that cannot become records, each with its reason."""
-    landed = lines.with_headers(read_table(spark, sf_dir, "landing_lines"))
+    landed = lines.with_headers(frames.spread(read_table(spark, sf_dir, "landing_lines")))
     return bronze.quarantine(Lake.scratch(spark), landed, "all_runs")
 
 
@@ -39,6 +42,7 @@ def drop_header_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_bureau_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Silver outside credits after the landed months have been merged into them."""
     feed, lake = "bureau_credits", Lake.scratch(spark)
-    silver.publish(lake, feed, read_table(spark, sf_dir, feed))
-    bronze.ingest_line_table(lake, read_table(spark, sf_dir, "landing_lines").where(f"feed = '{feed}'"))
+    stored = read_table(spark, sf_dir, feed)
+    landed = read_table(spark, sf_dir, "landing_lines").where(f"feed = '{feed}'")
+    together(spark, partial(silver.publish, lake, feed, stored), partial(bronze.ingest_line_table, lake, landed))
     return silver.merge_months(lake, feed)

@@ -53,7 +53,7 @@ def rollback_model_release(spark: SparkSession, sf_dir: str) -> DataFrame:
         releases.publish(lake, stored)
     before = releases.served(lake)
     releases.roll_back(lake)
-    return serving.compare_releases(inputs.submissions(spark, sf_dir), before, releases.served(lake))
+    return serving.decision_changes(inputs.submissions(spark, sf_dir), before, releases.served(lake))
 
 
 def route_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting a session, and running independent Spark actions side by side in one."""
 
+import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -19,6 +20,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,3 +38,8 @@ def concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, and return their results in order."""
+    return concurrently(spark, operator.call, steps)

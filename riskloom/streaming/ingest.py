@@ -1,6 +1,5 @@
 """Loading a feed's CSV files into a typed table as they land."""
 
-import operator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,7 @@ from riskloom.functions import sql
 from riskloom.operators import lines
 from riskloom.operators.frames import assign
 from riskloom.plans import bronze
-from riskloom.session import concurrently
+from riskloom.session import together
 from riskloom.sources import drops, storage
 from riskloom.sources.lake import Lake
 from riskloom.streaming import runs
@@ -33,11 +32,11 @@ def load_feed(lake: Lake, feed: str, files_per_batch: int = FILES_PER_BATCH, eve
         surviving = landed.where(f"array_contains({sql.text_array(last_runs)}, string(run_date))")
         typed = assign(lines.to_records(surviving, feed), month="dt", run="run_date")
         folder = table.new_folder()
-        writes = [
+        together(
+            spark,
             partial(typed.write.partitionBy("month", "run").parquet, folder),
             partial(bronze.quarantine, lake, landed, f"{feed}/batch-{batch_id}"),
-        ]
-        concurrently(spark, operator.call, writes)
+        )
 
         names = {name: None for name, day in held.items() if day not in last_runs}
         for day in last_runs.intersection(days.values()):

@@ -7,6 +7,7 @@ import pytest
 from riskloom.operators.frames import constant_rows
 from riskloom.session import local_session
 from riskloom.sources.lake import Lake
+from tests import made_up_tables
 
 
 def pytest_addoption(parser):
@@ -33,6 +34,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def made_up(tmp_path_factory):
+    """A folder of small input tables with a planted signal and odd rows."""
+    folder = tmp_path_factory.mktemp("tables")
+    made_up_tables.write(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")

@@ -1,5 +1,6 @@
 """The monthly cycle and the command line, end to end on the smallest sample tables."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -81,6 +82,14 @@ def test_training_waits_for_the_monitorings_verdict_if_asked_to(lake, frame, mon
         assert len(trainings) == n_trainings
 
 
+def test_drift_in_the_newest_month_calls_for_retraining(lake, frame):
+    assert monitoring.retraining_is_due(lake)
+    monitoring.record_verdicts(lake, frame("cohort_dt string, auc double, ks double", ["2025-01", 0.75, 0.4]))
+    for month, alert in (("2025-02", True), ("2025-03", False)):
+        lake.table(monitoring.DRIFT).put_by("month", frame("month string, alert boolean", [month, alert]))
+        assert monitoring.retraining_is_due(lake) == alert
+
+
 def test_reports_are_written_from_the_stored_layers(spark, cycled, command, folder, caplog):
     command("explore", "--glossary", table_location(folder, "column_notes"))
     command("overview", "--glossary", f"{folder}/no_such_glossary")
@@ -98,7 +107,8 @@ def test_reports_are_written_from_the_stored_layers(spark, cycled, command, fold
 
 def test_the_suppliers_csv_glossary_is_read_as_latin_1(spark, tmp_path):
     (tmp_path / "notes.csv").write_bytes(',Table,Row,Description\n1,bureau.csv,A,"dívida,\ntotal"\n'.encode("latin-1"))
-    assert tuples(dictionary.read_glossary(spark, f"{tmp_path}/notes.csv")) == [(0, "bureau.csv", "A", "dívida,\ntotal")]
+    notes = dictionary.read_glossary(spark, f"{tmp_path}/notes.csv")
+    assert tuples(notes) == [(0, "bureau.csv", "A", "dívida,\ntotal")]
 
 
 def test_the_trained_release_serves_and_is_monitored(spark, cycled, command, folder, tmp_path):
@@ -112,7 +122,13 @@ def test_the_trained_release_serves_and_is_monitored(spark, cycled, command, fol
     assert cycled.table("serving/queues").read_parts().count() == n_submissions
     assert not cycled.table("serving/explanations").read().isEmpty()
     assert len(cycled.table(monitoring.DRIFT).folders()) == 2
-    assert cycled.table(monitoring.VERDICTS).folders().keys() == cycled.table(monitoring.PERFORMANCE).folders().keys()
+    assert not cycled.table(monitoring.PERFORMANCE).folders()
+
+
+def test_an_older_release_is_graded_on_the_cohorts_that_came_after_it(spark, cycled, folder):
+    older = replace(releases.served(cycled), release_dt="2025-12")
+    verdicts = monitoring.watch(cycled, inputs.submissions(spark, folder), older)
+    assert tuples(verdicts, "cohort_dt") == [(month,) for month in bronze.months(cycled, "applications")]
 
 
 def test_stored_releases_can_be_imported_and_rolled_back(spark, lake, folder, capsys):

@@ -1,4 +1,4 @@
-"""Queries that estimate, sample or have free wording keep their guarantees on the sample tables."""
+"""Queries that estimate, sample or have free wording keep their guarantees, also on odd rows."""
 
 import math
 from collections import Counter
@@ -14,12 +14,12 @@ from riskloom.queries.features_sql import ENRICHED, HOLDOUT_SPLIT
 from riskloom.queries.inputs_sql import labelled_scores, separation
 from riskloom.queries.scoring_sql import SCORED, SHAP_CONTRIBUTIONS
 from riskloom.schemas import FEEDS
-from tests.comparing import data_dir, run_sql
+from tests.comparing import run_sql
 
 
 @pytest.fixture(scope="module")
-def folder():
-    return data_dir("sf0.01")
+def folder(made_up):
+    return made_up
 
 
 def _by(table, *key):
@@ -39,8 +39,7 @@ def test_search_sample_is_exact_stratified_and_evenly_dealt(spark, folder):
     assert abs(np.corrcoef([row.sk_id_curr for row in rows], [row.in_sample for row in rows])[0, 1]) < 0.1
 
 
-def test_importance_samples_come_from_the_holdout_without_repeats(spark):
-    folder = data_dir("sf0.1")
+def test_importance_samples_come_from_the_holdout_without_repeats(spark, folder):
     holdout = _by(run_sql(f"FROM ({HOLDOUT_SPLIT}) WHERE split = 'holdout'", folder), "sk_id_curr", "target")
     rows = features.importance_sample(spark, folder).collect()
     assert {row.holdout_rows for row in rows} == {len(holdout)}
@@ -57,7 +56,10 @@ def test_estimated_medians_split_the_training_values_in_half(spark, folder):
     for row in rows:
         values = training[row.feature].drop_null().to_numpy()
         assert row.n_values == len(values)
-        assert max((values < row.approx_median).mean(), (values > row.approx_median).mean()) <= 0.501
+        if len(values):
+            assert max((values < row.approx_median).mean(), (values > row.approx_median).mean()) <= 0.501
+        else:
+            assert row.approx_median is None
 
 
 def test_sketched_profile_is_exact_but_for_close_distinct_counts(spark, folder):

@@ -17,8 +17,8 @@ def log(frame):
 
 
 def test_only_one_strict_json_value_of_the_right_shape_is_a_body(log):
-    singles = [None, "", " ", "null", "3", '"{}"', "[]", "[{}]", "{} {}", "{},{}", "{}]", '{}],[{"seal":"1"}]]', "{'a':1}"]
-    singles += ['{"age_years":NaN}', '{"age_years":01}', '{"age_years":1,}', '{"gender":"M"', "{} trailing"]
+    singles = [None, "", " ", "null", "3", '"{}"', "[]", "[{}]", "{} {}", "{},{}", "{}]", '{}],[{"seal":"1"}]]']
+    singles += ['{"age_years":NaN}', '{"age_years":01}', '{"age_years":1,}', '{"gender":"M"', "{} trailing", "{'a':1}"]
     batches = [None, "", "null", "{}", "[3]", "[null]", "[{},[]]", "[[{}]]", "[{}],[{}]", "[{}]]", '[{},""]']
     checked = requests.validate(log(*(("predict", body) for body in singles), *(("batch", body) for body in batches)))
     assert tuples(checked.where("errors != 'bad_body' OR n_items IS NOT NULL OR is_valid"), "body") == []

@@ -7,11 +7,12 @@ import pytest
 
 from riskloom.errors import MismatchedRelease
 from riskloom.models import explain
-from riskloom.models.release import APPROVE, REVIEW, stored_releases
+from riskloom.models.release import stored_releases
 from riskloom.operators.frames import assign
-from riskloom.operators.preprocessing import Feature
+from riskloom.operators.preprocessing import Feature, Preprocessing
 from riskloom.plans import releases, serving
 from riskloom.sources.tables import read_table
+from riskloom.wording import APPROVE, REVIEW
 from tests.comparing import data_dir, pairwise_auc, plan, tuples
 from tests.small_models import HAND_MADE
 
@@ -77,8 +78,8 @@ def test_a_rerun_queues_nothing_twice_and_empties_a_queue_that_is_no_longer_used
 
 
 def test_a_rollback_switches_model_and_preprocessing_together_and_changes_no_snapshot(lake, submissions):
-    short_careers = [replace(one, neutral=0.0) for one in HAND_MADE.preprocessing.features]
-    newer = replace(HAND_MADE, release_dt="2025-02", preprocessing=replace(HAND_MADE.preprocessing, features=short_careers))
+    zero_fills = Preprocessing([replace(feature, neutral=0.0) for feature in HAND_MADE.preprocessing.features])
+    newer = replace(HAND_MADE, release_dt="2025-02", preprocessing=zero_fills)
     releases.publish(lake, HAND_MADE)
     releases.publish(lake, newer)
     snapshots = lake.table(releases.RELEASES).snapshots()

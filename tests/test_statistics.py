@@ -35,7 +35,8 @@ def test_quantiles_and_whiskers_are_exact(rows, sample):
         values = sample.loc[sample.target == box.target, box.feature].dropna()
         q1, q2, q3 = values.quantile([0.25, 0.5, 0.75])
         inside = values[values.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
-        assert box[2:] == pytest.approx((len(values), q1, q2, q3, inside.min(), inside.max(), len(values) - len(inside)))
+        n_outliers = len(values) - len(inside)
+        assert box[2:] == pytest.approx((len(values), q1, q2, q3, inside.min(), inside.max(), n_outliers))
 
 
 def test_ranks_need_no_single_partition(spark, spread_out):
@@ -69,8 +70,9 @@ def test_separation_at_its_limits(frame, scores, wanted):
 
 
 def test_binned_figures_stay_right_when_all_probabilities_share_one_bin(rows, sample):
-    models = {"wide": "x / 2", "crowded": "0.5D + x * 1e-9"}
-    scored = frames.union_labelled({name: frames.assign(rows, probability=text) for name, text in models.items()}, "model")
+    scores = {"wide": "x / 2", "crowded": "0.5D + x * 1e-9"}
+    models = {name: frames.assign(rows, probability=score) for name, score in scores.items()}
+    scored = frames.union_labelled(models, "model")
     aucs = dict(tuples(metrics.binned_separation(scored, "model"), "model", "auc"))
     assert aucs == pytest.approx(dict.fromkeys(models, pairwise_auc(sample.x, sample.target)), abs=0.002)
 

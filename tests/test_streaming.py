@@ -79,7 +79,8 @@ def test_a_request_logged_again_after_a_restart_counts_once(lake, arrive, crashi
     stream = arrive("api_requests", schema, repeated, repeated)
     with crashing(1):
         serving.request_health(lake, stream)
-    arrive("api_requests", schema, repeated, [2, "2026-05-31 11:00:00", "batch", "{"], [3, "2026-04-01", "predict", "{}"])
+    broken, late = [2, "2026-05-31 11:00:00", "batch", "{"], [3, "2026-04-01", "predict", "{}"]
+    arrive("api_requests", schema, repeated, broken, late)
     figures = serving.request_health(lake, stream)
     assert [day[1:] for day in tuples(figures)] == [("predict", 1, 0, 0, 1), ("batch", 2, 1, 0.5, 2)]
 
