@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions import numbers, sql
 from riskloom.models import explain
 from riskloom.models.release import Release, decision, model_inputs
-from riskloom.operators.frames import assign, summarize
+from riskloom.operators.frames import assign, require_columns, summarize
 from riskloom.operators.metrics import THRESHOLD
 from riskloom.wording import APPROVE
 
@@ -35,6 +35,7 @@ def limit_offers(
     limit climbs from the requested credit for as long as the model still approves and the instalment
     stays within ``max_annuity_share`` of a stated income. Without a usable request it is ``entry_limit``.
     """
+    require_columns(applications, "amt_credit", "amt_annuity", "amt_income_total")
     ladder = sql.array(map(sql.double, (1, *raises)), "double")
     rungs = applications.selectExpr("*", f"{_positive('amt_credit')} AS requested", f"explode({ladder}) AS multiple")
     raised = assign(rungs, amt_credit="amt_credit * multiple", amt_annuity="amt_annuity * multiple")

@@ -76,7 +76,7 @@ def cramers_v(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     margins = summarize(table, ["feature"], n_values="sum(size)", n_categories="count(category)", all_bad="sum(bad)")
     rate = "try_divide(all_bad, n_values)"
-    miss = f"greatest(abs(bad - try_divide(double(size) * all_bad, n_values)) - IF(n_categories = 2, 0.5D, 0D), 0D)"
+    miss = "greatest(abs(bad - try_divide(double(size) * all_bad, n_values)) - IF(n_categories = 2, 0.5D, 0D), 0D)"
     chi_squared = f"sum(try_divide(pow({miss}, 2), size * {rate} * (1 - {rate})))"
     tested = summarize(
         table.join(F.broadcast(margins), "feature"),

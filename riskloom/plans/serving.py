@@ -7,7 +7,7 @@ from riskloom.functions import numbers, sql
 from riskloom.models.release import Release, decision, score_with_each
 from riskloom.operators import history
 from riskloom.operators.drift import RECEIVED_DAY
-from riskloom.operators.frames import assign, summarize
+from riskloom.operators.frames import assign, require_columns, summarize
 from riskloom.operators.metrics import THRESHOLD
 from riskloom.schemas import CLIENT
 from riskloom.sources import tables
@@ -81,6 +81,7 @@ def decision_changes(submissions: DataFrame, before: Release, after: Release) ->
 
 def route(lake: Lake, submissions: DataFrame, release: Release, threshold: float = THRESHOLD) -> DataFrame:
     """Replace the review queue and the approval queue in one step; return the rows of both."""
+    require_columns(submissions, "received_at", "amt_credit")
     scored = release.score(assign(submissions, received_day=RECEIVED_DAY), [*SUBMISSION, "received_day", "amt_credit"])
     routed = assign(scored, route=f"IF(probability >= {sql.double(threshold)}, {sql.texts(ROUTES)})")
     return lake.table("serving/queues").put_by("route", routed, replacing=ROUTES)

@@ -96,7 +96,7 @@ def test_the_decision_log_resumes_without_repeating_a_submission(lake, arrive):
 def test_a_months_last_run_wins_whenever_its_files_arrive(lake, crashing):
     feed = "previous_applications"
     land(lake, "2026-01-02", feed, "1.csv", "sk_id_prev", "1")
-    land(lake, "2026-02-02", feed, "2.csv", "sk_id_prev", "2")
+    land(lake, "2026-02-02", feed, "earlier {loans} [v2] 100%.csv", "sk_id_prev", "2")
     assert tuples(ingest.load_feed(lake, feed), "sk_id_prev") == [(1,), (2,)]
 
     land(lake, "2026-01-09", feed, "3.csv", "amt_credit,SK_ID_PREV", "5,3")
