@@ -1,6 +1,7 @@
 """The command line: ``python -m riskloom --lake LOCATION COMMAND ...``."""
 
 import argparse
+import json
 import logging
 import os
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.errors import MissingInput, UnusableInput
 from riskloom.models import actions
 from riskloom.models.release import stored_releases
-from riskloom.operators import history
+from riskloom.operators import history, performance
 from riskloom.operators.metrics import THRESHOLD
 from riskloom.plans import (
     bronze,
@@ -19,12 +20,14 @@ from riskloom.plans import (
     dictionary,
     evaluation,
     exploration,
+    gold,
     monitoring,
     monthly,
     overview,
     releases,
     serving,
     silver,
+    training,
 )
 from riskloom.schemas import FEEDS, HISTORY_FEEDS
 from riskloom.session import local_session
@@ -76,6 +79,20 @@ def _evaluate(lake: Lake, options: Options) -> DataFrame:
     return evaluation.evaluate_on_holdout(lake, silver.read(lake), releases.served(lake))["separation"]
 
 
+def _uplift(lake: Lake, options: Options) -> None:
+    """Measure what the history features add to each kind of model."""
+    print(json.dumps(training.history_uplift(lake, gold.read(lake)), indent=2))
+
+
+def _challenge(lake: Lake, options: Options) -> None:
+    """Retrain on the earlier cohorts, and judge the new model against the served one on the newest."""
+    cohorts = performance.with_cohort(gold.enriched(silver.read(lake)), bronze.deliveries(lake, "applications"))
+    verdict = training.challenge(lake, cohorts, releases.served(lake))
+    if options.promote and verdict and verdict["promote"]:
+        training.promote_challenger(lake)
+    print(json.dumps(verdict, indent=2))
+
+
 def _import_releases(lake: Lake, options: Options) -> None:
     """Publish the boosted-tree releases of a feature table and a node table; the newest is served."""
     features, nodes = (tables.read_parquet(lake.spark, location) for location in (options.features, options.nodes))
@@ -154,6 +171,7 @@ _ARGUMENTS = {
     "--without-history": {"action": "store_true", "help": "leave out the history features"},
     "--with-history": {"action": "store_true", "help": "look up each client's history in Silver"},
     "--train-only-if-due": {"action": "store_true", "help": "keep the served model unless monitoring says otherwise"},
+    "--promote": {"action": "store_true", "help": "serve the new model if it is better"},
     "--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "by default all ingested months"},
     "--redo": {"nargs": "+", "metavar": "YYYY-MM", "default": (), "help": "months to write again"},
     "--glossary": {"help": "the supplier's column notes, as Parquet or CSV"},
@@ -172,6 +190,8 @@ _COMMANDS = {
     "explore": (_explore, "--glossary"),
     "overview": (_overview, "--glossary"),
     "evaluate": (_evaluate,),
+    "uplift": (_uplift,),
+    "challenge": (_challenge, "--promote"),
     "import-releases": (_import_releases, "features", "nodes"),
     "roll-back": (_roll_back,),
     "score": (_score, "location", "--threshold", "--limit", "--with-history", "--output", "--csv"),

@@ -41,7 +41,7 @@ def with_shapley_values(rows: DataFrame, release: Release) -> DataFrame:
     """Add the array ``contributions`` and the ``base_value``; together they sum to the margin."""
     ensemble = release.model.ensemble(rows.sparkSession)
     if ensemble is None:
-        raise UnusableInput(f"Shapley values need trees, and {release.model_name} has none")
+        raise UnusableInput(f"Shapley values need trees of moderate size, which this {release.model_name} lacks")
     return _shapley(rows, ensemble)
 
 
@@ -53,7 +53,7 @@ def with_occlusion(rows: DataFrame, release: Release) -> DataFrame:
 
 
 def with_contributions(rows: DataFrame, release: Release) -> DataFrame:
-    """Add ``probability``, ``contributions`` and their ``method``: 'shapley' for trees, else 'occlusion'."""
+    """Add ``probability``, ``contributions`` and their ``method``: 'shapley' if possible, else 'occlusion'."""
     ensemble = release.model.ensemble(rows.sparkSession)
     if ensemble is None:
         return assign(with_occlusion(rows, release), method="'occlusion'")
@@ -110,7 +110,10 @@ def with_donors(rows: DataFrame, repeats: int, seed: int = sampling.SEED) -> Dat
     partner = f"max(IF(repeat = 0, {CLIENT}, NULL)) OVER (PARTITION BY place_so_far)"
     pairs = placed.selectExpr(CLIENT, "repeat", f"{partner} AS donor_id").where("repeat > 0")
     donors = rows.selectExpr(f"{CLIENT} AS donor_id", "inputs AS donor")
-    return pairs.join(donors, "donor_id").drop("donor_id").join(rows, CLIENT)
+    # Far more work follows than these rows' size suggests, so Spark must not merge their partitions.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pairs.join(donors, "donor_id", "left").drop("donor_id").repartition(tasks, CLIENT)
+    return dealt.join(rows, CLIENT, "left")
 
 
 def permutation_importance(

@@ -19,6 +19,9 @@ from riskloom.operators.frames import assign, summarize
 from riskloom.sources import storage
 from riskloom.sources.scratch import scratch_folder
 
+# Beyond this size, trees stay in the JVM: working on all their nodes would cost more than it saves.
+MAX_CONVERTED_NODES = 250_000
+
 
 def logistic(margin: str) -> str:
     """SQL for the probability that belongs to a margin in log-odds."""
@@ -85,12 +88,14 @@ class FittedPipeline:
         return self.pipeline.stages[-1]
 
     def ensemble(self, spark: SparkSession) -> Ensemble | None:
-        """The model as trees, read from its saved form; None for a linear model.
+        """The model as trees, read from its saved form; None for a linear or a very large model.
 
         The margin of boosted trees is in log-odds. That of a forest is the probability itself.
         """
         if not isinstance(self.classifier, (GBTClassificationModel, RandomForestClassificationModel)):
             return None
+        if self.classifier.totalNumNodes > MAX_CONVERTED_NODES:
+            return None
         folder = scratch_folder(spark, "trees")
         self.classifier.save(folder)
         saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*").toArrow().to_pylist()

@@ -12,6 +12,7 @@ from riskloom.operators import cleaning, frames, history, ordering, profile
 from riskloom.operators.frames import assign, summarize
 from riskloom.operators.preprocessing import UNSEEN, Preprocessing
 from riskloom.schemas import CLIENT
+from riskloom.sources.scratch import materialize
 
 NULL_SHARE_MARGIN = Fraction(1, 20)
 PSI_ALERT = 0.2
@@ -109,8 +110,9 @@ def _deciles(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
     tenths = [tenth / 10 for tenth in range(1, 10)]
     counts = ordering.cumulative_counts(frames.value_counts(baseline, columns, "double"), ["feature"], near=tenths)
     passes_a_tenth = "n > 0 AND least(n_so_far * 10 DIV n_total, 9) > (n_so_far - n) * 10 DIV n_total"
-    edges = f"sort_array(collect_list(IF({passes_a_tenth}, struct(value, n_so_far), NULL)))"
-    return summarize(counts, ["feature"], n_baseline="max(n_total)", edges=edges)
+    edges = "sort_array(collect_list(struct(value, n_so_far)))"
+    found = counts.where(f"({passes_a_tenth}) OR n_total = 0")
+    return materialize(summarize(found, ["feature"], n_baseline="max(n_total)", edges=edges))
 
 
 def stability_index(

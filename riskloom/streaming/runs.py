@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom import schemas
 from riskloom.operators.frames import assign
+from riskloom.session import concurrently
 from riskloom.sources.lake import Lake
 from riskloom.sources.scratch import scratch_folder
 
@@ -24,8 +25,10 @@ def replay(rows: DataFrame, table: str, batches: int = REPLAY_BATCHES) -> DataFr
     """The stored rows of ``table`` as a stream of several batches, in no particular order of time."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    assign(rows, lot=f"pmod(xxhash64({rows.columns[0]}), {batches})").write.partitionBy("lot").parquet(folder)
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    lot_no = f"pmod(xxhash64({rows.columns[0]}), {batches})"
+    lots = {f"{folder}/{number}": rows.where(f"{lot_no} = {number}") for number in range(batches)}
+    concurrently(spark, lambda location: lots[location].write.parquet(location), lots)
+    n_files = len(spark.read.schema(rows.schema).parquet(*lots).inputFiles())
     return read_stream(spark, folder, table, max(math.ceil(n_files / batches), 1))
 
 
