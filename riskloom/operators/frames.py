@@ -27,8 +27,8 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal a small table out to all cores, evenly or by some columns, ahead of work that is costly per row.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores, ahead of work that is costly per row.
 
     Its few row groups would keep only as many tasks busy. A table with a row group for every core
     is left as it is, so no large input is shuffled for this.
@@ -36,7 +36,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks, *by) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
 def assign(rows: DataFrame, /, **expressions: str) -> DataFrame:

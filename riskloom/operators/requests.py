@@ -40,8 +40,8 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """Each request once, however often it was logged. Works on streams too."""
-    return (log if log.isStreaming else spread(log, "request_id")).dropDuplicates(["request_id"])
+    """Each request once, however often it was logged. Copies are combined before the shuffle."""
+    return spread(log.dropDuplicates(["request_id"]))
 
 
 def _with_items(requests: DataFrame) -> DataFrame:
@@ -120,13 +120,18 @@ def to_applications(checked: DataFrame, whole_days: str = "rint") -> DataFrame:
     )
 
 
-def daily_health(checked: DataFrame) -> DataFrame:
-    """Traffic and error rate per day and endpoint. Works on streams too."""
-    return summarize(
-        assign(checked, received_day="to_date(received_at)"),
-        ["received_day", "endpoint"],
-        n_requests="count(*)",
-        n_invalid="count_if(NOT is_valid)",
-        error_rate="count_if(NOT is_valid) / count(*)",
-        n_items="sum(IF(is_valid, n_items, 0))",
+def tallies(checked: DataFrame) -> DataFrame:
+    """What each request adds to the counts of its day and endpoint."""
+    return checked.selectExpr(
+        "request_id",
+        "to_date(received_at) AS received_day",
+        "endpoint",
+        "1L AS n_requests",
+        "IF(is_valid, 0L, 1L) AS n_invalid",
+        "IF(is_valid, n_items, 0L) AS n_items",
     )
+
+
+def add_up(counts: DataFrame, *key: str) -> DataFrame:
+    """The sums of ``tallies``, or of earlier sums, per key."""
+    return summarize(counts, key, n_requests="sum(n_requests)", n_invalid="sum(n_invalid)", n_items="sum(n_items)")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom import schemas
-from riskloom.operators.frames import assign
 from riskloom.session import concurrently
 from riskloom.sources.lake import Lake
 from riskloom.sources.scratch import scratch_folder
@@ -43,9 +42,3 @@ def run(writer: DataStreamWriter, lake: Lake, job: str, every: str | None = None
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def last_written(rows: DataFrame, *key: str) -> DataFrame:
-    """Per key, the row with the greatest ``batch_id``."""
-    age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch_id DESC)"
-    return assign(rows, batch_age=age).where("batch_age = 1").drop("batch_age")

@@ -1,6 +1,7 @@
 """Scoring applications as they arrive, and watching the scoring service's traffic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.models.release import Release
@@ -31,18 +32,26 @@ def score_applications(
 def request_health(lake: Lake, request_log: DataFrame, every: str | None = None) -> DataFrame:
     """Keep daily traffic and error figures current from a stream of logged calls; return their table.
 
-    No call is too late to count, so Spark's state keeps the id of every request, and nothing else
-    of it. For long logs choose the RocksDB state store. A batch writes only the days it changed.
+    No call is too late to count, so no watermark could bound the ids to remember, and a streaming
+    deduplication would send all copies of a request to one task. The counted requests are therefore a
+    lake table. A batch looks only at its own days there, and writes only what it adds.
     """
-    figures = requests.daily_health(requests.validate(requests.distinct_requests(request_log)))
-    schema = assign(figures, batch_id="0L").schema
-    table = UpsertTable(lake.table("monitoring/requests"), schema, ["received_day", "endpoint"], runs.last_written)
-
-    def absorb(changed: DataFrame, batch_id: int) -> None:
-        # A replayed batch is written again: Spark must run it to restore its state, and its totals are the same.
-        table.upsert(assign(changed, batch_id=f"{batch_id}L"))
-        table.compact(at_least=MAX_PENDING_CHANGES)
-
-    runs.run(figures.writeStream.outputMode("update").foreachBatch(absorb), lake, "request_health", every)
-    table.compact()
-    return table.read().drop("batch_id")
+    key = ["received_day", "endpoint"]
+    shape = requests.tallies(requests.validate(request_log))
+    counted = UpsertTable(lake.table("monitoring/requests"), shape.schema, ["request_id"], lambda rows, *_: rows)
+    daily = UpsertTable(lake.table("monitoring/traffic"), shape.drop("request_id").schema, key, requests.add_up)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        if daily.has(batch_id):
+            return
+        days = batch.selectExpr(f"min({RECEIVED_DAY})", f"max({RECEIVED_DAY})").first()
+        known = counted.versions().where(F.col("received_day").between(*days))
+        fresh = requests.distinct_requests(batch).join(known, "request_id", "left_anti")
+        counted.upsert(requests.tallies(requests.validate(fresh)), batch_id)
+        daily.upsert(requests.add_up(counted.change(batch_id), *key), batch_id)
+        for table in (counted, daily):
+            table.compact(at_least=MAX_PENDING_CHANGES)
+
+    runs.run(request_log.writeStream.foreachBatch(absorb), lake, "request_health", every)
+    daily.compact()
+    return daily.read().selectExpr(*key, "n_requests", "n_invalid", "n_invalid / n_requests AS error_rate", "n_items")

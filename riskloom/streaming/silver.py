@@ -61,7 +61,9 @@ def _changed_features(versions: DataFrame, changed_credits: DataFrame) -> DataFr
 
 
 def _clients_with_credits(rows: DataFrame, *key: str) -> DataFrame:
-    return runs.last_written(rows, *key).where("bureau_credit_count IS NOT NULL")
+    """Per client, the features of the last batch that touched it, unless that batch left it no credit."""
+    age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch_id DESC)"
+    return assign(rows, age=age).where("age = 1 AND bureau_credit_count IS NOT NULL").drop("age")
 
 
 def bureau_features(lake: Lake, deliveries: DataFrame, every: str | None = None) -> DataFrame:

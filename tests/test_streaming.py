@@ -73,11 +73,13 @@ def test_a_credit_that_moves_leaves_its_former_client(lake, arrive, crashing, n_
     assert tuples(table, "sk_id_curr", "bureau_credit_count", "bureau_day_overdue_max") == wanted
 
 
-def test_a_request_logged_again_after_a_restart_counts_once(lake, arrive, crashing):
+@pytest.mark.parametrize("publications", [1, 2, 3], ids=["after_the_requests", "after_the_counts", "amid_compaction"])
+def test_a_request_logged_again_after_a_restart_counts_once(lake, arrive, crashing, monkeypatch, publications):
+    monkeypatch.setattr(serving, "MAX_PENDING_CHANGES", 1)
     schema = "request_id bigint, received_at timestamp_ntz, endpoint string, body string"
     repeated = [1, "2026-05-31 10:00:00", "batch", "[{},{}]"]
     stream = arrive("api_requests", schema, repeated, repeated)
-    with crashing(1):
+    with crashing(publications):
         serving.request_health(lake, stream)
     broken, late = [2, "2026-05-31 11:00:00", "batch", "{"], [3, "2026-04-01", "predict", "{}"]
     arrive("api_requests", schema, repeated, broken, late)
