@@ -20,3 +20,12 @@ def look_up(
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).alias("salt")
     wanted = (rows if asking is None else asking).select(key, salt).distinct()
     return rows.select("*", salt).join(wanted.join(table, key), [key, "salt"], "left").drop("salt")
+
+
+def attach(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate back to the rows that it sums up, although a key may be hot.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
+    aggregate that is already partitioned by the keys prevents this, so it is dealt out anew.
+    """
+    return rows.join(summary.hint("rebalance"), keys, how)

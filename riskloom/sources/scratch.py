@@ -3,11 +3,16 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources import storage
+
 SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _configuring = threading.RLock()
 
 
@@ -40,3 +45,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage, and cut their lineage there."""
     enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet, so that later passes read only their columns."""
+    return _write_and_reread(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Workspace:
+    """The intermediate tables of one job."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+
+    def folder(self) -> str:
+        """A location in the workspace that nothing has used yet."""
+        return f"{self._folder}/{uuid.uuid4().hex[:12]}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once into a table that lasts as long as the workspace."""
+        return _write_and_reread(rows, self.folder())
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """A new scratch folder for a job of many steps, removed when the block ends.
+
+    Inside the block Spark frees the shuffle files of a step as soon as its table is written, so the
+    job needs the disk of its largest step only. Pass what must outlive the block through ``stored``.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with storage.temporary_folder(spark, scratch_root(spark), purpose) as folder:
+            yield Workspace(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

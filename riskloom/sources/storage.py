@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +55,18 @@ def make_folder(spark: SparkSession, location: str) -> None:
     files.mkdirs(path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Create a folder with a new name under ``parent``, and remove just that folder when the block ends."""
+    location = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    files, path = _locate(spark, location)
+    files.mkdirs(path)
+    try:
+        yield location
+    finally:
+        files.delete(path, True)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a UTF-8 document."""
     files, path = _locate(spark, location)
