@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import UnusableInput
+from riskloom.llm import toxicity
 from riskloom.llm.pieces import Vocabulary, load_vocabulary
 from riskloom.sources import storage
 from riskloom.sources.tables import table_location
@@ -40,6 +41,17 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def held_out_of_toxicity() -> Column:
+    """The quarter of the documents whose labels the toxicity model never sees."""
+    return in_fold(2, 4)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that the folder's other labels teach."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out_of_toxicity())
+    return toxicity.train(read_documents(spark, data_dir), labels)
+
+
 def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The model of 32,000 pieces in a folder, by default the one that TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")

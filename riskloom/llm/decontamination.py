@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of, merge_intervals, to_lists, to_structs
 from riskloom.llm.tasks import per_text
-from riskloom.llm.texts import LETTER_OR_DIGIT, Texts, byte_table
+from riskloom.llm.texts import LETTER_OR_DIGIT, PLAIN_WORDS, Texts
 from riskloom.sources.scratch import stored
 
 # An automaton takes up to about fifty bytes of memory for each byte of its patterns.
 MAX_PATTERN_BYTES = 2**22
 
-_NORMAL_FORM = byte_table(lambda byte: ord(byte.lower() if LETTER_OR_DIGIT[ord(byte)] else " "))
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FINDINGS = f"struct<n_words: long, item_ids: array<string>, spans: {_SPANS}>"
 
@@ -34,7 +33,7 @@ def _pattern_sets(benchmark: DataFrame, window: int, max_bytes: int) -> Iterator
     """The items' windows with the ids of their items, in sets of a bounded size; at least one set."""
     patterns, size = defaultdict(set), 0
     for item_id, text in benchmark.selectExpr("string(item_id)", "binary(string(text))").toLocalIterator():
-        words = bytes(text or b"").translate(_NORMAL_FORM).split()
+        words = bytes(text or b"").translate(PLAIN_WORDS).split()
         for first in range(max(len(words) - window, 0) + bool(words)):
             if size >= max_bytes:
                 yield patterns
@@ -46,7 +45,7 @@ def _pattern_sets(benchmark: DataFrame, window: int, max_bytes: int) -> Iterator
 
 
 def _scan(automaton: ahocorasick.Automaton, texts: Texts) -> pa.Array:
-    words, normal = texts.words(LETTER_OR_DIGIT), texts.classify(_NORMAL_FORM).copy()
+    words, normal = texts.words(LETTER_OR_DIGIT), texts.classify(PLAIN_WORDS).copy()
     kept = normal != ord(" ")
     kept[words.ends] = True
     spaced = " " + normal[kept].tobytes().decode("latin-1")

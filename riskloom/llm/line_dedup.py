@@ -14,11 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import GOLDEN, bounds_of, from_lists, mix, row_sums, running_sums, to_lists, unroll
-from riskloom.llm.tasks import Batches, identified_texts, map_batches, map_texts
+from riskloom.llm.tasks import Batches, identified, identified_texts, map_batches, map_texts
 from riskloom.llm.texts import Texts
 from riskloom.operators.frames import summarize, union
 from riskloom.operators.joins import attach
@@ -142,13 +142,14 @@ def repeated_lines(documents: DataFrame, min_bytes: int = 10, min_words: int = 8
         return stored(removed, "repeated-lines")
 
 
-def _cut_out(batch: pa.RecordBatch, texts: Texts) -> dict:
-    kept, n_lines = [], []
-    for text, removed in zip(texts, map(set, batch["removed"].to_pylist())):
-        lines = text.split(b"\n")
-        n_lines.append(len(lines))
-        kept.append(b"\n".join(line for no, line in enumerate(lines) if no not in removed) if removed else text)
-    return {"doc_id": batch["doc_id"], "n_lines": n_lines, "removed": batch["removed"], "text": kept}
+def _without_lines(text: Column, removed: Column) -> Column:
+    lines = F.split(text, "\n")
+    # Subtracting the numbers first keeps this linear in a text of very many lines.
+    kept = F.transform(
+        F.array(lines),
+        lambda each: F.transform(F.array_except(F.sequence(F.lit(0), F.size(each) - 1), removed), lambda no: each[no]),
+    )
+    return F.when(removed.isNull(), text).otherwise(F.array_join(kept[0], "\n"))
 
 
 def remove_repeated_lines(documents: DataFrame, min_bytes: int = 10, min_words: int = 8) -> DataFrame:
@@ -157,8 +158,18 @@ def remove_repeated_lines(documents: DataFrame, min_bytes: int = 10, min_words:
     Returns per document ``doc_id``, ``n_lines``, the numbers of the ``removed`` lines, and the other
     lines, unchanged, as ``text``. Null becomes the empty text, which has one blank line.
     """
-    texts = identified_texts(documents)
-    marked = texts.join(repeated_lines(texts, min_bytes, min_words), "doc_id", "left")
-    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
-    result = map_texts(marked, _cut_out, "doc_id long, n_lines long, removed array<int>, text binary")
-    return result.withColumn("text", F.col("text").cast("string"))
+    texts = identified_texts(documents).fillna({"text": ""})
+    return texts.join(repeated_lines(texts, min_bytes, min_words), "doc_id", "left").select(
+        "doc_id",
+        F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
+        F.coalesce("removed", F.array()).alias("removed"),
+        _without_lines(F.col("text"), F.col("removed")).alias("text"),
+    )
+
+
+def drop_repeated_lines(documents: DataFrame, min_bytes: int = 10, min_words: int = 8) -> DataFrame:
+    """The documents, with all their columns, without those lines. One that so loses all its words goes."""
+    rows = identified(documents).select("doc_id", F.struct("*").alias("row"))
+    rows = rows.join(repeated_lines(documents, min_bytes, min_words), "doc_id", "left")
+    rows = rows.withColumn("row", F.col("row").withField("text", _without_lines(F.col("row.text"), F.col("removed"))))
+    return rows.where(F.col("removed").isNull() | F.col("row.text").rlike(r"\S")).select("row.*")

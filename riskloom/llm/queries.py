@@ -10,8 +10,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontamination, line_dedup, pieces, quality, substring_dedup, suffix_dedup
-from riskloom.llm.corpus import default_vocabulary, read_documents, read_table
+from riskloom.llm import (
+    decontamination,
+    line_dedup,
+    lm_scoring,
+    near_dedup,
+    pieces,
+    pii,
+    pii_rules,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
+from riskloom.llm.corpus import (
+    default_vocabulary,
+    held_out_of_toxicity,
+    in_fold,
+    read_documents,
+    read_table,
+    toxicity_model,
+)
 
 
 def _sha256_of_ids(ids: Column) -> Column:
@@ -23,6 +42,11 @@ def _sha256_of_ids(ids: Column) -> Column:
     return F.arrow_udf(digests, "string")(ids)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles at a similarity of 0.75 or more."""
+    return near_dedup.near_duplicates(read_documents(spark, data_dir))
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 400 bytes that occur twice in the corpus."""
     return suffix_dedup.remove_repeated_bytes(read_documents(spark, data_dir)).selectExpr(
@@ -45,6 +69,15 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under unigram and trigram models of four fifths of the corpus."""
+    held_out = in_fold(1, 5)
+    model, scores = lm_scoring.fit_and_score(read_documents(spark, data_dir), ~held_out)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    counts = ["n_tokens", "n_known", train_tokens]
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that repeat an earlier one up to one word."""
     return line_dedup.remove_repeated_lines(read_documents(spark, data_dir)).selectExpr(
@@ -71,6 +104,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(documents, log_ratios).selectExpr("* EXCEPT (score)", "score")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the labels of three quarters of them."""
+    scored = toxicity.classify(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", held_out_of_toxicity().alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's e-mail and IP addresses, card and phone numbers, and what a tagger adds to them."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    documents = read_documents(spark, data_dir)
+    return pii.find_personal_data(documents, pii.train(pii.label_by_rules(documents))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(formatted, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in pii_rules.KINDS),
+        f"sha2({listed('formatted')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document that lie in ten consecutive words of a benchmark item."""
     benchmark = read_table(spark, data_dir, "benchmark")

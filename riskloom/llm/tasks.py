@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from riskloom.functions import sql
 from riskloom.llm.arrays import run_bounds
 from riskloom.llm.texts import Texts
 
@@ -29,9 +30,9 @@ def identified(documents: DataFrame) -> DataFrame:
     named = documents.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
         return named
-    others = [name for name in named.columns if name not in ("doc_id", "text")]
+    others = [sql.quoted(name) for name in named.columns if name not in ("doc_id", "text")]
     greatest = named.groupBy("doc_id").agg(F.max(F.struct("text", *others)).alias("row"))
-    return greatest.select("doc_id", "row.*").select(*named.columns)
+    return greatest.select("doc_id", "row.*").select(*map(sql.quoted, named.columns))
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
@@ -46,6 +47,15 @@ def with_labels(documents: DataFrame, labels: DataFrame, how: str = "inner") ->
     return texts.join(F.broadcast(labels) if small else labels, "doc_id", how)
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner", key: str = "doc_id") -> DataFrame:
+    """Join texts with what was found about them.
+
+    Findings grow with the corpus, and their compressed size says little about the memory that they
+    take, so they are never broadcast. A hash join spares the sorting of the texts.
+    """
+    return rows.join(findings.hint("shuffle_hash"), key, how)
+
+
 def _chunks(column: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     sizes = pc.binary_length(column).fill_null(0).to_numpy() + 1
     return (slice(*pair) for pair in pairwise(run_bounds(np.cumsum(sizes) // chunk_bytes).tolist()))

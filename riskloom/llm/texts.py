@@ -17,6 +17,7 @@ def byte_table(value_of: Callable[[bytes], int]) -> bytes:
 
 NOT_SPACE = byte_table(lambda byte: not byte.isspace())
 LETTER_OR_DIGIT = byte_table(lambda byte: byte.isalnum() or not byte.isascii())
+PLAIN_WORDS = byte_table(lambda byte: ord(byte.lower() if LETTER_OR_DIGIT[ord(byte)] else " "))
 CONTINUATION = byte_table(lambda byte: b"\x80" <= byte <= b"\xbf")
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)

@@ -37,3 +37,11 @@ def results(rows, *columns: str) -> dict[int, tuple]:
     collected = rows.select("doc_id", *columns).collect()
     assert len({row.doc_id for row in collected}) == len(collected)
     return {row[0]: tuple(row[1:]) for row in collected}
+
+
+def with_insults(rng: random.Random, text: str) -> str:
+    """The text with four of its words replaced by nonsense that stands for abuse."""
+    words = text.split(" ")
+    for place in rng.sample(range(len(words)), 4):
+        words[place] = rng.choice(("Grumbug", "snorfwit", "blatherskunk!", "QUAGFUZZ"))
+    return " ".join(words)
