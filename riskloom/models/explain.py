@@ -34,14 +34,14 @@ def caption(feature: Feature) -> str:
 
 def _shapley(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     contributions = on_batches(ensemble.shapley_values, "inputs", per_feature=True)
-    return rows.withColumns({"contributions": contributions, "base_value": F.lit(float(ensemble.base_value()))})
+    return rows.withColumns({"contributions": contributions, "base_value": F.lit(ensemble.base_value())})
 
 
 def with_shapley_values(rows: DataFrame, release: Release) -> DataFrame:
     """Add the array ``contributions`` and the ``base_value``; together they sum to the margin."""
     ensemble = release.model.ensemble(rows.sparkSession)
     if ensemble is None:
-        raise UnusableInput(f"Shapley values need trees of moderate size, which this {release.model_name} lacks")
+        raise UnusableInput(f"Shapley values need trees, which a {release.model_name} lacks")
     return _shapley(rows, ensemble)
 
 
@@ -53,11 +53,14 @@ def with_occlusion(rows: DataFrame, release: Release) -> DataFrame:
 
 
 def with_contributions(rows: DataFrame, release: Release) -> DataFrame:
-    """Add ``probability``, ``contributions`` and their ``method``: 'shapley' if possible, else 'occlusion'."""
+    """Add ``probability``, ``contributions`` and their ``method``.
+
+    That is 'shapley' for trees of any size, which also get their ``base_value``, and else 'occlusion'.
+    """
     ensemble = release.model.ensemble(rows.sparkSession)
     if ensemble is None:
         return assign(with_occlusion(rows, release), method="'occlusion'")
-    return assign(_shapley(release.model.with_probability(rows), ensemble), method="'shapley'").drop("base_value")
+    return assign(_shapley(release.model.with_probability(rows), ensemble), method="'shapley'")
 
 
 def with_factors(rows: DataFrame, release: Release, top: int, among: Collection[str] | None = None) -> DataFrame:
@@ -98,6 +101,25 @@ def contribution_summary(explained: DataFrame, release: Release) -> DataFrame:
     return frames.name_features(summary, release.preprocessing.names)
 
 
+def contribution_points(explained: DataFrame, release: Release, keep: Sequence[str]) -> DataFrame:
+    """One row per application and feature, with the feature's rank by mean absolute contribution.
+
+    ``explained`` is read twice, so it should be stored.
+    """
+    names = release.preprocessing.names
+    sizes = dict(contribution_summary(explained, release).select("feature", "mean_abs_contribution").collect())
+    ranking = sorted(names, key=lambda name: (-sizes.get(name, 0), name))
+    ranks = sql.array((str(ranking.index(name) + 1) for name in names), "int")
+    return explained.selectExpr("*", "posexplode_outer(contributions) AS (place, contribution)").selectExpr(
+        CLIENT,
+        f"{sql.text_array(names)}[place] AS feature",
+        "inputs[place] AS input_value",
+        "contribution",
+        *keep,
+        f"{ranks}[place] AS importance_rank",
+    )
+
+
 def with_donors(rows: DataFrame, repeats: int, seed: int = sampling.SEED) -> DataFrame:
     """Each row once per ``repeat``, with the inputs of another row as ``donor``: a uniform permutation.
 

@@ -3,10 +3,10 @@
 Both work on rows with an array column ``inputs`` and offer the same operations.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,13 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.batches import on_batches
-from riskloom.models.trees import Ensemble, Tree
+from riskloom.models.trees import LEAF, Ensemble
 from riskloom.operators.frames import assign, summarize
 from riskloom.sources import storage
-from riskloom.sources.scratch import scratch_folder
-
-# Beyond this size, trees stay in the JVM: working on all their nodes would cost more than it saves.
-MAX_CONVERTED_NODES = 250_000
+from riskloom.sources.scratch import workspace
 
 
 def logistic(margin: str) -> str:
@@ -37,16 +34,14 @@ class StoredTrees:
     @classmethod
     def from_nodes(cls, nodes: Iterable[Mapping], features: Sequence[str]) -> "StoredTrees":
         """Build the model from rows of the node table, for inputs in the order of ``features``."""
+        nodes = sorted(nodes, key=lambda node: (node["tree_no"], node["node_no"]))
         place = {name: number for number, name in enumerate(features)}
-        by_number = defaultdict(lambda: Tree({}, {}, {}))
-        for node in nodes:
-            tree = by_number[node["tree_no"]]
-            tree.covers[node["node_no"]] = node["cover"]
-            if node["is_leaf"]:
-                tree.leaves[node["node_no"]] = node["leaf_value"]
-            else:
-                tree.tests[node["node_no"]] = (place[node["feature"]], node["cut"])
-        return cls(Ensemble([by_number[number] for number in sorted(by_number)]))
+        at = {(node["tree_no"], node["node_no"]): number for number, node in enumerate(nodes)}
+        children = [[at.get((node["tree_no"], 2 * node["node_no"] + side), 0) for side in (0, 1)] for node in nodes]
+        cuts, values, covers = np.array([(node["cut"], node["leaf_value"], node["cover"]) for node in nodes], float).T
+        roots = np.array([number for (_, node_no), number in at.items() if node_no == 1])
+        tested = np.array([LEAF if node["is_leaf"] else place[node["feature"]] for node in nodes])
+        return cls(Ensemble(roots, tested, cuts, np.array(children), values, covers))
 
     def ensemble(self, spark: SparkSession) -> Ensemble:
         """The model as trees."""
@@ -67,20 +62,46 @@ class StoredTrees:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees into a new folder."""
-        parts = [[list(part.items()) for part in (tree.tests, tree.leaves, tree.covers)] for tree in self.trees.trees]
-        storage.write_json(spark, f"{folder}/trees.json", parts)
+        arrays = {name: values.tolist() for name, values in asdict(self.trees).items()}
+        storage.write_json(spark, f"{folder}/trees.json", arrays)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "StoredTrees":
         """Read back what ``save`` wrote."""
-        return cls(Ensemble([Tree(*map(dict, parts)) for parts in storage.read_json(spark, f"{folder}/trees.json")]))
+        arrays = storage.read_json(spark, f"{folder}/trees.json")
+        return cls(Ensemble(**{name: np.array(values) for name, values in arrays.items()}))
+
+
+def _as_ensemble(spark: SparkSession, classifier: GBTClassificationModel | RandomForestClassificationModel) -> Ensemble:
+    """The trees of a classifier, read from its saved form."""
+    boosted, weights = isinstance(classifier, GBTClassificationModel), np.array(classifier.treeWeights)
+    cover = "impurityStats[0]" if boosted else "(impurityStats[0] + impurityStats[1])"
+    with workspace(spark, "trees") as work:
+        classifier.save(folder := work.folder())
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        nodes = saved.selectExpr(
+            "treeID",
+            "id",
+            f"IF(leftChild < 0, {LEAF}, split.featureIndex)",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
+            "leftChild",
+            "rightChild",
+            "2 * prediction" if boosted else f"impurityStats[1] / {cover} / {len(weights)}",
+            cover,
+        ).toArrow()
+    ordered = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    trees, ids, features, cuts, left, right, values, covers = (column.to_numpy() for column in ordered.columns)
+    roots = np.flatnonzero(ids == 0)
+    children = np.column_stack([left, right]) + roots[trees, None]
+    return Ensemble(roots, features, cuts, children, values * weights[trees], covers)
 
 
-@dataclass(frozen=True)
 class FittedPipeline:
     """A Spark ML pipeline from the vector ``features`` to the vector ``chances``."""
 
-    pipeline: PipelineModel
+    def __init__(self, pipeline: PipelineModel):
+        self.pipeline = pipeline
+        self._trees: Ensemble | None = None
 
     @property
     def classifier(self):
@@ -88,38 +109,13 @@ class FittedPipeline:
         return self.pipeline.stages[-1]
 
     def ensemble(self, spark: SparkSession) -> Ensemble | None:
-        """The model as trees, read from its saved form; None for a linear or a very large model.
+        """The model as trees, of whatever size, converted once; None for a linear model.
 
         The margin of boosted trees is in log-odds. That of a forest is the probability itself.
         """
-        if not isinstance(self.classifier, (GBTClassificationModel, RandomForestClassificationModel)):
-            return None
-        if self.classifier.totalNumNodes > MAX_CONVERTED_NODES:
-            return None
-        folder = scratch_folder(spark, "trees")
-        self.classifier.save(folder)
-        saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*").toArrow().to_pylist()
-        nodes = {(node["treeID"], node["id"]): node for node in saved}
-        weights = self.classifier.treeWeights
-        boosted = isinstance(self.classifier, GBTClassificationModel)
-
-        def convert(tree_no: int) -> Tree:
-            tree, waiting = Tree({}, {}, {}), [(1, 0)]
-            while waiting:
-                number, saved_id = waiting.pop()
-                node = nodes[tree_no, saved_id]
-                stats = node["impurityStats"]
-                tree.covers[number] = stats[0] if boosted else sum(stats)
-                if node["leftChild"] >= 0:
-                    tree.tests[number] = (node["split"]["featureIndex"], node["split"]["leftCategoriesOrThreshold"][0])
-                    waiting += [(2 * number, node["leftChild"]), (2 * number + 1, node["rightChild"])]
-                elif boosted:
-                    tree.leaves[number] = 2 * weights[tree_no] * node["prediction"]
-                else:
-                    tree.leaves[number] = stats[1] / sum(stats) / len(weights)
-            return tree
-
-        return Ensemble([convert(tree_no) for tree_no in range(len(weights))])
+        if not self._trees and isinstance(self.classifier, (GBTClassificationModel, RandomForestClassificationModel)):
+            self._trees = _as_ensemble(spark, self.classifier)
+        return self._trees
 
     def with_probability(self, rows: DataFrame, inputs: str = "inputs", name: str = "probability") -> DataFrame:
         """Add the probability of default."""

@@ -5,127 +5,129 @@ Hundreds of trees written as SQL outgrow what the JVM compiles, so this step run
 test a single comparison of contiguous numbers.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
 # What is left of contributions that cancel exactly; its sign would pass for an effect.
 ROUNDING_NOISE = 1e-12
+LEAF = -1
 
-
-@dataclass(frozen=True)
-class Tree:
-    """Nodes by number: the root is 1, and node n leads to 2n if its input is at most its cut, else to 2n+1."""
-
-    tests: dict[int, tuple[int, float]]
-    leaves: dict[int, float]
-    covers: dict[int, float]
-
-    def features(self) -> set[int]:
-        """The inputs that the tree tests."""
-        return {feature for feature, _ in self.tests.values()}
-
-    def topped(self, depth: int) -> "Tree":
-        """The tree cut off at a depth. A new leaf is the mean, by cover, of the leaves below it."""
-        leaves: dict[int, float] = {}
-        for node, value in self.leaves.items():
-            top = node >> max(node.bit_length() - 1 - depth, 0)
-            leaves[top] = leaves.get(top, 0.0) + value * (self.covers[node] / self.covers[top])
-        return Tree({node: test for node, test in self.tests.items() if node < 2**depth}, leaves, self.covers)
-
-    def values(self, inputs: Sequence) -> np.ndarray:
-        """The value of the leaf that each application reaches."""
-        narrow = np.min_scalar_type(-len(self.leaves)).type
-        places = {node: narrow(place) for place, node in enumerate(self.leaves)}
-
-        def reached(node: int):
-            if node in places:
-                return places[node]
-            feature, cut = self.tests[node]
-            left = reached(2 * node)
-            return left + (inputs[feature] > cut) * (reached(2 * node + 1) - left)
-
-        return np.array(list(self.leaves.values())).take(reached(1))
-
-    def paths(self, inputs: np.ndarray, node: int = 1, steps: dict | None = None) -> Iterator[tuple[float, dict]]:
-        """Each leaf's value and, per feature on its path, who follows the path and what share of cover does."""
-        steps = steps or {}
-        if node in self.leaves:
-            yield self.leaves[node], steps
-            return
-        feature, cut = self.tests[node]
-        follows, share = steps.get(feature, (True, 1.0))
-        goes_right = inputs[feature] > cut
-        for child, goes in ((2 * node, ~goes_right), (2 * node + 1, goes_right)):
-            step = (follows & goes, share * self.covers[child] / self.covers[node])
-            yield from self.paths(inputs, child, {**steps, feature: step})
+_CELLS_AT_ONCE = 2**15
 
 
 def _leaf_shapley(follows: np.ndarray, shares: np.ndarray, rule: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Shapley values of a leaf worth 1, for each column of ``follows`` (path features by cases).
+    """Shapley values of leaves worth 1, in the shape of ``follows``: path features by leaves by cases.
 
     A coalition is worth the product of ``follows`` over its members and of ``shares`` over the
     others. By Owen's multilinear extension, a feature's Shapley value is its gain times the
     integral over t in [0, 1] of the other features' ``share + t * gain``. That integrand is a
     polynomial, which the Gauss-Legendre ``rule`` integrates exactly.
     """
-    points, weights = rule
-    gains = follows - shares[:, None]
-    factors = shares[:, None] + ((points + 1) / 2)[:, None, None] * gains
-    others = factors.prod(axis=1, keepdims=True) / factors
-    return gains * (others * (weights / 2)[:, None, None]).sum(axis=0)
+    gains, integral = follows - shares[..., None], 0
+    for point, weight in zip(*rule):
+        factors = shares[..., None] + (point + 1) / 2 * gains
+        integral = integral + weight / 2 * factors.prod(axis=0) / factors
+    return gains * integral
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Trees whose leaf values add up to a margin."""
+    """Trees whose leaf values add up to a margin, as arrays with one entry per node of any tree.
+
+    A node leads to ``children[node, 0]`` if its input is at most its cut, else to ``children[node, 1]``.
+    """
+
+    roots: np.ndarray
+    features: np.ndarray
+    cuts: np.ndarray
+    children: np.ndarray
+    values: np.ndarray
+    covers: np.ndarray
 
-    trees: Sequence[Tree]
+    def _inner_levels(self, roots: np.ndarray) -> list[np.ndarray]:
+        inner = roots[self.features[roots] != LEAF]
+        return [inner, *self._inner_levels(self.children[inner].ravel())] if len(inner) else []
 
     def cut_to(self, n_trees: int, depth: int) -> "Ensemble":
-        """The first trees, each cut off at a depth."""
-        return Ensemble([tree.topped(depth) for tree in self.trees[:n_trees]])
+        """The first trees, cut off at a depth. A new leaf is the mean, by cover, of the leaves below it."""
+        features, values = self.features.copy(), self.values.copy()
+        for nodes in reversed(self._inner_levels(self.roots[:n_trees])[depth:]):
+            below = self.children[nodes]
+            features[nodes], values[nodes] = LEAF, (values[below] * self.covers[below]).sum(axis=1) / self.covers[nodes]
+        return replace(self, roots=self.roots[:n_trees], features=features, values=values)
 
     def base_value(self) -> float:
         """The margin when nothing is known about an application."""
-        return sum(tree.topped(0).leaves[1] for tree in self.trees)
+        return float(self.cut_to(len(self.roots), 0).values[self.roots].sum())
+
+    def _leaf_values(self, root: int, inputs: Sequence) -> np.ndarray:
+        leaves = []
+
+        def reached(node: int):
+            if self.features[node] == LEAF:
+                leaves.append(node)
+                return np.min_scalar_type(-len(leaves)).type(len(leaves) - 1)
+            left, right = map(reached, self.children[node])
+            return left + (inputs[self.features[node]] > self.cuts[node]) * (right - left)
+
+        places = reached(root)
+        return self.values[leaves].take(places)
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """The margin of each application."""
-        return sum((tree.values(inputs) for tree in self.trees), np.zeros(inputs.shape[1]))
+        return sum((self._leaf_values(root, inputs) for root in self.roots), np.zeros(inputs.shape[1]))
 
     def margin_shifts(self, inputs: np.ndarray, substitutes: Sequence) -> np.ndarray:
-        """For each feature, how the margin moves when that input alone is replaced by its substitute.
-
-        Only the trees that test a feature are walked again.
-        """
-        shifts = np.zeros(inputs.shape)
-        rows = list(inputs)
-        for tree in self.trees:
-            before = tree.values(rows)
-            for feature in tree.features():
-                shifts[feature] += tree.values([*rows[:feature], substitutes[feature], *rows[feature + 1 :]]) - before
+        """How the margin moves when each input alone is substituted. Only trees that test it are walked again."""
+        shifts, rows = np.zeros(inputs.shape), list(inputs)
+        for root in self.roots:
+            before = self._leaf_values(root, rows)
+            for tested in {feature for nodes in self._inner_levels(root[None]) for feature in self.features[nodes]}:
+                altered = [*rows[:tested], substitutes[tested], *rows[tested + 1 :]]
+                shifts[tested] += self._leaf_values(root, altered) - before
         return shifts
 
+    @cached_property
+    def _paths(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Leaves by their number of path features, with each one's place, lower and upper limit and cover share."""
+        depth, groups = len(self._inner_levels(self.roots)), []
+        nodes, steps = self.roots, np.tile([LEAF, -np.inf, np.inf, 1], (len(self.roots), depth, 1))
+        while len(nodes):
+            done, sizes = self.features[nodes] == LEAF, (steps[..., 0] != LEAF).sum(axis=1)
+            for size in np.unique(sizes[done & (sizes > 0)]):
+                groups.append((nodes[done & (sizes == size)], steps[done & (sizes == size), :size].T))
+            parents, nodes = nodes[~done].repeat(2), self.children[nodes[~done]].ravel()
+            steps, tested, cuts = steps[~done].repeat(2, axis=0), self.features[parents], self.cuts[parents]
+            taken = (steps[..., 0] != tested[:, None]) & (steps[..., 0] != LEAF)
+            slots = np.arange(len(nodes)), taken.cumprod(axis=1).sum(axis=1)
+            _, lower, upper, share = steps[slots].T
+            lower[1::2], upper[::2] = np.maximum(lower, cuts)[1::2], np.minimum(upper, cuts)[::2]
+            steps[slots] = np.column_stack([tested, lower, upper, share * self.covers[nodes] / self.covers[parents]])
+        return groups
+
     def shapley_values(self, inputs: np.ndarray) -> np.ndarray:
         """Each feature's exact share of the margin, with unknown features averaged by cover.
 
         A leaf sees only which of its path's features an application satisfies. Unless there are more
         such patterns than applications, each pattern is worked out once and looked up.
         """
-        depth = max((node.bit_length() for tree in self.trees for node in tree.tests), default=1)
-        rule = np.polynomial.legendre.leggauss((depth + 1) // 2)
-        total = np.zeros(inputs.shape)
-        for value, steps in (path for tree in self.trees for path in tree.paths(inputs) if path[1]):
-            follows, shares = map(np.array, zip(*steps.values()))
-            if 2 ** len(steps) > inputs.shape[1]:
-                total[list(steps)] += value * _leaf_shapley(follows, shares, rule)
-                continue
-            patterns = np.arange(2 ** len(steps), dtype=np.min_scalar_type(2 ** len(steps)))
-            bits = patterns[: len(steps), None]
-            table = value * _leaf_shapley((patterns >> bits) & 1, shares, rule)
-            pattern = np.bitwise_or.reduce(follows << bits).astype(np.intp)
-            for feature, by_pattern in zip(steps, table):
-                total[feature] += by_pattern.take(pattern)
+        total, n_rows = np.zeros(inputs.shape), inputs.shape[1]
+        for leaves, steps in self._paths:
+            size = steps.shape[1]
+            rule, at_once = np.polynomial.legendre.leggauss((size + 1) // 2), _CELLS_AT_ONCE // (size * n_rows) + 1
+            bits = np.arange(size, dtype=np.min_scalar_type(2**size))[:, None, None]
+            for some in (slice(first, first + at_once) for first in range(0, len(leaves), at_once)):
+                tested, (lower, upper, shares) = steps[0, :, some].astype(int), steps[1:, :, some]
+                given, worth = inputs[tested], self.values[leaves[some], None]
+                follows = (given > lower[..., None]) & (given <= upper[..., None])
+                if 2**size > n_rows:
+                    parts = (worth * _leaf_shapley(follows, shares, rule)).swapaxes(0, 1)
+                else:
+                    tables = (worth * _leaf_shapley(np.arange(2**size) >> bits & 1, shares, rule)).swapaxes(0, 1)
+                    parts = (table.take(row, 1) for table, row in zip(tables, np.bitwise_or.reduce(follows << bits)))
+                for features, part in zip(tested.T, parts):
+                    total[features] += part
         return np.where(np.abs(total) < ROUNDING_NOISE, 0.0, total)

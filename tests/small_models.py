@@ -1,11 +1,11 @@
 """The three kinds of model at a size that fits in a moment, and a release made by hand."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from riskloom.models.candidates import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST
 from riskloom.models.release import Release
 from riskloom.models.scorers import StoredTrees
-from riskloom.models.trees import Ensemble, Tree
+from riskloom.models.trees import Ensemble
 from riskloom.operators.preprocessing import Feature, Preprocessing, text_feature
 
 LINEAR = replace(LOGISTIC_REGRESSION, grid={"C": (0.01, 1.0)})
@@ -13,6 +13,26 @@ FOREST = replace(RANDOM_FOREST.with_settings(n_trees=20, max_depth=4), grid={"ma
 BOOSTING = replace(GRADIENT_BOOSTING.with_settings(n_trees=6), grid={"n_trees": (3, 6)})
 CONTENDERS = (LINEAR, FOREST, BOOSTING)
 
+
+@dataclass(frozen=True)
+class Tree:
+    """Nodes by number: the root is 1, and node n leads to 2n if its input is at most its cut, else to 2n+1."""
+
+    tests: dict[int, tuple[int, float]]
+    leaves: dict[int, float]
+    covers: dict[int, float]
+
+
+def ensemble_of(trees: list[Tree]) -> Ensemble:
+    nodes = (
+        {"tree_no": tree_no, "node_no": node, "is_leaf": node in tree.leaves, "leaf_value": tree.leaves.get(node, 0)}
+        | dict(zip(("feature", "cut"), tree.tests.get(node, (None, 0))), cover=cover)
+        for tree_no, tree in enumerate(trees)
+        for node, cover in tree.covers.items()
+    )
+    return StoredTrees.from_nodes(nodes, range(100)).trees
+
+
 # Over 1000 days in a job lowers the margin by 1, and the second gender code raises it by 2.
 _COVERS = {1: 2, 2: 1, 3: 1}
 _STUMPS = [Tree({1: (0, 1000.0)}, {2: 0.0, 3: -1.0}, _COVERS), Tree({1: (1, 0.5)}, {2: 0.0, 3: 2.0}, _COVERS)]
@@ -21,4 +41,4 @@ _FEATURES = [
     text_feature("code_gender", "F", ["F", "M"]),
     Feature("bureau_credit_count", 0.0),
 ]
-HAND_MADE = Release("gradient_boosting", StoredTrees(Ensemble(_STUMPS)), Preprocessing(_FEATURES), "2025-01")
+HAND_MADE = Release("gradient_boosting", StoredTrees(ensemble_of(_STUMPS)), Preprocessing(_FEATURES), "2025-01")

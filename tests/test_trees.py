@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from riskloom.models.trees import Ensemble, Tree
+from tests.small_models import Tree, ensemble_of
 
 N_FEATURES = 6
 
@@ -27,7 +27,7 @@ def _random_tree(chance, depth: int, leaf_chance: float = 0.15) -> Tree:
     return tree
 
 
-def _worth(ensemble: Ensemble, row, known) -> float:
+def _worth(trees: list[Tree], row, known) -> float:
     def expected(tree: Tree, node: int) -> float:
         if node in tree.leaves:
             return tree.leaves[node]
@@ -36,13 +36,13 @@ def _worth(ensemble: Ensemble, row, known) -> float:
             return expected(tree, 2 * node + int(row[feature] > cut))
         return sum(expected(tree, child) * tree.covers[child] for child in (2 * node, 2 * node + 1)) / tree.covers[node]
 
-    return sum(expected(tree, 1) for tree in ensemble.trees)
+    return sum(expected(tree, 1) for tree in trees)
 
 
-def _shapley(ensemble: Ensemble, row, feature: int) -> float:
+def _shapley(trees: list[Tree], row, feature: int) -> float:
     others = [other for other in range(N_FEATURES) if other != feature]
     return sum(
-        (_worth(ensemble, row, {*known, feature}) - _worth(ensemble, row, known)) / math.comb(len(others), size)
+        (_worth(trees, row, {*known, feature}) - _worth(trees, row, known)) / math.comb(len(others), size)
         for size in range(N_FEATURES)
         for known in combinations(others, size)
     ) / N_FEATURES
@@ -51,39 +51,39 @@ def _shapley(ensemble: Ensemble, row, feature: int) -> float:
 @pytest.fixture(params=range(3))
 def case(request):
     chance = np.random.default_rng(request.param)
-    ensemble = Ensemble([_random_tree(chance, depth) for depth in (0, 1, 2, 3, 3, 6)])
-    return ensemble, chance.integers(5, size=(N_FEATURES, 40)).astype(float)
+    trees = [_random_tree(chance, depth) for depth in (0, 1, 2, 3, 3, 6)]
+    return trees, ensemble_of(trees), chance.integers(5, size=(N_FEATURES, 40)).astype(float)
 
 
 def test_margins_follow_each_rows_path(case):
-    ensemble, inputs = case
-    np.testing.assert_allclose(ensemble.margins(inputs), [_worth(ensemble, row, range(N_FEATURES)) for row in inputs.T])
+    trees, ensemble, inputs = case
+    np.testing.assert_allclose(ensemble.margins(inputs), [_worth(trees, row, range(N_FEATURES)) for row in inputs.T])
 
 
 @pytest.mark.parametrize("depth", [7, 8, 10])
 def test_margins_of_trees_with_many_leaves(depth):
     chance = np.random.default_rng(depth)
-    ensemble = Ensemble([_random_tree(chance, depth, leaf_chance=0)])
+    ensemble = ensemble_of(trees := [_random_tree(chance, depth, leaf_chance=0)])
     inputs = chance.integers(5, size=(N_FEATURES, 300)).astype(float)
-    np.testing.assert_allclose(ensemble.margins(inputs), [_worth(ensemble, row, range(N_FEATURES)) for row in inputs.T])
+    np.testing.assert_allclose(ensemble.margins(inputs), [_worth(trees, row, range(N_FEATURES)) for row in inputs.T])
 
 
 def test_shapley_values_match_the_average_over_all_coalitions(case):
-    ensemble, inputs = case
+    trees, ensemble, inputs = case
     values = ensemble.shapley_values(inputs)
-    wanted = [[_shapley(ensemble, row, feature) for row in inputs.T[:4]] for feature in range(N_FEATURES)]
+    wanted = [[_shapley(trees, row, feature) for row in inputs.T[:4]] for feature in range(N_FEATURES)]
     np.testing.assert_allclose(values[:, :4], wanted, atol=1e-12)
     np.testing.assert_allclose(ensemble.base_value() + values.sum(axis=0), ensemble.margins(inputs), atol=1e-12)
     assert not values[-1].any()
 
 
 def test_a_rows_values_do_not_depend_on_its_batch(case):
-    ensemble, inputs = case
+    _, ensemble, inputs = case
     np.testing.assert_array_equal(ensemble.shapley_values(inputs[:, :1]), ensemble.shapley_values(inputs)[:, :1])
 
 
 def test_shifts_equal_scoring_with_one_input_replaced(case):
-    ensemble, inputs = case
+    _, ensemble, inputs = case
     substitutes = inputs[:, ::-1]
     for feature, shifts in enumerate(ensemble.margin_shifts(inputs, substitutes)):
         altered = inputs.copy()
@@ -94,5 +94,6 @@ def test_shifts_equal_scoring_with_one_input_replaced(case):
 
 def test_a_topped_tree_averages_the_leaves_that_it_loses():
     tree = Tree({1: (0, 0.0), 3: (1, 0.0)}, {2: 1.0, 6: 2.0, 7: 6.0}, {1: 8, 2: 4, 3: 4, 6: 3, 7: 1})
-    assert (tree.topped(1).tests, tree.topped(1).leaves) == ({1: (0, 0.0)}, {2: 1.0, 3: 3.0})
-    assert tree.topped(2) == tree
+    ensemble, inputs = ensemble_of([tree, tree]), np.array([[0.0, 1, 1], [0, 0, 1]])
+    assert ensemble.cut_to(1, 1).margins(inputs).tolist() == [1, 3, 3]
+    assert ensemble.cut_to(2, 2).margins(inputs).tolist() == [2, 4, 12]
