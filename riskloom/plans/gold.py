@@ -12,11 +12,14 @@ from riskloom.plans import silver
 from riskloom.plans.silver import Silver
 from riskloom.schemas import CLIENT, FEEDS, TARGET
 from riskloom.session import together
-from riskloom.sources.lake import Lake
-from riskloom.sources.scratch import materialize
+from riskloom.sources import storage
+from riskloom.sources.lake import LATEST, Lake
+from riskloom.sources.scratch import stored
 
 BASE_TABLE = "gold/base_table"
 
+_SOURCES = "sources.json"
+
 
 @dataclass(frozen=True)
 class BaseTable:
@@ -48,7 +51,7 @@ def split_rows(sources: Silver, with_history: bool = True) -> DataFrame:
     applications = sources["applications"]
     require_columns(applications, CLIENT, TARGET)
     labelled = records.labelled(enriched(sources, with_history))
-    steps = [partial(materialize, labelled), partial(sampling.split_rule, applications)]
+    steps = [partial(stored, labelled, "enriched"), partial(sampling.split_rule, applications)]
     rows, rule = together(applications.sparkSession, *steps)
     return assign(rows, split=rule)
 
@@ -59,21 +62,48 @@ def prepare(rows: DataFrame) -> BaseTable:
     return BaseTable(fitted.as_columns(rows, [CLIENT, TARGET, "split"]), fitted)
 
 
+def _write(lake: Lake, base: BaseTable, dt: str | None) -> str:
+    folder = lake.table(BASE_TABLE).new_folder(dt)
+    base.rows.write.parquet(f"{folder}/rows")
+    base.preprocessing.save(lake.spark, folder)
+    return folder
+
+
 def publish(lake: Lake, base: BaseTable, dt: str | None = None) -> BaseTable:
-    """Store the rows and their preprocessing together, as latest and as the snapshot ``dt``."""
-    with lake.table(BASE_TABLE).publishing(dt) as folder:
-        base.rows.write.parquet(f"{folder}/rows")
-        base.preprocessing.save(lake.spark, folder)
+    """Store the rows and their preprocessing together as the snapshot ``dt``, and as latest unless overtaken."""
+    folder = _write(lake, base, dt)
+    lake.table(BASE_TABLE).commit(folder, dt)
     return BaseTable(lake.spark.read.schema(base.rows.schema).parquet(f"{folder}/rows"), base.preprocessing)
 
 
 def build(lake: Lake, dt: str | None = None, with_history: bool = True) -> BaseTable:
-    """Build the base table from the latest Silver tables and publish it, by default under their month."""
-    sources = silver.read(lake, FEEDS if with_history else ["applications"])
-    return publish(lake, prepare(split_rows(sources, with_history)), dt or silver.newest_month(lake))
-
-
-def read(lake: Lake) -> BaseTable:
-    """The latest stored base table."""
-    folder = lake.table(BASE_TABLE).folder()
+    """Build the snapshot ``dt`` from the Silver snapshots of that month, or the newest from the latest Silver.
+
+    The latest base table follows the latest Silver. A run for a past month therefore leaves it alone,
+    unless Silver has changed since it was built.
+    """
+    feeds, table = FEEDS if with_history else ["applications"], lake.table(BASE_TABLE)
+
+    def sources(name: str) -> list[str]:
+        return [silver.table(lake, feed).folder(name).removeprefix(lake.root) for feed in feeds]
+
+    def write(name: str, month: str | None) -> str:
+        built_from = sources(name)
+        folder = _write(lake, prepare(split_rows(silver.read(lake, feeds, name), with_history)), month)
+        storage.write_json(lake.spark, f"{folder}/{_SOURCES}", built_from)
+        return folder
+
+    month = dt or silver.newest_month(lake)
+    names = {month or LATEST: write(dt or LATEST, month)}
+    if sources(dt or LATEST) == sources(LATEST):
+        names[LATEST] = names[month or LATEST]
+    elif not set(sources(LATEST)) <= set(table.document(_SOURCES) or ()):
+        names[LATEST] = write(LATEST, None)
+    table.point(names)
+    return read(lake, month or LATEST)
+
+
+def read(lake: Lake, name: str = LATEST) -> BaseTable:
+    """A stored base table: the latest, or the snapshot of a month."""
+    folder = lake.table(BASE_TABLE).folder(name)
     return BaseTable(lake.spark.read.parquet(f"{folder}/rows"), Preprocessing.load(lake.spark, folder))

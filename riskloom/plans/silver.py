@@ -1,4 +1,8 @@
-"""Bronze to Silver: one repaired row per record, as a latest table and as monthly snapshots."""
+"""Bronze to Silver: one repaired row per record, as a latest table and as monthly snapshots.
+
+The batch job, the merge of months and the stream all write the same table. Its rows keep the place of
+their delivery, so each of the three can tell whether what it brings is newer, in whatever order they run.
+"""
 
 import logging
 from collections.abc import Collection, Mapping
@@ -7,17 +11,21 @@ from itertools import batched
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from riskloom.operators import cleaning, lines, records
+from riskloom.functions import sql
+from riskloom.operators import cleaning, records
 from riskloom.operators.frames import assign, require_columns, summarize
 from riskloom.plans import bronze
 from riskloom.schemas import FEEDS, RECORD_ID
 from riskloom.session import concurrently
-from riskloom.sources import drops, storage
+from riskloom.sources import storage
 from riskloom.sources.lake import LATEST, Lake, LakeTable
-from riskloom.sources.upserts import UpsertTable
+from riskloom.sources.upserts import KeyedTable, reduced_by
 
 Silver = Mapping[str, DataFrame]
 
+_REPORT = "_report.json"
+_SOURCES = "_sources.json"
+
 log = logging.getLogger(__name__)
 
 
@@ -26,9 +34,14 @@ def table(lake: Lake, feed: str) -> LakeTable:
     return lake.table(f"silver/{feed}")
 
 
-def read(lake: Lake, feeds: Collection[str] = FEEDS) -> Silver:
-    """The latest Silver table of each feed."""
-    return dict(zip(feeds, concurrently(lake.spark, lambda feed: table(lake, feed).read(), feeds)))
+def keyed(lake: Lake, feed: str) -> KeyedTable:
+    """That table, for writing by record id."""
+    return KeyedTable(table(lake, feed), RECORD_ID[feed])
+
+
+def read(lake: Lake, feeds: Collection[str] = FEEDS, name: str = LATEST) -> Silver:
+    """The Silver table of each feed: the latest, or the snapshot of a month."""
+    return {feed: cleaning.without_positions(table(lake, feed).read(name)) for feed in feeds}
 
 
 def newest_month(lake: Lake) -> str | None:
@@ -36,54 +49,77 @@ def newest_month(lake: Lake) -> str | None:
     return max((dt for feed in FEEDS for dt in table(lake, feed).snapshots()), default=None)
 
 
-def publish(lake: Lake, feed: str, deliveries: DataFrame, dt: str | None = None) -> DataFrame:
-    """Clean a feed and publish it as latest and as the snapshot ``dt``, by default its newest month.
+def _write(lake: Lake, feed: str, deliveries: DataFrame, dt: str | None) -> tuple[str, str | None]:
+    """Clean deliveries into a new folder; return it and ``dt``, by default their newest month.
 
-    What cleaning removed and repaired is logged, and stored beside the rows as ``_report.json``.
+    What cleaning removed and repaired is logged, and stored beside the rows.
     """
     require_columns(deliveries, "dt", RECORD_ID[feed])
     rows_in, newest = deliveries.selectExpr("count(*)", "max(dt)").first()
-    counts = Observation()
+    target, folder, counts = keyed(lake, feed), table(lake, feed).new_folder(dt or newest), Observation()
     fixed = F.expr(f"count_if({cleaning.has_anomaly(deliveries)}) AS values_fixed")
-    rows = cleaning.repair(cleaning.current(deliveries, feed).observe(counts, F.expr("count(*) AS rows_out"), fixed))
-    with table(lake, feed).publishing(dt or newest) as folder:
-        rows.write.parquet(folder)
-        kept = counts.get if rows_in else {"rows_out": 0, "values_fixed": 0}
-        report = {"rows_in": rows_in, "rows_removed": rows_in - kept["rows_out"], **kept}
-        storage.write_json(lake.spark, f"{folder}/_report.json", report)
+    current = target.in_ranges(records.newest(deliveries, RECORD_ID[feed]))
+    target.write(cleaning.repair(current.observe(counts, F.expr("count(*) AS rows_out"), fixed)), folder)
+    kept = counts.get if rows_in else {"rows_out": 0, "values_fixed": 0}
+    report = {"rows_in": rows_in, "rows_removed": rows_in - kept["rows_out"], **kept}
+    storage.write_json(lake.spark, f"{folder}/{_REPORT}", report)
     log.info("cleaned %s: %s", feed, report)
-    return lake.spark.read.schema(rows.schema).parquet(folder)
+    return folder, dt or newest
+
+
+def publish(lake: Lake, feed: str, deliveries: DataFrame, dt: str | None = None) -> DataFrame:
+    """Clean a feed and publish it as the snapshot ``dt``, by default its newest month; return the rows.
+
+    It also becomes the latest table, unless a later month has a snapshot.
+    """
+    folder, dt = _write(lake, feed, deliveries, dt)
+    table(lake, feed).commit(folder, dt)
+    return read(lake, [feed], dt or LATEST)[feed]
+
+
+def _build(lake: Lake, feed: str, dt: str | None) -> None:
+    spark, target = lake.spark, table(lake, feed)
+    version, everything = bronze.version(lake, feed), bronze.deliveries(lake, feed)
+    is_past = dt and (dt < max(target.snapshots(), default=dt) or not everything.where(f"dt > {sql.text(dt)}").isEmpty())
+    if is_past:
+        target.point({dt: _write(lake, feed, bronze.deliveries(lake, feed, dt), dt)[0]})
+        if target.document(_SOURCES) == version:
+            return
+    folder, month = _write(lake, feed, everything, None if is_past else dt)
+    storage.write_json(spark, f"{folder}/{_SOURCES}", version)
+    target.point({name: folder for name in (LATEST, None if is_past else month) if name})
 
 
 def build(lake: Lake, dt: str | None = None) -> None:
-    """Clean all three feeds from Bronze side by side, as they stood in the month ``dt`` if one is given."""
-    concurrently(lake.spark, lambda feed: publish(lake, feed, bronze.deliveries(lake, feed, dt), dt), FEEDS)
+    """Clean all three feeds from Bronze side by side, into the snapshot ``dt`` or that of the newest month.
+
+    A snapshot sees no later month, and the latest table always covers all of Bronze. A run for a past
+    month therefore leaves the latest table alone, unless Bronze has changed since that was built.
+    """
+    concurrently(lake.spark, lambda feed: _build(lake, feed, dt), FEEDS)
+
+
+def upsert(lake: Lake, feed: str, deliveries: DataFrame, dt: str | None = None) -> None:
+    """Merge deliveries into the latest table, which also becomes the snapshot ``dt``. The newest wins."""
+    keyed(lake, feed).upsert(cleaning.repair(deliveries), reduced_by(records.newest, RECORD_ID[feed]), dt)
 
 
 def merge_months(lake: Lake, feed: str, months: Collection[str] | None = None) -> DataFrame:
-    """Upsert ingested months of a feed, by default all, into its Silver table without rereading history.
+    """Upsert ingested months of a feed, by default all, into its Silver table; return that table.
 
-    Merged rows keep their run, file and line. The newest delivery of a record therefore wins in
-    whatever order, and however often, the months are merged.
+    The months may be merged in any order and any number of times.
     """
-    target = UpsertTable(table(lake, feed), lines.record_schema(feed), [RECORD_ID[feed]], records.newest)
     months = bronze.months(lake, feed) if months is None else months
-
-    def merge(dt: str) -> None:
-        landed = drops.read_lines(lake.spark, [lake.table(bronze.BRONZE).folder(f"{feed}/{dt}")])
-        bronze.quarantine(lake, landed, f"{feed}/{dt}")
-        target.upsert(cleaning.repair(lines.to_records(landed, feed)))
-
-    concurrently(lake.spark, merge, months)
-    target.compact(max({*table(lake, feed).snapshots(), *months} - {bronze.UNDATED}, default=None))
-    return cleaning.without_positions(target.read())
+    newest = max({*table(lake, feed).snapshots(), *months} - {bronze.UNDATED}, default=None)
+    upsert(lake, feed, bronze.landed_records(lake, feed, months), newest)
+    return read(lake, [feed])[feed]
 
 
 def backfill(lake: Lake, feed: str, deliveries: DataFrame, redo: Collection[str] = (), per_job: int = 12) -> None:
     """Write the snapshot of every delivered month that has none yet or is in ``redo``.
 
     A snapshot sees no later month. Each job writes ``per_job`` months, and a stopped backfill resumes
-    after its last finished job. The newest snapshot becomes latest.
+    after its last finished job. The newest snapshot becomes latest if it was written now.
     """
     target = table(lake, feed)
     delivered = sorted(row.dt for row in deliveries.where("dt IS NOT NULL").select("dt").distinct().collect())
@@ -91,9 +127,9 @@ def backfill(lake: Lake, feed: str, deliveries: DataFrame, redo: Collection[str]
     for months in batched((dt for dt in delivered if dt not in done), per_job):
         folder = target.new_folder()
         rows = records.as_of_months(deliveries, RECORD_ID[feed], months)
-        cleaning.repair(cleaning.without_positions(rows)).write.partitionBy("snapshot_dt").parquet(folder)
+        cleaning.repair(rows).write.partitionBy("snapshot_dt").parquet(folder)
         target.point(storage.partitions(lake.spark, folder, "snapshot_dt"))
-    if snapshots := target.snapshots():
+    if (snapshots := target.snapshots()) and (max(snapshots) not in done or LATEST not in target.folders()):
         target.point({LATEST: snapshots[max(snapshots)]})
 
 

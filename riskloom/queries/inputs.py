@@ -3,11 +3,12 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.models.release import Release, stored_features, stored_releases
-from riskloom.operators import cleaning, records
+from riskloom.operators import cleaning, performance, records
 from riskloom.operators.preprocessing import Feature
-from riskloom.plans import bronze, gold, silver
+from riskloom.plans import bronze, gold, releases, silver
 from riskloom.plans.silver import Silver
 from riskloom.schemas import FEEDS
 from riskloom.sources import storage
@@ -45,14 +46,19 @@ def all_releases(spark: SparkSession, data_dir: str) -> list[Release]:
     return stored_releases(read_table(spark, data_dir, "model_features"), read_table(spark, data_dir, "model_nodes"))
 
 
+def _newest_release(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    rows = read_table(spark, data_dir, name)
+    return rows.where(F.col("release_dt") == rows.selectExpr("max(release_dt)").scalar())
+
+
 def served_release(spark: SparkSession, data_dir: str) -> Release:
-    """The newest release in the model tables."""
-    return all_releases(spark, data_dir)[-1]
+    """The newest release in the model tables; the others are not fetched."""
+    return stored_releases(*(_newest_release(spark, data_dir, name) for name in ("model_features", "model_nodes")))[0]
 
 
 def served_features(spark: SparkSession, data_dir: str) -> dict[int, Feature]:
     """The features of the newest release by their number, for queries that need no trees."""
-    stored = stored_features(read_table(spark, data_dir, "model_features"))
+    stored = stored_features(_newest_release(spark, data_dir, "model_features"))
     return stored[max(stored)]
 
 
@@ -61,6 +67,19 @@ def base_table(spark: SparkSession, data_dir: str) -> gold.BaseTable:
     return gold.prepare(gold.split_rows(cleaned_sources(spark, data_dir)))
 
 
+def cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched applications with the month of each client's first delivery."""
+    enriched = gold.enriched(cleaned_sources(spark, data_dir))
+    return performance.with_cohort(enriched, read_table(spark, data_dir, "applications"))
+
+
+def lake_with_release(spark: SparkSession, data_dir: str) -> Lake:
+    """A fresh lake that serves the newest release of the model tables."""
+    lake = Lake.scratch(spark)
+    releases.publish(lake, served_release(spark, data_dir))
+    return lake
+
+
 def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
     """A fresh lake whose Bronze is the three loaded feeds."""
     locations = {feed: table_location(data_dir, feed) for feed in FEEDS}

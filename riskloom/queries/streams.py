@@ -38,7 +38,7 @@ def stream_bureau_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_score_applications(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log of decisions on streamed applications, each with the release that made it."""
     submissions = _replayed(spark, sf_dir, "new_applications")
-    return serving.score_applications(Lake.scratch(spark), submissions, inputs.served_release(spark, sf_dir))
+    return serving.score_applications(inputs.lake_with_release(spark, sf_dir), submissions)
 
 
 def stream_request_health(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,18 @@ from riskloom.sources.scratch import scratch_folder
 
 LATEST = "latest"
 
+_PARTS = "_parts.json"
 _naming = threading.Lock()
 
 
+class Part(NamedTuple):
+    """A Parquet file, and the least and the greatest key in it."""
+
+    low: int
+    high: int
+    file: str
+
+
 class LakeTable:
     """One published output: a set of named folders."""
 
@@ -36,6 +46,13 @@ class LakeTable:
     def _document(self, number: int) -> str:
         return f"{self.root}/_names/{number:010d}.json"
 
+    def _relative(self, location: str) -> str:
+        """The table's own locations are recorded relative to it, so that a lake can be moved."""
+        return "." + location.removeprefix(self.root) if location.startswith(self.root + "/") else location
+
+    def _absolute(self, location: str) -> str:
+        return self.root + location[1:] if location.startswith("./") else location
+
     def _newest_names(self) -> tuple[int, dict[str, str]]:
         """Documents are numbered from 1 without gaps, so a few probes find the last among any number."""
 
@@ -50,8 +67,7 @@ class LakeTable:
 
     def folders(self) -> dict[str, str]:
         """The folder behind every current name."""
-        names = self._newest_names()[1]
-        return {name: self.root + folder[1:] if folder.startswith("./") else folder for name, folder in names.items()}
+        return {name: self._absolute(folder) for name, folder in self._newest_names()[1].items()}
 
     def folder(self, name: str = LATEST) -> str:
         """The folder behind one name."""
@@ -60,22 +76,25 @@ class LakeTable:
             raise MissingInput(f"{self.root} ({name})")
         return folders[name]
 
+    def document(self, file_name: str) -> object:
+        """The value of a JSON document in the latest folder; None if there is none."""
+        folder = self.folders().get(LATEST)
+        found = folder and storage.exists(self.spark, f"{folder}/{file_name}")
+        return storage.read_json(self.spark, f"{folder}/{file_name}") if found else None
+
     def snapshots(self) -> dict[str, str]:
         """The folder of every dated snapshot, oldest first."""
         return {name: folder for name, folder in self.folders().items() if re.fullmatch(r"\d{4}-\d\d", name)}
 
     def point(self, changes: Mapping[str, str | None]) -> None:
-        """Give names to folders, all in one step; None takes a name away.
-
-        The table's own folders are recorded relative to it, so that a lake can be moved.
-        """
+        """Give names to folders, all in one step; None takes a name away."""
         with _naming:
             number, names = self._newest_names()
             for name, folder in changes.items():
                 if folder is None:
                     names.pop(name, None)
                 else:
-                    names[name] = "." + folder.removeprefix(self.root) if folder.startswith(self.root + "/") else folder
+                    names[name] = self._relative(folder)
             storage.write_json(self.spark, self._document(number + 1), dict(sorted(names.items())))
 
     def new_folder(self, dt: str | None = None) -> str:
@@ -83,15 +102,20 @@ class LakeTable:
         parent = f"{self.root}/snapshot_dt={dt}" if dt else self.root
         return f"{parent}/write-{uuid.uuid4().hex[:12]}"
 
+    def commit(self, folder: str, dt: str | None = None) -> None:
+        """Make a folder the snapshot ``dt``, and the latest too unless a later month has a snapshot."""
+        overtaken = dt and dt < max(self.snapshots(), default=dt)
+        self.point({name: folder for name in (dt, None if overtaken else LATEST) if name})
+
     @contextmanager
     def publishing(self, dt: str | None = None) -> Iterator[str]:
-        """Yield a folder to fill; on success it becomes the snapshot ``dt`` and the latest."""
+        """Yield a folder to fill, and ``commit`` it on success."""
         folder = self.new_folder(dt)
         yield folder
-        self.point({name: folder for name in (dt, LATEST) if name})
+        self.commit(folder, dt)
 
     def publish(self, rows: DataFrame, dt: str | None = None) -> DataFrame:
-        """Store rows as the latest table and as the snapshot ``dt``; return them as stored."""
+        """Store and ``commit`` rows; return them as stored."""
         with self.publishing(dt) as folder:
             rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
@@ -112,9 +136,26 @@ class LakeTable:
         self.point({**dict.fromkeys(replacing), **storage.partitions(self.spark, folder, "part")})
         return self.read_parts(schema=rows.schema)
 
+    def list_parts(self, folder: str, schema: StructType, parts: Iterable[Part]) -> None:
+        """Record that a folder stands for these files, which may lie in earlier folders too."""
+        files = [part._replace(file=self._relative(part.file)) for part in parts]
+        storage.write_json(self.spark, f"{folder}/{_PARTS}", {"schema": schema.toDDL(), "parts": files})
+
+    def parts(self, folder: str) -> tuple[StructType, list[Part]]:
+        """What ``list_parts`` recorded. A plain Parquet folder is one part for all keys."""
+        if not storage.exists(self.spark, f"{folder}/{_PARTS}"):
+            return self.spark.read.parquet(folder).schema, [Part(-(2**63), 2**63 - 1, folder)]
+        document = storage.read_json(self.spark, f"{folder}/{_PARTS}")
+        parts = [Part(low, high, self._absolute(file)) for low, high, file in document["parts"]]
+        return StructType.fromDDL(document["schema"]), parts
+
+    def read_files(self, schema: StructType, parts: Iterable[Part]) -> DataFrame:
+        """The rows of some parts."""
+        return self.spark.read.schema(schema).parquet(*(part.file for part in parts))
+
     def read(self, name: str = LATEST) -> DataFrame:
         """The rows behind one name."""
-        return self.spark.read.parquet(self.folder(name))
+        return self.read_files(*self.parts(self.folder(name)))
 
     def read_parts(self, names: Iterable[str] | None = None, schema: StructType | str | None = None) -> DataFrame:
         """The rows of all parts, or of those in ``names``. With a schema, there may be none."""

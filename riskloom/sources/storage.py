@@ -28,6 +28,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The number of bytes in a file."""
+    files, path = _locate(spark, location)
+    return files.getFileStatus(path).getLen()
+
+
 def require(spark: SparkSession, *locations: str) -> None:
     """Raise one error that names all of the locations that do not exist."""
     missing = [location for location in locations if not exists(spark, location)]

@@ -1,71 +1,107 @@
-"""Upserts into a lake table at a cost that follows the change and not the table."""
+"""Lake tables that are partitioned by key range, so that an upsert costs what it changes."""
 
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.sources.lake import LATEST, LakeTable
+from riskloom.operators.frames import summarize, union
+from riskloom.sources import storage
+from riskloom.sources.lake import LATEST, LakeTable, Part
 
-MAX_PENDING_CHANGES = 16
+ROWS_PER_PART = 1_000_000
 
-_PENDING = "change-"
-_FOLDED = "folded-"
+# From the stored rows near a change, and the change, to the rows that take their place.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class UpsertTable:
-    """A keyed table: the rows of ``latest``, plus the changes written since.
+def _count_below(bounds: Sequence[int], key: str, side: str) -> Column:
+    """How many of the ascending bounds lie below the key or, with side 'right', also at it."""
 
-    ``merge(rows, *key)`` reduces the versions of a key to its one current row, or to none. ``read``
-    applies it on the fly, and ``compact`` stores the result as the new ``latest``.
+    def search(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, keys.to_numpy(), side))
+
+    return F.arrow_udf(search, "long")(F.expr(key)) if bounds else F.lit(0)
+
+
+class KeyedTable:
+    """A table whose every version lists Parquet files, each of one range of a whole-number key.
+
+    An upsert reads and rewrites only the files whose ranges it touches; its version shares all others
+    with the one before, and so do snapshots. ``within`` spreads a key of very many rows over files.
     """
 
-    def __init__(self, table: LakeTable, schema: StructType | str, key: Sequence[str], merge: Callable[..., DataFrame]):
+    def __init__(self, table: LakeTable, key: str, within: Sequence[str] = ()):
         self._table = table
-        self._schema = schema
-        self._key = list(key)
-        self._merge = merge
-
-    def _named(self, prefix: str) -> list[str]:
-        return [name for name in self._table.folders() if name.startswith(prefix)]
-
-    def has(self, change_id: object) -> bool:
-        """Whether this recent change is in the table already."""
-        return not {f"{_PENDING}{change_id}", f"{_FOLDED}{change_id}"}.isdisjoint(self._table.folders())
-
-    def upsert(self, rows: DataFrame, change_id: object = None) -> None:
-        """Add new versions of some keys. A change that is replayed under its id is ignored."""
-        change_id = uuid.uuid4().hex if change_id is None else change_id
-        if not self.has(change_id):
-            self._table.put(f"{_PENDING}{change_id}", rows)
-
-    def change(self, change_id: object) -> DataFrame:
-        """The stored rows of one pending change."""
-        return self._table.read_parts([f"{_PENDING}{change_id}"], self._schema)
-
-    def versions(self) -> DataFrame:
-        """All stored versions, superseded ones included."""
-        return self._table.read_parts([LATEST, *self._named(_PENDING)], self._schema)
-
-    def read(self) -> DataFrame:
-        """The current rows. Only keys that changed go through ``merge``."""
-        pending = self._named(_PENDING)
-        if not pending:
-            return self._table.read_parts([LATEST], self._schema)
-        changes = self._table.read_parts(pending, self._schema)
-        if LATEST not in self._table.folders():
-            return self._merge(changes, *self._key)
-        settled, keys = self._table.read_parts([LATEST], self._schema), changes.select(self._key).distinct()
-        merged = self._merge(changes.unionByName(settled.join(keys, self._key, "left_semi")), *self._key)
-        return merged.unionByName(settled.join(keys, self._key, "left_anti"))
-
-    def compact(self, dt: str | None = None, at_least: int = 1) -> None:
-        """Fold the pending changes, if there are ``at_least``, into ``latest`` and the snapshot ``dt``."""
-        pending = self._named(_PENDING)
-        if len(pending) < at_least:
+        self._key = f"coalesce(bigint({key}), 0)"
+        self._order = [F.expr(self._key), *within]
+
+    def _latest(self, schema: StructType) -> tuple[StructType, list[Part]]:
+        return self._table.parts(self._table.folder()) if LATEST in self._table.folders() else (schema, [])
+
+    def _split(self, parts: list[Part], keys: DataFrame) -> tuple[list[Part], list[Part]]:
+        """The parts that the keys touch, and the others. A key in a gap goes to the part before it."""
+        if len(parts) < 2:
+            return parts, []
+        last = F.greatest(_count_below([part.low for part in parts], self._key, "right") - 1, F.lit(0))
+        first = F.least(_count_below([part.high for part in parts], self._key, "left"), last)
+        touched = {no for a, b in keys.select(first, last).distinct().collect() for no in range(a, b + 1)}
+        return [parts[no] for no in touched], [part for no, part in enumerate(parts) if no not in touched]
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out by key range, as ``write`` needs them."""
+        return rows.repartitionByRange(*self._order)
+
+    def write(self, ranged: DataFrame, folder: str, beside: Sequence[Part] = ()) -> None:
+        """Fill a new folder with a version that has these rows and the parts ``beside``."""
+        # No new file may reach across a part that stays.
+        filed = ranged.withColumn("stretch", _count_below([part.high for part in beside], self._key, "right"))
+        writer = filed.sortWithinPartitions("stretch", *self._order).write.option("maxRecordsPerFile", ROWS_PER_PART)
+        writer.partitionBy("stretch").parquet(folder)
+        stored = self._table.spark.read.schema(ranged.schema).parquet(folder)
+        keys = stored.selectExpr(f"{self._key} AS key", "substring_index(_metadata.file_path, '/', -2) AS file")
+        ranges = summarize(keys, ["file"], low="min(key)", high="max(key)").collect()
+        written = [Part(low, high, f"{folder}/{file}") for file, low, high in ranges]
+        self._table.list_parts(folder, ranged.schema, sorted([*beside, *written]))
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The current rows; before the first write there are none, with this schema."""
+        return self._table.read_files(*self._latest(schema))
+
+    def near(self, keys: DataFrame, schema: StructType) -> DataFrame:
+        """Like ``read``, but only the parts in which these keys could be."""
+        schema, parts = self._latest(schema)
+        return self._table.read_files(schema, self._split(parts, keys)[0])
+
+    def upsert(self, changes: DataFrame, merge: Merge, dt: str | None = None, batch_id: int | None = None) -> None:
+        """Publish the merged rows as latest and as the snapshot ``dt``. The changes are read twice.
+
+        A merge that must not be repeated, such as a sum, names its ``batch_id``; a replay is then ignored.
+        """
+        spark, folder = self._table.spark, self._table.new_folder(dt)
+        if batch_id is not None and storage.exists(spark, f"{self._table.folders().get(LATEST, folder)}/_{batch_id}"):
             return
-        folder = self._table.new_folder(dt)
-        self.read().write.parquet(folder)
-        names = [LATEST, *([dt] if dt else []), *(_FOLDED + name.removeprefix(_PENDING) for name in pending)]
-        self._table.point({**dict.fromkeys([*pending, *self._named(_FOLDED)]), **dict.fromkeys(names, folder)})
+        schema, parts = self._latest(changes.schema)
+        touched, others = self._split(parts, changes)
+        self.write(self.in_ranges(merge(self._table.read_files(schema, touched), changes)), folder, others)
+        if batch_id is not None:
+            storage.write_text(spark, f"{folder}/_{batch_id}", "")
+        self._table.point({name: folder for name in (LATEST, dt) if name})
+
+
+def reduced_by(reduce: Callable[..., DataFrame], *key: str) -> Merge:
+    """Merge by ``reduce(rows, *key)`` over the stored and the changed rows together."""
+    return lambda stored, changes: reduce(union([stored, changes]), *key)
+
+
+def replacing(key: str) -> Merge:
+    """Changed rows take the place of all stored rows of their key."""
+    return lambda stored, changes: union([changes, stored.join(changes.select(key), key, "anti")])
+
+
+def adding_new(key: str) -> Merge:
+    """Stored rows stay as they are, and only new keys are added."""
+    return lambda stored, changes: union([stored, changes.join(stored.select(key), key, "anti")])

@@ -1,7 +1,8 @@
 """Scoring applications as they arrive, and watching the scoring service's traffic."""
 
+from functools import lru_cache, partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.models.release import Release
@@ -9,49 +10,59 @@ from riskloom.operators import requests
 from riskloom.operators.drift import RECEIVED_DAY
 from riskloom.operators.frames import assign
 from riskloom.operators.metrics import THRESHOLD
+from riskloom.plans.releases import RELEASES
 from riskloom.plans.serving import SUBMISSION
 from riskloom.sources.lake import Lake
-from riskloom.sources.upserts import MAX_PENDING_CHANGES, UpsertTable
+from riskloom.sources.scratch import workspace
+from riskloom.sources.upserts import KeyedTable, reduced_by
 from riskloom.streaming import runs
 
+DECISION_LOG = "serving/decision_log"
+
 
 def score_applications(
-    lake: Lake, submissions: DataFrame, release: Release, threshold: float = THRESHOLD, every: str | None = None
+    lake: Lake, submissions: DataFrame, threshold: float = THRESHOLD, every: str | None = None
 ) -> DataFrame:
-    """Append a decision for every streamed submission to the decision log; return that log.
+    """Add a decision for every streamed submission to the decision log; return that log.
 
-    The job has no state and no shuffle, and Spark's file sink commits each batch exactly once.
+    Each batch is scored by the release that is served at that moment, so a promotion or a rollback
+    reaches a running job. There is no state and no shuffle. A batch is one part of the log, written once.
     """
-    stamped = assign(submissions, received_day=RECEIVED_DAY, release_dt=sql.text(release.release_dt))
-    decisions = release.decide(stamped, [*SUBMISSION, "received_day", "release_dt"], threshold)
-    location = f"{lake.root}/serving/decision_log"
-    runs.run(decisions.writeStream.format("parquet").option("path", location), lake, "score_applications", every)
-    return lake.spark.read.schema(decisions.schema).parquet(location)
+    log, load = lake.table(DECISION_LOG), lru_cache(1)(partial(Release.load, lake.spark))
+
+    def decide(rows: DataFrame) -> DataFrame:
+        release = load(lake.table(RELEASES).folder())
+        stamped = assign(rows, received_day=RECEIVED_DAY, release_dt=sql.text(release.release_dt))
+        return release.decide(stamped, [*SUBMISSION, "received_day", "release_dt"], threshold)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        if str(batch_id) not in log.folders():
+            log.put(str(batch_id), decide(batch))
+
+    schema = decide(submissions).schema
+    runs.run(submissions.writeStream.foreachBatch(absorb), lake, "score_applications", every)
+    return log.read_parts(schema=schema)
 
 
 def request_health(lake: Lake, request_log: DataFrame, every: str | None = None) -> DataFrame:
     """Keep daily traffic and error figures current from a stream of logged calls; return their table.
 
     No call is too late to count, so no watermark could bound the ids to remember, and a streaming
-    deduplication would send all copies of a request to one task. The counted requests are therefore a
-    lake table. A batch looks only at its own days there, and writes only what it adds.
+    deduplication would send all copies of a request to one task. The counted ids are therefore a lake
+    table, of which a batch reads and rewrites only the ranges that its own ids fall in.
     """
     key = ["received_day", "endpoint"]
-    shape = requests.tallies(requests.validate(request_log))
-    counted = UpsertTable(lake.table("monitoring/requests"), shape.schema, ["request_id"], lambda rows, *_: rows)
-    daily = UpsertTable(lake.table("monitoring/traffic"), shape.drop("request_id").schema, key, requests.add_up)
+    counted = KeyedTable(lake.table("monitoring/requests"), "request_id")
+    daily = KeyedTable(lake.table("monitoring/traffic"), "unix_date(received_day)")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if daily.has(batch_id):
-            return
-        days = batch.selectExpr(f"min({RECEIVED_DAY})", f"max({RECEIVED_DAY})").first()
-        known = counted.versions().where(F.col("received_day").between(*days))
+        known = counted.near(batch, batch.select("request_id").schema)
         fresh = requests.distinct_requests(batch).join(known, "request_id", "left_anti")
-        counted.upsert(requests.tallies(requests.validate(fresh)), batch_id)
-        daily.upsert(requests.add_up(counted.change(batch_id), *key), batch_id)
-        for table in (counted, daily):
-            table.compact(at_least=MAX_PENDING_CHANGES)
+        with workspace(lake.spark, "requests") as work:
+            tallies = work.store(requests.tallies(requests.validate(fresh)))
+            daily.upsert(tallies.drop("request_id"), reduced_by(requests.add_up, *key), batch_id=batch_id)
+            counted.upsert(tallies.select("request_id"), DataFrame.union)
 
     runs.run(request_log.writeStream.foreachBatch(absorb), lake, "request_health", every)
-    daily.compact()
-    return daily.read().selectExpr(*key, "n_requests", "n_invalid", "n_invalid / n_requests AS error_rate", "n_items")
+    totals = daily.read(requests.tallies(requests.validate(request_log)).schema)
+    return totals.selectExpr(*key, "n_requests", "n_invalid", "n_invalid / n_requests AS error_rate", "n_items")

@@ -1,87 +1,80 @@
 """Silver applications and outside-credit features, kept current from streams of deliveries.
 
-A correction may come at any time, so no watermark could ever drop state. The state is therefore
-the lake table itself, and a batch adds only its own changes to it.
+A correction may come at any time, so no watermark could ever drop state. The state is therefore in
+lake tables that are partitioned by key range, and a batch reads and rewrites only the ranges that it
+touches. Every step gives the same result when it is repeated, so a replayed batch changes nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning, history, records
-from riskloom.operators.frames import assign, summarize
-from riskloom.plans import silver
+from riskloom.operators.frames import assign, summarize, union
+from riskloom.plans import bronze, silver
 from riskloom.schemas import CLIENT, RECORD_ID
 from riskloom.sources.lake import Lake
-from riskloom.sources.scratch import materialize
-from riskloom.sources.upserts import MAX_PENDING_CHANGES, UpsertTable
+from riskloom.sources.scratch import workspace
+from riskloom.sources.upserts import KeyedTable, reduced_by
 from riskloom.streaming import runs
 
 BUREAU_FEATURES = "features/bureau"
-BROADCAST_CLIENTS = 2_000_000
 
 _CREDIT = RECORD_ID["bureau_credits"]
-_FEW_CLIENTS_PER_CREDIT = 0.02
-
-
-def _newest_and_counted(rows: DataFrame, *key: str) -> DataFrame:
-    """Per key, the newest row with the sum of ``deliveries``; results can be merged again."""
-    fields = ", ".join(name for name in rows.columns if name != "deliveries")
-    newest = f"max_by(struct({fields}), struct(dt, row_no))"
-    merged = summarize(rows, key, newest=newest, deliveries="sum(coalesce(deliveries, 1))")
-    return merged.select("newest.*", "deliveries")
+_OWNERSHIP = (_CREDIT, CLIENT, "dt", "row_no")
 
 
 def clean_applications(lake: Lake, deliveries: DataFrame, every: str | None = None) -> DataFrame:
-    """Upsert a stream of application deliveries into the Silver table; return that table."""
-    repaired = assign(cleaning.repair(deliveries), deliveries="1L")
-    table = UpsertTable(silver.table(lake, "applications"), repaired.schema, [CLIENT], _newest_and_counted)
+    """Upsert a stream of applications into Silver; return that table with each client's streamed ``deliveries``.
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-        table.compact(at_least=MAX_PENDING_CHANGES)
+    Each batch is also kept in Bronze, so that a later batch run over all deliveries includes it.
+    """
+    feed = "applications"
 
-    runs.run(repaired.writeStream.foreachBatch(absorb), lake, "clean_applications", every)
-    table.compact()
-    return cleaning.without_positions(table.read())
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        silver.upsert(lake, feed, bronze.keep_streamed(lake, feed, batch, batch_id))
 
+    runs.run(deliveries.writeStream.foreachBatch(absorb), lake, "clean_applications", every)
+    counts = summarize(bronze.streamed(lake, feed).read_parts(schema=deliveries.schema), [CLIENT], deliveries="count(*)")
+    rows = cleaning.without_positions(silver.keyed(lake, feed).read(deliveries.schema))
+    return rows.join(counts, CLIENT, "left").fillna({"deliveries": 0})
 
-def _changed_features(versions: DataFrame, changed_credits: DataFrame) -> DataFrame:
-    """The features of every client that any stored version of a changed credit names.
 
-    That includes a credit's former owner, whose features are null if no credit is left. Minima and
-    maxima cannot be corrected by subtraction, so these clients are aggregated afresh. If they are
-    few, their credits are picked out first; otherwise one plain aggregation of all is cheaper.
-    """
-    owners = versions.select(_CREDIT, CLIENT).where(f"{CLIENT} IS NOT NULL")
-    clients = materialize(owners.join(changed_credits, _CREDIT, "left_semi").select(CLIENT).distinct())
-    if clients.count() <= min(BROADCAST_CLIENTS, _FEW_CLIENTS_PER_CREDIT * versions.count()):
-        their_credits = owners.join(F.broadcast(clients), CLIENT, "left_semi").select(_CREDIT)
-        versions = versions.join(their_credits, _CREDIT, "left_semi")
-    return clients.join(history.bureau_features(records.newest(versions, _CREDIT)), CLIENT, "left")
+def _credit_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrived credits that nothing known is newer than, each also as ``gone`` for a former owner."""
+    before = known.select(_CREDIT, F.struct(CLIENT, "dt", "row_no").alias("before"))
+    current = arrived.join(before, _CREDIT, "left").where("before IS NULL OR (dt, row_no) >= (before.dt, before.row_no)")
+    roles = f"explode(IF(before.{CLIENT} IS NULL OR before.{CLIENT} <=> {CLIENT}, array(false), array(false, true)))"
+    both = current.selectExpr("*", f"{roles} AS gone")
+    return assign(both, **{CLIENT: f"IF(gone, before.{CLIENT}, {CLIENT})"}).drop("before")
 
 
-def _clients_with_credits(rows: DataFrame, *key: str) -> DataFrame:
-    """Per client, the features of the last batch that touched it, unless that batch left it no credit."""
-    age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch_id DESC)"
-    return assign(rows, age=age).where("age = 1 AND bureau_credit_count IS NOT NULL").drop("age")
+def _without_gone(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return records.newest(union([stored, changes]), CLIENT, _CREDIT).where("NOT gone")
 
 
 def bureau_features(lake: Lake, deliveries: DataFrame, every: str | None = None) -> DataFrame:
-    """Keep each client's outside-credit features current from a stream of credits; return their table."""
-    repaired = cleaning.repair(deliveries.select("row_no", "dt", _CREDIT, CLIENT, *history.BUREAU_INPUTS))
-    credits = UpsertTable(lake.table("features/bureau_credits"), repaired.schema, [_CREDIT], records.newest)
-    schema = assign(history.bureau_features(repaired), batch_id="0L").schema
-    features = UpsertTable(lake.table(BUREAU_FEATURES), schema, [CLIENT], _clients_with_credits)
+    """Keep each client's outside-credit features current from a stream of credits; return their table.
+
+    Minima and maxima cannot be corrected by subtraction, so a changed client is aggregated afresh from
+    the credits, which are stored by client. An index by credit tells whom a moved credit has left.
+    """
+    repaired = cleaning.repair(deliveries.select(*_OWNERSHIP, *history.BUREAU_INPUTS))
+    owners = KeyedTable(lake.table("features/bureau_owners"), _CREDIT)
+    credits = KeyedTable(lake.table("features/bureau_credits"), CLIENT, within=[_CREDIT])
+    features = KeyedTable(lake.table(BUREAU_FEATURES), CLIENT)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if features.has(batch_id):
-            return
-        credits.upsert(records.newest(batch, _CREDIT), batch_id)
-        changed = _changed_features(credits.versions(), credits.change(batch_id).select(_CREDIT))
-        features.upsert(assign(changed, batch_id=f"{batch_id}L"), batch_id)
-        for table in (credits, features):
-            table.compact(at_least=MAX_PENDING_CHANGES)
+        with workspace(lake.spark, "credits") as work:
+            known = owners.near(batch, batch.select(*_OWNERSHIP).schema)
+            changes = work.store(_credit_changes(records.newest(batch, _CREDIT), known))
+            owned = changes.where(f"{CLIENT} IS NOT NULL")
+            credits.upsert(owned, _without_gone)
+
+            clients = owned.select(CLIENT).distinct()
+            fresh = history.bureau_features(credits.near(owned, owned.schema)).join(clients, CLIENT, "semi")
+            features.upsert(clients, lambda stored, _: union([fresh, stored.join(clients, CLIENT, "anti")]))
+            # The index goes last: until then, a replay still finds the former owners.
+            owners.upsert(changes.where("NOT gone").select(*_OWNERSHIP), reduced_by(records.newest, _CREDIT))
 
     runs.run(repaired.writeStream.foreachBatch(absorb), lake, "bureau_features", every)
-    features.compact()
-    return features.read().drop("batch_id")
+    return features.read(history.bureau_features(repaired).schema)

@@ -1,8 +1,9 @@
-"""Putting CSV files into a lake's landing area."""
+"""Putting CSV files into a lake's landing area, and showing that stored files are not read."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
-from riskloom.sources.lake import Lake
+from riskloom.sources.lake import Lake, Part
 
 
 def land(lake: Lake, run_date: str | None, feed: str, name: str, *lines: str, line_end: str = "\n") -> None:
@@ -10,3 +11,14 @@ def land(lake: Lake, run_date: str | None, feed: str, name: str, *lines: str, li
     folder = Path(lake.landing.removeprefix("file:"), f"run_date={run_date}" if run_date else "", f"feed={feed}")
     folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_bytes("".join(line + line_end for line in lines).encode())
+
+
+@contextmanager
+def unreadable(parts: list[Part]):
+    """A context in which the files of these parts are deliberately corrupted."""
+    contents = {(path := Path(part.file.removeprefix("file:"))): path.read_bytes() for part in parts}
+    for path in contents:
+        path.write_bytes(b"not Parquet")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

@@ -1,16 +1,17 @@
 """Publishing, upserting, scratch space and reading handed-in files."""
 
 import shutil
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 
 from riskloom.errors import MissingInput, UnusableInput
 from riskloom.operators import records
-from riskloom.sources import scratch, storage, tables
+from riskloom.sources import scratch, storage, tables, upserts
 from riskloom.sources.lake import Lake
-from riskloom.sources.upserts import UpsertTable
 from tests.comparing import tuples
+from tests.landing import unreadable
 
 
 def test_a_rerun_replaces_latest_and_its_month_but_keeps_other_months(lake, frame):
@@ -58,17 +59,52 @@ def test_missing_inputs_are_named(spark, lake, tmp_path):
         lake.table("silver/applications").read()
 
 
-def test_upserts_read_alike_before_and_after_compaction_and_ignore_replays(lake, frame):
-    schema = "id int, dt string, value string"
-    table = UpsertTable(lake.table("keyed"), schema, ["id"], records.newest)
-    table.upsert(frame(schema, [1, "2025-02", "new"], [2, "2025-01", "old"]), change_id=0)
-    table.compact()
-    table.upsert(frame(schema, [9, "2025-09", "replayed"]), change_id=0)
-    table.upsert(frame(schema, [1, "2025-01", "late"], [2, "2025-03", None], [3, "2025-01", "added"]), change_id=1)
-    wanted = [(1, "2025-02", "new"), (2, "2025-03", None), (3, "2025-01", "added")]
-    assert tuples(table.read()) == wanted
-    table.compact("2025-03")
-    assert tuples(table.read()) == tuples(lake.table("keyed").read("2025-03")) == wanted
+def test_an_earlier_month_does_not_take_latest_back(lake, frame):
+    table = lake.table("numbers")
+    table.publish(frame("n int", [12]), "2025-12")
+    table.publish(frame("n int", [3]), "2025-03")
+    assert (tuples(table.read()), tuples(table.read("2025-03"))) == ([(12,)], [(3,)])
+
+
+def test_the_newest_version_wins_and_snapshots_stay_as_they_were(lake, frame):
+    schema, newest = "id int, dt string, value string", upserts.reduced_by(records.newest, "id")
+    keyed = upserts.KeyedTable(table := lake.table("keyed"), "id")
+    keyed.upsert(frame(schema, [1, "2025-02", "new"], [2, "2025-01", "old"]), newest, "2025-02")
+    keyed.upsert(frame(schema, [1, "2025-01", "late"], [2, "2025-03", None], [3, "2025-01", "added"]), newest)
+    keyed.upsert(frame(schema), newest)
+    assert tuples(table.read()) == [(1, "2025-02", "new"), (2, "2025-03", None), (3, "2025-01", "added")]
+    assert tuples(table.read("2025-02")) == [(1, "2025-02", "new"), (2, "2025-01", "old")]
+
+
+def test_an_upsert_neither_reads_nor_rewrites_other_ranges(spark, lake, frame, monkeypatch):
+    monkeypatch.setattr(upserts, "ROWS_PER_PART", 10)
+    keyed = upserts.KeyedTable(table := lake.table("keyed"), "id")
+    keyed.upsert(spark.range(0, 200, 2).selectExpr("id", "'old' AS value"), upserts.replacing("id"))
+    changes = frame("id bigint, value string", [-1, "first"], [44, "changed"], [119, "in a gap"])
+    others = [part for part in table.parts(table.folder())[1] if part.low not in (0, 40, 100)]
+    assert len(others) == 7
+    with unreadable(others):
+        keyed.upsert(changes, upserts.replacing("id"))
+    parts = table.parts(table.folder())[1]
+    assert set(others) < set(parts) and all(left.high < right.low for left, right in pairwise(parts))
+    assert dict(tuples(table.read())) == dict.fromkeys(range(0, 200, 2), "old") | dict(tuples(changes))
+
+
+def test_a_key_of_many_rows_is_found_in_all_its_parts(spark, lake, frame, monkeypatch):
+    monkeypatch.setattr(upserts, "ROWS_PER_PART", 10)
+    keyed = upserts.KeyedTable(lake.table("keyed"), "owner", within=["id"])
+    rows = spark.range(90).selectExpr("id", "IF(id BETWEEN 25 AND 64, 25, id) AS owner")
+    keyed.upsert(rows, upserts.replacing("id"))
+    near = keyed.near(frame("owner bigint", [25]), rows.schema)
+    assert (near.where("owner = 25").count(), near.count()) == (40, 50)
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    with scratch.workspace(spark, "test") as work:
+        (passing,) = work.store(spark.range(0, 3, 1, 1)).inputFiles()
+        lasting = scratch.stored(spark.range(3), "test")
+    assert not storage.exists(spark, passing)
+    assert lasting.count() == 3
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):

@@ -66,7 +66,7 @@ def test_snapshots_see_no_later_month_and_a_backfill_resumes(lake, deliveries):
     silver.backfill(lake, "applications", deliveries, per_job=1)
     assert table.folder("2025-01") == january
     assert tuples(table.read("2025-02"), "sk_id_curr", "days_employed") == [(1, 200), (2, None), (3, None)]
-    assert tuples(table.read()) == tuples(cleaning.clean(deliveries, "applications"))
+    assert tuples(cleaning.without_positions(table.read())) == tuples(cleaning.clean(deliveries, "applications"))
 
     before = table.folders()
     silver.backfill(lake, "applications", deliveries, redo=["2025-02"])

@@ -1,15 +1,20 @@
 """Streaming jobs under late rows, corrections, stops and replayed batches."""
 
 from contextlib import contextmanager
+from dataclasses import replace
+from itertools import permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskloom.plans import bronze
+from riskloom.operators import cleaning
+from riskloom.plans import bronze, releases
+from riskloom.plans import silver as batch_silver
+from riskloom.sources import upserts
 from riskloom.sources.lake import LakeTable
 from riskloom.streaming import ingest, runs, serving, silver
 from tests.comparing import tuples
-from tests.landing import land
+from tests.landing import land, unreadable
 from tests.small_models import HAND_MADE
 
 
@@ -45,9 +50,8 @@ def crashing(monkeypatch):
     return after
 
 
-@pytest.mark.parametrize("publications", [1, 2], ids=["after_the_upsert", "after_compaction"])
-def test_late_and_replayed_applications_are_counted_once(lake, arrive, crashing, monkeypatch, publications):
-    monkeypatch.setattr(silver, "MAX_PENDING_CHANGES", 1)
+@pytest.mark.parametrize("publications", [1, 2], ids=["after_bronze", "after_silver"])
+def test_late_and_replayed_applications_are_counted_once(lake, arrive, crashing, publications):
     schema = "row_no bigint, dt string, sk_id_curr bigint, days_employed double"
     silver.clean_applications(lake, arrive("applications", schema, [0, "2025-05", 1, -10], [1, "2025-01", 2, -20]))
     stream = arrive("applications", schema, [2, "2025-02", 1, -99], [3, "2025-01", 2, 365243], [4, "2025-02", 1, -99])
@@ -58,24 +62,23 @@ def test_late_and_replayed_applications_are_counted_once(lake, arrive, crashing,
     assert tuples(table, "sk_id_curr", "dt", "days_employed", "deliveries") == wanted
 
 
-@pytest.mark.parametrize("n_untouched", [1, 300])
-def test_a_credit_that_moves_leaves_its_former_client(lake, arrive, crashing, n_untouched):
+@pytest.mark.parametrize(("n_untouched", "publications"), [(1, 1), (300, 2), (1, 3)])
+def test_a_credit_that_moves_leaves_its_former_client(lake, arrive, crashing, n_untouched, publications):
     schema = "row_no bigint, dt string, sk_id_bureau bigint, sk_id_curr bigint, credit_day_overdue bigint"
     first = [[0, "2025-02", 1, 10, 90], [1, "2025-02", 2, 10, 5], [2, "2025-02", 3, 20, 0]]
     first += [[number, "2025-02", number, 40, 4] for number in range(100, 100 + n_untouched)]
     silver.bureau_features(lake, arrive("bureau_credits", schema, *first))
     moved, orphaned, late = [4, "2025-03", 1, 30, 7], [5, "2025-03", 3, None, 0], [6, "2025-01", 2, 50, 99]
     stream = arrive("bureau_credits", schema, moved, orphaned, late)
-    with crashing(1):
+    with crashing(publications):
         silver.bureau_features(lake, stream)
     table = silver.bureau_features(lake, stream)
     wanted = [(10, 1, 5), (30, 1, 7), (40, n_untouched, 4)]
     assert tuples(table, "sk_id_curr", "bureau_credit_count", "bureau_day_overdue_max") == wanted
 
 
-@pytest.mark.parametrize("publications", [1, 2, 3], ids=["after_the_requests", "after_the_counts", "amid_compaction"])
-def test_a_request_logged_again_after_a_restart_counts_once(lake, arrive, crashing, monkeypatch, publications):
-    monkeypatch.setattr(serving, "MAX_PENDING_CHANGES", 1)
+@pytest.mark.parametrize("publications", [1, 2], ids=["after_the_counts", "after_the_requests"])
+def test_a_request_logged_again_after_a_restart_counts_once(lake, arrive, crashing, publications):
     schema = "request_id bigint, received_at timestamp_ntz, endpoint string, body string"
     repeated = [1, "2026-05-31 10:00:00", "batch", "[{},{}]"]
     stream = arrive("api_requests", schema, repeated, repeated)
@@ -87,14 +90,66 @@ def test_a_request_logged_again_after_a_restart_counts_once(lake, arrive, crashi
     assert [day[1:] for day in tuples(figures)] == [("predict", 1, 0, 0, 1), ("batch", 2, 1, 0.5, 2)]
 
 
-def test_the_decision_log_resumes_without_repeating_a_submission(lake, arrive):
+def test_a_batch_of_one_credit_touches_only_its_own_ranges(lake, arrive, monkeypatch):
+    monkeypatch.setattr(upserts, "ROWS_PER_PART", 20)
+    schema = "row_no bigint, dt string, sk_id_bureau bigint, sk_id_curr bigint"
+    silver.bureau_features(lake, arrive("bureau_credits", schema, *([no, "2025-01", no, no] for no in range(100))))
+    tables = [lake.table(f"features/{name}") for name in ("bureau", "bureau_credits", "bureau_owners")]
+    others = [part for table in tables for part in table.parts(table.folder())[1] if part.low not in (0, 80)]
+    assert len(others) == 9
+    with unreadable(others):
+        silver.bureau_features(lake, arrive("bureau_credits", schema, [100, "2025-02", 5, 95]))
+    counts = dict(tuples(tables[0].read(), "sk_id_curr", "bureau_credit_count"))
+    assert counts == {client: 1 + (client == 95) for client in range(100) if client != 5}
+
+
+@pytest.mark.parametrize("order", list(permutations(["batch", "merge", "stream"])), ids="-".join)
+def test_the_three_writers_of_silver_agree_in_any_order(lake, frame, arrive, tmp_path, monkeypatch, order):
+    feed, schema = "applications", "row_no bigint, dt string, sk_id_curr bigint, days_employed double"
+    monkeypatch.setattr(batch_silver, "FEEDS", [feed])
+
+    def batch():
+        loaded = frame(schema, [100, "2025-05", 1, -1], [101, "2025-05", 2, -2], [102, "2025-05", 3, -3])
+        loaded.write.parquet(f"{tmp_path}/loaded")
+        bronze.adopt(lake, feed, f"{tmp_path}/loaded")
+        batch_silver.build(lake)
+
+    def merge():
+        land(lake, "2026-01-02", feed, "1.csv", "sk_id_curr,days_employed", "3,-30", "4,-40")
+        bronze.ingest(lake)
+        batch_silver.merge_months(lake, feed)
+
+    def stream():
+        late, later, newest = [1, "2025-05", 1, -99], [200, "2025-05", 2, 365243], [2, "2026-02", 4, -400]
+        silver.clean_applications(lake, arrive(feed, schema, late, later, newest))
+
+    for writer in map({"batch": batch, "merge": merge, "stream": stream}.get, order):
+        writer()
+        stored = tuples(batch_silver.read(lake, [feed])[feed], "sk_id_curr", "days_employed")
+        assert stored == tuples(cleaning.clean(bronze.deliveries(lake, feed), feed), "sk_id_curr", "days_employed")
+    assert stored == [(1, 1), (2, None), (3, 30), (4, 400)]
+
+
+def test_the_decision_log_resumes_without_repeating_a_submission(lake, arrive, crashing):
+    releases.publish(lake, HAND_MADE)
     schema = "submission_id bigint, received_at timestamp_ntz, code_gender string"
-    serving.score_applications(lake, arrive("new_applications", schema, [1, "2026-05-01", "M"]), HAND_MADE)
-    log = serving.score_applications(lake, arrive("new_applications", schema, [2, "2026-04-01", None]), HAND_MADE)
+    with crashing(1):
+        serving.score_applications(lake, arrive("new_applications", schema, [1, "2026-05-01", "M"]))
+    log = serving.score_applications(lake, arrive("new_applications", schema, [2, "2026-04-01", None]))
     wanted = [(1, "2025-01", "NEGAR/REVISAR"), (2, "2025-01", "APROVAR")]
     assert tuples(log, "submission_id", "release_dt", "decision") == wanted
 
 
+def test_a_rollback_reaches_the_next_batch_of_a_running_stream(lake, arrive, monkeypatch):
+    releases.publish(lake, HAND_MADE)
+    releases.publish(lake, replace(HAND_MADE, release_dt="2025-02"))
+    put = LakeTable.put
+    monkeypatch.setattr(LakeTable, "put", lambda *arguments: (put(*arguments), releases.roll_back(lake)))
+    arrive("new_applications", "submission_id bigint", [1])
+    log = serving.score_applications(lake, arrive("new_applications", "submission_id bigint", [2]))
+    assert tuples(log, "submission_id", "release_dt") == [(1, "2025-02"), (2, "2025-01")]
+
+
 def test_a_months_last_run_wins_whenever_its_files_arrive(lake, crashing):
     feed = "previous_applications"
     land(lake, "2026-01-02", feed, "1.csv", "sk_id_prev", "1")
