@@ -1,6 +1,7 @@
 """The command line: ``python -m riskloom --lake LOCATION COMMAND ...``."""
 
 import argparse
+import hashlib
 import json
 import logging
 import os
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInput, UnusableInput
 from riskloom.models import actions
+from riskloom.models.explain import TOP_FACTORS
 from riskloom.models.release import stored_releases
-from riskloom.operators import history, performance
+from riskloom.operators import history, performance, records
 from riskloom.operators.metrics import THRESHOLD
 from riskloom.plans import (
     bronze,
@@ -27,6 +29,7 @@ from riskloom.plans import (
     releases,
     serving,
     silver,
+    stage_log,
     training,
 )
 from riskloom.schemas import FEEDS, HISTORY_FEEDS
@@ -47,6 +50,11 @@ def _monthly(lake: Lake, options: Options) -> DataFrame | None:
     return monthly.summary(lake) if "train" in options.stages and not options.train_only_if_due else None
 
 
+def _stage_log(lake: Lake, options: Options) -> DataFrame:
+    """Show how each stage of the recent monthly runs ended."""
+    return stage_log.read(lake).orderBy("run_no", "stage", "attempt", ascending=[False, True, True])
+
+
 def _adopt(lake: Lake, options: Options) -> None:
     """Count a Parquet table of earlier deliveries as Bronze."""
     bronze.adopt(lake, options.feed, options.location)
@@ -75,8 +83,9 @@ def _overview(lake: Lake, options: Options) -> DataFrame:
 
 
 def _evaluate(lake: Lake, options: Options) -> DataFrame:
-    """Write the evaluation report of the served release on the holdout."""
-    return evaluation.evaluate_on_holdout(lake, silver.read(lake), releases.served(lake))["separation"]
+    """Write the evaluation report of the served release on the clients that it never saw."""
+    release, trained = releases.served(lake), releases.served_metrics(lake)
+    return evaluation.evaluate_on_holdout(lake, silver.read(lake), release, trained)["separation"]
 
 
 def _uplift(lake: Lake, options: Options) -> None:
@@ -84,10 +93,18 @@ def _uplift(lake: Lake, options: Options) -> None:
     print(json.dumps(training.history_uplift(lake, gold.read(lake)), indent=2))
 
 
+def _cohorts(lake: Lake) -> DataFrame:
+    return performance.with_cohort(gold.enriched(silver.read(lake)), bronze.deliveries(lake, "applications"))
+
+
+def _follow(lake: Lake, options: Options) -> DataFrame:
+    """Grade the served model cohort by cohort, retraining when it degrades and promoting what wins."""
+    return training.follow_cohorts(lake, _cohorts(lake)).orderBy("cohort_dt")
+
+
 def _challenge(lake: Lake, options: Options) -> None:
     """Retrain on the earlier cohorts, and judge the new model against the served one on the newest."""
-    cohorts = performance.with_cohort(gold.enriched(silver.read(lake)), bronze.deliveries(lake, "applications"))
-    verdict = training.challenge(lake, cohorts, releases.served(lake))
+    verdict = training.challenge(lake, _cohorts(lake), releases.served(lake))
     if options.promote and verdict and verdict["promote"]:
         training.promote_challenger(lake)
     print(json.dumps(verdict, indent=2))
@@ -114,31 +131,47 @@ def _score(lake: Lake, options: Options) -> DataFrame:
         submissions = history.with_history(submissions, features, ["submission_id"])
     if options.output == "scores":
         rows = release.decide(submissions, serving.SUBMISSION, options.threshold)
+    elif options.output == "offers":
+        rows = actions.limit_offers(submissions, release, options.threshold)
     else:
-        act = actions.limit_offers if options.output == "offers" else actions.justifications
-        rows = act(submissions, release, serving.SUBMISSION, options.threshold)
+        rows = actions.justifications(submissions, release, serving.SUBMISSION, options.threshold)
     stored = lake.table(f"serving/{options.output}").publish(rows)
     if options.csv:
         tables.write_csv(stored, options.csv)
     return stored
 
 
+def _explain(lake: Lake, options: Options) -> DataFrame:
+    """Publish the score and the strongest factors of each raw application."""
+    settings = options.top_n, options.only_cols, options.threshold
+    return serving.explain_location(lake, releases.served(lake), options.location, *settings)
+
+
+def _set_cutoffs(lake: Lake, options: Options) -> DataFrame:
+    """Find the most generous threshold for each tolerated percentage of defaults."""
+    labelled = records.labelled(silver.read(lake, ["applications"])["applications"])
+    release = releases.served(lake)
+    return serving.set_risk_policy(lake, release.unseen(labelled), release, options.appetites)
+
+
 def _route(lake: Lake, options: Options) -> DataFrame:
     """Put raw applications in the review queue or the approval queue."""
-    submissions = serving.read_submissions(lake.spark, options.location)
+    # Queues outlive a batch, so the ids that are made for one location must not be those of another.
+    first_id = int.from_bytes(hashlib.sha256(options.location.encode()).digest()[:8]) >> 2
+    submissions = serving.read_submissions(lake.spark, options.location, first_id=first_id)
     return serving.queue_load(serving.route(lake, submissions, releases.served(lake), options.threshold))
 
 
 def _answer(lake: Lake, options: Options) -> DataFrame:
-    """Validate a log of service calls, and answer its scoring and explanation requests."""
+    """Validate a log of service calls, answer its requests, and add the predictions to the audit log."""
     release = releases.served(lake)
     checked = calls.check_requests(lake, tables.read_parquet(lake.spark, options.location))
-    calls.answer_explanation_calls(lake, checked, release)
+    calls.log_predictions(lake, checked, calls.answer_explanation_calls(lake, checked, release), release)
     return calls.answer_scoring_calls(lake, checked, release)
 
 
 def _monitor(lake: Lake, options: Options) -> DataFrame:
-    """Check incoming applications, grade the served release, and record whether to retrain."""
+    """Check incoming applications, grade the served release, and list all alerts."""
     return monitoring.watch(lake, serving.read_submissions(lake.spark, options.location), releases.served(lake))
 
 
@@ -155,7 +188,7 @@ def _stream(lake: Lake, options: Options) -> None:
     elif options.table == "bureau_credits":
         silver_stream.bureau_features(lake, rows, options.every)
     elif options.table == "new_applications":
-        serving_stream.score_applications(lake, rows, releases.served(lake), options.threshold, options.every)
+        serving_stream.score_applications(lake, rows, options.threshold, options.every)
     else:
         serving_stream.request_health(lake, rows, options.every)
 
@@ -166,6 +199,7 @@ _ARGUMENTS = {
     "location": {"help": "where the input is"},
     "features": {"help": "the Parquet table of the releases' features"},
     "nodes": {"help": "the Parquet table of the releases' tree nodes"},
+    "appetites": {"nargs": "+", "type": int, "help": "tolerated percentages of defaults among the approved"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; its month dates the outputs"},
     "--stages": {"nargs": "+", "choices": monthly.STAGES, "default": monthly.STAGES},
     "--without-history": {"action": "store_true", "help": "leave out the history features"},
@@ -177,6 +211,8 @@ _ARGUMENTS = {
     "--glossary": {"help": "the supplier's column notes, as Parquet or CSV"},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "review from this probability upward"},
     "--limit": {"type": int, "help": "take only this many applications"},
+    "--top-n": {"type": int, "default": TOP_FACTORS, "help": "how many factors to show"},
+    "--only-cols": {"nargs": "+", "metavar": "COLUMN", "help": "show only these features"},
     "--output": {"choices": ("scores", "justifications", "offers"), "default": "scores"},
     "--csv": {"metavar": "FOLDER", "help": "also export the result to this new folder"},
     "--every": {"help": "an interval such as '1 minute'; without it, stop when all is processed"},
@@ -184,6 +220,7 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     "monthly": (_monthly, "--run-date", "--stages", "--without-history", "--train-only-if-due"),
+    "stage-log": (_stage_log,),
     "adopt": (_adopt, "feed", "location"),
     "merge": (_merge, "feed", "--months"),
     "backfill": (_backfill, "feed", "--redo"),
@@ -192,9 +229,12 @@ _COMMANDS = {
     "evaluate": (_evaluate,),
     "uplift": (_uplift,),
     "challenge": (_challenge, "--promote"),
+    "follow": (_follow,),
     "import-releases": (_import_releases, "features", "nodes"),
     "roll-back": (_roll_back,),
     "score": (_score, "location", "--threshold", "--limit", "--with-history", "--output", "--csv"),
+    "explain": (_explain, "location", "--top-n", "--only-cols", "--threshold"),
+    "set-cutoffs": (_set_cutoffs, "appetites"),
     "route": (_route, "location", "--threshold"),
     "answer": (_answer, "location"),
     "monitor": (_monitor, "location"),

@@ -9,51 +9,60 @@ from riskloom.models import explain
 from riskloom.models.release import Release, decision, model_inputs
 from riskloom.operators.frames import assign, require_columns, summarize
 from riskloom.operators.metrics import THRESHOLD
+from riskloom.schemas import CLIENT
 from riskloom.wording import APPROVE
 
 CREDIT_RAISES = (1.25, 1.5, 2.0)
 MAX_ANNUITY_SHARE = 0.35
-ENTRY_LIMIT = 50_000.0
 
 
-def _positive(amount: str) -> str:
-    return f"IF({amount} > 0, {numbers.finite(amount)}, NULL)"
+def _is_positive(amount: str) -> str:
+    return f"{numbers.finite(amount)} > 0"
 
 
 def limit_offers(
     applications: DataFrame,
     release: Release,
-    keep: Sequence[str],
     threshold: float = THRESHOLD,
     raises: Sequence[float] = CREDIT_RAISES,
     max_annuity_share: float = MAX_ANNUITY_SHARE,
-    entry_limit: float = ENTRY_LIMIT,
 ) -> DataFrame:
-    """A pre-approved limit for every application that the model approves; ``keep`` identifies one.
+    """One pre-approved limit for each client whose newest submission the model approves.
 
-    The application is scored again with credit and instalment multiplied by each of ``raises``. The
-    limit climbs from the requested credit for as long as the model still approves and the instalment
-    stays within ``max_annuity_share`` of a stated income. Without a usable request it is ``entry_limit``.
+    The submission must name the client and state an income, a credit and its instalment. The limit
+    starts at the requested credit, reduced if need be until its instalment is within
+    ``max_annuity_share`` of the income. It then climbs through ``raises`` for as long as that still
+    holds. The model must approve the application at every one of these amounts too.
     """
-    require_columns(applications, "amt_credit", "amt_annuity", "amt_income_total")
-    ladder = sql.array(map(sql.double, (1, *raises)), "double")
-    rungs = applications.selectExpr("*", f"{_positive('amt_credit')} AS requested", f"explode({ladder}) AS multiple")
-    raised = assign(rungs, amt_credit="amt_credit * multiple", amt_annuity="amt_annuity * multiple")
-    bearable = f"{_positive('amt_annuity')} <= {sql.double(max_annuity_share)} * {_positive('amt_income_total')}"
-    raised = assign(raised, affordable=f"multiple = 1 OR coalesce(requested > 0 AND {bearable}, false)")
+    amounts = ("amt_credit", "amt_annuity", "amt_income_total")
+    require_columns(applications, "submission_id", CLIENT, *amounts)
+    recency = ", ".join(f"{name} DESC" for name in ("received_at", "submission_id") if name in applications.columns)
+    aged = assign(applications, age=f"row_number() OVER (PARTITION BY {CLIENT} ORDER BY {recency})")
+    stated = aged.where(" AND ".join([f"{CLIENT} IS NOT NULL AND age = 1", *map(_is_positive, amounts)]))
+
+    bearable = f"{sql.double(max_annuity_share)} * amt_income_total / amt_annuity"
+    higher = f"filter({sql.array(map(sql.double, raises), 'double')}, multiple -> multiple <= {bearable})"
+    ladder = f"explode(array_union(array(least({bearable}, 1), 1D), {higher})) AS multiple"
+    rungs = stated.selectExpr("*", "amt_credit AS requested", "amt_annuity AS instalment", f"{bearable} AS most", ladder)
+    scaled = assign(rungs, amt_credit="amt_credit * multiple", amt_annuity="amt_annuity * multiple")
+    offer = ["submission_id", CLIENT, "requested", "instalment", "most"]
     climbs = summarize(
-        release.score(raised, [*keep, "requested", "multiple", "affordable"]),
-        [*keep, "requested"],
-        rungs="sort_array(collect_list(struct(multiple, probability)))",
-        stop=f"min(IF(affordable AND probability < {sql.double(threshold)}, double('Infinity'), multiple))",
+        release.score(scaled.where(_is_positive("amt_credit")), [*offer, "multiple"]),
+        offer,
+        probability="max(IF(multiple = 1, probability, NULL))",
+        rungs="collect_list(struct(multiple, probability))",
+        stop=f"min(IF(probability < {sql.double(threshold)}, double('Infinity'), multiple))",
     )
-    return assign(climbs.where("stop > 1"), top="array_max(filter(rungs, rung -> rung.multiple < stop))").selectExpr(
-        *keep,
-        "rungs[0].probability AS probability",
+    top = "array_max(filter(rungs, rung -> rung.multiple < stop AND rung.multiple <= most))"
+    return assign(climbs, top=top).where("stop > 1 AND top IS NOT NULL").selectExpr(
+        "submission_id",
+        CLIENT,
+        "probability",
         "requested AS requested_credit",
-        f"coalesce(requested * top.multiple, {sql.double(entry_limit)}) AS offered_limit",
-        "IF(requested IS NULL, NULL, top.probability) AS probability_at_limit",
-        "CASE WHEN requested IS NULL THEN 'entry' WHEN top.multiple > 1 THEN 'raised' ELSE 'requested' END AS basis",
+        "requested * top.multiple AS offered_limit",
+        "instalment * top.multiple AS instalment_at_limit",
+        "top.probability AS probability_at_limit",
+        "CASE WHEN top.multiple < 1 THEN 'reduced' WHEN top.multiple > 1 THEN 'raised' ELSE 'requested' END AS basis",
     )
 
 

@@ -14,6 +14,7 @@ from riskloom.operators import cleaning, history
 from riskloom.operators.frames import assign
 from riskloom.operators.metrics import THRESHOLD
 from riskloom.operators.preprocessing import Feature, Preprocessing, text_feature
+from riskloom.schemas import CLIENT
 from riskloom.session import together
 from riskloom.sources import storage
 from riskloom.wording import APPROVE, REVIEW
@@ -31,12 +32,20 @@ def decision(probability: str = "probability", threshold: str = sql.double(THRES
 
 @dataclass(frozen=True)
 class Release:
-    """What scoring needs. The two parts are saved, loaded and switched only together."""
+    """What scoring needs. The two parts are saved, loaded and switched only together.
+
+    ``trained_on`` lists the clients that it was fitted on, where they are known.
+    """
 
     model_name: str
     model: Model
     preprocessing: Preprocessing
     release_dt: str | None = None
+    trained_on: DataFrame | None = None
+
+    def unseen(self, applications: DataFrame) -> DataFrame:
+        """The applications on which the release may be judged: those that it was not fitted on."""
+        return applications if self.trained_on is None else applications.join(self.trained_on, CLIENT, "anti")
 
     def inputs(self, applications: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` of raw applications, with the ``inputs`` that the model receives."""
@@ -54,6 +63,8 @@ class Release:
         """Write both parts, and a document that ties them together, into a new folder."""
         self.model.save(spark, folder)
         self.preprocessing.save(spark, folder)
+        if self.trained_on is not None:
+            self.trained_on.write.parquet(f"{folder}/trained_on")
         document = {
             "model_name": self.model_name,
             "model_kind": type(self.model).__name__,
@@ -72,7 +83,9 @@ class Release:
         if (fitted.fit_id, fitted.names) != (document["fit_id"], document["features"]):
             raise MismatchedRelease(f"model and preprocessing in {folder} come from different trainings")
         model = _MODEL_KINDS[document["model_kind"]].load(spark, folder)
-        return cls(document["model_name"], model, fitted, document["release_dt"])
+        clients, reader = f"{folder}/trained_on", spark.read.schema(f"{CLIENT} bigint")
+        trained_on = reader.parquet(clients) if storage.exists(spark, clients) else None
+        return cls(document["model_name"], model, fitted, document["release_dt"], trained_on)
 
 
 def _derived(raw: DataFrame) -> DataFrame:

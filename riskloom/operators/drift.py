@@ -14,7 +14,7 @@ from riskloom.operators.preprocessing import UNSEEN, Preprocessing
 from riskloom.schemas import CLIENT
 from riskloom.sources.scratch import materialize
 
-NULL_SHARE_MARGIN = Fraction(1, 20)
+SHARE_MARGIN = Fraction(1, 20)
 PSI_ALERT = 0.2
 
 RECEIVED_DAY = "to_date(received_at)"
@@ -22,6 +22,9 @@ RECEIVED_DAY = "to_date(received_at)"
 _MONTH = f"trunc({RECEIVED_DAY}, 'month') AS month"
 _MONTH_NAME = "left(string(month), 7) AS received_month"
 _LEAST_BIN_SHARE = 0.0001
+_BAD_INCOME, _BAD_CREDIT = (
+    f"NOT ({amount} > 0 AND {amount} < double('Infinity'))" for amount in ("amt_income_total", "amt_credit")
+)
 
 
 def _as_model_sees(applications: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def _comparable(baseline: DataFrame, incoming: DataFrame) -> tuple[DataFrame, Da
     return _as_model_sees(baseline.selectExpr(*shared)), _as_model_sees(incoming.selectExpr("received_at", *shared))
 
 
-def null_share_alerts(baseline: DataFrame, incoming: DataFrame, margin: Fraction = NULL_SHARE_MARGIN) -> DataFrame:
+def null_share_alerts(baseline: DataFrame, incoming: DataFrame, margin: Fraction = SHARE_MARGIN) -> DataFrame:
     """Per month and shared column: the share of missing values, and whether it is off by over ``margin``."""
     baseline, incoming = _comparable(baseline, incoming)
     columns = [name for name in baseline.columns if name not in history.RATIOS]
@@ -58,36 +61,55 @@ def null_share_alerts(baseline: DataFrame, incoming: DataFrame, margin: Fraction
     )
 
 
-def unseen_categories(incoming: DataFrame, fitted: Preprocessing) -> DataFrame:
-    """The categories that the preprocessing codes as unseen, with their frequency and their days."""
+def _unseen_counts(incoming: DataFrame, fitted: Preprocessing, by: Sequence[str]) -> DataFrame:
     texts = [feature for feature in fitted.features if feature.is_text and feature.name in incoming.columns]
     names = [feature.name for feature in texts]
     known = sql.array((sql.text_array(feature.categories or ()) for feature in texts), "array<string>")
-    cells = frames.melt(incoming, names, "string", [f"{RECEIVED_DAY} AS day"]).withColumnRenamed("value", "category")
-    strange = cells.where(f"array_position({known}[feature_no], category) - 1 = {UNSEEN}")
+    cells = frames.melt(incoming, names, "string", [f"{RECEIVED_DAY} AS day", _MONTH])
+    strange = assign(cells, category="value").where(f"array_position({known}[feature_no], value) - 1 = {UNSEEN}")
     found = summarize(
-        strange, ["feature_no", "category"], n_submissions="count(*)", first_day="min(day)", last_day="max(day)"
+        strange, ["feature_no", "category", *by], n_submissions="count(*)", first_day="min(day)", last_day="max(day)"
     )
     found = frames.name_features(found, names)
-    if fitted.code_table is not None:
-        found = found.join(fitted.code_table, ["feature", "category"], "left_anti")
-    share = f"try_divide(n_submissions, {incoming.count()}L) AS share"
+    return found if fitted.code_table is None else found.join(fitted.code_table, ["feature", "category"], "left_anti")
+
+
+def unseen_categories(incoming: DataFrame, fitted: Preprocessing) -> DataFrame:
+    """The categories that the preprocessing codes as unseen, with their frequency and their days."""
+    found, share = _unseen_counts(incoming, fitted, []), f"try_divide(n_submissions, {incoming.count()}L) AS share"
     return found.selectExpr("feature", "category", "n_submissions", share, "first_day", "last_day")
 
 
+def unseen_shares(incoming: DataFrame, fitted: Preprocessing) -> DataFrame:
+    """Per month and feature with any unseen category: the share of the month's submissions that have one."""
+    found = summarize(_unseen_counts(incoming, fitted, ["month"]), ["month", "feature"], n_unseen="sum(n_submissions)")
+    months = summarize(incoming.selectExpr(_MONTH), ["month"], n_submissions="count(*)")
+    return found.join(months, "month").selectExpr(_MONTH_NAME, "feature", "n_unseen", "n_unseen / n_submissions AS share")
+
+
+def bad_amount_alerts(baseline: DataFrame, incoming: DataFrame, margin: Fraction = SHARE_MARGIN) -> DataFrame:
+    """Per day: the share of unusable incomes or credits, and whether it exceeds the baseline's by over ``margin``."""
+    counts = {"n_bad": f"count_if({_BAD_INCOME} OR {_BAD_CREDIT})", "n": "count(*)"}
+    usually_bad, usual = (f"{count}L" for count in summarize(baseline, [], **counts).first())
+    gap = f"({exact_product('n_bad', usual)} - {exact_product(usually_bad, 'n')})"
+    return summarize(assign(incoming, received_day=RECEIVED_DAY), ["received_day"], **counts).selectExpr(
+        "received_day",
+        "n_bad / n AS bad_share",
+        f"try_divide({usually_bad}, {usual}) AS baseline_share",
+        f"{gap} * {margin.denominator} > {exact_product(usual, 'n')} * {margin.numerator} AS alert",
+    )
+
+
 def daily_intake(incoming: DataFrame) -> DataFrame:
     """Per calendar day, also an empty one: the volume, unusable amounts, and whether the volume is odd.
 
     The windows run over one row per day.
     """
-    bad_income, bad_credit = (
-        f"NOT ({amount} > 0 AND {amount} < double('Infinity'))" for amount in ("amt_income_total", "amt_credit")
-    )
     counts = {
         "n_submissions": "count(*)",
-        "bad_income": f"count_if({bad_income})",
-        "bad_credit": f"count_if({bad_credit})",
-        "n_bad": f"count_if({bad_income} OR {bad_credit})",
+        "bad_income": f"count_if({_BAD_INCOME})",
+        "bad_credit": f"count_if({_BAD_CREDIT})",
+        "n_bad": f"count_if({_BAD_INCOME} OR {_BAD_CREDIT})",
     }
     busy_days = summarize(assign(incoming, day=RECEIVED_DAY), ["day"], **counts)
     calendar = (

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import NumericType
 from riskloom.errors import UnusableInput
 from riskloom.functions import sql
 from riskloom.schemas import declare
+from riskloom.sources import storage
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _WORTH_A_TASK_BYTES = 2**17
@@ -30,11 +32,14 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores, ahead of work that is costly per row.
 
-    Its few row groups would keep only as many tasks busy. A table with a row group for every core
-    is left as it is, so no large input is shuffled for this.
+    Its few row groups would keep only as many tasks busy. A table with a file or a row group for every
+    core is left as it is, so no large input is shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    files = rows.inputFiles()
+    if len(files) > cores:
+        return rows
+    size = sum(storage.size(rows.sparkSession, unquote(file)) for file in files)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 

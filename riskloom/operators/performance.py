@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.operators import metrics, sampling
-from riskloom.operators.frames import assign, summarize
+from riskloom.operators import metrics, ordering, sampling
+from riskloom.operators.frames import assign, constant_rows, summarize, union
 from riskloom.schemas import CLIENT
 
 RETRAIN_MARGIN = 0.05
@@ -76,3 +77,46 @@ def cutoff_experiment(
         *compared("approval", "n_approved", "n_applicants"),
         *compared("approved_default", "n_approved_defaults", "n_approved"),
     )
+
+
+def appetite_cutoffs(scored: DataFrame, appetites: Sequence[int]) -> DataFrame:
+    """Per tolerated percentage of defaults among the approved: the greatest cutoff that keeps to it.
+
+    A cutoff approves the probabilities below it, and is 1 or one of the probabilities. An appetite
+    that no cutoff meets gets nulls.
+    """
+    spark = scored.sparkSession
+    outcomes = union([scored.select("probability", "target"), constant_rows(spark, [[1]], "probability double")])
+    levels = summarize(outcomes, ["probability"], n="count(target)", bad="count_if(target = 1)")
+    totals = ordering.running_totals(levels, [], ["probability"], ["n", "bad"])
+    tried = assign(totals, approved="n_so_far - n", defaults="bad_so_far - bad").where("approved > 0")
+    tried = tried.selectExpr("*", f"explode({sql.array(map(str, appetites), 'int')}) AS appetite_pct")
+    fitting = tried.where("100 * defaults <= appetite_pct * approved").selectExpr(
+        "appetite_pct",
+        """struct(probability AS cutoff, approved / n_total AS approval_rate,
+            defaults / approved AS approved_default_rate) AS policy""",
+    )
+    asked = constant_rows(spark, zip(appetites), "appetite_pct int")
+    return summarize(union([fitting, asked]), ["appetite_pct"], policy="max(policy)").select("appetite_pct", "policy.*")
+
+
+def matured_outcomes(outcome_reports: DataFrame) -> DataFrame:
+    """``submission_id`` and ``target`` of the loans whose newest report says repaid or defaulted."""
+    newest = summarize(outcome_reports, ["submission_id"], target="max_by(target, struct(reported_on, report_no))")
+    return newest.where("submission_id IS NOT NULL AND target IN (0, 1)")
+
+
+def later_results(policy: DataFrame, scored: DataFrame, outcome_reports: DataFrame) -> DataFrame:
+    """Add to each of a policy's few cutoffs how it fares on later submissions and their reported outcomes."""
+    cutoffs = {cutoff for (cutoff,) in policy.select("cutoff").dropna().collect()}
+    outcomes = scored.join(matured_outcomes(outcome_reports), "submission_id", "left")
+    tried = outcomes.selectExpr("*", f"explode({sql.array(map(sql.double, cutoffs), 'double')}) AS cutoff")
+    results = summarize(
+        tried,
+        ["cutoff"],
+        later_approval_rate="count_if(probability < cutoff) / count(*)",
+        later_matured="count(IF(probability < cutoff, target, NULL))",
+        later_default_rate="avg(IF(probability < cutoff, target, NULL))",
+    )
+    checked = policy.join(results, "cutoff", "left").select(*policy.columns, *results.columns[1:])
+    return assign(checked, later_matured="IF(cutoff IS NULL, NULL, coalesce(later_matured, 0))")

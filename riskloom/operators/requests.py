@@ -1,5 +1,7 @@
 """Logged calls to the scoring service: checking their JSON bodies and turning them into applications."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from riskloom.functions import numbers, sql
@@ -36,6 +38,7 @@ FORM_COLUMNS = {
 _FIELDS = ("applicant_id", *FORM_COLUMNS)
 _YEAR_FIELDS = ("age_years", "years_employed")
 _ITEM = f"STRUCT<{', '.join(f'{name}: STRING' for name in _FIELDS)}>"
+_UP_TO_A_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)"""
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -48,15 +51,17 @@ def _with_items(requests: DataFrame) -> DataFrame:
     """Add ``items`` (known fields as text) and ``objects`` (all fields); null for a misshapen body.
 
     Spark's JSON parser stops after the first value. A body is therefore put in an array with a
-    seal behind it: the seal is the second element only if the body is exactly one value.
+    seal behind it: the seal is the second element only if the body is exactly one value. The
+    parser also rounds numbers to doubles, so for ``items`` they are put in quotes and stay as written.
     """
     seal = "string(xxhash64(body))"
     listed = "IF(endpoint = 'batch', body, concat('[', body, ']'))"
     sealed = f"""concat('[', {listed}, ',[{{"seal":"', {seal}, '"}}]]')"""
+    quoted = f"""regexp_replace({listed}, r'{_UP_TO_A_NUMBER}', '$1"$2"')"""
     parsed = assign_once(
         requests,
         objects=f"from_json({sealed}, 'ARRAY<ARRAY<MAP<STRING, STRING>>>', {_STRICT_JSON})",
-        items=f"from_json({listed}, 'ARRAY<{_ITEM}>', {_STRICT_JSON})",
+        items=f"from_json({quoted}, 'ARRAY<{_ITEM}>', {_STRICT_JSON})",
     )
     well_shaped = f"""array_size(objects) = 2
         AND try_element_at(get(objects[1], 0), 'seal') = {seal}
@@ -94,27 +99,28 @@ def validate(requests: DataFrame) -> DataFrame:
     return assign(checked, is_valid="errors = ''", n_items="array_size(items)")
 
 
-def to_applications(checked: DataFrame, whole_days: str = "rint") -> DataFrame:
-    """One raw application per item of the valid requests, with the request's id and parameters.
+def to_applications(checked: DataFrame, whole_days: str = "rint", keep: Sequence[str] = ()) -> DataFrame:
+    """One raw application per item of the valid requests, with the request's id, parameters and ``keep``.
 
     Years become days by ``whole_days``: 'rint' rounds half to even as the service does, and
-    'trunc' cuts toward zero as the application form does.
+    'trunc' cuts toward zero as the application form does. A number beyond its type's range is null.
     """
     rounding = {"rint": "rint", "trunc": ""}[whole_days]
 
     def value(name: str) -> str:
         if name in CHOICES:
             return f"item.{name}"
-        number = f"try_cast(item.{name} AS DOUBLE)"
+        number = numbers.finite(f"try_cast(item.{name} AS DOUBLE)")
         return f"try_cast(-{rounding}({number} * 365) AS BIGINT)" if name in _YEAR_FIELDS else number
 
     valid = assign(checked.where("is_valid"), has_ids="exists(items, item -> item.applicant_id IS NOT NULL)")
-    items = valid.selectExpr("request_id", "threshold", "top_n", "has_ids", "posexplode(items) AS (item_no, item)")
+    items = valid.selectExpr("*", "posexplode(items) AS (item_no, item)")
     return items.selectExpr(
         "request_id",
         "item_no",
         "threshold",
         "top_n",
+        *keep,
         f"IF(has_ids, {numbers.to_bigint('item.applicant_id')}, item_no) AS {CLIENT}",
         *(f"{value(name)} AS {column}" for name, column in FORM_COLUMNS.items()),
     )

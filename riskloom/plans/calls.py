@@ -6,16 +6,27 @@ from riskloom.functions import sql
 from riskloom.models import explain
 from riskloom.models.release import Release, decision
 from riskloom.operators import history, requests
+from riskloom.operators.drift import RECEIVED_DAY
 from riskloom.operators.frames import assign
 from riskloom.operators.metrics import THRESHOLD
 from riskloom.schemas import CLIENT
 from riskloom.sources.lake import Lake
+from riskloom.sources.scratch import stored
+from riskloom.sources.upserts import KeyedTable, adding_new
 
 REQUESTS = "serving/requests"
+AUDIT_LOG = "serving/audit_log"
 VERDICTS = ("valid", "quarantine")
 FORM_FACTORS = 7
 
-_REQUEST_THRESHOLD = f"coalesce(threshold, {sql.double(THRESHOLD)})"
+_ASKS_WHY = "endpoint = 'explain'"
+_ANSWER = (
+    f"{CLIENT} AS applicant_id",
+    "probability AS default_probability",
+    "bround(100 * probability, 2) AS default_probability_pct",
+    "threshold",
+    f"{decision(threshold='threshold')} AS decision",
+)
 
 
 def check_requests(lake: Lake, request_log: DataFrame) -> DataFrame:
@@ -25,33 +36,50 @@ def check_requests(lake: Lake, request_log: DataFrame) -> DataFrame:
     return lake.table(REQUESTS).put_by("verdict", judged, replacing=VERDICTS)
 
 
+def _items(checked: DataFrame, release: Release) -> DataFrame:
+    """Each item of the valid requests, with the ``inputs`` that the model receives for it."""
+    items = requests.to_applications(checked, keep=["endpoint", f"{RECEIVED_DAY} AS received_day"])
+    items = assign(items, threshold=f"coalesce(threshold, {sql.double(THRESHOLD)})")
+    return release.inputs(items, ["request_id", "item_no", "endpoint", "received_day", CLIENT, "threshold", "top_n"])
+
+
+def _explained(items: DataFrame, release: Release) -> DataFrame:
+    explained = explain.with_factors(explain.with_contributions(items, release), release, requests.MAX_TOP_N)
+    return assign(explained, factors=f"slice(factors, 1, int(coalesce(top_n, {explain.TOP_FACTORS})))")
+
+
 def answer_scoring_calls(lake: Lake, checked: DataFrame, release: Release) -> DataFrame:
     """Score every item of the valid requests, decide at the request's threshold, and publish the answers."""
-    items = assign(requests.to_applications(checked), threshold=_REQUEST_THRESHOLD)
-    answers = release.score(items, ["request_id", "item_no", CLIENT, "threshold"]).selectExpr(
-        "request_id",
-        "item_no",
-        f"{CLIENT} AS applicant_id",
-        "probability AS default_probability",
-        "bround(100 * probability, 2) AS default_probability_pct",
-        "threshold",
-        f"{decision(threshold='threshold')} AS decision",
-    )
-    return lake.table("serving/responses").publish(answers)
+    scored = release.model.with_probability(_items(checked, release))
+    return lake.table("serving/responses").publish(scored.selectExpr("request_id", "item_no", *_ANSWER))
 
 
 def answer_explanation_calls(lake: Lake, checked: DataFrame, release: Release) -> DataFrame:
-    """Publish one response per valid 'explain' request: its score, decision and ordered ``factors``."""
-    items = requests.to_applications(checked.where("endpoint = 'explain'"))
-    explained = explain.with_contributions(release.inputs(items, ["request_id", "threshold", "top_n"]), release)
-    responses = explain.with_factors(explained, release, requests.MAX_TOP_N).selectExpr(
+    """Publish one response per valid 'explain' request: its applicant, score, decision and ordered ``factors``."""
+    explained = _explained(_items(checked.where(_ASKS_WHY), release), release)
+    return lake.table("serving/explanations").publish(explained.selectExpr("request_id", *_ANSWER, "method", "factors"))
+
+
+def log_predictions(lake: Lake, checked: DataFrame, explanations: DataFrame, release: Release) -> DataFrame:
+    """Add every prediction for the valid requests to the audit log; return the whole log.
+
+    An entry has the applicant, the numbers that the model received, the answer and, from the published
+    ``explanations``, the factors that were given. A request that is logged already keeps its entries.
+    """
+    scored = release.model.with_probability(_items(checked, release))
+    entries = scored.join(explanations.select("request_id", "factors"), "request_id", "left").selectExpr(
         "request_id",
-        "probability AS default_probability",
-        f"{decision(threshold=_REQUEST_THRESHOLD)} AS decision",
-        "method",
-        f"slice(factors, 1, int(coalesce(top_n, {explain.TOP_FACTORS}))) AS factors",
+        "item_no",
+        "endpoint",
+        "received_day",
+        f"{sql.text(release.release_dt)} AS release_dt",
+        *_ANSWER,
+        "inputs",
+        "coalesce(factors.factor, array()) AS factors",
+        "coalesce(factors.contribution, array()) AS contributions",
     )
-    return lake.table("serving/explanations").publish(responses)
+    KeyedTable(lake.table(AUDIT_LOG), "request_id").upsert(stored(entries, "predictions"), adding_new("request_id"))
+    return lake.table(AUDIT_LOG).read()
 
 
 def form_factors(request_log: DataFrame, release: Release, top: int = FORM_FACTORS) -> DataFrame:

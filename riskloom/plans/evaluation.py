@@ -1,31 +1,34 @@
 """Judging releases: against each other, and one in depth on the holdout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.errors import MismatchedRelease
 from riskloom.functions import sql
 from riskloom.models import candidates, explain
 from riskloom.models.release import Release, score_with_each
 from riskloom.models.scorers import FittedPipeline
-from riskloom.operators import frames, metrics, sampling
+from riskloom.operators import frames, metrics, records, sampling
 from riskloom.operators.ordering import leaderboard
-from riskloom.plans import gold, reports
+from riskloom.plans import gold, releases, reports
 from riskloom.plans.silver import Silver
 from riskloom.schemas import CLIENT, TARGET
 from riskloom.sources.lake import Lake
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import stored
 
+REPORT = "holdout_evaluation"
+TOP_FEATURES = 15
 SWEEP_THRESHOLDS = tuple(step / 10 for step in range(1, 10))
 
 
-def compare_releases(labelled: DataFrame, releases: Sequence[Release]) -> DataFrame:
+def compare_releases(labelled: DataFrame, contenders: Sequence[Release]) -> DataFrame:
     """Per dated release: its mean probability on raw applications, and AUC and KS within a small error."""
-    months = [release.release_dt for release in releases]
-    scored = score_with_each(labelled, releases, [CLIENT, TARGET])
+    months = [release.release_dt for release in contenders]
+    scored = score_with_each(labelled, contenders, [CLIENT, TARGET])
     long = scored.selectExpr(TARGET, "posexplode_outer(probabilities) AS (release_no, probability)")
-    blanks = labelled.sparkSession.range(0, len(releases), 1, 1).selectExpr("int(id) AS release_no")
+    blanks = labelled.sparkSession.range(0, len(contenders), 1, 1).selectExpr("int(id) AS release_no")
     return metrics.binned_separation(frames.union([long, blanks]), "release_no").selectExpr(
         f"{sql.text_array(months)}[release_no] AS release_dt",
         "n_rows",
@@ -50,33 +53,76 @@ def permutation_ranking(labelled_inputs: DataFrame, release: Release) -> DataFra
     return leaderboard(drops, "mean_drop DESC, feature", "importance_rank")
 
 
-def contribution_ranking(inputs: DataFrame, release: Release, top: int = 15) -> DataFrame:
-    """The features that contribute most to the scores, with the range and direction of their effect."""
-    summary = explain.contribution_summary(explain.with_contributions(inputs, release), release)
-    ranking = leaderboard(summary, "mean_abs_contribution DESC, feature", "importance_rank", top)
+def _ranking(explained: DataFrame, release: Release) -> DataFrame:
+    summary = explain.contribution_summary(explained, release)
+    ranking = leaderboard(summary, "mean_abs_contribution DESC, feature", "importance_rank", TOP_FEATURES)
     return ranking.selectExpr("feature", "importance_rank", "* EXCEPT (feature, importance_rank)")
 
 
-def evaluate_on_holdout(lake: Lake, sources: Silver, release: Release) -> dict[str, DataFrame]:
-    """Fill the evaluation report from the holdout applications and their history; return its tables.
+def contribution_ranking(inputs: DataFrame, release: Release) -> DataFrame:
+    """The features that contribute most to the scores, with the range and direction of their effect."""
+    return _ranking(explain.with_contributions(inputs, release), release)
+
+
+def _candidate_comparison(spark: SparkSession, trained: Mapping) -> DataFrame:
+    rows = ((name, result["cv_auc"], name == trained["best_model"]) for name, result in trained["results"].items())
+    return frames.constant_rows(spark, rows, "model string, cv_auc double, is_best boolean")
+
+
+def _explanation(inputs: DataFrame, release: Release, trained: Mapping | None) -> tuple[DataFrame, dict]:
+    """Every client's contribution of every feature, and the builders of the report's tables about them."""
+    explained = stored(explain.with_contributions(frames.spread(inputs), release), "contributions")
+    per_client = [name for name in ("base_value", "probability", "method") if name in explained.columns]
+    points = explain.contribution_points(explained, release, per_client)
+    builders = {
+        "contributions": partial(_ranking, explained, release),
+        "beeswarm": partial(points.where, f"importance_rank <= {TOP_FEATURES}"),
+    }
+    if trained and "results" in trained:
+        builders["candidate_comparison"] = partial(_candidate_comparison, inputs.sparkSession, trained)
+    return points, builders
+
+
+def explain_holdout(lake: Lake) -> DataFrame:
+    """Each feature's value and contribution for each client of the stored holdout that the served release never saw.
+
+    The points of the strongest features go to the evaluation report, for its beeswarm chart.
+    """
+    release, base = releases.served(lake), gold.read(lake)
+    if release.preprocessing.fit_id != base.preprocessing.fit_id:
+        raise MismatchedRelease("the served release was not trained on the latest base table")
+    inputs = candidates.as_inputs(release.unseen(base.holdout), release.preprocessing.names)
+    points, builders = _explanation(inputs, release, releases.served_metrics(lake))
+    reports.publish_tables(lake, REPORT, builders)
+    return points
+
+
+def evaluate_on_holdout(
+    lake: Lake, sources: Silver, release: Release, trained: Mapping | None = None
+) -> dict[str, DataFrame]:
+    """Fill the evaluation report from unseen applications and their history; return its tables.
 
-    The rows go through the release's own preprocessing, and are scored once for all tables.
-    The holdout follows client ids, so for a release from an earlier month it stays unseen too, but
-    for the few clients at the edge of the split.
+    These are the labelled clients that the release was not fitted on or, for a release that does not
+    list its clients, the standard holdout. They go through the release's own preprocessing, and are
+    scored once for all tables. ``trained`` are the figures that were published with the release.
     """
-    holdout = sampling.holdout_rows(sampling.with_split(sources["applications"]))
+    applications = sources["applications"]
+    if release.trained_on is None:
+        holdout = sampling.holdout_rows(sampling.with_split(applications))
+    else:
+        holdout = release.unseen(records.labelled(applications))
     rows = release.inputs(gold.enriched({**sources, "applications": holdout}), [CLIENT, TARGET])
-    scored = materialize(release.model.with_probability(rows))
+    scored = stored(release.model.with_probability(rows), "holdout")
     inputs = scored.drop("probability")
     builders = {
         "permutation_importance": partial(permutation_ranking, inputs, release),
-        "contributions": partial(contribution_ranking, inputs, release),
         "separation": partial(metrics.separation, scored),
         "roc_curve": partial(metrics.roc_points, scored),
         "confusion_matrix": partial(metrics.confusion, scored),
         "threshold_sweep": partial(metrics.threshold_sweep, scored, SWEEP_THRESHOLDS),
+        **_explanation(inputs, release, trained)[1],
     }
     if isinstance(release.model, FittedPipeline):
         names = release.preprocessing.names
         builders["native_importance"] = partial(native_importance, lake.spark, release.model, names)
-    return reports.publish_tables(lake, "holdout_evaluation", builders)
+    return reports.publish_tables(lake, REPORT, builders)

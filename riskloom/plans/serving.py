@@ -1,27 +1,32 @@
 """Scoring batches of applications with a release, and acting on the scores."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schemas
 from riskloom.functions import numbers, sql
+from riskloom.models import explain
 from riskloom.models.release import Release, decision, score_with_each
-from riskloom.operators import history
+from riskloom.operators import history, performance
 from riskloom.operators.drift import RECEIVED_DAY
-from riskloom.operators.frames import assign, require_columns, summarize
+from riskloom.operators.frames import assign, require_columns, spread, summarize
 from riskloom.operators.metrics import THRESHOLD
-from riskloom.schemas import CLIENT
+from riskloom.schemas import CLIENT, TARGET
 from riskloom.sources import tables
 from riskloom.sources.lake import Lake
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, stored
+from riskloom.sources.upserts import KeyedTable, replacing
 
 SUBMISSION = ("submission_id", CLIENT)
+QUEUES = "serving/queues"
 ROUTES = ("manual_review", "auto_approve")
 
 
-def read_submissions(spark: SparkSession, location: str, limit: int | None = None) -> DataFrame:
+def read_submissions(spark: SparkSession, location: str, limit: int | None = None, first_id: int = 0) -> DataFrame:
     """Raw applications, or the first ``limit``, from Parquet or from a location that ends in ``.csv``.
 
-    Rows without a ``submission_id`` get one that is unique within the batch; a missing client is null.
+    Rows without a ``submission_id`` get one from ``first_id`` upward; a missing client is null.
     """
     if location.lower().endswith(".csv"):
         rows = tables.read_csv(spark, location, {**schemas.APPLICATION, **schemas.TABLES["new_applications"]})
@@ -30,7 +35,7 @@ def read_submissions(spark: SparkSession, location: str, limit: int | None = Non
     if CLIENT not in rows.columns:
         rows = assign(rows, **{CLIENT: "bigint(NULL)"})
     if "submission_id" not in rows.columns:
-        rows = materialize(assign(rows, submission_id="monotonically_increasing_id()"))
+        rows = materialize(assign(rows, submission_id=f"{first_id}L + monotonically_increasing_id()"))
     return rows if limit is None else rows.orderBy("submission_id").limit(limit)
 
 
@@ -47,6 +52,33 @@ def publish_scores(lake: Lake, decisions: DataFrame) -> DataFrame:
     return lake.table("serving/scores").publish(decisions)
 
 
+def explain_location(
+    lake: Lake,
+    release: Release,
+    location: str,
+    top_n: int = explain.TOP_FACTORS,
+    only_cols: Collection[str] | None = None,
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """Publish the score, the decision and the ``top_n`` strongest ``factors`` of each application at a location.
+
+    ``only_cols`` limits which features are shown, never what they contribute; none means all.
+    """
+    rows = release.inputs(spread(read_submissions(lake.spark, location)), SUBMISSION)
+    shown = {name.strip().lower() for name in only_cols} if only_cols else None
+    explained = explain.with_factors(explain.with_contributions(rows, release), release, top_n, shown)
+    verdict = f"{decision(threshold=sql.double(threshold))} AS decision"
+    explanations = explained.selectExpr(*SUBMISSION, "probability", verdict, "method", "factors")
+    return lake.table("serving/application_explanations").publish(explanations)
+
+
+def set_risk_policy(lake: Lake, labelled: DataFrame, release: Release, appetites: Sequence[int]) -> DataFrame:
+    """Publish, with the month of the release, the cutoff for each tolerated percentage of defaults."""
+    cutoffs = performance.appetite_cutoffs(release.score(labelled, [CLIENT, TARGET]), appetites)
+    policy = assign(cutoffs, release_dt=sql.text(release.release_dt))
+    return lake.table("serving/risk_policy").publish(policy, release.release_dt)
+
+
 def compare_with_history(submissions: DataFrame, features: DataFrame, release: Release) -> DataFrame:
     """Each submission's decision given its client's ``history_features``, beside the one without them."""
     rows = release.inputs(history.with_history(submissions, features, ["submission_id"]), [*SUBMISSION, "has_history"])
@@ -80,11 +112,15 @@ def decision_changes(submissions: DataFrame, before: Release, after: Release) ->
 
 
 def route(lake: Lake, submissions: DataFrame, release: Release, threshold: float = THRESHOLD) -> DataFrame:
-    """Replace the review queue and the approval queue in one step; return the rows of both."""
+    """Add submissions to the review queue or the approval queue; return all rows of both, by ``route``.
+
+    Earlier submissions stay queued. One that is routed again moves to its new queue in the same step.
+    """
     require_columns(submissions, "received_at", "amt_credit")
     scored = release.score(assign(submissions, received_day=RECEIVED_DAY), [*SUBMISSION, "received_day", "amt_credit"])
     routed = assign(scored, route=f"IF(probability >= {sql.double(threshold)}, {sql.texts(ROUTES)})")
-    return lake.table("serving/queues").put_by("route", routed, replacing=ROUTES)
+    KeyedTable(lake.table(QUEUES), "submission_id").upsert(stored(routed, "routed"), replacing("submission_id"))
+    return lake.table(QUEUES).read()
 
 
 def queue_load(queued: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import frames, metrics, performance
-from riskloom.plans import evaluation, reports
+from riskloom.plans import evaluation, reports, serving
 from riskloom.queries import inputs
 from riskloom.schemas import CLIENT, EXTERNAL_SCORES, TARGET
 from riskloom.sources.lake import Lake
+from riskloom.sources.tables import read_table
 
 TRIAL_THRESHOLDS = (0.3, 0.4, 0.6, 0.7)
+APPETITES = (2, 3, 4, 5)
 
 
 def _scored(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,6 +52,14 @@ def cutoff_ab_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     return performance.cutoff_experiment(_scored(spark, sf_dir), metrics.THRESHOLD, TRIAL_THRESHOLDS)
 
 
+def risk_appetite_cutoffs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The most generous cutoff for four tolerated default rates, and how each fares on later applications."""
+    served, labelled = inputs.served_release(spark, sf_dir), inputs.labelled_applications(spark, sf_dir)
+    policy = serving.set_risk_policy(Lake.scratch(spark), labelled, served, APPETITES).drop("release_dt")
+    later = served.score(inputs.submissions(spark, sf_dir), ["submission_id"])
+    return performance.later_results(policy, later, read_table(spark, sf_dir, "loan_outcomes"))
+
+
 def external_score_power(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each outside score alone separates defaults: the bar for any model."""
     cells = frames.cells(inputs.labelled_applications(spark, sf_dir), EXTERNAL_SCORES, "double", [TARGET])

@@ -12,6 +12,7 @@ from riskloom.queries.inputs_sql import (
     separation,
     shapley_values,
 )
+from riskloom.queries.scoring_sql import SCORED
 from riskloom.schemas import APPLICATION, EXTERNAL_SCORES
 
 EVALUATE_SERVED_MODEL = f"SELECT * FROM {separation(labelled_scores(), 'release_dt')}"
@@ -54,6 +55,28 @@ THRESHOLD_SWEEP = f"""
           FROM {labelled_scores()}, range(1, 10))
     GROUP BY step_no, threshold"""
 
+RISK_APPETITE_CUTOFFS = f"""
+    WITH known AS MATERIALIZED (SELECT probability, target FROM {labelled_scores()}),
+    tried AS (
+        SELECT cutoff, count(*) AS approved, sum(target) AS defaults
+        FROM (SELECT probability AS cutoff FROM known UNION SELECT 1) JOIN known ON probability < cutoff GROUP BY cutoff),
+    policy AS (
+        SELECT appetite_pct, max(cutoff) AS cutoff
+        FROM (VALUES (2), (3), (4), (5)) AS asked(appetite_pct)
+        LEFT JOIN tried ON 100 * defaults <= appetite_pct * approved GROUP BY appetite_pct),
+    newest_reports AS (
+        FROM loan_outcomes
+        QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY reported_on DESC, report_no DESC) = 1),
+    later AS MATERIALIZED (
+        SELECT probability, target
+        FROM {SCORED} LEFT JOIN (FROM newest_reports WHERE target IN (0, 1)) USING (submission_id))
+    SELECT appetite_pct, cutoff, approved / (SELECT count(*) FROM known) AS approval_rate,
+        defaults / approved AS approved_default_rate,
+        (SELECT avg((probability < cutoff)::INT) FROM later) AS later_approval_rate,
+        CASE WHEN cutoff NOTNULL THEN (SELECT count(target) FROM later WHERE probability < cutoff) END AS later_matured,
+        (SELECT avg(target) FROM later WHERE probability < cutoff) AS later_default_rate
+    FROM policy LEFT JOIN tried USING (cutoff)"""
+
 _OUTSIDE_SCORES = f"(FROM {cells(LABELLED, EXTERNAL_SCORES, 'DOUBLE', 'target')} WHERE value NOTNULL)"
 
 EXTERNAL_SCORE_POWER = f"""

@@ -150,6 +150,14 @@ def factors(contributions: str) -> str:
         FROM {contributions})"""
 
 
+# The display name of a row of model_features.
+DISPLAY_NAME = """
+    CASE WHEN caption != '' THEN caption
+        WHEN regexp_matches(feature, '^(bureau|prev)_')
+            THEN 'Histórico de crédito (' || array_to_string(split(feature, '_')[2:], ' ') || ')'
+        ELSE array_to_string([upper(word[1]) || word[2:] FOR word IN split(feature, '_')], ' ') END"""
+
+
 def decision(probability: str = "probability", threshold: str = "0.5") -> str:
     """The decision on a probability."""
     return f"CASE WHEN {probability} >= {threshold} THEN 'NEGAR/REVISAR' ELSE 'APROVAR' END"

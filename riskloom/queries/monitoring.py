@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import drift
 from riskloom.operators.preprocessing import Preprocessing
-from riskloom.plans import monitoring
+from riskloom.plans import bronze, monitoring, releases, silver
 from riskloom.queries import inputs
 from riskloom.sources.lake import Lake
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_location
 
 
 def null_share_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,3 +50,11 @@ def monthly_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
 def retrain_trigger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each cohort, whether the served release has degraded enough to be retrained."""
     return monitoring.record_verdicts(Lake.scratch(spark), _cohorts(spark, sf_dir))
+
+
+def monitoring_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every alert that the checks of incoming data and of the served release raise, and which call for retraining."""
+    feed, lake = "applications", inputs.lake_with_release(spark, sf_dir)
+    bronze.adopt(lake, feed, table_location(sf_dir, feed))
+    silver.publish(lake, feed, bronze.deliveries(lake, feed))
+    return monitoring.watch(lake, inputs.submissions(spark, sf_dir), releases.served(lake))

@@ -109,3 +109,22 @@ RETRAIN_TRIGGER = f"""
         coalesce(baseline_auc - auc > 0.05 OR baseline_ks - ks > 0.05, false) AS retrain
     FROM ({MONTHLY_PERFORMANCE})
     WINDOW earlier AS (ORDER BY cohort_dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+_BAD_AMOUNT = "amt_income_total <= 0 OR NOT isfinite(amt_income_total) OR amt_credit <= 0 OR NOT isfinite(amt_credit)"
+
+MONITORING_ALERTS = f"""
+    WITH months AS (SELECT received_month, count(*) AS n FROM {_SIDES} GROUP BY ALL),
+    days AS (SELECT received_at::DATE AS day, count(*) AS n, count(*) FILTER ({_BAD_AMOUNT}) AS bad
+             FROM {_SIDES} GROUP BY ALL),
+    alerts(check_name, period, subject, observed) AS (
+        SELECT 'null_share', received_month, column_name, month_share FROM ({NULL_SHARE_ALERTS}) WHERE alert
+        UNION ALL SELECT 'unseen_category', received_month, feature, count(*) / any_value(n)
+            FROM {cells(_SIDES, _TEXTS, "VARCHAR", "received_month")} JOIN months USING (received_month)
+            JOIN ({UNSEEN_CATEGORIES}) USING (feature) WHERE value = category GROUP BY ALL
+        UNION ALL SELECT 'volume', received_day::VARCHAR, '', n_submissions
+            FROM ({DAILY_INTAKE_CHECKS}) WHERE volume_alert
+        UNION ALL SELECT 'bad_amounts', recent.day::VARCHAR, '', recent.bad / recent.n FROM days recent, days usual
+            WHERE usual.day ISNULL AND 20 * (recent.bad * usual.n - usual.bad * recent.n) > recent.n * usual.n
+        UNION ALL SELECT 'drift', received_month, feature, psi FROM ({FEATURE_PSI}) WHERE alert
+        UNION ALL SELECT 'performance', cohort_dt, '', auc FROM ({RETRAIN_TRIGGER}) WHERE retrain)
+    SELECT *, check_name IN ('drift', 'performance') AS retrain FROM alerts"""

@@ -9,7 +9,7 @@ from riskloom.operators.preprocessing import Preprocessing
 from riskloom.plans import releases, serving
 from riskloom.plans.serving import SUBMISSION
 from riskloom.queries import inputs
-from riskloom.schemas import HISTORY_FEEDS
+from riskloom.schemas import CLIENT, HISTORY_FEEDS, TABLES
 from riskloom.sources.lake import Lake
 from riskloom.sources.tables import table_location
 
@@ -79,9 +79,19 @@ def occlusion_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explained.selectExpr("submission_id", "inline(factors)").drop("factor")
 
 
+def explain_applications(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each new application's eight strongest factors among what it states and the ratios of its amounts."""
+    served, location = inputs.served_release(spark, sf_dir), table_location(sf_dir, "new_applications")
+    shown = [*TABLES["new_applications"], *history.RATIOS]
+    explained = serving.explain_location(Lake.scratch(spark), served, location, only_cols=shown)
+    return explained.selectExpr("*", "inline(factors)").select(
+        "submission_id", "factor_rank", CLIENT, "probability", "decision", "feature", "factor", "contribution", "effect"
+    )
+
+
 def preapproved_limit_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A pre-approved credit limit for every new application that the served model approves."""
-    return actions.limit_offers(_spread_submissions(spark, sf_dir), inputs.served_release(spark, sf_dir), SUBMISSION)
+    """An affordable pre-approved credit limit for every client whose newest application the served model approves."""
+    return actions.limit_offers(inputs.submissions(spark, sf_dir), inputs.served_release(spark, sf_dir))
 
 
 def decision_justifications(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,17 @@
 
 from riskloom.operators.history import HISTORY_FEATURES as HISTORY_COLUMNS
 from riskloom.queries.features_sql import HISTORY_FEATURES
-from riskloom.queries.inputs_sql import SERVED_DT, decision, factors, model_inputs, repaired, scores, shapley_values
+from riskloom.queries.inputs_sql import (
+    DISPLAY_NAME,
+    RATIO_COLUMNS,
+    SERVED_DT,
+    decision,
+    factors,
+    model_inputs,
+    repaired,
+    scores,
+    shapley_values,
+)
 from riskloom.schemas import TABLES
 
 _COLUMNS = TABLES["new_applications"]
@@ -49,6 +59,14 @@ SHAP_CONTRIBUTIONS = f"""
          WHERE release_dt = {SERVED_DT} AND leaf.is_leaf AND root.node_no = 1) AS base_value
     FROM {shapley_values(_INPUTS)}"""
 
+_STATED_CONTRIBUTIONS = f"(FROM {shapley_values(_INPUTS)} WHERE feature IN {(*_COLUMNS, *RATIO_COLUMNS)})"
+
+EXPLAIN_APPLICATIONS = f"""
+    SELECT submission_id, factor_rank, sk_id_curr, probability, {decision()} AS decision, feature,
+        {DISPLAY_NAME} AS factor, contribution, effect
+    FROM {SCORED} JOIN {factors(_STATED_CONTRIBUTIONS)} USING (id) JOIN model_features features USING (feature)
+    WHERE features.release_dt = {SERVED_DT} AND factor_rank <= 8"""
+
 _OCCLUDED = f"""(
     WITH RECURSIVE received AS MATERIALIZED {_INPUTS},
     nodes AS MATERIALIZED (SELECT * FROM model_nodes WHERE release_dt = {SERVED_DT}),

@@ -36,6 +36,13 @@ def explain_api_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return responses.selectExpr("request_id", "inline(factors)", "default_probability", "decision")
 
 
+def prediction_audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every prediction of the service: whom it was about, what the model received, and what was answered."""
+    lake, served = Lake.scratch(spark), inputs.served_release(spark, sf_dir)
+    checked = calls.check_requests(lake, read_table(spark, sf_dir, "api_requests"))
+    return calls.log_predictions(lake, checked, calls.answer_explanation_calls(lake, checked, served), served)
+
+
 def form_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each single applicant's seven strongest factors among those on the form, with bar lengths."""
     request_log = read_table(spark, sf_dir, "api_requests")

@@ -2,6 +2,7 @@
 
 from riskloom.operators.requests import CHOICES, FORM_COLUMNS
 from riskloom.queries.inputs_sql import (
+    DISPLAY_NAME,
     RATIO_COLUMNS,
     SERVED_DT,
     decision,
@@ -83,17 +84,24 @@ SCORE_API_REQUESTS = f"""
     JOIN {scores(_inputs(TRANSLATE_API_REQUESTS, "true"))} ON id = request_id || '/' || item_no"""
 
 EXPLAIN_API_REQUESTS = f"""
-    SELECT request_id, factor_rank, feature,
-        CASE WHEN caption != '' THEN caption
-            WHEN regexp_matches(feature, '^(bureau|prev)_')
-                THEN 'Histórico de crédito (' || array_to_string(split(feature, '_')[2:], ' ') || ')'
-            ELSE array_to_string([upper(word[1]) || word[2:] FOR word IN split(feature, '_')], ' ') END AS factor,
+    SELECT request_id, factor_rank, feature, {DISPLAY_NAME} AS factor,
         contribution, effect, default_probability, decision
     FROM ({SCORE_API_REQUESTS}) JOIN {REQUESTS} USING (request_id)
     JOIN {factors(shapley_values(_inputs(TRANSLATE_API_REQUESTS, "endpoint = 'explain'")))} ON id = request_id || '/0'
     JOIN model_features USING (feature)
     WHERE release_dt = {SERVED_DT} AND factor_rank <= coalesce(top_n, 8)"""
 
+PREDICTION_AUDIT_LOG = f"""
+    SELECT request_id, item_no, endpoint, received_at::DATE AS received_day, {SERVED_DT} AS release_dt,
+        answers.* EXCLUDE (request_id, item_no), inputs,
+        coalesce(factors, []) AS factors, coalesce(contributions, []) AS contributions
+    FROM ({SCORE_API_REQUESTS}) AS answers JOIN {REQUESTS} USING (request_id)
+    JOIN (SELECT id, list(input_value ORDER BY feature_no) AS inputs
+          FROM {_inputs(TRANSLATE_API_REQUESTS, "true")} GROUP BY id) ON id = request_id || '/' || item_no
+    LEFT JOIN (SELECT request_id, list(factor ORDER BY factor_rank) AS factors,
+                 list(contribution ORDER BY factor_rank) AS contributions
+               FROM ({EXPLAIN_API_REQUESTS}) GROUP BY request_id) USING (request_id)"""
+
 _FORM_CONTRIBUTIONS = f"""(
     FROM {shapley_values(_inputs(_translated("trunc"), "endpoint = 'predict'"))}
     WHERE feature IN {(*FORM_COLUMNS.values(), *RATIO_COLUMNS)})"""

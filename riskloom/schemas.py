@@ -116,6 +116,7 @@ TABLES = {
         **{name: sql_type for name, sql_type in APPLICATION.items() if name not in _NOT_SUBMITTED},
         "desk_note": "string",
     },
+    "loan_outcomes": declare("report_no bigint, submission_id bigint, reported_on date, target bigint"),
     "api_requests": declare("""
         request_id bigint, received_at timestamp_ntz, endpoint string, threshold double,
         top_n bigint, body string

@@ -78,6 +78,13 @@ def _stumps(release_dt: str, strength: float) -> list[dict]:
     return nodes
 
 
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> None:
+    """Write rows as input tables. Columns that they lack are null, and tables not given are empty."""
+    for name, columns in TABLES.items():
+        schema = pa.schema({column: _TYPES[sql_type] for column, sql_type in columns.items()})
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+
+
 def write(folder: Path) -> None:
     """Write all input tables into a folder."""
     chance = np.random.default_rng(11)
@@ -94,7 +101,6 @@ def write(folder: Path) -> None:
         "previous_applications": _delivered([{"sk_id_prev": n // 2, "sk_id_curr": o} for n, o in enumerate(owners)]),
         "landing_lines": _landed_lines(chance),
         "new_applications": _submissions(chance),
-        "api_requests": [],
         "model_features": [
             {**number_feature, "release_dt": release_dt, "feature_no": number, "feature": name, "fill_number": fill}
             for release_dt in _RELEASES
@@ -103,6 +109,4 @@ def write(folder: Path) -> None:
         "model_nodes": [node for dt, strength in zip(_RELEASES, (2**-20, 0.25, 0.5)) for node in _stumps(dt, strength)],
         "column_notes": [note],
     }
-    for name, rows in tables.items():
-        schema = pa.schema({column: _TYPES[sql_type] for column, sql_type in TABLES[name].items()})
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    write_tables(folder, tables)

@@ -1,19 +1,19 @@
 """The monthly cycle and the command line, end to end on the smallest sample tables."""
 
-from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from riskloom import cli
 from riskloom.errors import MissingInput
-from riskloom.plans import bronze, dictionary, gold, monitoring, monthly, releases, reports, silver, training
-from riskloom.queries import inputs
+from riskloom.plans import bronze, dictionary, gold, monitoring, monthly, releases, reports, silver, stage_log, training
+from riskloom.queries import inputs, modelling
 from riskloom.queries.ingestion_sql import landed_records
 from riskloom.schemas import FEEDS, RECORD_ID
 from riskloom.sources import storage
 from riskloom.sources.tables import read_table, table_location
 from tests.comparing import assert_same_rows, data_dir, run_sql, tuples
+from tests.landing import land
 from tests.small_models import BOOSTING
 
 
@@ -57,7 +57,7 @@ def test_stages_run_alone_and_again_publish_the_same_base_table(cycled, command)
     assert_same_rows(gold.read(cycled).rows.toArrow(), before)
 
 
-def test_a_failed_stage_is_retried_once_but_missing_input_is_not(lake, monkeypatch):
+def test_a_failed_stage_is_retried_once_and_every_attempt_is_logged(lake, monkeypatch):
     months = []
 
     def fail(lake, dt):
@@ -70,6 +70,50 @@ def test_a_failed_stage_is_retried_once_but_missing_input_is_not(lake, monkeypat
     with pytest.raises(ConnectionError):
         monthly.run(lake, date(2026, 2, 2), ["clean", "train"])
     assert months == ["2026-02", "2026-02"]
+    entries = stage_log.read(lake)
+    failures = [(run_no, "clean", attempt, "failed") for run_no in (1, 2) for attempt in (1, 2)]
+    assert tuples(entries, "run_no", "stage", "attempt", "status") == [*failures, (2, "train", 0, "skipped")]
+    assert "applications" in entries.where("run_no = 1").first().message
+
+
+def test_running_a_past_month_changes_only_that_months_snapshots(spark, folder):
+    lake, derived = inputs.lake_with_bronze(spark, folder), monthly.STAGES[1:]
+    names = [*(f"silver/{feed}" for feed in FEEDS), gold.BASE_TABLE, releases.RELEASES, "reports/training"]
+    monthly.run(lake, date(2025, 12, 2), derived, contenders=[BOOSTING])
+    december, summary = [lake.table(name).folders() for name in names], monthly.summary(lake).first()
+
+    for stage in derived:
+        monthly.run(lake, date(2025, 3, 2), [stage], contenders=[BOOSTING])
+    for name, before in zip(names, december):
+        assert lake.table(name).folders() == {**before, "2025-03": lake.table(name).folder("2025-03")}
+    assert 0 < gold.read(lake, "2025-03").rows.count() < summary.abt_rows / 2
+
+    monthly.run(lake, stages=["base_table"])
+    assert gold.read(lake, "2025-12").rows.count() == summary.abt_rows
+    assert monthly.summary(lake).first() == summary
+
+
+def test_a_corrected_past_month_reaches_the_latest_tables(spark, folder):
+    lake, stages = inputs.lake_with_bronze(spark, folder), monthly.STAGES[:3]
+    for day, ids in (("2026-02-02", ["-2,0"]), ("2026-01-02", ["-1,1", "-3,0"])):
+        land(lake, day, "applications", "1.csv", "sk_id_curr,target", *ids)
+        monthly.run(lake, date.fromisoformat(day), stages, with_history=False)
+    for name, wanted in (("latest", [-3, -2, -1]), ("2026-01", [-3, -1]), ("2026-02", [-2])):
+        assert tuples(gold.read(lake, name).rows.where("sk_id_curr < 0"), "sk_id_curr") == list(zip(wanted))
+
+
+def test_the_stage_log_follows_a_lake_through_a_repeated_month_and_a_missing_drop(spark, made_up):
+    entries = modelling.monthly_stage_log(spark, made_up)
+    silver_rows, abt_rows = 3040 + 2110 + 1055, 3040 - 20
+    assert tuples(entries, "run_no", "stage", "attempt", "status", "silver_rows", "abt_rows") == [
+        (1, "base_table", 1, "success", silver_rows, abt_rows),
+        (1, "clean", 1, "success", silver_rows, 0),
+        (1, "ingest", 1, "success", 0, 0),
+        *((2, stage, 1, "success", silver_rows, abt_rows) for stage in ("base_table", "clean", "ingest")),
+        *((3, stage, 0, "skipped", silver_rows, abt_rows) for stage in ("base_table", "clean")),
+        *((3, "ingest", attempt, "failed", silver_rows, abt_rows) for attempt in (1, 2)),
+    ]
+    assert all(("run_date=2026-02-02" in (row.message or "")) == (row.status == "failed") for row in entries.collect())
 
 
 def test_training_waits_for_the_monitorings_verdict_if_asked_to(lake, frame, monkeypatch):
@@ -97,7 +141,7 @@ def test_reports_are_written_from_the_stored_layers(spark, cycled, command, fold
     assert "no_such_glossary is missing" in caplog.text
     assert len(_report_parts(cycled, "exploration")) == 13
     assert "history_coverage" in _report_parts(cycled, "base_table_overview")
-    assert "native_importance" in _report_parts(cycled, "holdout_evaluation")
+    assert {"native_importance", "beeswarm", "candidate_comparison"} < set(_report_parts(cycled, "holdout_evaluation"))
     markdown = storage.read_text(spark, f"{reports.table(cycled, 'silver_dictionary').folder()}/dictionary.md")
     assert [line for line in markdown.splitlines() if line.startswith("## ")] == [f"## {feed}" for feed in FEEDS]
     assert "122 columns: 106 numeric, 16 text" in markdown
@@ -116,19 +160,27 @@ def test_the_trained_release_serves_and_is_monitored(spark, cycled, command, fol
     command("score", submissions, "--with-history", "--output", "justifications", "--csv", f"{tmp_path}/export")
     command("route", submissions)
     command("answer", table_location(folder, "api_requests"))
+    command("explain", submissions, "--top-n", "2", "--only-cols", "amt_credit", "days_birth", "code_gender")
+    command("set-cutoffs", "5", "100")
     command("monitor", submissions)
+    command("stage-log")
     n_submissions = spark.read.parquet(submissions).count()
     assert spark.read.csv(f"{tmp_path}/export", header=True).count() == n_submissions
-    assert cycled.table("serving/queues").read_parts().count() == n_submissions
+    assert cycled.table("serving/queues").read().count() == n_submissions
     assert not cycled.table("serving/explanations").read().isEmpty()
     assert len(cycled.table(monitoring.DRIFT).folders()) == 2
-    assert not cycled.table(monitoring.PERFORMANCE).folders()
-
-
-def test_an_older_release_is_graded_on_the_cohorts_that_came_after_it(spark, cycled, folder):
-    older = replace(releases.served(cycled), release_dt="2025-12")
-    verdicts = monitoring.watch(cycled, inputs.submissions(spark, folder), older)
-    assert tuples(verdicts, "cohort_dt") == [(month,) for month in bronze.months(cycled, "applications")]
+    assert tuples(cycled.table("serving/application_explanations").read().selectExpr("avg(size(factors))")) == [(2,)]
+    assert cycled.table("serving/risk_policy").read().where("appetite_pct = 100").first().cutoff == 1
+    graded = cycled.table(monitoring.PERFORMANCE).read_parts().selectExpr("sum(n_rows)")
+    assert tuples(graded) == [(gold.read(cycled).holdout.count(),)]
+
+
+def test_monitoring_again_raises_no_alert_twice_and_keeps_those_of_other_periods(spark, cycled, folder):
+    submissions, served = inputs.submissions(spark, folder), releases.served(cycled)
+    by_month = "check_name != 'volume'"
+    first = tuples(monitoring.watch(cycled, submissions, served).where(by_month))
+    assert any(period == "2026-04" for _, period, *_ in first)
+    assert tuples(monitoring.watch(cycled, submissions.where("month(received_at) = 5"), served).where(by_month)) == first
 
 
 def test_stored_releases_can_be_imported_and_rolled_back(spark, lake, folder, capsys):

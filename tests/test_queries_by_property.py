@@ -136,19 +136,23 @@ def test_cutoff_arms_share_out_all_clients_and_approve_more_as_the_cutoff_rises(
     assert arms[0].approval_significant and arms[0].approval_z < 0
 
 
-def test_every_approved_applicant_and_no_other_gets_an_affordable_offer(spark, folder):
-    approved = _by(run_sql(f"FROM {SCORED} WHERE probability < 0.5", folder), "submission_id")
+def test_every_approved_client_with_stated_amounts_and_no_other_gets_one_affordable_offer(spark, folder):
+    newest = f"""FROM {SCORED} WHERE sk_id_curr NOTNULL
+        QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY received_at DESC, submission_id DESC) = 1"""
+    stated = " AND ".join(f"amt_{name} > 0 AND isfinite(amt_{name})" for name in ("credit", "annuity", "income_total"))
+    approved = _by(run_sql(f"FROM ({newest}) WHERE probability < 0.5 AND {stated}", folder), "submission_id")
     offers = scoring.preapproved_limit_offers(spark, folder).collect()
-    assert sorted(offer.submission_id for offer in offers) == sorted(approved)
-    assert {offer.basis for offer in offers} == {"entry", "requested", "raised"}
+    assert len({offer.sk_id_curr for offer in offers}) == len(offers)
+    assert {offer.basis for offer in offers} == {"reduced", "requested", "raised"}
+    affordable = {key for key, row in approved.items() if row["amt_annuity"] <= 0.35 * row["amt_income_total"]}
+    assert {offer.submission_id for offer in offers if offer.basis != "reduced"} == affordable
     for offer in offers:
         application = approved[offer.submission_id]
         assert offer.probability == pytest.approx(application["probability"])
         assert 0 < offer.offered_limit < math.inf
-        if offer.basis == "raised":
-            instalment = application["amt_annuity"] * offer.offered_limit / application["amt_credit"]
-            assert instalment <= 0.35 * application["amt_income_total"] + 1e-6
-            assert offer.probability_at_limit < 0.5
+        instalment = application["amt_annuity"] * offer.offered_limit / application["amt_credit"]
+        assert instalment <= 0.35 * application["amt_income_total"] + 1e-6
+        assert offer.probability_at_limit < 0.5
 
 
 def test_justifications_state_the_decision_and_its_strongest_factors(spark, folder):

@@ -46,6 +46,15 @@ def test_every_kind_of_fault_is_named_once(log):
     assert {entry: result[1:] for entry, result in zip(wanted, checked)} == wanted
 
 
+def test_numbers_are_judged_as_they_were_written(log):
+    bodies = ['{"total_income":1e999}', '{"total_income":"1e999"}', '{"applicant_id":1.0000000000000000001}']
+    bodies += ['{"applicant_id":9007199254740993.0,"total_income":-0.5E+1}', r'{"gender":"\" 1","applicant_id":2}']
+    checked = requests.validate(log(*(("predict", body) for body in bodies)))
+    assert tuples(checked, "request_id", "errors") == list(enumerate(["", "", "bad_number", "", "bad_choice"]))
+    items = tuples(requests.to_applications(checked), "request_id", "sk_id_curr", "amt_income_total")
+    assert items == [(0, 0, None), (1, 0, None), (3, 9007199254740993, -5)]
+
+
 def test_years_become_negative_whole_days(log):
     checked = requests.validate(log(("batch", '[{"age_years":34.5},{"age_years":"35.5"},{"age_years":1e30}]')))
     for whole_days, wanted in (("rint", [-12592, -12958, None]), ("trunc", [-12592, -12957, None])):

@@ -6,11 +6,12 @@ from dataclasses import replace
 import pytest
 
 from riskloom.errors import MismatchedRelease
-from riskloom.models import explain
+from riskloom.models import actions, explain
 from riskloom.models.release import stored_releases
 from riskloom.operators.frames import assign
 from riskloom.operators.preprocessing import Feature, Preprocessing
-from riskloom.plans import releases, serving
+from riskloom.plans import calls, releases, serving
+from riskloom.schemas import TABLES, ddl
 from riskloom.sources.tables import read_table
 from riskloom.wording import APPROVE, REVIEW
 from tests.comparing import data_dir, pairwise_auc, plan, tuples
@@ -77,6 +78,53 @@ def test_a_rerun_queues_nothing_twice_and_empties_a_queue_that_is_no_longer_used
     assert tuples(load, "route", "n_submissions", "day_share", "credit_total") == [("auto_approve", 4, 1, 0)]
 
 
+def test_a_second_batch_joins_the_queues_of_the_first(lake, submissions):
+    received = assign(submissions, received_at="timestamp_ntz'2026-04-01'", amt_credit="1D")
+    serving.route(lake, received.where("submission_id <= 2"), HAND_MADE)
+    queued = serving.route(lake, received.where("submission_id > 2"), HAND_MADE)
+    assert tuples(queued, "submission_id", "route") == list(zip([1, 2, 3, 4], 2 * serving.ROUTES))
+
+
+def test_offers_go_to_known_clients_once_and_fit_their_income(frame):
+    schema = """submission_id bigint, sk_id_curr bigint, code_gender string,
+        amt_credit double, amt_annuity double, amt_income_total double"""
+    sound = [[1, 1, "F", 1000, 10, 100], [2, 2, "F", 1000, 30, 100], [3, 3, "F", 1000, 70, 100]]
+    unsound = [[4, None, "F", 1000, 10, 100], [5, 5, "F", 1000, 10, None], [6, 6, "F", 0, 10, 100]]
+    repeated = [[7, 7, "F", 1000, 10, 100], [8, 7, "M", 1000, 10, 100], [0, 1, "F", 5000, 10, 100]]
+    offers = actions.limit_offers(frame(schema, *sound, *unsound, *repeated), HAND_MADE)
+    assert tuples(offers, "sk_id_curr", "offered_limit", "instalment_at_limit", "basis") == [
+        (1, 2000, 20, "raised"),
+        (2, 1000, 30, "requested"),
+        (3, 500, 35, "reduced"),
+    ]
+
+
+def test_a_file_is_explained_by_the_chosen_columns_without_changing_a_contribution(lake, tmp_path):
+    (tmp_path / "batch.csv").write_text("CODE_GENDER,DAYS_EMPLOYED\nM,-10\n")
+
+    def factors(**settings):
+        (row,) = serving.explain_location(lake, HAND_MADE, f"{tmp_path}/batch.csv", **settings).collect()
+        return [(factor.feature, factor.contribution) for factor in row.factors]
+
+    assert factors(top_n=2, only_cols=[]) == [("code_gender", 1), ("days_employed", 0.5)]
+    assert factors(only_cols=["DAYS_EMPLOYED", "unknown"]) == [("days_employed", 0.5)]
+    assert factors(only_cols=["unknown"]) == []
+
+
+def test_the_audit_log_keeps_its_first_entry_of_a_request(lake, frame):
+    def answer(release, *request_ids):
+        rows = ([no, "2026-04-01", "explain", None, 1, '{"applicant_id": 7, "gender": "M"}'] for no in request_ids)
+        checked = calls.check_requests(lake, frame(ddl(TABLES["api_requests"]), *rows))
+        explanations = calls.answer_explanation_calls(lake, checked, release)
+        assert set(tuples(explanations, "applicant_id", "default_probability_pct")) == {(7, 73.11)}
+        return calls.log_predictions(lake, checked, explanations, release)
+
+    answer(HAND_MADE, 1, 2)
+    log = answer(replace(HAND_MADE, release_dt="2025-02"), 2, 3, 3)
+    assert tuples(log, "request_id", "release_dt") == [(1, "2025-01"), (2, "2025-01"), (3, "2025-02")]
+    assert log.select("inputs", "factors", "contributions").first() == ([2000, 1, 0], ["Code Gender"], [1])
+
+
 def test_a_rollback_switches_model_and_preprocessing_together_and_changes_no_snapshot(lake, submissions):
     zero_fills = Preprocessing([replace(feature, neutral=0.0) for feature in HAND_MADE.preprocessing.features])
     newer = replace(HAND_MADE, release_dt="2025-02", preprocessing=zero_fills)
