@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import GOLDEN, bounds_of, from_lists, mix, row_sums, running_sums, to_lists, unroll
-from riskloom.llm.tasks import Batches, identified, identified_texts, map_batches, map_texts
+from riskloom.llm.tasks import Batches, identified, identified_texts, map_batches, map_texts, with_findings
 from riskloom.llm.texts import Texts
 from riskloom.operators.frames import summarize, union
 from riskloom.operators.joins import attach
@@ -105,7 +105,7 @@ def _edited_lines(texts: DataFrame, distinct: DataFrame, work: Workspace) -> Dat
     """Those of the distinct lines that are one edit away from an earlier one."""
     screened = _sharing(distinct.selectExpr("doc_id", "line_no", "explode(halves) AS half"), "half")
     wanted = work.store(summarize(screened, ["doc_id"], line_nos="collect_set(line_no)"))
-    lines = work.store(map_texts(texts.join(wanted, "doc_id"), _pick_lines, "doc_id long, line_no int, text binary"))
+    lines = work.store(map_texts(with_findings(texts, wanted), _pick_lines, "doc_id long, line_no int, text binary"))
 
     variants = map_texts(lines, _neighbourhoods, "doc_id long, line_no int, variant long, gap int")
     variants = work.store(_sharing(variants, "variant").selectExpr("variant", "gap", "struct(doc_id, line_no) AS line"))
@@ -159,7 +159,7 @@ def remove_repeated_lines(documents: DataFrame, min_bytes: int = 10, min_words:
     lines, unchanged, as ``text``. Null becomes the empty text, which has one blank line.
     """
     texts = identified_texts(documents).fillna({"text": ""})
-    return texts.join(repeated_lines(texts, min_bytes, min_words), "doc_id", "left").select(
+    return with_findings(texts, repeated_lines(texts, min_bytes, min_words), "left").select(
         "doc_id",
         F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
         F.coalesce("removed", F.array()).alias("removed"),
@@ -170,6 +170,6 @@ def remove_repeated_lines(documents: DataFrame, min_bytes: int = 10, min_words:
 def drop_repeated_lines(documents: DataFrame, min_bytes: int = 10, min_words: int = 8) -> DataFrame:
     """The documents, with all their columns, without those lines. One that so loses all its words goes."""
     rows = identified(documents).select("doc_id", F.struct("*").alias("row"))
-    rows = rows.join(repeated_lines(documents, min_bytes, min_words), "doc_id", "left")
+    rows = with_findings(rows, repeated_lines(documents, min_bytes, min_words), "left")
     rows = rows.withColumn("row", F.col("row").withField("text", _without_lines(F.col("row.text"), F.col("removed"))))
     return rows.where(F.col("removed").isNull() | F.col("row.text").rlike(r"\S")).select("row.*")
