@@ -40,6 +40,14 @@ def unroll(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.arange(len(rows)) - bounds_of(sizes)[rows]
 
 
+def in_step(bounds: np.ndarray) -> list[np.ndarray]:
+    """To walk all rows side by side: for each place in a row, the elements there. Longer rows come first."""
+    order = np.argsort(-np.diff(bounds), kind="stable")
+    starts, lengths = bounds[order], np.diff(bounds)[order]
+    still_running = np.searchsorted(-lengths, -np.arange(max(lengths.max(initial=0), 1)))
+    return [starts[:count] + place for place, count in enumerate(still_running.tolist())]
+
+
 def running_sums(values: np.ndarray) -> np.ndarray:
     """The sum of the values before each place, and last the sum of all."""
     return np.cumsum(np.concatenate([np.zeros(1, values.dtype), values]))

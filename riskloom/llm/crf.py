@@ -6,20 +6,12 @@ Sequences lie end to end, as in ``arrays``. ``emissions`` has a score for each t
 
 import numpy as np
 
-from riskloom.llm.arrays import bounds_of, unroll
-
-
-def _steps(bounds: np.ndarray) -> list[np.ndarray]:
-    """For each place in a sequence, the tokens at that place; longer sequences come first."""
-    order = np.argsort(-np.diff(bounds), kind="stable")
-    starts, lengths = bounds[order], np.diff(bounds)[order]
-    still_running = np.searchsorted(-lengths, -np.arange(max(lengths.max(initial=0), 1)))
-    return [starts[:count] + place for place, count in enumerate(still_running.tolist())]
+from riskloom.llm.arrays import bounds_of, in_step, unroll
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The labels of the best-scoring path through each sequence."""
-    steps, best = _steps(bounds), emissions.copy()
+    steps, best = in_step(bounds), emissions.copy()
     best[steps[0]] += transitions[-1]
     for tokens in steps[1:]:
         best[tokens] += (best[tokens - 1].T.copy()[:, None, :] + transitions[:-1, :, None]).max(axis=0).T
@@ -32,7 +24,7 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, bounds: np.ndarray)
 
 def expectations(emissions: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By the forward-backward algorithm: each token's label probabilities, and the expected transitions."""
-    steps, moves = _steps(bounds), np.exp(transitions[:-1])
+    steps, moves = in_step(bounds), np.exp(transitions[:-1])
     factors = np.exp(emissions - emissions.max(axis=1, keepdims=True))
     forward, backward, expected = factors.copy(), np.ones_like(factors), np.zeros_like(transitions)
     forward[steps[0]] *= np.exp(transitions[-1])

@@ -4,17 +4,17 @@ A sequence of pieces is the encoding of its text exactly if each two neighbours
 their own text. So every prefix of a text has one possible last piece: of the pieces that an automaton
 finds ending there, the one that is compatible with the last piece of what precedes it. The ids are
 then read off this table from the end. The sentencepiece library only loads the model file.
+
+Texts are cut into *words* wherever no piece could reach across, and the tables of a chunk's distinct
+words are filled side by side, a byte at a time.
 """
 
 import codecs
 import math
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,16 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import UnusableInput
-from riskloom.llm.arrays import bounds_of, from_lists, run_bounds, to_lists
-from riskloom.llm.tasks import per_text
+from riskloom.llm.arrays import GOLDEN, bounds_of, from_lists, in_step, run_bounds, to_lists
+from riskloom.llm.tasks import CHUNK_BYTES, per_text
 from riskloom.llm.texts import Texts
 
 SPACE_MARK = "▁"
 
-# No piece has a space mark after another character, so each such word is encoded on its own.
-_WORD = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*")
-_REMEMBERED = 2**17
 _NEVER = -math.inf
+_MEMO_BITS = 21
 # No UTF-8 text has the bytes FE or FF. The former stands for both, and the latter for a control id.
 _CONTROL = b"\xff"
 _PROBE = "  Ｕnusual   ﬁne\tprint, naïvely retokenised: 1234 \U000e0041 "
@@ -54,16 +52,64 @@ def _merge_history(piece: str, scores: dict[str, float]) -> list[State] | None:
     return [*history, (piece, piece, _NEVER)]
 
 
+def _stay_apart(left: list[State], right: list[State], scores: dict[str, float]) -> bool:
+    """Whether two pieces both get merged before any merge joins them. Ties go to the leftmost merge."""
+    lefts, rights = iter(left), iter(right)
+    (_, last, next_left), (first, _, next_right) = next(lefts), next(rights)
+    while True:
+        across = scores.get(last + first, _NEVER)
+        if across > next_left and across >= next_right:
+            return False
+        if next_left == next_right == _NEVER:
+            return True
+        if next_left >= next_right:
+            _, last, next_left = next(lefts)
+        else:
+            first, _, next_right = next(rights)
+
+
+class _Automaton:
+    """An Aho-Corasick automaton over bytes that moves many states at once.
+
+    ``longest[state]`` is the id of the longest piece that ends in a state, and ``shorter[id]`` that of
+    the next longest; -1 if there is none. ``joinable`` marks the pairs of bytes that some piece has.
+    """
+
+    def __init__(self, ids: dict[bytes, int]):
+        prefixes = {piece[:size] for piece in ids for size in range(len(piece) + 1)} | {bytes([b]) for b in range(256)}
+        states = {prefix: state for state, prefix in enumerate(sorted(prefixes, key=lambda text: (len(text), text)))}
+
+        def longest_suffix(text: bytes, known: dict[bytes, int]) -> int:
+            return next((known[text[at:]] for at in range(len(text) + 1) if text[at:] in known), -1)
+
+        self._edges = np.array([-1] + [states[prefix[:-1]] << 8 | prefix[-1] for prefix in states if prefix])
+        self._fallback = np.array([longest_suffix(prefix[1:], states) for prefix in states], np.int32)
+        self.longest = np.array([longest_suffix(prefix, ids) for prefix in states], np.int32)
+        self.shorter, self.joinable = np.full(max(ids.values()) + 1, -1, np.int32), np.zeros(2**16, bool)
+        self.shorter[list(ids.values())] = [longest_suffix(piece[1:], ids) for piece in ids]
+        self.joinable[[first << 8 | second for piece in ids for first, second in pairwise(piece)]] = True
+
+    def move(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The state that each state reaches by its byte."""
+        edges = states.astype(np.int64) << 8 | data
+        reached = np.searchsorted(self._edges, edges, "right") - 1
+        missing = np.flatnonzero(self._edges[reached] != edges)
+        if len(missing):
+            reached[missing] = self.move(self._fallback[states[missing]], data[missing])
+        return reached
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A byte-pair model with byte fallback that marks spaces and otherwise leaves text as it is."""
 
-    ids: dict[str, int]
     scores: dict[str, float]
+    surfaces: list[bytes]
     byte_ids: list[int]
     begin_id: int
     end_id: int
-    surfaces: list[bytes]
+    unknown_id: int
+    automaton: _Automaton
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -71,112 +117,123 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     every_id = range(model.get_piece_size())
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-    ids = {model.id_to_piece(no): no for no in every_id if not any(test(no) for test in special)}
+    ordinary = (no for no in every_id if not any(test(no) for test in special))
+    ids = {model.id_to_piece(no).replace(SPACE_MARK, " "): no for no in ordinary}
     scores = {piece: model.get_score(no) for piece, no in ids.items()}
     byte_ids = [model.piece_to_id(f"<0x{code:02X}>") for code in range(256)]
-    shown = {no: piece.replace(SPACE_MARK, " ").encode() for piece, no in ids.items()}
+    shown = {no: piece.encode() for piece, no in ids.items()}
     shown |= {no: bytes([min(code, 0xFE)]) for code, no in enumerate(byte_ids)}
     shown[model.unk_id()] = model.decode([model.unk_id()]).encode()
     surfaces = [shown.get(no, _CONTROL) for no in every_id]
-    vocabulary = Vocabulary(ids, scores, byte_ids, model.bos_id(), model.eos_id(), surfaces)
+    automaton = _Automaton({piece.encode(): no for piece, no in ids.items() if _merge_history(piece, scores)})
+    vocabulary = Vocabulary(scores, surfaces, byte_ids, model.bos_id(), model.eos_id(), model.unk_id(), automaton)
 
-    within_words = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in ids)
-    probed = _PrefixTable(vocabulary).encode(Texts.of(pa.array([_PROBE])))[0].as_py()
-    if not (within_words and set("".join(ids)) <= ids.keys() and probed[1:-1] == model.encode(_PROBE)):
+    probed = _Encoder(vocabulary).encode(Texts.of(pa.array([_PROBE])))[0].as_py()
+    if not set("".join(ids)) <= ids.keys() or probed[1:-1] != model.encode(_PROBE):
         raise UnusableInput(f"{model_file} is not a byte-pair model with byte fallback and no normalisation")
     return vocabulary
 
 
-def _packed(*ids: int) -> bytes:
-    return b"".join(no.to_bytes(4, "little", signed=True) for no in ids)
+def _each_bad_byte() -> str:
+    """The name of an error handler that gives one replacement character per byte that is not UTF-8."""
+    codecs.register_error("replace-each-byte", lambda error: ("�", error.start + 1))
+    return "replace-each-byte"
 
 
-class _PrefixTable:
-    """The encoder of one task. It remembers a bounded number of words and pairs."""
+class _Encoder:
+    """The encoder of one task. It remembers the verdicts on pairs of pieces in a table of fixed size."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.packed = {piece: _packed(no) for piece, no in vocabulary.ids.items()}
-        self.automaton = ahocorasick.Automaton()
-        for piece in vocabulary.ids:
-            self.automaton.add_word(piece, piece)
-        self.automaton.make_automaton()
-        self.history = lru_cache(None)(lambda piece: _merge_history(piece, vocabulary.scores))
-        self.compatible = lru_cache(_REMEMBERED)(self._compatible)
-        self.encode_word = lru_cache(_REMEMBERED)(self._encode_word)
-
-    def _compatible(self, left: str | None, right: str) -> bool:
-        """Whether both pieces get merged before any merge joins them. Ties go to the leftmost merge."""
-        if left is None or self.history(right) is None:
-            return self.history(right) is not None
-        lefts, rights = iter(self.history(left)), iter(self.history(right))
-        (_, last, next_left), (first, _, next_right) = next(lefts), next(rights)
-        while True:
-            across = self.vocabulary.scores.get(last + first, _NEVER)
-            if across > next_left and across >= next_right:
-                return False
-            if next_left == next_right == _NEVER:
-                return True
-            if next_left >= next_right:
-                _, last, next_left = next(lefts)
-            else:
-                first, _, next_right = next(rights)
-
-    def _encode_word(self, word: str) -> bytes:
-        last, compatible = [None] * (len(word) + 1), self.compatible
-        for end, piece in self.automaton.iter(word):
-            if last[end + 1] is None and compatible(last[end + 1 - len(piece)], piece):
-                last[end + 1] = piece
-        backwards, end = [], len(word)
-        while end:
-            if piece := last[end]:
-                backwards.append(self.packed[piece])
-                end -= len(piece)
-            else:
-                end -= 1
-                backwards.append(_packed(*(self.vocabulary.byte_ids[code] for code in word[end].encode())))
-        return b"".join(reversed(backwards))
+        self._vocabulary, self._histories = vocabulary, {}
+        self._lengths = np.array([len(surface) for surface in vocabulary.surfaces])
+        self._is_byte = np.isin(np.arange(len(self._lengths)), vocabulary.byte_ids)
+        self._pairs, self._verdicts = np.full(2**_MEMO_BITS, -1), np.zeros(2**_MEMO_BITS, bool)
+
+    def _history(self, no: int) -> list[State]:
+        if no not in self._histories:
+            self._histories[no] = _merge_history(self._vocabulary.surfaces[no].decode(), self._vocabulary.scores)
+        return self._histories[no]
+
+    def _compatible(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        pairs = lefts << 32 | rights
+        slots = (pairs.view(np.uint64) * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
+        verdicts, unknown = self._verdicts[slots], np.flatnonzero(self._pairs[slots] != pairs)
+        if len(unknown):
+            new, codes = np.unique(pairs[unknown], return_inverse=True)
+            histories = (map(self._history, divmod(pair, 2**32)) for pair in new.tolist())
+            verdicts[unknown] = np.array([_stay_apart(*both, self._vocabulary.scores) for both in histories])[codes]
+            self._pairs[slots[unknown]], self._verdicts[slots[unknown]] = pairs[unknown], verdicts[unknown]
+        return verdicts
+
+    def _prefix_table(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The last id of every prefix of every word. Where no piece ends, that is the id of the byte."""
+        automaton, states = self._vocabulary.automaton, np.zeros(len(bounds) - 1, np.int64)
+        last = np.array(self._vocabulary.byte_ids)[data]
+        for done, ends in enumerate(in_step(bounds)):
+            states = automaton.move(states[: len(ends)], data[ends])
+            candidates = automaton.longest[states]
+            while len(ends := ends[candidates >= 0]):
+                last[ends] = candidates = candidates[candidates >= 0]
+                lengths = self._lengths[candidates]
+                before = last[ends - lengths]
+                doubtful = np.flatnonzero((lengths <= done) & ~self._is_byte[before])
+                refused = doubtful[~self._compatible(before[doubtful], candidates[doubtful])]
+                ends, candidates = ends[refused], automaton.shorter[candidates[refused]]
+        return last
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        bounds = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
+        last = self._prefix_table(np.frombuffer(words.buffers()[2], np.uint8, bounds[-1]), bounds)
+        used, starts, ends = np.zeros(len(last), bool), bounds[:-1], bounds[1:] - 1
+        while len(ends):
+            used[ends] = True
+            ends = ends - self._lengths[last[ends]]
+            starts, ends = starts[ends >= starts], ends[ends >= starts]
+        return to_lists(np.searchsorted(np.flatnonzero(used), bounds), last[used].astype(np.int32))
 
     def encode(self, texts: Texts) -> pa.Array:
         """The ids of each text, between the begin and the end id."""
-        begin, end = _packed(self.vocabulary.begin_id), _packed(self.vocabulary.end_id)
-        encoded = []
-        for text in texts:
-            marked = (b" " + text if text else b"").decode(errors=_each_bad_byte()).replace(" ", SPACE_MARK)
-            encoded.append(b"".join([begin, *map(self.encode_word, _WORD.findall(marked)), end]))
-        return to_lists(bounds_of([len(ids) // 4 for ids in encoded]), np.frombuffer(b"".join(encoded), "<i4"))
-
-
-def _each_bad_byte() -> str:
-    """The name of an error handler that gives one replacement character per byte that is not UTF-8."""
-    codecs.register_error("replace-each-byte", lambda error: ("�", error.start + 1))
-    return "replace-each-byte"
+        errors = _each_bad_byte()
+        spaced = [b" " + text.decode(errors=errors).replace(SPACE_MARK, " ").encode() if text else b"" for text in texts]
+        data, bounds = np.frombuffer(b"".join(spaced), np.uint8), bounds_of([len(text) for text in spaced])
+        apart = np.ones(len(data) + 1, bool)
+        apart[1:-1] = ~self._vocabulary.automaton.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        apart[bounds] = True
+        cuts = np.flatnonzero(apart)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        coded = words.dictionary_encode()
+        encoded = self._encode_words(coded.dictionary).take(coded.indices)
+
+        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        frame = np.tile([self._vocabulary.begin_id, self._vocabulary.end_id], len(texts))
+        ids = np.insert(encoded.flatten().to_numpy(), np.repeat(bounds, 2)[1:-1], frame)
+        return to_lists(bounds + 2 * np.arange(len(bounds)), ids)
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the ``ids`` of every row. A null or empty text has just the begin and the end id."""
 
     def prepare() -> Callable[[Texts], pa.Array]:
-        return _PrefixTable(vocabulary).encode
+        return _Encoder(vocabulary).encode
 
-    return documents.select("doc_id", per_text(prepare, "array<int>").alias("ids"))
+    return documents.select("doc_id", per_text(prepare, "array<int>", 4 * CHUNK_BYTES).alias("ids"))
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of an array of ids. Control ids give nothing, and a null array gives the empty text."""
-    surfaces = vocabulary.surfaces
-    marked = [no for piece, no in vocabulary.ids.items() if piece.startswith(SPACE_MARK)]
+    surfaces = pa.array(vocabulary.surfaces)
+    visible, spaced = pc.not_equal(surfaces, _CONTROL).to_numpy(False), pc.starts_with(surfaces, " ").to_numpy(False)
+    spaced[[vocabulary.unknown_id, *vocabulary.byte_ids]] = False
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(surfaces + [surface[1:] for surface in surfaces], pa.binary())
-        visible, errors = np.array([surface != _CONTROL for surface in surfaces]), _each_bad_byte()
+        table, errors = pa.concat_arrays([surfaces, pc.binary_replace_slice(surfaces, 0, 1, b"")]), _each_bad_byte()
         for lists in columns:
             rows, values = from_lists(lists)
             values = values.to_numpy().copy()
             # The first piece loses the space that encoding put before the text.
             shown = np.flatnonzero(visible[values])
             firsts = shown[run_bounds(rows[shown])[:-1]]
-            values[firsts[np.isin(values[firsts], marked)]] += len(surfaces)
+            values[firsts[spaced[values[firsts]]]] += len(surfaces)
             parts = to_lists(np.searchsorted(rows, np.arange(len(lists) + 1)), table.take(values))
             texts = (raw.split(_CONTROL) for raw in pc.binary_join(parts, b"").to_pylist())
             yield pa.array(["".join(part.decode(errors=errors) for part in text) for text in texts], pa.string())
