@@ -1,9 +1,9 @@
 """Training a word trigram model on a corpus, without pruning, and scoring documents with it.
 
-Neither the vocabulary nor the trie is broadcast. Texts are gathered in *blocks* of about a million
+Neither the vocabulary nor the trie is broadcast. Texts are gathered in *blocks* of half a million
 tokens, whose distinct words are joined with the vocabulary. A block's trigrams then go to their shards
 in compressed *parcels*, first to be counted and later to be looked up, so a task opens few shards.
-Words are told apart by 64 bits of hash.
+The answers return to their block in parcels too. Words are told apart by 64 bits of hash.
 """
 
 from collections.abc import Iterator
@@ -26,20 +26,22 @@ from riskloom.sources import storage
 from riskloom.sources.scratch import Workspace, scratch_folder, stored, workspace
 
 _BOUNDARY = 0
-_BLOCK_TOKENS = 2**20
+_BLOCK_TOKENS = 2**19
 _TEXTS = "doc_ids array<long>, lengths array<long>, trains array<boolean>, tokens binary"
-_PARCELS = "shard long, parcel binary"
+_PARCELS = "shard long, size long, parcel binary"
 
 
 def _pack(rows: np.ndarray) -> bytes:
-    """Rows of integers, compressed with equal-ranked bytes side by side; most of those are zero."""
-    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).reshape(len(rows), -1, 8)
-    return zstandard.compress(planes.swapaxes(1, 2).tobytes(), 1)
+    """Rows of integers, narrowed if they allow it, and compressed with equal-ranked bytes side by side."""
+    width = 8 if (rows >> 32).any() else 4
+    planes = np.ascontiguousarray(rows, f"<u{width}").view(np.uint8).reshape(len(rows), -1, width)
+    return bytes([len(rows), width]) + zstandard.compress(planes.swapaxes(1, 2).tobytes(), 1)
 
 
-def _unpack(packed: pa.Scalar, n_rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(n_rows, 8, -1)
-    return np.stack(list(planes.swapaxes(0, 1)), axis=-1).view("<i8")[..., 0]
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    (n_rows, width), content = packed.as_buffer()[:2], zstandard.decompress(packed.as_buffer()[2:])
+    planes = np.frombuffer(content, np.uint8).reshape(n_rows, width, -1)
+    return np.stack(list(planes.swapaxes(0, 1)), axis=-1).view(f"<u{width}")[..., 0].astype(np.int64)
 
 
 def _one_row(**arrays: np.ndarray | pa.Array) -> dict:
@@ -51,7 +53,7 @@ def _rows(batches: Batches) -> Iterator[dict[str, np.ndarray]]:
     for batch in batches:
         for block in batch.to_struct_array():
             lists = {name: block[name].values.to_numpy(False) for name in block if name != "tokens"}
-            yield lists | {"tokens": _unpack(block["tokens"], 1)[0]}
+            yield lists | {"tokens": _unpack(block["tokens"])[0]}
 
 
 def _make_blocks(batches: Batches) -> Iterator[dict]:
@@ -130,7 +132,8 @@ def _frequent_pairs(model: TrigramModel, batches: Batches) -> Iterator[dict]:
 def _parcels(shards: np.ndarray, records: np.ndarray) -> dict:
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     runs, records = run_bounds(shards[order]), records.take(order, axis=1)
-    return {"shard": shards[order[runs[:-1]]], "parcel": [_pack(records[:, a:b]) for a, b in pairwise(runs)]}
+    parcels = [_pack(records[:, first:last]) for first, last in pairwise(runs)]
+    return {"shard": shards[order[runs[:-1]]], "size": np.diff(runs), "parcel": parcels}
 
 
 def _count_parcels(model: TrigramModel, batches: Batches) -> Iterator[dict]:
@@ -139,17 +142,11 @@ def _count_parcels(model: TrigramModel, batches: Batches) -> Iterator[dict]:
         yield _parcels(model.shards(trigrams), np.vstack([trigrams, counts]))
 
 
-def _opened(batch: pa.RecordBatch, runs: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each run of parcels: the shard, the trigrams, and the number that travels with each."""
-    for first, last in pairwise(runs):
-        records = np.hstack([_unpack(parcel, 4) for parcel in batch["parcel"][first:last]])
-        yield batch["shard"][first].as_py(), records[:3], records[3]
-
-
 def _write_shards(model: TrigramModel, batch: pa.RecordBatch, shards: np.ndarray) -> Iterator[dict]:
-    for shard, trigrams, counts in _opened(batch, shards):
-        model.write_shard(shard, trigrams, counts)
-        yield {"shard": [shard]}
+    for first, last in pairwise(shards):
+        records = np.hstack(list(map(_unpack, batch["parcel"][first:last])))
+        model.write_shard(batch["shard"][first].as_py(), records[:3], records[3])
+    yield {"shard": batch["shard"].take(shards[:-1])}
 
 
 def _fit(blocks: DataFrame, vocabulary: DataFrame, folder: str, prior: float, shard_tokens: int) -> TrigramModel:
@@ -192,16 +189,26 @@ def _question_parcels(model: TrigramModel, batches: Batches) -> Iterator[dict]:
     for block in _rows(batches):
         records = np.vstack([_trigrams(block, model), np.repeat(block["doc_ids"], block["lengths"])])
         records = records.compress(records[1:3].all(axis=0), axis=1)
-        yield _parcels(model.shards(records[:3]), records)
+        parcels = _parcels(model.shards(records[:3]), records)
+        yield parcels | {"block": np.full(len(parcels["shard"]), block["doc_ids"][0])}
 
 
-def _answers(model: TrigramModel, batches: Batches) -> Iterator[dict]:
+def _answer_parcels(model: TrigramModel, batches: Batches) -> Iterator[dict]:
+    """For each parcel of questions, one with the sum of the steps that each of its documents gets."""
     for batch in batches:
-        sizes = [zstandard.frame_content_size(parcel.as_buffer()) // 32 for parcel in batch["parcel"]]
-        lots = run_bounds(batch["shard"].to_numpy(), np.cumsum(sizes) // _BLOCK_TOKENS)
-        for shard, trigrams, doc_ids in _opened(batch, lots):
-            runs = run_bounds(doc_ids)
-            yield {"doc_id": doc_ids[runs[:-1]], "steps": row_sums(model.look_up(shard, trigrams), runs)}
+        for first, last in pairwise(run_bounds(batch["shard"].to_numpy(), np.cumsum(batch["size"]) // _BLOCK_TOKENS)):
+            records = np.hstack(list(map(_unpack, batch["parcel"][first:last])))
+            steps, runs = model.look_up(batch["shard"][first].as_py(), records[:3]), run_bounds(records[3])
+            sums = np.stack([records[3, runs[:-1]], row_sums(steps, runs)])
+            cuts = np.searchsorted(runs, bounds_of(batch["size"][first:last]))
+            yield {"block": batch["block"][first:last], "parcel": [_pack(sums[:, a:b]) for a, b in pairwise(cuts)]}
+
+
+def _add_answers(batch: pa.RecordBatch, blocks: np.ndarray) -> Iterator[dict]:
+    for first, last in pairwise(blocks):
+        doc_ids, steps = np.hstack(list(map(_unpack, batch["parcel"][first:last])))
+        coded = pa.array(doc_ids).dictionary_encode()
+        yield {"doc_id": coded.dictionary, "steps": np.bincount(coded.indices, steps)}
 
 
 def _scores(blocks: DataFrame, model: TrigramModel, passes: int, work: Workspace) -> DataFrame:
@@ -209,11 +216,11 @@ def _scores(blocks: DataFrame, model: TrigramModel, passes: int, work: Workspace
 
     def steps(part: int) -> DataFrame:
         asking = blocks.where(F.pmod(F.xxhash64("doc_ids"), F.lit(passes)) == part)
-        parcels = map_batches(asking, partial(_question_parcels, model), _PARCELS).join(written, "shard", "semi")
+        questions = map_batches(asking, partial(_question_parcels, model), f"block long, {_PARCELS}")
         # Any task may answer for any shard, so Spark is free to split the parcels of a hot one.
-        parcels = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = map_batches(parcels, partial(_answers, model), "doc_id long, steps long")
-        return work.store(summarize(answers, ["doc_id"], steps="sum(steps)"))
+        questions = questions.join(written, "shard", "semi").hint("rebalance", "shard").sortWithinPartitions("shard")
+        answers = map_batches(questions, partial(_answer_parcels, model), "block long, parcel binary")
+        return work.store(map_groups(answers, "block", _add_answers, "doc_id long, steps long"))
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, heavy_steps long"
     scores = map_batches(blocks, partial(_unigram_scores, model), schema)

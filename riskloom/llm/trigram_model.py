@@ -40,13 +40,14 @@ def _steps(terms: np.ndarray) -> np.ndarray:
 
 
 def _path_order(trigrams: np.ndarray) -> np.ndarray:
-    """The order by last, middle and first word. Sorting one packed key at a time beats ``lexsort``."""
-    order, rank = np.arange(trigrams.shape[1]), 0
-    for words in trigrams[::-1]:
-        keys = rank * (words.max() + 1) + words[order]
-        step = np.argsort(keys)
-        order, rank = order[step], np.cumsum(np.diff(keys[step], prepend=0) != 0)
-    return order
+    """The order by last, middle and first word. Sorting two words as one key beats ``lexsort``."""
+    (first, middle, last), limit = trigrams, int(trigrams.max()) + 1
+    if limit >= 2**31:
+        return np.lexsort(trigrams)
+    pairs = last * limit + middle
+    order = np.argsort(pairs)
+    ranks = np.cumsum(np.diff(pairs[order], prepend=0) != 0)
+    return order[np.argsort(ranks * limit + first[order], kind="stable")]
 
 
 def sum_equal(trigrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +112,8 @@ class TrigramModel:
 
     def heavy_count(self, pairs: np.ndarray) -> np.ndarray:
         """The count of each pair key that is heavy, and 0 for the others."""
+        if not len(self.heavy_pairs):
+            return np.zeros_like(pairs)
         places = np.searchsorted(self.heavy_pairs, pairs)
         return np.append(self.heavy_counts, 0)[places] * (np.append(self.heavy_pairs, 0)[places] == pairs)
 
