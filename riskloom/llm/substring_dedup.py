@@ -27,7 +27,7 @@ from riskloom.llm.arrays import (
     unroll,
     window_hashes,
 )
-from riskloom.llm.tasks import Batches, identified_texts, map_batches, map_texts, text_chunks
+from riskloom.llm.tasks import Batches, identified_texts, map_batches, map_texts, text_chunks, with_findings
 from riskloom.llm.texts import Spans, Texts
 from riskloom.operators.frames import summarize
 from riskloom.sources.scratch import stored, workspace
@@ -149,8 +149,8 @@ def remove_repeated_words(documents: DataFrame, window: int = 20, period: int =
         shared = anchors.withColumn("n", F.count("*").over(Window.partitionBy("key", "lane")))
         shared = work.store(_marks_by_document(shared.where("n > 1 OR NOT alone")))
 
-        extend = partial(_extend, window, period)
-        passages = work.store(map_texts(texts.join(shared, "doc_id"), extend, "doc_id long, position int, text binary"))
+        extend, schema = partial(_extend, window, period), "doc_id long, position int, text binary"
+        passages = work.store(map_texts(with_findings(texts, shared), extend, schema))
 
         find = partial(_in_lanes, partial(_windows, window), ["key", "check"])
         earliest_first = Window.partitionBy("key", "check", "lane").orderBy("doc_id", "position")
@@ -158,5 +158,5 @@ def remove_repeated_words(documents: DataFrame, window: int = 20, period: int =
         repeats = windows.withColumn("place", F.row_number().over(earliest_first)).where("lane > 0 OR place > 1")
         repeats = stored(_marks_by_document(repeats), "repeated-words")
     schema = "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, text binary"
-    result = map_texts(texts.join(repeats, "doc_id", "left"), partial(_cut_out, window), schema)
+    result = map_texts(with_findings(texts, repeats, "left"), partial(_cut_out, window), schema)
     return result.withColumn("text", F.col("text").cast("string"))
