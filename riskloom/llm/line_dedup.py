@@ -112,8 +112,8 @@ def _edited_lines(texts: DataFrame, distinct: DataFrame, work: Workspace) -> Dat
     variants = variants.withColumn("whole", F.col("gap") == _WHOLE_LINE)
     same_gap = summarize(variants, ["variant", "gap"], earlier="min(line)")
     other_length = summarize(variants.withColumn("whole", ~F.col("whole")), ["variant", "whole"], earlier="min(line)")
-    pairs = union([attach(variants, same_gap, ["variant", "gap"]), attach(variants, other_length, ["variant", "whole"])])
-    pairs = pairs.where("earlier < line").select("line.*", "earlier").distinct()
+    met = [attach(variants, same_gap, ["variant", "gap"]), attach(variants, other_length, ["variant", "whole"])]
+    pairs = union(met).where("earlier < line").select("line.*", "earlier").distinct()
 
     earlier = lines.selectExpr("struct(doc_id, line_no) AS earlier", "text AS earlier_text")
     pairs = pairs.join(lines, ["doc_id", "line_no"]).join(earlier, "earlier")

@@ -66,14 +66,13 @@ class ChosenPath:
 
     def n_trees(self) -> int:
         """The fewest trees that lose at most the other half, even if a pair has to reach full depth."""
-        agreement = np.arange(self.min_agreement(), self.n_hashes + 1) / self.n_hashes
+        agreement = np.arange(max(self.min_agreement(), 1), self.n_hashes + 1) / self.n_hashes
         chances, (branches, extra) = self.agreement_chances()[-len(agreement) :], divmod(100 / self.percent, 1)
         lost = np.zeros(len(agreement))
         for _ in range(self.max_depth):
             in_one_branch = 1 - agreement * (1 - lost)
             lost = in_one_branch**branches * (1 - extra + extra * in_one_branch)
-        reachable = agreement > 0
-        return next(trees for trees in count(1) if chances[reachable] @ lost[reachable] ** trees <= (1 - self.recall) / 2)
+        return next(trees for trees in count(1) if chances @ lost**trees <= (1 - self.recall) / 2)
 
 
 def _shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -194,7 +194,7 @@ class _Encoder:
     def encode(self, texts: Texts) -> pa.Array:
         """The ids of each text, between the begin and the end id."""
         errors = _each_bad_byte()
-        spaced = [b" " + text.decode(errors=errors).replace(SPACE_MARK, " ").encode() if text else b"" for text in texts]
+        spaced = [text and b" " + text.decode(errors=errors).replace(SPACE_MARK, " ").encode() for text in texts]
         data, bounds = np.frombuffer(b"".join(spaced), np.uint8), bounds_of([len(text) for text in spaced])
         apart = np.ones(len(data) + 1, bool)
         apart[1:-1] = ~self._vocabulary.automaton.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]

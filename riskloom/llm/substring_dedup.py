@@ -42,7 +42,7 @@ def difference_cover(period: int) -> tuple[int, ...]:
     return next(cover for cover in candidates if len({(a - b) % period for a in cover for b in cover}) == period)
 
 
-def _in_lanes(occurrences: Callable[[pa.RecordBatch, Texts], dict], keys: list[str], batches: Batches) -> Iterator[dict]:
+def _in_lanes(find: Callable[[pa.RecordBatch, Texts], dict], keys: list[str], batches: Batches) -> Iterator[dict]:
     """Number the equal occurrences within each large lot, earliest first, in ``lane``.
 
     The lane salts the shuffle: however frequent a key is, a lot adds one row to each of its lanes.
@@ -57,7 +57,7 @@ def _in_lanes(occurrences: Callable[[pa.RecordBatch, Texts], dict], keys: list[s
 
     lot = []
     for chunk in text_chunks(batches):
-        lot.append(pa.record_batch(occurrences(*chunk)))
+        lot.append(pa.record_batch(find(*chunk)))
         if sum(map(len, lot)) >= _ROWS_PER_LOT:
             yield numbered(lot)
             lot = []

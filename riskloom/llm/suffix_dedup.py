@@ -8,7 +8,7 @@ stretches need sorting. A crowded bucket is dealt out again by a longer q-gram;
 stretches are all equal. Equal stretches are recognised by 128 bits of hash, and all else by its bytes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -101,7 +101,7 @@ def _contested_stretches(texts: DataFrame, distinct: DataFrame, max_bucket: int)
     return texts.join(wanted, "text_id").selectExpr(f"inline({cut}) AS (text_id, bucket, crowded, text)")
 
 
-def _repeated_ranges(texts: DataFrame, length: int, grams: Sequence[int], max_bucket: int, work: Workspace) -> DataFrame:
+def _repeated_ranges(texts: DataFrame, length: int, grams: list[int], max_bucket: int, work: Workspace) -> DataFrame:
     """Ranges (``text_id``, ``start``, ``size``) that together cover all repeated strings of the texts."""
     ranges = "text_id long, start int, size int"
     cut = partial(_cut_stretches, length, grams[0])

@@ -30,9 +30,8 @@ def identified(documents: DataFrame) -> DataFrame:
     named = documents.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
         return named
-    others = [sql.quoted(name) for name in named.columns if name not in ("doc_id", "text")]
-    greatest = named.groupBy("doc_id").agg(F.max(F.struct("text", *others)).alias("row"))
-    return greatest.select("doc_id", "row.*").select(*map(sql.quoted, named.columns))
+    row = F.struct(*map(sql.quoted, named.columns))
+    return named.groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row")).select("row.*")
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 from dataclasses import replace
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -56,7 +56,7 @@ def test_more_recall_takes_more_trees_and_a_wider_filter():
 def test_components_of_long_paths(spark):
     ids = random.Random(2).sample(range(-150, 150), 300)
     paths = [ids[:200], ids[200:]]
-    links = spark.createDataFrame([link for path in paths for link in zip(path, path[1:])], "doc_id long, other_id long")
+    links = spark.createDataFrame([link for path in paths for link in pairwise(path)], "doc_id long, other_id long")
     with workspace(spark, "test") as work:
         found = results(connected_components(links, work), "component_id")
     assert found == {doc_id: (min(path),) for path in paths for doc_id in path}
