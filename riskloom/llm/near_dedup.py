@@ -186,11 +186,12 @@ def _candidate_links(signed: DataFrame, levels: list[DataFrame], search: ChosenP
 
 
 def _able_to_link(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that share enough shingles with the rest of their cluster to have a link at all."""
+    """The sets that would link if the cluster's ``smallest`` held all their shingles that any other has."""
     holders = sets.selectExpr("cluster", "doc_id", "explode(shingles) AS shingle")
     private = summarize(holders, ["cluster", "shingle"], n="count(*)", doc_id="min(doc_id)").where("n = 1")
-    counted = sets.join(summarize(private, ["doc_id"], n_private="count(*)"), "doc_id", "left")
-    return counted.where(f"100 * coalesce(n_private, 0) <= {100 - percent}L * size(shingles)").drop("n_private")
+    counted = sets.join(summarize(private, ["doc_id"], n_private="count(*)"), "doc_id", "left").fillna({"n_private": 0})
+    least_union = "greatest(n_shingles, smallest + n_private)"
+    return counted.where(f"100 * (n_shingles - n_private) >= {percent} * {least_union}").drop("n_private")
 
 
 def _blocks(search: ChosenPath, condition: str = "true") -> str:
@@ -226,9 +227,9 @@ def _links_of_large_clusters(sets: DataFrame, search: ChosenPath, work: Workspac
 
 
 def _confirmed_links(texts: DataFrame, candidates: DataFrame, search: ChosenPath, work: Workspace) -> DataFrame:
-    sizes = summarize(candidates, ["cluster"], large=f"{_blocks(search)} > 2")
+    sizes = summarize(candidates, ["cluster"], large=f"{_blocks(search)} > 2", smallest="min(n_shingles)")
     members = with_findings(texts, attach(candidates, sizes, "cluster"))
-    schema = "doc_id long, cluster long, large boolean, centrality long, n_shingles long, shingles array<long>"
+    schema = f"{members.drop('text').schema.toDDL()}, shingles array<long>"
     sets = work.store(map_texts(members, partial(_full_sets, search), schema))
     small, large = sets.where("NOT large").select("cluster", "doc_id", "shingles"), sets.where("large")
     links = map_groups(small, "cluster", partial(_compare_sets, search.percent), _LINKS)
