@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import GOLDEN, from_lists, merge_intervals, run_bounds, to_lists, to_structs, unroll
-from riskloom.llm.tasks import identified_texts, map_groups, map_texts
+from riskloom.llm.tasks import identified_texts, map_groups, map_texts, with_findings
 from riskloom.llm.texts import Texts
 from riskloom.operators.frames import summarize, union
 from riskloom.operators.joins import attach
@@ -98,7 +98,7 @@ def _contested_stretches(texts: DataFrame, distinct: DataFrame, max_bucket: int)
         wanted=f"collect_list(struct(stretch_id, bucket, first.start, first.size, n > {max_bucket} AS crowded))",
     )
     cut = "transform(wanted, w -> struct(w.stretch_id, w.bucket, w.crowded, substring(text, w.start + 1, w.size)))"
-    return texts.join(wanted, "text_id").selectExpr(f"inline({cut}) AS (text_id, bucket, crowded, text)")
+    return with_findings(texts, wanted, key="text_id").selectExpr(f"inline({cut}) AS (text_id, bucket, crowded, text)")
 
 
 def _repeated_ranges(texts: DataFrame, length: int, grams: list[int], max_bucket: int, work: Workspace) -> DataFrame:
@@ -154,4 +154,4 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, max_bucket: i
         ranges = _repeated_ranges(texts, length, grams, max_bucket, work)
         ranges = stored(summarize(ranges, ["text_id"], ranges="collect_list(struct(start, size))"), "repeated-bytes")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_texts(texts.join(ranges, "text_id", "left"), _cut_out, schema)
+    return map_texts(with_findings(texts, ranges, "left", "text_id"), _cut_out, schema)
