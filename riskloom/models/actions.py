@@ -43,7 +43,7 @@ def limit_offers(
     bearable = f"{sql.double(max_annuity_share)} * amt_income_total / amt_annuity"
     higher = f"filter({sql.array(map(sql.double, raises), 'double')}, multiple -> multiple <= {bearable})"
     ladder = f"explode(array_union(array(least({bearable}, 1), 1D), {higher})) AS multiple"
-    rungs = stated.selectExpr("*", "amt_credit AS requested", "amt_annuity AS instalment", f"{bearable} AS most", ladder)
+    rungs = assign(stated, requested="amt_credit", instalment="amt_annuity", most=bearable).selectExpr("*", ladder)
     scaled = assign(rungs, amt_credit="amt_credit * multiple", amt_annuity="amt_annuity * multiple")
     offer = ["submission_id", CLIENT, "requested", "instalment", "most"]
     climbs = summarize(

@@ -76,7 +76,7 @@ def _as_ensemble(spark: SparkSession, classifier: GBTClassificationModel | Rando
     """The trees of a classifier, read from its saved form."""
     boosted, weights = isinstance(classifier, GBTClassificationModel), np.array(classifier.treeWeights)
     cover = "impurityStats[0]" if boosted else "(impurityStats[0] + impurityStats[1])"
-    with workspace(spark, "trees") as work:
+    with workspace(spark, "trees", frees_shuffles=False) as work:
         classifier.save(folder := work.folder())
         saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
         nodes = saved.selectExpr(

@@ -84,7 +84,8 @@ def unseen_shares(incoming: DataFrame, fitted: Preprocessing) -> DataFrame:
     """Per month and feature with any unseen category: the share of the month's submissions that have one."""
     found = summarize(_unseen_counts(incoming, fitted, ["month"]), ["month", "feature"], n_unseen="sum(n_submissions)")
     months = summarize(incoming.selectExpr(_MONTH), ["month"], n_submissions="count(*)")
-    return found.join(months, "month").selectExpr(_MONTH_NAME, "feature", "n_unseen", "n_unseen / n_submissions AS share")
+    share = "n_unseen / n_submissions AS share"
+    return found.join(months, "month").selectExpr(_MONTH_NAME, "feature", "n_unseen", share)
 
 
 def bad_amount_alerts(baseline: DataFrame, incoming: DataFrame, margin: Fraction = SHARE_MARGIN) -> DataFrame:

@@ -58,8 +58,11 @@ def _write(lake: Lake, feed: str, deliveries: DataFrame, dt: str | None) -> tupl
     rows_in, newest = deliveries.selectExpr("count(*)", "max(dt)").first()
     target, folder, counts = keyed(lake, feed), table(lake, feed).new_folder(dt or newest), Observation()
     fixed = F.expr(f"count_if({cleaning.has_anomaly(deliveries)}) AS values_fixed")
-    current = target.in_ranges(records.newest(deliveries, RECORD_ID[feed]))
-    target.write(cleaning.repair(current.observe(counts, F.expr("count(*) AS rows_out"), fixed)), folder)
+
+    def repaired(current: DataFrame) -> DataFrame:
+        return cleaning.repair(current.observe(counts, F.expr("count(*) AS rows_out"), fixed))
+
+    target.write(records.newest(deliveries, RECORD_ID[feed]), rows_in, folder, repaired)
     kept = counts.get if rows_in else {"rows_out": 0, "values_fixed": 0}
     report = {"rows_in": rows_in, "rows_removed": rows_in - kept["rows_out"], **kept}
     storage.write_json(lake.spark, f"{folder}/{_REPORT}", report)
@@ -80,7 +83,8 @@ def publish(lake: Lake, feed: str, deliveries: DataFrame, dt: str | None = None)
 def _build(lake: Lake, feed: str, dt: str | None) -> None:
     spark, target = lake.spark, table(lake, feed)
     version, everything = bronze.version(lake, feed), bronze.deliveries(lake, feed)
-    is_past = dt and (dt < max(target.snapshots(), default=dt) or not everything.where(f"dt > {sql.text(dt)}").isEmpty())
+    later = everything.where(f"dt > {sql.text(dt)}")
+    is_past = dt and (dt < max(target.snapshots(), default=dt) or not later.isEmpty())
     if is_past:
         target.point({dt: _write(lake, feed, bronze.deliveries(lake, feed, dt), dt)[0]})
         if target.document(_SOURCES) == version:

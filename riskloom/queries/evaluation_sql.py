@@ -59,7 +59,8 @@ RISK_APPETITE_CUTOFFS = f"""
     WITH known AS MATERIALIZED (SELECT probability, target FROM {labelled_scores()}),
     tried AS (
         SELECT cutoff, count(*) AS approved, sum(target) AS defaults
-        FROM (SELECT probability AS cutoff FROM known UNION SELECT 1) JOIN known ON probability < cutoff GROUP BY cutoff),
+        FROM (SELECT probability AS cutoff FROM known UNION SELECT 1)
+        JOIN known ON probability < cutoff GROUP BY cutoff),
     policy AS (
         SELECT appetite_pct, max(cutoff) AS cutoff
         FROM (VALUES (2), (3), (4), (5)) AS asked(appetite_pct)

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,16 +73,15 @@ class Workspace:
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+def workspace(spark: SparkSession, purpose: str, frees_shuffles: bool = True) -> Iterator[Workspace]:
     """A new scratch folder for a job of many steps, removed when the block ends.
 
-    Inside the block Spark frees the shuffle files of a step as soon as its table is written, so the
-    job needs the disk of its largest step only. Pass what must outlive the block through ``stored``.
+    Pass what must outlive the block through ``stored``. With ``frees_shuffles`` the session frees the
+    shuffle files of a step as soon as its table is written, so the job needs the disk of its largest
+    step only. That is a setting of the whole session; leave it off in jobs that run side by side.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with storage.temporary_folder(spark, scratch_root(spark), purpose) as folder:
-            yield Workspace(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with ExitStack() as leaving:
+        if frees_shuffles:
+            leaving.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        yield Workspace(leaving.enter_context(storage.temporary_folder(spark, scratch_root(spark), purpose)))

@@ -14,6 +14,8 @@ from riskloom.sources.lake import LATEST, LakeTable, Part
 
 ROWS_PER_PART = 1_000_000
 
+_BATCH = "_batch.json"
+
 # From the stored rows near a change, and the change, to the rows that take their place.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -51,12 +53,17 @@ class KeyedTable:
         touched = {no for a, b in keys.select(first, last).distinct().collect() for no in range(a, b + 1)}
         return [parts[no] for no in touched], [part for no, part in enumerate(parts) if no not in touched]
 
-    def in_ranges(self, rows: DataFrame) -> DataFrame:
-        """The rows dealt out by key range, as ``write`` needs them."""
-        return rows.repartitionByRange(*self._order)
+    def write(self, rows: DataFrame, at_most: int, folder: str, finish: Callable[[DataFrame], DataFrame]) -> None:
+        """Fill a new folder with a whole version of ``at_most`` rows; those of a single part need no ranges.
+
+        ``finish`` is applied as the rows are written, so it sees each once, although Spark samples them first.
+        """
+        if at_most <= ROWS_PER_PART:
+            finish(rows).write.parquet(folder)
+        else:
+            self._write_parts(finish(rows.repartitionByRange(*self._order)), folder, [])
 
-    def write(self, ranged: DataFrame, folder: str, beside: Sequence[Part] = ()) -> None:
-        """Fill a new folder with a version that has these rows and the parts ``beside``."""
+    def _write_parts(self, ranged: DataFrame, folder: str, beside: Sequence[Part]) -> None:
         # No new file may reach across a part that stays.
         filed = ranged.withColumn("stretch", _count_below([part.high for part in beside], self._key, "right"))
         writer = filed.sortWithinPartitions("stretch", *self._order).write.option("maxRecordsPerFile", ROWS_PER_PART)
@@ -81,14 +88,14 @@ class KeyedTable:
 
         A merge that must not be repeated, such as a sum, names its ``batch_id``; a replay is then ignored.
         """
-        spark, folder = self._table.spark, self._table.new_folder(dt)
-        if batch_id is not None and storage.exists(spark, f"{self._table.folders().get(LATEST, folder)}/_{batch_id}"):
+        if batch_id is not None and self._table.document(_BATCH) == batch_id:
             return
-        schema, parts = self._latest(changes.schema)
+        folder, (schema, parts) = self._table.new_folder(dt), self._latest(changes.schema)
         touched, others = self._split(parts, changes)
-        self.write(self.in_ranges(merge(self._table.read_files(schema, touched), changes)), folder, others)
+        merged = merge(self._table.read_files(schema, touched), changes)
+        self._write_parts(merged.repartitionByRange(*self._order), folder, others)
         if batch_id is not None:
-            storage.write_text(spark, f"{folder}/_{batch_id}", "")
+            storage.write_json(self._table.spark, f"{folder}/{_BATCH}", batch_id)
         self._table.point({name: folder for name in (LATEST, dt) if name})
 
 

@@ -58,7 +58,7 @@ def request_health(lake: Lake, request_log: DataFrame, every: str | None = None)
     def absorb(batch: DataFrame, batch_id: int) -> None:
         known = counted.near(batch, batch.select("request_id").schema)
         fresh = requests.distinct_requests(batch).join(known, "request_id", "left_anti")
-        with workspace(lake.spark, "requests") as work:
+        with workspace(lake.spark, "requests", frees_shuffles=False) as work:
             tallies = work.store(requests.tallies(requests.validate(fresh)))
             daily.upsert(tallies.drop("request_id"), reduced_by(requests.add_up, *key), batch_id=batch_id)
             counted.upsert(tallies.select("request_id"), DataFrame.union)

@@ -34,7 +34,8 @@ def clean_applications(lake: Lake, deliveries: DataFrame, every: str | None = No
         silver.upsert(lake, feed, bronze.keep_streamed(lake, feed, batch, batch_id))
 
     runs.run(deliveries.writeStream.foreachBatch(absorb), lake, "clean_applications", every)
-    counts = summarize(bronze.streamed(lake, feed).read_parts(schema=deliveries.schema), [CLIENT], deliveries="count(*)")
+    streamed = bronze.streamed(lake, feed).read_parts(schema=deliveries.schema)
+    counts = summarize(streamed, [CLIENT], deliveries="count(*)")
     rows = cleaning.without_positions(silver.keyed(lake, feed).read(deliveries.schema))
     return rows.join(counts, CLIENT, "left").fillna({"deliveries": 0})
 
@@ -42,7 +43,8 @@ def clean_applications(lake: Lake, deliveries: DataFrame, every: str | None = No
 def _credit_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The arrived credits that nothing known is newer than, each also as ``gone`` for a former owner."""
     before = known.select(_CREDIT, F.struct(CLIENT, "dt", "row_no").alias("before"))
-    current = arrived.join(before, _CREDIT, "left").where("before IS NULL OR (dt, row_no) >= (before.dt, before.row_no)")
+    not_older = "before IS NULL OR (dt, row_no) >= (before.dt, before.row_no)"
+    current = arrived.join(before, _CREDIT, "left").where(not_older)
     roles = f"explode(IF(before.{CLIENT} IS NULL OR before.{CLIENT} <=> {CLIENT}, array(false), array(false, true)))"
     both = current.selectExpr("*", f"{roles} AS gone")
     return assign(both, **{CLIENT: f"IF(gone, before.{CLIENT}, {CLIENT})"}).drop("before")
@@ -64,7 +66,7 @@ def bureau_features(lake: Lake, deliveries: DataFrame, every: str | None = None)
     features = KeyedTable(lake.table(BUREAU_FEATURES), CLIENT)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        with workspace(lake.spark, "credits") as work:
+        with workspace(lake.spark, "credits", frees_shuffles=False) as work:
             known = owners.near(batch, batch.select(*_OWNERSHIP).schema)
             changes = work.store(_credit_changes(records.newest(batch, _CREDIT), known))
             owned = changes.where(f"{CLIENT} IS NOT NULL")

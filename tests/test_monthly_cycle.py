@@ -180,7 +180,8 @@ def test_monitoring_again_raises_no_alert_twice_and_keeps_those_of_other_periods
     by_month = "check_name != 'volume'"
     first = tuples(monitoring.watch(cycled, submissions, served).where(by_month))
     assert any(period == "2026-04" for _, period, *_ in first)
-    assert tuples(monitoring.watch(cycled, submissions.where("month(received_at) = 5"), served).where(by_month)) == first
+    only_may = submissions.where("month(received_at) = 5")
+    assert tuples(monitoring.watch(cycled, only_may, served).where(by_month)) == first
 
 
 def test_stored_releases_can_be_imported_and_rolled_back(spark, lake, folder, capsys):

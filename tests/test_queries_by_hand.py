@@ -17,7 +17,7 @@ from tests.made_up_tables import write_tables
 
 
 def _rows(names: str, *rows, **constants) -> list[dict]:
-    return [{"row_no": no, "dt": "2025-01", **constants, **dict(zip(names.split(), row))} for no, row in enumerate(rows)]
+    return [dict(zip(names.split(), row), row_no=no, dt="2025-01", **constants) for no, row in enumerate(rows)]
 
 
 @pytest.fixture(scope="module")

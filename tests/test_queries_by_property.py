@@ -14,7 +14,7 @@ from riskloom.queries.features_sql import ENRICHED, HOLDOUT_SPLIT
 from riskloom.queries.inputs_sql import labelled_scores, separation
 from riskloom.queries.scoring_sql import SCORED, SHAP_CONTRIBUTIONS
 from riskloom.schemas import FEEDS
-from tests.comparing import run_sql
+from tests.comparing import data_dir, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -136,7 +136,8 @@ def test_cutoff_arms_share_out_all_clients_and_approve_more_as_the_cutoff_rises(
     assert arms[0].approval_significant and arms[0].approval_z < 0
 
 
-def test_every_approved_client_with_stated_amounts_and_no_other_gets_one_affordable_offer(spark, folder):
+def test_every_approved_client_with_stated_amounts_and_no_other_gets_one_affordable_offer(spark):
+    folder = data_dir("sf0.01")
     newest = f"""FROM {SCORED} WHERE sk_id_curr NOTNULL
         QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY received_at DESC, submission_id DESC) = 1"""
     stated = " AND ".join(f"amt_{name} > 0 AND isfinite(amt_{name})" for name in ("credit", "annuity", "income_total"))

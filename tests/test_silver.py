@@ -4,9 +4,9 @@ import pytest
 
 from riskloom.operators import cleaning, records
 from riskloom.plans import bronze, silver
-from riskloom.sources import storage
+from riskloom.sources import storage, upserts
 from tests.comparing import plan, tuples
-from tests.landing import land
+from tests.landing import land, unreadable
 
 BUREAU = "bureau_credits"
 
@@ -25,7 +25,9 @@ def deliveries(frame):
     )
 
 
-def test_the_newest_whole_row_wins_and_the_report_accounts_for_the_rest(spark, lake, deliveries):
+@pytest.mark.parametrize("part_size", [100, 1])
+def test_the_newest_row_wins_and_the_report_accounts_for_the_rest(spark, lake, deliveries, monkeypatch, part_size):
+    monkeypatch.setattr(upserts, "ROWS_PER_PART", part_size)
     cleaned = silver.publish(lake, "applications", deliveries)
     assert tuples(cleaned) == [("2025-01", 2, None), ("2025-02", 3, None), ("2025-03", 1, 100.0)]
     folder = silver.table(lake, "applications").folder("2025-03")
@@ -97,3 +99,15 @@ def test_months_merge_to_the_same_table_in_any_order_and_twice(lake, frame):
         (4, "2026-02", 0, None),
         (5, "2026-01", 53, None),
     ]
+
+
+def test_merging_one_credit_leaves_the_other_ranges_and_the_snapshot_alone(spark, lake, monkeypatch):
+    monkeypatch.setattr(upserts, "ROWS_PER_PART", 25)
+    silver.publish(lake, BUREAU, spark.range(100).selectExpr("id AS row_no", "'2025-12' AS dt", "id AS sk_id_bureau"))
+    land(lake, "2026-01-02", BUREAU, "1.csv", "sk_id_bureau", "60")
+    bronze.ingest(lake)
+    table = silver.table(lake, BUREAU)
+    with unreadable([part for part in table.parts(table.folder())[1] if part.low != 50]):
+        silver.merge_months(lake, BUREAU)
+    assert tuples(table.read().groupBy("dt").count()) == [("2025-12", 99), ("2026-01", 1)]
+    assert len(set(table.read().inputFiles()) & set(table.read("2025-12").inputFiles())) == 3
