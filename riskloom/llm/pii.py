@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import crf
@@ -20,6 +20,8 @@ from riskloom.llm.arrays import run_bounds, to_structs, unroll
 from riskloom.llm.pii_rules import KINDS, Span, formatted_spans, is_card, secret_spans
 from riskloom.llm.tasks import CHUNK_BYTES, per_text, with_labels
 from riskloom.llm.texts import Spans, Texts, byte_table
+from riskloom.operators.frames import union
+from riskloom.sources.scratch import stored
 
 _LOWER, _UPPER, _DIGIT, _MARK = 1, 2, 4, 8
 _LENGTH_STEPS = (2, 3, 4, 5, 9, 13, 20, 32)
@@ -135,10 +137,10 @@ def label_by_rules(documents: DataFrame, max_documents: int = 10_000, per_kind:
     sample = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_documents)
     lines = with_labels(documents, sample).select(F.explode(F.split("text", "\n")).alias("text"))
     lines = lines.where("length(text) BETWEEN 1 AND 600").distinct()
-    lines = lines.withColumn("spans", per_text(lambda: _rule_labels, _SPANS))
-    stratum = F.expr("coalesce(get(spans, 0).kind, string(text RLIKE '[0-9]'))")
-    place = F.row_number().over(Window.partitionBy(stratum).orderBy(F.xxhash64("text")))
-    return lines.withColumn("place", place).where(F.col("place") <= per_kind).drop("place")
+    lines = stored(lines.withColumn("spans", per_text(lambda: _rule_labels, _SPANS)), "labelled-lines")
+    stratum = F.expr("coalesce(get(spans, 0).kind, IF(text RLIKE '[0-9]', 'digits', 'plain'))")
+    strata = (lines.where(stratum == name) for name in (*KINDS, "secret", "digits", "plain"))
+    return union(alike.orderBy(F.xxhash64("text")).limit(per_kind) for alike in strata)
 
 
 def _tagged(tagger: Tagger, texts: Texts) -> Iterator[tuple[int, Span]]:
