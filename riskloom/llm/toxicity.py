@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import bounds_of, mix, row_sums, unroll, window_hashes
+from riskloom.llm.arrays import bounds_of, row_sums, unroll, window_hashes
 from riskloom.llm.tasks import per_text, text_chunks, with_labels
 from riskloom.llm.texts import PLAIN_WORDS, Texts
 
@@ -95,25 +95,33 @@ def _calibrate(design: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _distinct_segments(plain: Texts) -> tuple[np.ndarray, ...]:
+    """The hash, text, start and size of each text's distinct word beginnings, which include the spaces."""
+    words = plain.words()
+    owners, extra = unroll(np.clip(words.ends - words.starts + 2, _SHORTEST - 1, _LONGEST) - _SHORTEST + 1)
+    rows, starts, sizes = unroll(words.counts)[0][owners], words.starts[owners] - 1, _SHORTEST + extra
+    hashes = plain.hashes(starts, starts + sizes)
+    _, distinct = np.unique(hashes ^ rows.view(np.uint64), return_index=True)
+    return hashes[distinct], *(part[distinct].astype(np.int32) for part in (rows, starts, sizes))
+
+
 class _Segments:
-    """The word beginnings of the examples: ``holders[i]`` contains the segment ``codes[i]``."""
+    """The word beginnings that examples share: ``holders[i]`` contains the segment ``codes[i]``."""
 
     def __init__(self, chunks: list[Texts]):
-        holders, segments, origins = [], [], bounds_of([len(chunk) for chunk in chunks])
-        for origin, plain in zip(origins, chunks):
-            words = plain.words()
-            owners, extra = unroll(np.clip(words.ends - words.starts + 2, _SHORTEST - 1, _LONGEST) - _SHORTEST + 1)
-            rows, starts = unroll(words.counts)[0][owners], words.starts[owners] - 1
-            ends = starts + _SHORTEST + extra
-            _, distinct = np.unique(plain.hashes(starts, ends) + mix(rows), return_index=True)
-            holders.append((origin + rows[distinct]).astype(np.int32))
-            segments.append(pa.array(plain.slices(starts[distinct], ends[distinct]), pa.binary()))
-        coded = pa.concat_arrays(segments).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        recurring = np.bincount(codes) > 1
-        self.values = coded.dictionary.filter(pa.array(recurring)).to_pylist()
-        self.holders = np.concatenate(holders)[recurring[codes]]
-        self.codes = (np.cumsum(recurring, dtype=np.int32) - 1)[codes[recurring[codes]]]
+        found = list(map(_distinct_segments, chunks))
+        hashes = np.concatenate([hashes for hashes, *_ in found])
+        hashes.sort()
+        recurring = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
+        self.values, holders, codes = [b""] * len(recurring), [], []
+        for origin, plain, (hashes, rows, starts, sizes) in zip(bounds_of(list(map(len, chunks))), chunks, found):
+            places = np.searchsorted(recurring, hashes)
+            kept = np.flatnonzero(np.searchsorted(recurring, hashes, "right") > places)
+            holders.append((origin + rows[kept]).astype(np.int32))
+            codes.append(places[kept].astype(np.int32))
+            for code, segment in zip(places[kept].tolist(), plain.slices(starts[kept], starts[kept] + sizes[kept])):
+                self.values[code] = segment
+        self.holders, self.codes = np.concatenate(holders), np.concatenate(codes)
 
     def counts(self, examples: np.ndarray) -> np.ndarray:
         """For each segment, how many of the marked examples contain it."""
