@@ -12,7 +12,8 @@ from riskloom.sources.scratch import Workspace
 
 
 def _ends(links: DataFrame) -> DataFrame:
-    return links.selectExpr("explode(array(high, low)) AS node", "low")
+    """Both ends of every link as ``node``, each beside the lesser end."""
+    return links.union(links.select("low", "low")).toDF("node", "low")
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -40,5 +41,5 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     links = links.selectExpr("greatest(doc_id, other_id) AS high", "least(doc_id, other_id) AS low")
     links = work.store(links.where("high > low").distinct())
     while not _all_stars(links):
-        links = work.store(_small_star(work.store(_large_star(links))))
+        links = work.store(_small_star(_large_star(links)))
     return _ends(links).distinct().toDF("doc_id", "component_id")

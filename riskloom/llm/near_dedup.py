@@ -27,7 +27,7 @@ from riskloom.llm.arrays import bounds_of, from_lists, mix, row_sums, run_bounds
 from riskloom.llm.components import connected_components
 from riskloom.llm.tasks import identified, identified_texts, map_groups, map_texts, with_findings
 from riskloom.llm.texts import Texts
-from riskloom.operators.frames import summarize, union
+from riskloom.operators.frames import assign, summarize, union
 from riskloom.operators.joins import attach
 from riskloom.sources.scratch import Workspace, stored, workspace
 
@@ -154,11 +154,11 @@ def _compare_sets(percent: int, batch: pa.RecordBatch, groups: np.ndarray) -> It
 
 def _branch(frontier: DataFrame, search: ChosenPath) -> DataFrame:
     """One level down from each document's ``nodes``: its ``node`` and that one's size ``n``, if above 1."""
-    branches = f"({100 // search.percent} + int(pmod(xxhash64(node), {search.percent}) < {100 % search.percent}))"
-    token = f"tokens[int(pmod(xxhash64(node, branch), {search.n_hashes}))]"
-    parents = frontier.selectExpr("doc_id", "tokens", "explode(nodes) AS node")
-    children = parents.selectExpr("*", f"explode(sequence(1, {branches})) AS branch")
-    children = children.selectExpr("doc_id", f"xxhash64(node, branch, {token}) AS node")
+    whole, extra = divmod(100, search.percent)
+    branches = f"sequence(1, {whole} + int(pmod(xxhash64(node), {search.percent}) < {extra}))"
+    child = f"xxhash64(node, branch, tokens[int(pmod(xxhash64(node, branch), {search.n_hashes}))])"
+    listed = assign(frontier, children=f"flatten(transform(nodes, node -> transform({branches}, branch -> {child})))")
+    children = listed.selectExpr("doc_id", "explode_outer(children) AS node")
     return attach(children, summarize(children, ["node"], n="count(*)").where("n > 1"), "node")
 
 
