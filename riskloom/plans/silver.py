@@ -10,10 +10,11 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions import sql
 from riskloom.operators import cleaning, records
-from riskloom.operators.frames import assign, require_columns, summarize
+from riskloom.operators.frames import assign, require_columns, summarize, union_labelled
 from riskloom.plans import bronze
 from riskloom.schemas import FEEDS, RECORD_ID
 from riskloom.session import concurrently
@@ -139,10 +140,11 @@ def backfill(lake: Lake, feed: str, deliveries: DataFrame, redo: Collection[str]
 
 def application_snapshot_summary(lake: Lake) -> DataFrame:
     """Per stored snapshot of applications: its clients, how many are new or resent, and key figures."""
-    reader = lake.spark.read.schema("dt string, target bigint, amt_credit double, days_employed double")
-    rows = reader.parquet(*table(lake, "applications").snapshots().values())
+    target = table(lake, "applications")
+    schema = StructType.fromDDL("dt string, target bigint, amt_credit double, days_employed double")
+    parts = {dt: target.parts(folder)[1] for dt, folder in target.snapshots().items()} or {"": []}
     totals = summarize(
-        assign(rows, snapshot_dt="left(substring_index(input_file_name(), '/snapshot_dt=', -1), 7)"),
+        union_labelled({dt: target.read_files(schema, files) for dt, files in parts.items()}, "snapshot_dt"),
         ["snapshot_dt"],
         n_clients="count(*)",
         delivered="count_if(dt = snapshot_dt)",
