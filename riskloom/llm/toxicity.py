@@ -96,36 +96,41 @@ def _calibrate(design: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def _distinct_segments(plain: Texts) -> tuple[np.ndarray, ...]:
-    """The hash, text, start and size of each text's distinct word beginnings, which include the spaces."""
+    """The hash, text, start and end of each text's distinct word beginnings, which include the spaces."""
     words = plain.words()
     owners, extra = unroll(np.clip(words.ends - words.starts + 2, _SHORTEST - 1, _LONGEST) - _SHORTEST + 1)
     rows, starts, sizes = unroll(words.counts)[0][owners], words.starts[owners] - 1, _SHORTEST + extra
     hashes = plain.hashes(starts, starts + sizes)
     _, distinct = np.unique(hashes ^ rows.view(np.uint64), return_index=True)
-    return hashes[distinct], *(part[distinct].astype(np.int32) for part in (rows, starts, sizes))
+    return hashes[distinct], rows[distinct], starts[distinct], (starts + sizes)[distinct]
+
+
+def _recurring(hashes: np.ndarray) -> np.ndarray:
+    """The hashes that occur more than once, in order. The argument is sorted in place."""
+    hashes.sort()
+    again = hashes[1:] == hashes[:-1]
+    return hashes[1:][again & np.diff(again, prepend=False)]
 
 
 class _Segments:
-    """The word beginnings that examples share: ``holders[i]`` contains the segment ``codes[i]``."""
+    """The word beginnings that examples share, as ``values``, and which example contains which."""
 
     def __init__(self, chunks: list[Texts]):
-        found = list(map(_distinct_segments, chunks))
-        hashes = np.concatenate([hashes for hashes, *_ in found])
-        hashes.sort()
-        recurring = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
-        self.values, holders, codes = [b""] * len(recurring), [], []
-        for origin, plain, (hashes, rows, starts, sizes) in zip(bounds_of(list(map(len, chunks))), chunks, found):
+        recurring = _recurring(np.concatenate([_distinct_segments(plain)[0] for plain in chunks]))
+        self.values, self._entries, unnamed = [b""] * len(recurring), [], np.ones(len(recurring), bool)
+        for origin, plain in zip(bounds_of(list(map(len, chunks))), chunks):
+            hashes, rows, starts, ends = _distinct_segments(plain)
             places = np.searchsorted(recurring, hashes)
             kept = np.flatnonzero(np.searchsorted(recurring, hashes, "right") > places)
-            holders.append((origin + rows[kept]).astype(np.int32))
-            codes.append(places[kept].astype(np.int32))
-            for code, segment in zip(places[kept].tolist(), plain.slices(starts[kept], starts[kept] + sizes[kept])):
+            self._entries.append(np.array([origin + rows[kept], places[kept]], np.int32))
+            new = kept[unnamed[places[kept]]]
+            unnamed[places[new]] = False
+            for code, segment in zip(places[new].tolist(), plain.slices(starts[new], ends[new])):
                 self.values[code] = segment
-        self.holders, self.codes = np.concatenate(holders), np.concatenate(codes)
 
     def counts(self, examples: np.ndarray) -> np.ndarray:
         """For each segment, how many of the marked examples contain it."""
-        return np.bincount(self.codes[examples[self.holders]], minlength=len(self.values))
+        return sum(np.bincount(codes[examples[rows]], minlength=len(self.values)) for rows, codes in self._entries)
 
     def cover(self, own: np.ndarray, others: np.ndarray) -> list[bytes]:
         """The segments that best tell the ``own`` examples from the ``others``, none within another.
@@ -136,10 +141,10 @@ class _Segments:
         n_own, n_others = self.counts(own), self.counts(others)
         purity, base_rate = n_own / (n_own + n_others + 0.5), (own.sum() + 1) / (own.sum() + others.sum() + 2)
         evidence = -np.log(base_rate) * n_own * ((purity - base_rate) / (1 - base_rate)).clip(0) ** 2
-        telling = np.flatnonzero(evidence > _EVIDENCE_PER_LOG_COUNT * np.log(n_own + 2))
-        entries = own[self.holders] & np.isin(self.codes, telling, kind="table")
-        codes, holders, covered, chosen = self.codes[entries], self.holders[entries], np.zeros(len(own)), []
-        for code in sorted(telling, key=lambda code: (-evidence[code], -len(self.values[code]))):
+        telling = evidence > _EVIDENCE_PER_LOG_COUNT * np.log(n_own + 2)
+        holders, codes = np.hstack([part[:, own[part[0]] & telling[part[1]]] for part in self._entries])
+        covered, chosen = np.zeros(len(own)), []
+        for code in sorted(np.flatnonzero(telling), key=lambda code: (-evidence[code], -len(self.values[code]))):
             segment, examples = self.values[code], holders[codes == code]
             needed = covered[examples].min() < _WELL_COVERED
             if needed and not any(segment in other or other in segment for other in chosen):
