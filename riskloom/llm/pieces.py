@@ -13,6 +13,7 @@ import codecs
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +32,8 @@ SPACE_MARK = "▁"
 
 _NEVER = -math.inf
 _MEMO_BITS = 21
+_REMEMBERED = 2**15
+_FEW_WORDS = 16
 # No UTF-8 text has the bytes FE or FF. The former stands for both, and the latter for a control id.
 _CONTROL = b"\xff"
 _PROBE = "  Ｕnusual   ﬁne\tprint, naïvely retokenised: 1234 \U000e0041 "
@@ -141,18 +144,30 @@ def _each_bad_byte() -> str:
 
 
 class _Encoder:
-    """The encoder of one task. It remembers the verdicts on pairs of pieces in a table of fixed size."""
+    """The encoder of one task. It remembers the verdicts on pairs of pieces, in tables of fixed size."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary, self._histories = vocabulary, {}
+        self._vocabulary = vocabulary
+        self._history, self._apart, self._step = map(lru_cache(_REMEMBERED), (self._history, self._apart, self._step))
         self._lengths = np.array([len(surface) for surface in vocabulary.surfaces])
-        self._is_byte = np.isin(np.arange(len(self._lengths)), vocabulary.byte_ids)
+        self._byte_ids = set(vocabulary.byte_ids)
         self._pairs, self._verdicts = np.full(2**_MEMO_BITS, -1), np.zeros(2**_MEMO_BITS, bool)
 
     def _history(self, no: int) -> list[State]:
-        if no not in self._histories:
-            self._histories[no] = _merge_history(self._vocabulary.surfaces[no].decode(), self._vocabulary.scores)
-        return self._histories[no]
+        return _merge_history(self._vocabulary.surfaces[no].decode(), self._vocabulary.scores)
+
+    def _apart(self, left: int, right: int) -> bool:
+        return left in self._byte_ids or _stay_apart(self._history(left), self._history(right), self._vocabulary.scores)
+
+    def _step(self, state: int, byte: int) -> tuple[int, list[tuple[int, int]]]:
+        """The next state, and the id and length of each piece that ends in it."""
+        automaton, found = self._vocabulary.automaton, []
+        (state,) = automaton.move(np.array([state]), np.array([byte])).tolist()
+        piece = int(automaton.longest[state])
+        while piece >= 0:
+            found.append((piece, int(self._lengths[piece])))
+            piece = int(automaton.shorter[piece])
+        return state, found
 
     def _compatible(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         pairs = lefts << 32 | rights
@@ -160,24 +175,37 @@ class _Encoder:
         verdicts, unknown = self._verdicts[slots], np.flatnonzero(self._pairs[slots] != pairs)
         if len(unknown):
             new, codes = np.unique(pairs[unknown], return_inverse=True)
-            histories = (map(self._history, divmod(pair, 2**32)) for pair in new.tolist())
-            verdicts[unknown] = np.array([_stay_apart(*both, self._vocabulary.scores) for both in histories])[codes]
+            verdicts[unknown] = np.array([self._apart(*divmod(pair, 2**32)) for pair in new.tolist()])[codes]
             self._pairs[slots[unknown]], self._verdicts[slots[unknown]] = pairs[unknown], verdicts[unknown]
         return verdicts
 
+    def _finish_word(self, data: list[int], last: list[int], done: int, state: int) -> list[int]:
+        """Fill the rest of one word's table. Array operations would cost too much per byte of a long word."""
+        for end in range(done, len(data)):
+            state, candidates = self._step(state, data[end])
+            for piece, length in candidates:
+                if length > end or self._apart(last[end - length], piece):
+                    last[end] = piece
+                    break
+        return last
+
     def _prefix_table(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The last id of every prefix of every word. Where no piece ends, that is the id of the byte."""
         automaton, states = self._vocabulary.automaton, np.zeros(len(bounds) - 1, np.int64)
         last = np.array(self._vocabulary.byte_ids)[data]
         for done, ends in enumerate(in_step(bounds)):
+            if len(ends) < _FEW_WORDS:
+                for state, at, stop in zip(states, ends, bounds[np.searchsorted(bounds, ends, "right")]):
+                    word = slice(at - done, stop)
+                    last[word] = self._finish_word(data[word].tolist(), last[word].tolist(), done, int(state))
+                break
             states = automaton.move(states[: len(ends)], data[ends])
             candidates = automaton.longest[states]
             while len(ends := ends[candidates >= 0]):
                 last[ends] = candidates = candidates[candidates >= 0]
                 lengths = self._lengths[candidates]
-                before = last[ends - lengths]
-                doubtful = np.flatnonzero((lengths <= done) & ~self._is_byte[before])
-                refused = doubtful[~self._compatible(before[doubtful], candidates[doubtful])]
+                inner = np.flatnonzero(lengths <= done)
+                refused = inner[~self._compatible(last[(ends - lengths)[inner]], candidates[inner])]
                 ends, candidates = ends[refused], automaton.shorter[candidates[refused]]
         return last
 

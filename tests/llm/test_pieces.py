@@ -26,7 +26,7 @@ def vocabulary():
 def test_ids_and_decoded_texts_equal_the_library(documents, library, vocabulary):
     rng = random.Random(3)
     known = list(vocabulary.scores)
-    rows = [*ODD_TEXTS, "<s> <unk> <0x41>", "a▁b ▁", "﻿�\U0010ffff", prose(rng, 90_000), "=" * 5000]
+    rows = [*ODD_TEXTS, "<s> <unk> <0x41>", "a▁b ▁", "﻿�\U0010ffff", prose(rng, 90_000), "=" * 300_000]
     rows += [f"{mark * size}x{mark * size}" for mark in " -*.a" for size in range(40)]
     rows += ["".join(rng.choices(known, k=40)) for _ in range(500)]
     rows += ["".join(rng.choices("  ▁aet\n\r-=", k=60)) for _ in range(500)]
