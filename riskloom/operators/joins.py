@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 SALTS = 1024
 
+_ALL_PARTITIONS = 2**31 - 1
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], asking: DataFrame | None = None
@@ -26,6 +28,7 @@ def attach(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str
     """Join an aggregate back to the rows that it sums up, although a key may be hot.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
-    aggregate that is already partitioned by the keys prevents this, so it is dealt out anew.
+    aggregate that is already partitioned by the keys prevents this. A coalesce that merges nothing
+    hides that partitioning.
     """
-    return rows.join(summary.hint("rebalance"), keys, how)
+    return rows.join(summary.coalesce(_ALL_PARTITIONS), keys, how)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from riskloom.operators.joins import attach
 from riskloom.queries import evaluation, features, scoring, service
 from tests.comparing import data_dir, plan
 
@@ -42,3 +43,17 @@ def test_a_body_is_parsed_in_one_place_after_the_endpoint_filter_reached_the_sca
     steps = planned(service.form_factors)
     assert "EqualTo(endpoint,predict)" in steps
     assert sum("from_json" in step for step in steps.splitlines()) == 1
+
+
+def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, configured):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, -1, id % 1000) AS key")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with configured(settings):
+        joined = attach(rows, rows.groupBy("key").count(), "key")
+        assert len(joined.toArrow()) == 90_000
+        assert "skew=true" in plan(joined)
