@@ -1,8 +1,9 @@
-"""Starting a session, and running independent Spark actions side by side in one."""
+"""Starting a session, changing its settings for a while, and running independent actions side by side."""
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,16 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give settings of the whole session other values until the block ends, however it ends."""
+    with ExitStack() as leaving:
+        for name, value in settings.items():
+            leaving.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

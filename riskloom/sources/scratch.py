@@ -4,15 +4,16 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.session import changed_settings
 from riskloom.sources import storage
 
 SETTING = "spark.checkpoint.dir"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _configuring = threading.RLock()
 
 
@@ -80,8 +81,8 @@ def workspace(spark: SparkSession, purpose: str, frees_shuffles: bool = True) ->
     shuffle files of a step as soon as its table is written, so the job needs the disk of its largest
     step only. That is a setting of the whole session; leave it off in jobs that run side by side.
     """
-    with ExitStack() as leaving:
-        if frees_shuffles:
-            leaving.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        yield Workspace(leaving.enter_context(storage.temporary_folder(spark, scratch_root(spark), purpose)))
+    with (
+        changed_settings(spark, _SHUFFLE_CLEANUP if frees_shuffles else {}),
+        storage.temporary_folder(spark, scratch_root(spark), purpose) as folder,
+    ):
+        yield Workspace(folder)

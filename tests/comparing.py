@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -19,10 +20,10 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def run_sql(statement: str, folder: str) -> pa.Table:
+def run_sql(statement: str, folder: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """The result of a statement over the folder's tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 

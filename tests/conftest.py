@@ -1,11 +1,12 @@
 """One small Spark session for all tests, and helpers to build and read little tables."""
 
-from contextlib import chdir, contextmanager
+from contextlib import chdir
+from functools import partial
 
 import pytest
 
 from riskloom.operators.frames import constant_rows
-from riskloom.session import local_session
+from riskloom.session import changed_settings, local_session
 from riskloom.sources.lake import Lake
 from tests import made_up_tables
 
@@ -56,19 +57,7 @@ def frame(spark):
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def change(settings):
-        before = {name: spark.conf.get(name) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return change
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
