@@ -128,15 +128,17 @@ def _rule_labels(lines: Texts) -> pa.Array:
     return pa.array([formatted_spans(line) + secret_spans(line) for line in _decoded(lines)], _ARROW_SPANS)
 
 
-def label_by_rules(documents: DataFrame, max_documents: int = 10_000, per_kind: int = 150) -> DataFrame:
+def label_by_rules(
+    documents: DataFrame, max_documents: int = 10_000, per_kind: int = 150, max_line_chars: int = 600
+) -> DataFrame:
     """A small table for ``train`` where nobody has annotated one: short lines, labelled by the rules.
 
-    From a sample of ``max_documents``, it takes up to ``per_kind`` lines with each kind of data or
-    with a secret, and as many without any, both with digits and without.
+    Of the lines of up to ``max_line_chars`` in a sample of ``max_documents``, it takes up to ``per_kind``
+    with each kind of data or with a secret, and as many without any, both with digits and without.
     """
     sample = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_documents)
     lines = with_labels(documents, sample).select(F.explode(F.split("text", "\n")).alias("text"))
-    lines = lines.where("length(text) BETWEEN 1 AND 600").distinct()
+    lines = lines.where(F.length("text").between(1, max_line_chars)).distinct()
     lines = stored(lines.withColumn("spans", per_text(lambda: _rule_labels, _SPANS)), "labelled-lines")
     stratum = F.expr("coalesce(get(spans, 0).kind, IF(text RLIKE '[0-9]', 'digits', 'plain'))")
     strata = (lines.where(stratum == name) for name in (*KINDS, "secret", "digits", "plain"))
