@@ -3,22 +3,21 @@
 Neither the vocabulary nor the trie is broadcast. Texts are gathered in *blocks* of half a million
 tokens, whose distinct words are joined with the vocabulary. A block's trigrams then go to their shards
 in compressed *parcels*, first to be counted and later to be looked up, so a task opens few shards.
-The answers return to their block in parcels too. Words are told apart by 64 bits of hash.
+The answers are gathered by document in parcels too. Words are told apart by 64 bits of hash.
 """
 
 from collections.abc import Iterator
 from dataclasses import asdict, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import bounds_of, row_sums, run_bounds, to_lists
-from riskloom.llm.tasks import Batches, identified_texts, map_batches, map_groups, text_chunks
+from riskloom.llm.arrays import bounds_of, mix, row_sums, run_bounds, to_lists
+from riskloom.llm.parcels import FAN_OUT, LOT_RECORDS, PARCELS, Route, pack, receive_in_lots, receive_whole, unpack
+from riskloom.llm.tasks import Batches, identified_texts, map_batches, text_chunks
 from riskloom.llm.trigram_model import STEP, TrigramModel, pair_keys, sum_equal
 from riskloom.operators.frames import summarize, union
 from riskloom.operators.ordering import running_totals
@@ -26,22 +25,7 @@ from riskloom.sources import storage
 from riskloom.sources.scratch import Workspace, scratch_folder, stored, workspace
 
 _BOUNDARY = 0
-_BLOCK_TOKENS = 2**19
 _TEXTS = "doc_ids array<long>, lengths array<long>, trains array<boolean>, tokens binary"
-_PARCELS = "shard long, size long, parcel binary"
-
-
-def _pack(rows: np.ndarray) -> bytes:
-    """Rows of integers, narrowed if they allow it, and compressed with equal-ranked bytes side by side."""
-    width = 8 if (rows >> 32).any() else 4
-    planes = np.ascontiguousarray(rows, f"<u{width}").view(np.uint8).reshape(len(rows), -1, width)
-    return bytes([len(rows), width]) + zstandard.compress(planes.swapaxes(1, 2).tobytes(), 1)
-
-
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    (n_rows, width), content = packed.as_buffer()[:2], zstandard.decompress(packed.as_buffer()[2:])
-    planes = np.frombuffer(content, np.uint8).reshape(n_rows, width, -1)
-    return np.stack(list(planes.swapaxes(0, 1)), axis=-1).view(f"<u{width}")[..., 0].astype(np.int64)
 
 
 def _one_row(**arrays: np.ndarray | pa.Array) -> dict:
@@ -53,7 +37,7 @@ def _rows(batches: Batches) -> Iterator[dict[str, np.ndarray]]:
     for batch in batches:
         for block in batch.to_struct_array():
             lists = {name: block[name].values.to_numpy(False) for name in block if name != "tokens"}
-            yield lists | {"tokens": _unpack(block["tokens"])[0]}
+            yield lists | {"tokens": unpack(block["tokens"])[0]}
 
 
 def _make_blocks(batches: Batches) -> Iterator[dict]:
@@ -65,14 +49,14 @@ def _make_blocks(batches: Batches) -> Iterator[dict]:
         tokens, words = coded.indices.to_numpy(), coded.dictionary
         counts = np.bincount(tokens[np.repeat(trains, lengths)], minlength=len(words))
         lists = _one_row(doc_ids=doc_ids, lengths=lengths, trains=trains, words=words, counts=counts)
-        return lists | {"tokens": [_pack(tokens[None])]}
+        return lists | {"tokens": [pack(tokens[None])]}
 
     lot = []
     for batch, texts in text_chunks(batches):
         words, hashes = texts.lower().hashed_words()
         hashes = np.insert(hashes.view(np.int64), words.bounds[1:], _BOUNDARY)
         lot.append((batch["doc_id"].to_numpy().copy(), words.counts + 1, batch["trains"].to_numpy(False), hashes))
-        if sum(len(part[-1]) for part in lot) >= _BLOCK_TOKENS:
+        if sum(len(part[-1]) for part in lot) >= LOT_RECORDS:
             yield block(lot)
             lot = []
     if lot:
@@ -97,7 +81,7 @@ def _number_tokens(batches: Batches) -> Iterator[dict]:
         tokens, places, known = map(block.pop, ("tokens", "places", "ids"))
         ids = np.zeros(tokens.max() + 1, np.int64)
         ids[places] = known
-        yield _one_row(**block) | {"tokens": [_pack(ids[tokens][None])]}
+        yield _one_row(**block) | {"tokens": [pack(ids[tokens][None])]}
 
 
 def _numbered(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -116,40 +100,46 @@ def _trigrams(block: dict[str, np.ndarray], model: TrigramModel) -> np.ndarray:
     return trigrams
 
 
-def _training_trigrams(model: TrigramModel, batches: Batches) -> Iterator[np.ndarray]:
-    for block in _rows(batches):
-        if block["trains"].any():
-            yield _trigrams(block, model).compress(np.repeat(block["trains"], block["lengths"]), axis=1)
+def _training_trigrams(block: dict[str, np.ndarray], model: TrigramModel) -> np.ndarray:
+    return _trigrams(block, model).compress(np.repeat(block["trains"], block["lengths"]), axis=1)
 
 
 def _frequent_pairs(model: TrigramModel, batches: Batches) -> Iterator[dict]:
     last_frequent = model.last_ids[model.counts > model.shard_tokens].max()
-    for trigrams in _training_trigrams(model, batches):
-        both_frequent = trigrams[1:].compress(trigrams[1:].max(axis=0) <= last_frequent, axis=1)
+    for block in _rows(batches):
+        bigrams = _training_trigrams(block, model)[1:]
+        both_frequent = bigrams.compress(bigrams.max(axis=0) <= last_frequent, axis=1)
         yield dict(zip(("pair", "n"), np.unique(pair_keys(*both_frequent), return_counts=True)))
 
 
-def _parcels(shards: np.ndarray, records: np.ndarray) -> dict:
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    runs, records = run_bounds(shards[order]), records.take(order, axis=1)
-    parcels = [_pack(records[:, first:last]) for first, last in pairwise(runs)]
-    return {"shard": shards[order[runs[:-1]]], "size": np.diff(runs), "parcel": parcels}
+def _sender(block: dict[str, np.ndarray]) -> int:
+    return mix(block["doc_ids"][:1]).item()
 
 
-def _count_parcels(model: TrigramModel, batches: Batches) -> Iterator[dict]:
-    for trigrams in _training_trigrams(model, batches):
-        trigrams, counts = sum_equal(trigrams, np.ones(trigrams.shape[1], np.int64))
-        yield _parcels(model.shards(trigrams), np.vstack([trigrams, counts]))
+def _to_shards(model: TrigramModel, fan_out: int) -> Route:
+    """The route of records that begin with a trigram."""
+    return Route(lambda records: model.shards(records[:3]), model.n_shards, fan_out)
 
 
-def _write_shards(model: TrigramModel, batch: pa.RecordBatch, shards: np.ndarray) -> Iterator[dict]:
-    for first, last in pairwise(shards):
-        records = np.hstack(list(map(_unpack, batch["parcel"][first:last])))
-        model.write_shard(batch["shard"][first].as_py(), records[:3], records[3])
-    yield {"shard": batch["shard"].take(shards[:-1])}
+def _to_documents(n_addresses: int, fan_out: int) -> Route:
+    """The route of records that begin with a document's id."""
+    return Route(lambda records: (mix(records[0]) % n_addresses).view(np.int64), n_addresses, fan_out)
 
 
-def _fit(blocks: DataFrame, vocabulary: DataFrame, folder: str, prior: float, shard_tokens: int) -> TrigramModel:
+def _send_counts(model: TrigramModel, route: Route, batches: Batches) -> Iterator[dict]:
+    for block in _rows(batches):
+        if block["trains"].any():
+            trigrams = _training_trigrams(block, model)
+            yield route.send(np.vstack(sum_equal(trigrams, np.ones(trigrams.shape[1], np.int64))), _sender(block))
+
+
+def _write_shard(model: TrigramModel, records: np.ndarray, shard: int) -> dict:
+    model.write_shard(shard, records[:3], records[3])
+    return {"shard": [shard]}
+
+
+def _outline(blocks: DataFrame, vocabulary: DataFrame, folder: str, prior: float, shard_tokens: int) -> TrigramModel:
+    """The part of the model that tasks carry, which also says where each trigram belongs."""
     classes = summarize(vocabulary, ["n"], last_id="max(id)").toArrow().sort_by("last_id")
     last_ids, counts = (np.append(0, classes[name].to_numpy()) for name in ("last_id", "n"))
     n_texts, boundary_id = vocabulary.where(F.col("word") == _BOUNDARY).select("n", "id").first() or (0, 0)
@@ -158,13 +148,16 @@ def _fit(blocks: DataFrame, vocabulary: DataFrame, folder: str, prior: float, sh
         pairs = map_batches(blocks, partial(_frequent_pairs, model), "pair long, n long")
         heavy = summarize(pairs, ["pair"], n="sum(n)").where(F.col("n") > shard_tokens).toArrow().sort_by("pair")
         model = replace(model, heavy_pairs=heavy["pair"].to_numpy(), heavy_counts=heavy["n"].to_numpy())
+    return model
+
 
-    storage.make_folder(blocks.sparkSession, f"{folder}/shards")
-    parcels = map_batches(blocks, partial(_count_parcels, model), _PARCELS)
-    map_groups(parcels, "shard", partial(_write_shards, model), "shard long").write.parquet(f"{folder}/written")
+def _write_model(blocks: DataFrame, model: TrigramModel, fan_out: int) -> None:
+    storage.make_folder(blocks.sparkSession, f"{model.folder}/shards")
+    route = _to_shards(model, fan_out)
+    counts = route.relay(map_batches(blocks, partial(_send_counts, model, route), PARCELS))
+    receive_whole(counts, partial(_write_shard, model), "shard long").write.parquet(f"{model.folder}/written")
     document = {name: np.asarray(value).tolist() for name, value in asdict(model).items() if name != "folder"}
-    storage.write_json(blocks.sparkSession, f"{folder}/model.json", document)
-    return model
+    storage.write_json(blocks.sparkSession, f"{model.folder}/model.json", document)
 
 
 def _unigram_scores(model: TrigramModel, batches: Batches) -> Iterator[dict]:
@@ -185,42 +178,34 @@ def _unigram_scores(model: TrigramModel, batches: Batches) -> Iterator[dict]:
         }
 
 
-def _question_parcels(model: TrigramModel, batches: Batches) -> Iterator[dict]:
+def _send_questions(model: TrigramModel, route: Route, batches: Batches) -> Iterator[dict]:
+    """Each trigram whose last two words are known, with the id of its document."""
     for block in _rows(batches):
         records = np.vstack([_trigrams(block, model), np.repeat(block["doc_ids"], block["lengths"])])
-        records = records.compress(records[1:3].all(axis=0), axis=1)
-        parcels = _parcels(model.shards(records[:3]), records)
-        yield parcels | {"block": np.full(len(parcels["shard"]), block["doc_ids"][0])}
+        yield route.send(records.compress(records[1:3].all(axis=0), axis=1), _sender(block))
 
 
-def _answer_parcels(model: TrigramModel, batches: Batches) -> Iterator[dict]:
-    """For each parcel of questions, one with the sum of the steps that each of its documents gets."""
-    for batch in batches:
-        for first, last in pairwise(run_bounds(batch["shard"].to_numpy(), np.cumsum(batch["size"]) // _BLOCK_TOKENS)):
-            records = np.hstack(list(map(_unpack, batch["parcel"][first:last])))
-            steps, runs = model.look_up(batch["shard"][first].as_py(), records[:3]), run_bounds(records[3])
-            sums = np.stack([records[3, runs[:-1]], row_sums(steps, runs)])
-            cuts = np.searchsorted(runs, bounds_of(batch["size"][first:last]))
-            yield {"block": batch["block"][first:last], "parcel": [_pack(sums[:, a:b]) for a, b in pairwise(cuts)]}
+def _send_answers(model: TrigramModel, route: Route, questions: np.ndarray, shard: int) -> dict:
+    """For each run of one document's questions, the sum of the steps that the shard holds for them."""
+    steps, runs = model.look_up(shard, questions[:3]), run_bounds(questions[3])
+    return route.send(np.stack([questions[3, runs[:-1]], row_sums(steps, runs)]), shard)
 
 
-def _add_answers(batch: pa.RecordBatch, blocks: np.ndarray) -> Iterator[dict]:
-    for first, last in pairwise(blocks):
-        doc_ids, steps = np.hstack(list(map(_unpack, batch["parcel"][first:last])))
-        coded = pa.array(doc_ids).dictionary_encode()
-        yield {"doc_id": coded.dictionary, "steps": np.bincount(coded.indices, steps)}
+def _add_answers(answers: np.ndarray, _address: int) -> dict:
+    coded = pa.array(answers[0]).dictionary_encode()
+    return {"doc_id": coded.dictionary, "steps": np.bincount(coded.indices, answers[1])}
 
 
-def _scores(blocks: DataFrame, model: TrigramModel, passes: int, work: Workspace) -> DataFrame:
-    written = blocks.sparkSession.read.parquet(f"{model.folder}/written")
+def _scores(blocks: DataFrame, model: TrigramModel, passes: int, fan_out: int, work: Workspace) -> DataFrame:
+    written = blocks.sparkSession.read.parquet(f"{model.folder}/written").toDF("address")
+    there, back = _to_shards(model, fan_out), _to_documents(blocks.count() // passes + 1, fan_out)
 
     def steps(part: int) -> DataFrame:
         asking = blocks.where(F.pmod(F.xxhash64("doc_ids"), F.lit(passes)) == part)
-        questions = map_batches(asking, partial(_question_parcels, model), f"block long, {_PARCELS}")
-        # Any task may answer for any shard, so Spark is free to split the parcels of a hot one.
-        questions = questions.join(written, "shard", "semi").hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = map_batches(questions, partial(_answer_parcels, model), "block long, parcel binary")
-        return work.store(map_groups(answers, "block", _add_answers, "doc_id long, steps long"))
+        questions = there.relay(map_batches(asking, partial(_send_questions, model, there), PARCELS))
+        answerable = questions.join(written, "address", "semi")
+        answers = back.relay(receive_in_lots(answerable, partial(_send_answers, model, back), PARCELS))
+        return work.store(receive_whole(answers, _add_answers, "doc_id long, steps long"))
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, heavy_steps long"
     scores = map_batches(blocks, partial(_unigram_scores, model), schema)
@@ -236,6 +221,7 @@ def fit_and_score(
     prior: float = 16.0,
     shard_tokens: int = 2**20,
     passes: int = 2,
+    fan_out: int = FAN_OUT,
 ) -> tuple[TrigramModel, DataFrame]:
     """Learn from the documents for which ``trains`` holds, by default all, and ``score`` every one.
 
@@ -251,8 +237,9 @@ def fit_and_score(
             _vocabulary(blocks).write.parquet(f"{folder}/vocabulary", compression="zstd")
             vocabulary = spark.read.parquet(f"{folder}/vocabulary")
             blocks = work.store(_numbered(blocks, vocabulary))
-        model = _fit(blocks, vocabulary, folder, prior, shard_tokens)
-        return model, _scores(blocks, model, passes, work)
+        model = _outline(blocks, vocabulary, folder, prior, shard_tokens)
+        _write_model(blocks, model, fan_out)
+        return model, _scores(blocks, model, passes, fan_out, work)
 
 
 def load_model(spark: SparkSession, folder: str) -> TrigramModel:
@@ -262,14 +249,16 @@ def load_model(spark: SparkSession, folder: str) -> TrigramModel:
     return TrigramModel(storage.qualified(spark, folder), **document | arrays)
 
 
-def score(documents: DataFrame, model: TrigramModel, passes: int = 2) -> DataFrame:
+def score(documents: DataFrame, model: TrigramModel, passes: int = 2, fan_out: int = FAN_OUT) -> DataFrame:
     """Score the tokens of each document: its words, with A to Z in lower case, and then one end.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that training saw), and the log10 probability
     of the text under the unigram model, ``base_score``, and under the trigram model, ``score``. A null
     or empty text is just the end. Rows without an id are left out, and rows that share one count
-    once. More ``passes`` need less scratch disk at a time.
+    once. More ``passes`` need less scratch disk at a time, and ``fan_out`` is the most shards that a
+    block writes to without a relay; neither changes a score.
     """
     vocabulary = documents.sparkSession.read.parquet(f"{model.folder}/vocabulary")
     with workspace(documents.sparkSession, "trigrams") as work:
-        return _scores(work.store(_numbered(_blocks(documents, F.lit(False), work), vocabulary)), model, passes, work)
+        blocks = work.store(_numbered(_blocks(documents, F.lit(False), work), vocabulary))
+        return _scores(blocks, model, passes, fan_out, work)

@@ -83,6 +83,11 @@ class TrigramModel:
         """The number of training tokens."""
         return int(np.diff(self.last_ids) @ self.counts[1:])
 
+    @property
+    def n_shards(self) -> int:
+        """The number of shards; one that no trigram belongs to has no file."""
+        return self.n_tokens // self.shard_tokens + 1
+
     def count(self, words: np.ndarray) -> np.ndarray:
         """How often training saw each word."""
         return self.counts[np.searchsorted(self.last_ids, words)]
@@ -120,7 +125,7 @@ class TrigramModel:
     def shards(self, trigrams: np.ndarray) -> np.ndarray:
         """The shard of each trigram."""
         pairs = pair_keys(*trigrams[1:])
-        return (pairs + trigrams[0] * (self.heavy_count(pairs) > 0)) % (self.n_tokens // self.shard_tokens + 1)
+        return (pairs + trigrams[0] * (self.heavy_count(pairs) > 0)) % self.n_shards
 
     def _levels(self, trigrams: np.ndarray, counts: np.ndarray) -> Iterator[list[bytes]]:
         (first, middle, last), counts = sum_equal(trigrams, counts)

@@ -75,10 +75,13 @@ def test_scores_equal_the_plain_model_however_it_is_sharded(spark, documents, sp
     for context in ((None, None), (b"of", b"the"), (b"unseen", b"of"), (b"of", b"unseen")):
         assert sum(plain.trigram(*context, w) for w in [*plain.words, b"unseen"]) == pytest.approx(1)
 
-    model, sharded = lm_scoring.fit_and_score(corpus, F.col("doc_id") % 3 != 0, str(tmp_path / "lm"), shard_tokens=1500)
+    folder = str(tmp_path / "lm")
+    model, sharded = lm_scoring.fit_and_score(corpus, F.col("doc_id") % 3 != 0, folder, shard_tokens=1500, fan_out=8)
+    assert model.n_shards > 8
     assert len(model.heavy_pairs) == 1
     assert results(sharded, *COLUMNS) == found
-    assert results(lm_scoring.score(corpus, lm_scoring.load_model(spark, str(tmp_path / "lm"))), *COLUMNS) == found
+    relayed = lm_scoring.score(corpus, lm_scoring.load_model(spark, folder), passes=1, fan_out=2)
+    assert results(relayed, *COLUMNS) == found
 
 
 def test_an_empty_table_and_a_model_that_learned_nothing(documents):
