@@ -30,10 +30,17 @@ from riskloom.llm.arrays import (
 from riskloom.llm.tasks import Batches, identified_texts, map_batches, map_texts, text_chunks, with_findings
 from riskloom.llm.texts import Spans, Texts
 from riskloom.operators.frames import summarize
+from riskloom.session import changed_settings
 from riskloom.sources.scratch import stored, workspace
 
 _ROWS_PER_LOT = 2**19
 _OCCURRENCE = "key long, lane int, doc_id long, position int"
+# Lanes depend on the order of a task's rows, which may be another when a lost task is repeated over
+# shuffled input. Spark is to notice this, and not to mix the lanes of the two attempts.
+_CHECKED_RETRIES = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -142,8 +149,8 @@ def remove_repeated_words(documents: DataFrame, window: int = 20, period: int =
     """
     if not 1 <= period <= window:
         raise ValueError("period must lie between 1 and the window")
-    texts = identified_texts(documents)
-    with workspace(documents.sparkSession, "anchors") as work:
+    spark, texts = documents.sparkSession, identified_texts(documents)
+    with changed_settings(spark, _CHECKED_RETRIES), workspace(spark, "anchors") as work:
         find = partial(_in_lanes, partial(_anchors, window, period, difference_cover(period)), ["key"])
         anchors = map_batches(texts, find, f"{_OCCURRENCE}, alone boolean")
         shared = anchors.withColumn("n", F.count("*").over(Window.partitionBy("key", "lane")))
