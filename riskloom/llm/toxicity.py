@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ _N_WEIGHTS = 1 + 2 * len(_THRESHOLDS)
 _FOLDS = 4
 _EVIDENCE_PER_LOG_COUNT = 2.5
 _WELL_COVERED = 3
+# The size of a dictionary: this many of the longest segments fill the compressor's window.
 _MAX_SEGMENTS = 1024
-_LOOK_ALIKE_BYTES = 2**21
 _DEFAULT_LOG_ODDS = -2.0
 # Ends both dictionaries and opens every window, so that no window is stored uncompressed.
 _PRIMER = bytes(range(1, 32))
@@ -164,14 +165,20 @@ def _look_alikes(segment: bytes, ordinary_text: bytes) -> Iterator[bytes]:
             yield segment[start : (reach := end)]
 
 
+def _distinct_words(texts: Texts) -> bytes:
+    """Every plain word of the texts once, between spaces."""
+    words = pc.split_pattern(pa.array([texts.raw.translate(PLAIN_WORDS)]), " ").flatten().unique()
+    return b" %b " % b" ".join(words.to_pylist())
+
+
 def _dictionaries(segments: _Segments, texts: pa.Array, ordinary: np.ndarray, toxic: np.ndarray) -> list[bytes]:
     """The ordinary and the toxic dictionary for the marked examples.
 
     Both get the parts of toxic segments that ordinary text has too, so that matching no more than
     such a part saves nothing.
     """
-    for_ordinary, for_toxic = list(segments.cover(ordinary, toxic)), list(segments.cover(toxic, ordinary))
-    ordinary_text = Texts.of(texts.filter(ordinary)).raw[:_LOOK_ALIKE_BYTES].translate(PLAIN_WORDS)
+    for_ordinary, for_toxic = segments.cover(ordinary, toxic), segments.cover(toxic, ordinary)
+    ordinary_text = _distinct_words(Texts.of(texts.filter(ordinary)))
     shared = sorted({part for segment in for_toxic for part in _look_alikes(segment, ordinary_text)})
     return [b"\0".join([*own, *shared, _PRIMER]) for own in (for_ordinary, for_toxic)]
 
