@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import frames, profile, records
-from riskloom.plans import dictionary, exploration, gold, overview
+from riskloom.plans import dictionary, exploration, gold, overview, silver
 from riskloom.queries import inputs
 from riskloom.schemas import FEEDS, HISTORY_FEEDS
-from riskloom.sources.lake import Lake
 from riskloom.sources.tables import read_table, table_location
 
 _DICTIONARY_FIGURES = ("null_pct", "n_distinct", "min_value", "max_value", "description")
@@ -25,7 +24,8 @@ def abt_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_data_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Type, nulls, distinct values, range and description of every Silver column."""
     glossary = dictionary.read_glossary(spark, table_location(sf_dir, "column_notes"))
-    entries = dictionary.describe_silver(Lake.scratch(spark), inputs.cleaned_sources(spark, sf_dir), glossary)
+    lake = inputs.lake_with_silver(spark, sf_dir)
+    entries = dictionary.describe_silver(lake, silver.read(lake), glossary)
     return entries.select("source_table", "column_name", "data_type", "n_rows", *_DICTIONARY_FIGURES)
 
 
