@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import GOLDEN, bounds_of, from_lists, mix, row_sums, running_sums, to_lists, unroll
 from riskloom.llm.tasks import Batches, identified, identified_texts, map_batches, map_texts, with_findings
-from riskloom.llm.texts import Texts
+from riskloom.llm.texts import Spans, Texts
 from riskloom.operators.frames import summarize, union
 from riskloom.operators.joins import attach
 from riskloom.sources.scratch import Workspace, stored, workspace
@@ -39,6 +39,15 @@ def _at_places(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
     return mix(hashes + places.astype(np.uint64) * GOLDEN)
 
 
+def _removable(texts: Texts, lines: Spans, word_bytes: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Whether each line holds a letter or digit of any script, or else ``min_bytes`` of other marks."""
+    removable = word_bytes > 0
+    short = np.flatnonzero(removable & (word_bytes < min_bytes))
+    contents = texts.slices(lines.starts[short], lines.ends[short])
+    removable[short] = [any(map(str.isalnum, line.decode(errors="replace"))) for line in contents]
+    return removable
+
+
 def _fingerprints(min_bytes: int, min_words: int, batch: pa.RecordBatch, texts: Texts) -> dict:
     """Per line that may be removed: 128 bits that name its words, and the keys of its halves."""
     lines, (words, hashes) = texts.lines(), texts.hashed_words()
@@ -48,7 +57,7 @@ def _fingerprints(min_bytes: int, min_words: int, batch: pa.RecordBatch, texts:
     forward = running_sums(_at_places(hashes, places))
     backward = running_sums(_at_places(hashes, places - sizes[line_of]))
 
-    chosen = np.flatnonzero(row_sums(words.ends - words.starts, bounds) >= max(min_bytes, 1))
+    chosen = np.flatnonzero(_removable(texts, lines, row_sums(words.ends - words.starts, bounds), min_bytes))
     firsts, ends, sizes = bounds[chosen], bounds[chosen + 1], sizes[chosen]
     # A half is measured on the shorter line of a pair, and made even so that both cases mostly agree.
     own, shorter = sizes // 4 * 2, (sizes - 1) // 4 * 2
@@ -125,9 +134,10 @@ def repeated_lines(documents: DataFrame, min_bytes: int = 10, min_words: int = 8
 
     Lines are compared as sequences of words, so white space does not matter, and in the order of
     ``doc_id`` and line number. A line is repeated if an earlier line of the input equals it, or if
-    both have at least ``min_words`` words and differ by one inserted, deleted or replaced word. Lines
-    with fewer than ``min_bytes`` bytes in their words, such as blank ones and lone brackets, never
-    are. Rows without an id are left out, and rows that share one count once.
+    both have at least ``min_words`` words and differ by one inserted, deleted or replaced word. A line
+    with a letter or digit is compared however short it is. Only layout is exempt: blank lines, and those
+    of nothing but punctuation or symbols in fewer than ``min_bytes`` bytes, such as lone brackets.
+    Rows without an id are left out, and rows that share one count once.
     """
     texts = identified_texts(documents)
     schema = "doc_id long, line_no int, key long, check long, halves array<long>"

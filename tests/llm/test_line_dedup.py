@@ -1,11 +1,12 @@
 import random
+import re
 from hashlib import sha256
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from riskloom.llm import queries
-from riskloom.llm.line_dedup import remove_repeated_lines, within_one_edit
+from riskloom.llm.line_dedup import drop_repeated_lines, remove_repeated_lines, within_one_edit
 from tests.llm.made_up_texts import ODD_IDS, ODD_TEXTS, by_id, edited, prose, results
 
 
@@ -24,7 +25,7 @@ def by_comparing(texts: dict[int, str], min_bytes: int = 10, min_words: int = 8)
         lines, removed = text.split("\n"), []
         for no, line in enumerate(lines):
             words = line.encode().split()
-            if sum(map(len, words)) < min_bytes:
+            if sum(map(len, words)) < min_bytes and not re.search(r"[^\W_]", line):
                 continue
             others = [other for size in range(len(words) - 1, len(words) + 2) for other in earlier.get(size, [])]
             long_enough = (other for other in others if min(len(other), len(words)) >= min_words)
@@ -61,6 +62,23 @@ def test_a_moved_word_is_two_edits_although_a_variant_is_equal(documents):
     assert results(remove_repeated_lines(documents(rows)), "removed") == {0: ([],), 1: ([],), 2: ([0],)}
 
 
+def test_a_short_footer_stays_only_in_the_first_of_many_documents(documents):
+    found = remove_repeated_lines(documents([f"Article number {no}\nRead more" for no in range(40)]))
+    expected = {no: ([1], f"Article number {no}") for no in range(1, 40)}
+    assert results(found, "removed", "text") == expected | {0: ([], "Article number 0\nRead more")}
+
+
+def test_an_exact_copy_with_a_short_line_is_dropped_whole(documents):
+    text = "Hello.\nThe second line is a longer one."
+    assert results(drop_repeated_lines(documents([text, text])), "text") == {0: (text,)}
+
+
+def test_only_blank_lines_and_short_punctuation_may_repeat(documents):
+    layout, content = ["", " \t", "}", "});", "* * *", "—", "»…"], ["a", "7", "é", "完", "٣", "(b)", "-" * 20]
+    found = remove_repeated_lines(documents(["\n".join(layout + content)] * 2))
+    assert results(found, "text") == {0: ("\n".join(layout + content),), 1: ("\n".join(layout),)}
+
+
 def test_an_empty_table(documents):
     assert remove_repeated_lines(documents([])).collect() == []
 
