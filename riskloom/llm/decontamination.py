@@ -1,47 +1,85 @@
-"""Finding benchmark passages in documents with one Aho-Corasick automaton.
+"""Finding benchmark passages in documents with an Aho-Corasick automaton.
 
 Items and documents are normalised alike: A to Z in lower case, and one space for each run of ASCII
 characters that are neither letters nor digits. The automaton holds every window of every item, a
 space on either side, so one scan of a document finds all whole-word matches without a shuffle.
+Spark builds and deduplicates the windows. If they outgrow a task's memory, they are dealt to several
+automata, each of which scans the documents.
 """
 
-from collections import defaultdict
+import math
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of, merge_intervals, to_lists, to_structs
-from riskloom.llm.tasks import per_text
+from riskloom.llm.tasks import map_texts, per_text
 from riskloom.llm.texts import LETTER_OR_DIGIT, PLAIN_WORDS, Texts
-from riskloom.sources.scratch import stored
+from riskloom.operators.frames import summarize
+from riskloom.sources.scratch import stored, workspace
 
 # An automaton takes up to about fifty bytes of memory for each byte of its patterns.
-MAX_PATTERN_BYTES = 2**22
+_MEMORY_PER_PATTERN_BYTE = 50
+# Set aside for a Python worker's libraries and its batch of texts.
+_WORKER_BYTES = 2**28
+MIN_PATTERN_BYTES = 2**22
 
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FINDINGS = f"struct<n_words: long, item_ids: array<string>, spans: {_SPANS}>"
 
-Patterns = dict[bytes, set[str]]
 
+def _memory_bytes(setting: str) -> int:
+    """A memory setting such as ``4g``; a bare number counts mebibytes."""
+    number, unit = re.fullmatch(r"(\d+)([bkmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "m")
 
-def _pattern_sets(benchmark: DataFrame, window: int, max_bytes: int) -> Iterator[Patterns]:
-    """The items' windows with the ids of their items, in sets of a bounded size; at least one set."""
-    patterns, size = defaultdict(set), 0
-    for item_id, text in benchmark.selectExpr("string(item_id)", "binary(string(text))").toLocalIterator():
-        words = bytes(text or b"").translate(PLAIN_WORDS).split()
-        for first in range(max(len(words) - window, 0) + bool(words)):
-            if size >= max_bytes:
-                yield patterns
-                patterns, size = defaultdict(set), 0
-            pattern = b" ".join(words[first : first + window])
-            patterns[pattern].update({item_id} - {None})
-            size += len(pattern)
-    yield patterns
+
+def automaton_capacity(spark: SparkSession) -> int:
+    """The bytes of windows that one automaton may hold, at least ``MIN_PATTERN_BYTES``.
+
+    Every running task builds its own, outside the JVM's heap. So an executor's tasks share
+    ``spark.executor.pyspark.memory`` or, if that is not set, the executor's memory overhead.
+    """
+    setting = spark.conf.get
+    heap = _memory_bytes(setting("spark.executor.memory", "1g"))
+    stated = setting("spark.executor.pyspark.memory", None) or setting("spark.executor.memoryOverhead", None)
+    memory = _memory_bytes(stated) if stated else heap * float(setting("spark.executor.memoryOverheadFactor", "0.1"))
+    cores = int(setting("spark.executor.cores", None) or spark.sparkContext.defaultParallelism)
+    tasks = max(cores // int(setting("spark.task.cpus", "1")), 1)
+    return max((int(memory) // tasks - _WORKER_BYTES) // _MEMORY_PER_PATTERN_BYTE, MIN_PATTERN_BYTES)
+
+
+def _item_windows(window: int, batch: pa.RecordBatch, items: Texts) -> dict:
+    rows, patterns = [], []
+    for row, item in enumerate(items):
+        words = item.translate(PLAIN_WORDS).split()
+        firsts = range(max(len(words) - window, 0) + bool(words))
+        patterns += (b" ".join(words[first : first + window]) for first in firsts)
+        rows += [row] * len(firsts)
+    return {"item_id": batch["item_id"].take(pa.array(rows, pa.int64())), "pattern": pa.array(patterns, pa.binary())}
+
+
+def _pattern_sets(benchmark: DataFrame, window: int, max_bytes: int | None) -> Iterator[pa.Table]:
+    """Each distinct window as a ``pattern`` with its ``item_ids``, in one or more sets of about ``max_bytes``."""
+    spark, items = benchmark.sparkSession, benchmark.selectExpr("string(item_id)", "binary(string(text)) AS text")
+    windows = map_texts(items, partial(_item_windows, window), "item_id string, pattern binary")
+    patterns = summarize(windows, ["pattern"], item_ids="collect_set(item_id)")
+    # An id takes about as much memory as one more byte of its pattern.
+    size = patterns.selectExpr("sum(length(pattern) + size(item_ids))").first()[0] or 0
+    n_sets = math.ceil(size / (max_bytes or automaton_capacity(spark)))
+    if n_sets <= 1:
+        yield patterns.toArrow()
+        return
+    with workspace(spark, "windows", frees_shuffles=False) as work:
+        patterns = work.store(patterns)
+        for number in range(n_sets):
+            yield patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(n_sets)) == number).toArrow()
 
 
 def _scan(automaton: ahocorasick.Automaton, texts: Texts) -> pa.Array:
@@ -58,7 +96,7 @@ def _scan(automaton: ahocorasick.Automaton, texts: Texts) -> pa.Array:
     inside = np.flatnonzero(ends <= words.bounds[rows + 1])
     item_ids = [set() for _ in range(len(texts))]
     for match, row in zip(inside.tolist(), rows[inside].tolist()):
-        item_ids[row] |= matches[match][1][1]
+        item_ids[row].update(matches[match][1][1])
 
     firsts, ends = merge_intervals(firsts[inside], ends[inside], touching=False)
     spans = texts.spans(words.starts[firsts], words.ends[ends - 1])
@@ -71,12 +109,12 @@ def _scan(automaton: ahocorasick.Automaton, texts: Texts) -> pa.Array:
     )
 
 
-def _scans(benchmark: DataFrame, window: int, max_bytes: int) -> Iterator[Column]:
+def _scans(benchmark: DataFrame, window: int, max_bytes: int | None) -> Iterator[Column]:
     """The findings in ``text`` of each automaton that the benchmark needs."""
 
-    def prepare(patterns: Patterns) -> Callable[[Texts], pa.Array]:
+    def prepare(patterns: pa.Table) -> Callable[[Texts], pa.Array]:
         automaton = ahocorasick.Automaton()
-        for pattern, item_ids in patterns.items():
+        for pattern, item_ids in zip(patterns["pattern"].to_pylist(), patterns["item_ids"].to_pylist()):
             automaton.add_word(f" {pattern.decode('latin-1')} ", (pattern.count(b" ") + 1, item_ids))
         automaton.make_automaton()
         return partial(_scan, automaton)
@@ -100,15 +138,16 @@ def _combined(left: Column, right: Column) -> Column:
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, max_pattern_bytes: int = MAX_PATTERN_BYTES
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, max_pattern_bytes: int | None = None
 ) -> DataFrame:
     """Find the ``window`` consecutive words of any benchmark item (``item_id``, ``text``) in each row.
 
     Returns ``doc_id``, ``n_words``, the ``item_ids`` found (sorted strings), the ``spans`` that they
     cover (in words, and in code points of the original; ends exclusive) and ``n_hit``, the words in
     those. A shorter item is one window; one without words matches nothing; one without an id hits
-    words but is not listed. Null texts have no words. A benchmark whose windows exceed
-    ``max_pattern_bytes`` is searched with several automata in turn, with the same result.
+    words but is not listed. Null texts have no words. A benchmark whose distinct windows exceed
+    ``max_pattern_bytes``, by default the ``automaton_capacity``, is searched with several automata in
+    turn. The result is the same, but each further one writes and scans the documents once more.
     """
     scans = _scans(benchmark, window, max_pattern_bytes)
     rows = documents.select("doc_id", "text", next(scans).alias("found"))
@@ -120,7 +159,7 @@ def find_contamination(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, max_pattern_bytes: int = MAX_PATTERN_BYTES
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, max_pattern_bytes: int | None = None
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
     for number, scan in enumerate(_scans(benchmark, window, max_pattern_bytes)):

@@ -1,11 +1,12 @@
 import random
 import re
 from hashlib import sha256
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.llm import queries
+from riskloom.llm import decontamination, queries
 from riskloom.llm.decontamination import drop_contaminated, find_contamination
 from tests.comparing import tuples
 from tests.llm.made_up_texts import ODD_IDS, ODD_TEXTS, by_id, edited, prose, results
@@ -52,6 +53,29 @@ def test_equals_looking_up_every_window(documents, frame, max_pattern_bytes):
     assert results(clean).keys() == {doc_id for doc_id, (_, n_hit, _) in expected.items() if not n_hit}
 
 
+def test_windows_that_items_share_do_not_cost_further_scans(documents, frame):
+    passage = prose(random.Random(3), 20)
+    items = [(no, passage) for no in range(5)]
+    found = find_contamination(documents([passage]), frame(ITEMS, *items), max_pattern_bytes=1500)
+    assert not found.inputFiles()
+    assert results(found, "n_words", "n_hit", "item_ids") == by_looking_up({0: passage}, items)
+
+
+@pytest.mark.parametrize(
+    "settings, mebibytes",
+    [
+        ({}, 4),
+        ({"memory": "80g", "cores": "4"}, 35),
+        ({"memory": "80g", "memoryOverhead": "4096", "cores": "4"}, 15),
+        ({"memoryOverhead": "1g", "pyspark.memory": "8GB", "cores": "2"}, 76),
+    ],
+)
+def test_an_automaton_grows_with_the_memory_of_a_task(settings, mebibytes):
+    conf = {f"spark.executor.{name}": value for name, value in settings.items()}
+    session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(defaultParallelism=8))
+    assert decontamination.automaton_capacity(session) // 2**20 == mebibytes
+
+
 def test_spans_point_into_the_original_text(documents, frame):
     texts = ["before", "Déjà 😀 vu:  WHAT is,\nthis?  and what is this"]
     found = find_contamination(documents(texts).coalesce(1).sort("doc_id"), frame(ITEMS, (1, "What is this?")))
