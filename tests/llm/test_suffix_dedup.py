@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.llm import queries
+from riskloom.llm import queries, suffix_dedup
 from riskloom.llm.suffix_dedup import bucket_pointers, remove_repeated_bytes
 from riskloom.llm.texts import Texts
 from tests.llm.made_up_texts import ODD_IDS, ODD_TEXTS, by_id, edited, prose, results
@@ -54,6 +54,48 @@ def test_equals_counting_all_strings(documents, spread_out, length, max_bucket):
     assert results(found, "n_bytes", "spans", "kept") == by_counting(by_id(rows), length)
 
 
+def _covered_by_sorting(texts: list[str], length: int) -> set[tuple[int, int]]:
+    """The bytes that the sort finds repeated when it is given all stretches of the texts."""
+    batch = pa.record_batch({"text_id": range(len(texts))})
+    cut = pa.table(suffix_dedup._cut_stretches(length, max(length // 3, 8), batch, Texts.of(pa.array(texts))))
+    rows = cut.to_pylist()
+    parts = [texts[row["text_id"]][row["start"] :][: row["size"]] for row in rows]
+    stretches = pa.record_batch({"text_id": range(len(rows)), "lead": cut["lead"].to_numpy(), "text": parts})
+    (found,) = suffix_dedup._sort_buckets(length, stretches, np.array([0, len(rows)]))
+    return {
+        (rows[no]["text_id"], rows[no]["start"] + at)
+        for no, start, size in zip(*pa.table(found).to_pydict().values())
+        for at in range(start, start + size)
+    }
+
+
+@pytest.mark.parametrize("length", [8, 9, 10, 12, 16, 31, 44, 48, 400])
+def test_the_sort_finds_repeats_to_the_byte_at_every_alignment(length):
+    rng = random.Random(length)
+    passage = "".join(rng.choices("abcd", k=4 * length))
+    texts = [f"{passage[no % 9 : at]}x{passage[at + 1 :]}" for no, at in enumerate(rng.sample(range(4 * length), 3))]
+    for size in [length - 1, length, length + 1] * 16:
+        shared = "".join(rng.choices("efghijkl", k=size))
+        texts += [f"1{shared}2", f"34{shared}"]
+    expected = by_counting(dict(enumerate(texts)), length)
+    covered = {(no, at) for no, (_, spans, _) in expected.items() for span in spans for at in range(*span)}
+    assert _covered_by_sorting(texts, length) == covered
+
+
+def test_only_every_eighth_suffix_goes_through_all_passes(monkeypatch):
+    shares = []
+
+    def counted(texts, *arguments):
+        pointers = bucket_pointers(texts, *arguments)
+        shares.append(len(pointers) / len(texts.raw))
+        return pointers
+
+    monkeypatch.setattr(suffix_dedup, "bucket_pointers", counted)
+    passage = "".join(random.Random(1).choices("abcd", k=2000))
+    assert len(_covered_by_sorting([f"1{passage}", f"23{passage}"], 400)) == 4000
+    assert 0 < max(shares) <= 1 / 8
+
+
 def test_an_empty_table(documents):
     assert remove_repeated_bytes(documents([])).collect() == []
 
