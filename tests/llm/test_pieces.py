@@ -3,12 +3,15 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from riskloom.llm import pieces, queries
 from riskloom.llm.corpus import MODEL_FILE, default_vocabulary
+from riskloom.llm.texts import Texts
+from tests.comparing import plan
 from tests.llm.made_up_texts import ODD_IDS, ODD_TEXTS, by_id, prose, results
 
 
@@ -55,3 +58,16 @@ def test_query_on_the_sample_corpus(spark, sample_dir, sample_texts, library):
         doc_id: (len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(library.decode(ids).encode()).hexdigest())
         for doc_id, ids in encoded.items()
     }
+
+
+def test_a_varied_text_is_not_judged_pair_by_pair(library, vocabulary, monkeypatch):
+    rng, known, singly, stay_apart = random.Random(5), list(vocabulary.scores), [], pieces._stay_apart
+    monkeypatch.setattr(pieces, "_stay_apart", lambda *pair: singly.append(1) or stay_apart(*pair))
+    rows = ["".join(rng.choices(known, k=100)) for _ in range(500)]
+    encoded = pieces._Encoder(vocabulary).encode(Texts.of(pa.array(rows)))
+    assert encoded.to_pylist() == library.encode(rows)
+    assert len(singly) < len(encoded.flatten()) / 20
+
+
+def test_ids_go_back_to_python_once_for_their_digest_and_their_text(spark, sample_dir):
+    assert plan(queries.piece_round_trip(spark, sample_dir)).count("EvalPython") == 2
