@@ -21,6 +21,8 @@ from riskloom.wording import HISTORY_CAPTION, LOWERS, RAISES
 
 TOP_FACTORS = 8
 
+_CLIENTS_PER_TASK = 250_000
+
 
 def caption(feature: Feature) -> str:
     """The feature's display name; one is made from its column name if the release has none."""
@@ -133,9 +135,14 @@ def with_donors(rows: DataFrame, repeats: int, seed: int = sampling.SEED) -> Dat
     pairs = placed.selectExpr(CLIENT, "repeat", f"{partner} AS donor_id").where("repeat > 0")
     donors = rows.selectExpr(f"{CLIENT} AS donor_id", "inputs AS donor")
     # Far more work follows than these rows' size suggests, so Spark must not merge their partitions.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pairs.join(donors, "donor_id", "left").drop("donor_id").repartition(tasks, CLIENT)
-    return dealt.join(rows, CLIENT, "left")
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, math.ceil(rows.count() / _CLIENTS_PER_TASK))
+
+    def joined(left: DataFrame, clients: DataFrame, key: str) -> DataFrame:
+        # Spark sizes an array as one number, and would broadcast the inputs of millions of clients.
+        return left.repartition(tasks, key).join(clients.repartition(tasks, key).hint("shuffle_hash"), key, "left")
+
+    return joined(joined(pairs, donors, "donor_id").drop("donor_id"), rows, CLIENT)
 
 
 def permutation_importance(

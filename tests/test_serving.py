@@ -146,3 +146,10 @@ def test_model_tables_with_different_releases_are_refused(spark):
     newest = nodes.selectExpr("max(release_dt)").first()[0]
     with pytest.raises(MismatchedRelease):
         stored_releases(features, nodes.where(nodes.release_dt != newest))
+
+
+def test_the_inputs_of_all_clients_are_never_broadcast_to_find_donors(spark):
+    rows = spark.range(50).selectExpr("id AS sk_id_curr", "array_repeat(double(id), 45) AS inputs")
+    joins = [step for step in plan(explain.with_donors(rows, repeats=2)).splitlines() if "LeftOuter" in step]
+    assert len(joins) == 2
+    assert all("ShuffledHashJoin" in join for join in joins)
