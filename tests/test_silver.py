@@ -2,9 +2,10 @@
 
 import pytest
 
-from riskloom.operators import cleaning, records
+from riskloom.operators import cleaning, frames, records
 from riskloom.plans import bronze, silver
 from riskloom.sources import storage, upserts
+from riskloom.sources.scratch import stored
 from tests.comparing import plan, tuples
 from tests.landing import land, unreadable
 
@@ -111,3 +112,24 @@ def test_merging_one_credit_leaves_the_other_ranges_and_the_snapshot_alone(spark
         silver.merge_months(lake, BUREAU)
     assert tuples(table.read().groupBy("dt").count()) == [("2025-12", 99), ("2026-01", 1)]
     assert len(set(table.read().inputFiles()) & set(table.read("2025-12").inputFiles())) == 3
+
+
+def test_a_feed_of_many_parts_is_cleaned_and_ranged_by_one_shuffle(lake, deliveries, monkeypatch):
+    plans, write_parts = [], upserts.KeyedTable._write_parts
+
+    def watched(table, ranged, *others):
+        plans.append(plan(ranged))
+        write_parts(table, ranged, *others)
+
+    monkeypatch.setattr(upserts, "ROWS_PER_PART", 2)
+    monkeypatch.setattr(frames, "SORTED_CELLS_PER_TASK", 8)
+    monkeypatch.setattr(upserts.KeyedTable, "_write_parts", watched)
+    published = silver.publish(lake, "applications", stored(deliveries, "deliveries"))
+    assert tuples(published) == tuples(cleaning.clean(deliveries, "applications"))
+    assert [steps.count("Exchange") for steps in plans] == [1]
+
+
+def test_only_a_feed_with_a_hot_key_is_reduced_before_it_is_ranged(spark):
+    rows = spark.range(200_000).selectExpr("id AS row_no", "'2025-01' AS dt", "least(id, 2) AS sk_id_curr")
+    assert tuples(records.without_hot_keys(rows, "sk_id_curr"), "row_no") == [(0,), (1,), (199_999,)]
+    assert records.without_hot_keys(rows, "row_no") is rows
