@@ -21,6 +21,7 @@ from riskloom.sources.scratch import stored
 REPORT = "holdout_evaluation"
 TOP_FEATURES = 15
 SWEEP_THRESHOLDS = tuple(step / 10 for step in range(1, 10))
+EXPLAINED_PER_TASK = 40_000
 
 
 def compare_releases(labelled: DataFrame, contenders: Sequence[Release]) -> DataFrame:
@@ -71,7 +72,8 @@ def _candidate_comparison(spark: SparkSession, trained: Mapping) -> DataFrame:
 
 def _explanation(inputs: DataFrame, release: Release, trained: Mapping | None) -> tuple[DataFrame, dict]:
     """Every client's contribution of every feature, and the builders of the report's tables about them."""
-    explained = stored(explain.with_contributions(frames.spread(inputs), release), "contributions")
+    tasks = frames.task_count(inputs.sparkSession, inputs.count(), EXPLAINED_PER_TASK)
+    explained = stored(explain.with_contributions(inputs.repartition(tasks), release), "contributions")
     per_client = [name for name in ("base_value", "probability", "method") if name in explained.columns]
     points = explain.contribution_points(explained, release, per_client)
     builders = {

@@ -82,6 +82,12 @@ def test_a_rows_values_do_not_depend_on_its_batch(case):
     np.testing.assert_array_equal(ensemble.shapley_values(inputs[:, :1]), ensemble.shapley_values(inputs)[:, :1])
 
 
+def test_a_large_batch_gets_the_values_of_a_small_one(case):
+    _, ensemble, inputs = case
+    values = ensemble.shapley_values(np.tile(inputs, 20))
+    np.testing.assert_array_equal(values, np.tile(ensemble.shapley_values(inputs), 20))
+
+
 def test_shifts_equal_scoring_with_one_input_replaced(case):
     _, ensemble, inputs = case
     substitutes = inputs[:, ::-1]
