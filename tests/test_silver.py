@@ -133,3 +133,12 @@ def test_only_a_feed_with_a_hot_key_is_reduced_before_it_is_ranged(spark):
     rows = spark.range(200_000).selectExpr("id AS row_no", "'2025-01' AS dt", "least(id, 2) AS sk_id_curr")
     assert tuples(records.without_hot_keys(rows, "sk_id_curr"), "row_no") == [(0,), (1,), (199_999,)]
     assert records.without_hot_keys(rows, "row_no") is rows
+
+
+def test_the_monthly_copies_of_a_backfill_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SORTED_CELLS_PER_TASK", 3 * 500)
+    rows = spark.range(1000).selectExpr("id AS row_no", "concat('2025-0', 1 + id % 2) AS dt", "id DIV 2 AS sk_id_curr")
+    copies = records.as_of_months(rows.union(rows), "sk_id_curr", ["2025-01", "2025-02", "2025-03"])
+    sizes = [n for _, n in copies.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 1500
+    assert max(sizes) <= 500
