@@ -9,7 +9,7 @@ from riskloom.errors import MismatchedRelease
 from riskloom.functions import sql
 from riskloom.models import candidates, explain
 from riskloom.models.release import Release, score_with_each
-from riskloom.models.scorers import FittedPipeline
+from riskloom.models.scorers import Fitted
 from riskloom.operators import frames, metrics, records, sampling
 from riskloom.operators.ordering import leaderboard
 from riskloom.plans import gold, releases, reports
@@ -40,7 +40,7 @@ def compare_releases(labelled: DataFrame, contenders: Sequence[Release]) -> Data
     )
 
 
-def native_importance(spark: SparkSession, model: FittedPipeline | None, names: list[str], top: int = 20) -> DataFrame:
+def native_importance(spark: SparkSession, model: Fitted | None, names: list[str], top: int = 20) -> DataFrame:
     """The features that a fitted model relies on most, by its own measure; no rows without a model."""
     weights = zip(names, candidates.importances(model)) if model else ()
     strongest = sorted(weights, key=lambda pair: (-pair[1], pair[0]))[:top]
@@ -124,7 +124,7 @@ def evaluate_on_holdout(
         "threshold_sweep": partial(metrics.threshold_sweep, scored, SWEEP_THRESHOLDS),
         **_explanation(inputs, release, trained)[1],
     }
-    if isinstance(release.model, FittedPipeline):
+    if isinstance(release.model, Fitted):
         names = release.preprocessing.names
         builders["native_importance"] = partial(native_importance, lake.spark, release.model, names)
     return reports.publish_tables(lake, REPORT, builders)
