@@ -96,6 +96,24 @@ def test_only_every_eighth_suffix_goes_through_all_passes(monkeypatch):
     assert 0 < max(shares) <= 1 / 8
 
 
+def _allocated_bytes(spark) -> int:
+    """All that the session's JVM has allocated so far, freed or not."""
+    threads = spark._jvm.java.lang.management.ManagementFactory.getThreadMXBean()
+    interface = spark._jvm.java.lang.Class.forName("com.sun.management.ThreadMXBean")
+    return interface.getMethod("getTotalThreadAllocatedBytes", None).invoke(threads, None)
+
+
+def test_a_long_text_is_not_copied_for_each_of_its_stretches(spark, documents):
+    rng = random.Random(3)
+    parts = ["".join(rng.choices("abcdefgh", k=499)) for _ in range(4000)]
+    texts = documents(["1".join(parts), "2".join(parts)])
+    before = _allocated_bytes(spark)
+    found = results(remove_repeated_bytes(texts), "kept")
+    allocated = _allocated_bytes(spark) - before
+    assert found == {0: (b"1" * 3999,), 1: (b"2" * 3999,)}
+    assert allocated < 8 * 2**30
+
+
 def test_an_empty_table(documents):
     assert remove_repeated_bytes(documents([])).collect() == []
 
